@@ -1,0 +1,53 @@
+"""A Parquet table that is updated by writing its next version beside the current one."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from takeup.sources import files
+
+_VERSION_FOLDER = re.compile(r"v(\d{8})")
+_MARKER = "_committed.json"
+
+
+class SnapshotTable:
+    """Readers see the last version that was written to its end, so a stopped update harms nothing.
+
+    One writer at a time is assumed. Old versions stay until the storage's retention policy removes them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def _versions(self) -> list[int]:
+        names = files.children(self.spark, self.path)
+        return [int(found[1]) for name in names if (found := _VERSION_FOLDER.fullmatch(name))]
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/v{version:08d}"
+
+    def latest(self) -> DataFrame | None:
+        """The current rows, or None before the first commit."""
+        for folder in map(self._folder, reversed(self._versions())):
+            schema = files.read_marker(self.spark, f"{folder}/{_MARKER}")
+            if schema is not None:
+                return self.spark.read.schema(StructType.fromJson(schema)).parquet(folder)
+        return None
+
+    def read(self) -> DataFrame:
+        """The current rows. A table that was never committed is an error."""
+        rows = self.latest()
+        if rows is None:
+            raise FileNotFoundError(f"stored table not found: {self.path}")
+        return rows
+
+    def commit(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows``, which may be computed from the current version, the next one. Returns them as stored."""
+        folder = self._folder(max(self._versions(), default=0) + 1)
+        rows.write.parquet(folder)
+        files.write_json(self.spark, f"{folder}/{_MARKER}", rows.schema.jsonValue())
+        return self.spark.read.schema(rows.schema).parquet(folder)
