@@ -7,7 +7,6 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -23,7 +22,7 @@ from takeup.functions.classification import PREDICTED_CLASS, PROBABILITY, has_la
 from takeup.functions.names import quoted
 from takeup.operators.encoding import FEATURES, FeatureEncoder, FeatureEncoderModel
 from takeup.operators.preparation import PreparationModel
-from takeup.operators.sampling import CLASSES, DRAW, balanced_weights, class_sizes, per_class, with_draws
+from takeup.operators.sampling import CLASSES, DRAW, balanced_weights, class_sizes, per_class, row_fingerprint
 from takeup.operators.stages import JsonModel
 from takeup.session import concurrently
 from takeup.settings import Settings
@@ -33,8 +32,9 @@ from takeup.sources import files
 LABEL = "label"
 CLASS_WEIGHT = "class_weight"
 
-# Tree learners run hundreds of short jobs, in which a task must earn its launch and its histograms.
-MIN_ROWS_PER_TASK = 25_000
+# Fitting runs hundreds of short jobs, in each of which a task must have enough rows to earn its launch.
+MIN_ROWS_PER_TREE_TASK = 5_000
+MIN_ROWS_PER_LINEAR_TASK = 25_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -89,6 +89,7 @@ def random_forest(trees: int = 100, depth: int = 12) -> Candidate:
         maxDepth=depth,
         featureSubsetStrategy="sqrt",
         weightCol=CLASS_WEIGHT,
+        cacheNodeIds=True,
     )
 
 
@@ -164,9 +165,16 @@ def _without_summary(model: Model) -> Model:
     return model
 
 
-def _training_tasks(spark: SparkSession, n_rows: int) -> int:
+def _task_count(spark: SparkSession, n_rows: int, min_rows_per_task: int) -> int:
     useful = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MAX_ROWS_PER_TASK))
-    return min(useful, math.ceil(n_rows / MIN_ROWS_PER_TASK))
+    return min(useful, math.ceil(n_rows / min_rows_per_task))
+
+
+def _laid_out(rows: DataFrame, n_tasks: int) -> DataFrame:
+    """Even partitions in a fixed order, so that a seed repeats a model and a lost partition comes back the same."""
+    if DRAW in rows.columns:
+        return rows.repartition(n_tasks, DRAW).sortWithinPartitions(DRAW)
+    return rows.repartition(n_tasks).sortWithinPartitions(row_fingerprint(rows))
 
 
 def fit_candidates(
@@ -174,36 +182,35 @@ def fit_candidates(
 ) -> list[ResponseModel]:
     """Fit every candidate on the labelled rows of ``prepared``, all at the same time.
 
-    Fills, scales, categories and class weights come from those rows alone. The rows are laid out by their
-    random draws, so the models do not depend on the input's order, and a lost executor's partitions come
-    back exactly as they were.
+    Fills, scales, categories and class weights come from those rows alone.
     """
     spark, settings = prepared.sparkSession, preparation.settings
     if len({candidate.name for candidate in candidates}) < len(candidates):
         raise ValueError("every candidate needs a name of its own")
-    rows = prepared.where(has_label(settings.label))
-    sizes = class_sizes(rows, settings.label)
+    labelled = prepared.where(has_label(settings.label))
+    sizes = class_sizes(labelled, settings.label)
     if len(sizes) < len(CLASSES):
         raise SingleClassError(f"training needs both classes, but the rows per class are {sizes}")
 
     n_rows = sum(sizes.values())
-    drawn = rows if DRAW in rows.columns else with_draws(rows, settings.seed)
-    laid_out = drawn.repartition(_training_tasks(spark, n_rows), DRAW).sortWithinPartitions(DRAW)
-    laid_out = laid_out.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _laid_out(labelled, _task_count(spark, n_rows, MIN_ROWS_PER_TREE_TASK))
     targets = [
         F.col(quoted(settings.label)).cast("double").alias(LABEL),
         per_class(settings.label, balanced_weights(sizes)).alias(CLASS_WEIGHT),
     ]
-    learn_encoder = FeatureEncoder(preparation.numeric_features(), preparation.text_features() if use_text else ())
 
     def fit(candidate: Candidate, shared: FeatureEncoderModel) -> ResponseModel:
-        encoder = shared.for_linear_models(laid_out) if candidate.linear else shared
-        examples = encoder.transform(laid_out).select(FEATURES, *targets)
+        encoder = shared.for_linear_models(rows) if candidate.linear else shared
+        examples = encoder.transform(rows).select(FEATURES, *targets)
+        if candidate.linear:
+            examples = examples.coalesce(_task_count(spark, n_rows, MIN_ROWS_PER_LINEAR_TASK))
         classifier = candidate.build(n_rows, settings.seed).fit(examples)
         return ResponseModel(candidate.name, preparation, encoder, _without_summary(classifier))
 
+    rows.persist()
     try:
-        shared, _ = concurrently(spark, [functools.partial(learn_encoder.fit, rows), laid_out.count])
+        text_features = preparation.text_features() if use_text else ()
+        shared = FeatureEncoder(preparation.numeric_features(), text_features).fit(rows)
         return concurrently(spark, [functools.partial(fit, candidate, shared) for candidate in candidates])
     finally:
-        laid_out.unpersist()
+        rows.unpersist()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from takeup.functions.names import quoted
+from takeup.operators.joins import union_of_branches
 from takeup.session import shuffle_width
 
 COPY_NO = "_copy_no"
@@ -21,7 +22,7 @@ def expand_copies(counted: DataFrame, count: str) -> DataFrame:
     many = counted.where(f"{count} > {LOCAL_COPIES}").selectExpr(
         "*", f"explode(sequence(1L, {count}, {COPIES_PER_SLICE}L)) AS _first"
     )
-    slices = few.unionByName(many.repartition(shuffle_width(counted.sparkSession)))
+    slices = union_of_branches(few, many.repartition(shuffle_width(counted.sparkSession)))
     numbers = f"explode(sequence(_first, least({count}, _first + {COPIES_PER_SLICE - 1}))) AS {COPY_NO}"
     return slices.selectExpr("*", numbers).drop("_first", count)
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from takeup.functions.names import quoted
 from takeup.functions.values import double_literal, number, text_literal
-from takeup.operators.deciles import quantile
 from takeup.operators.joins import Lookup, total_bytes
-from takeup.operators.profiling import COLUMN_NO, column_name, numeric_summary, stacked, value_curves
+from takeup.operators.medians import exact_medians
+from takeup.operators.profiling import COLUMN_NO, column_name, numeric_summary, stacked
 from takeup.operators.ranking import running_totals
 from takeup.operators.stages import JsonModel
 from takeup.session import concurrently
@@ -28,12 +28,6 @@ FEATURES = "features"
 MAX_CATEGORIES = 31
 
 
-def exact_medians(table: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """Each column's median, or 0 without values. No task holds more than a range of a column's values."""
-    found = dict(value_curves(table, columns).groupBy(COLUMN_NO).agg(quantile(1, 2)).collect())
-    return {name: found.get(position, 0.0) for position, name in enumerate(columns)}
-
-
 def _filled(table: DataFrame, name: str, fill: float) -> str:
     return f"coalesce({number(table, name)}, {double_literal(fill)})"
 
@@ -86,7 +80,8 @@ class CategoryCodes:
             **{f"size_{i}": F.count_if(F.col("column_name") == name) for i, name in enumerate(columns)},
         )
         sizes = {name: measured[f"size_{i}"] for i, name in enumerate(columns)}
-        ranked = running_totals(counts, ["column_name"], ["frequency", "value"], {"n": F.count("*")}, sum(sizes.values()))
+        values = counts.selectExpr("*", "1L AS n")
+        ranked = running_totals(values, ["column_name"], ["frequency", "value"], ["n"], n_rows=sum(sizes.values()))
         ranked.selectExpr("column_name", "value", "INT(cum_n - 1) AS code").write.parquet(f"{path}/codes")
         files.write_json(table.sparkSession, f"{path}/sizes.json", {"columns": sizes, "n_bytes": measured["n_bytes"]})
         return cls.load(table.sparkSession, path)
@@ -124,7 +119,7 @@ class FeatureEncoderModel(JsonModel):
     """Adds the vector ``FEATURES`` to prepared rows, whatever they lack or hold that is new.
 
     For trees, numbers keep their scale and a category is one nominal code. :meth:`for_linear_models`
-    standardises the numbers and gives each category a 0/1 slot.
+    standardises the numbers and gives a 0/1 slot to each category but the most frequent.
     """
 
     def for_linear_models(self, training: DataFrame) -> FeatureEncoderModel:
@@ -138,7 +133,7 @@ class FeatureEncoderModel(JsonModel):
         numbers = [name for name, _ in self.learned("fills")]
         if self.learned("scales") is None:
             return numbers + [name for name, _ in self.learned("categories")]
-        return numbers + [f"{name}={value}" for name, values in self.learned("categories") for value in values]
+        return numbers + [f"{name}={value}" for name, values in self.learned("categories") for value in values[1:]]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scales = self.learned("scales")
@@ -152,7 +147,7 @@ class FeatureEncoderModel(JsonModel):
                 known = ", ".join(map(text_literal, values))
                 slots.append(f"DOUBLE(coalesce(array_position(array({known}), {quoted(name)}), 0))")
             else:
-                slots += [f"DOUBLE({quoted(name)} <=> {text_literal(value)})" for value in values]
+                slots += [f"DOUBLE({quoted(name)} <=> {text_literal(value)})" for value in values[1:]]
 
         attributes = {"ml_attr": {"num_attrs": len(slots), "attrs": {"nominal": nominal} if nominal else {}}}
         vector = array_to_vector(F.expr(f"array({', '.join(slots)})"))

@@ -17,7 +17,7 @@ from takeup.functions.values import array_literal, double_literal
 from takeup.operators.joins import Lookup, total_bytes
 from takeup.operators.ranking import running_totals
 from takeup.settings import DEFAULTS, Settings
-from takeup.sources.scratch import materialize_with
+from takeup.sources.scratch import materialize, materialize_with
 
 CELLS = ("tp", "fp", "fn", "tn")
 
@@ -42,17 +42,21 @@ def labelled_scores(
     )
 
 
-def _row_counts() -> dict[str, Column]:
-    return {"n": F.count("*"), "pos": F.sum("label")}
+def _tally(scores: DataFrame, *columns: str) -> DataFrame:
+    return scores.groupBy(*columns).agg(F.expr("count(*) AS n"), F.expr("sum(label) AS pos"))
 
 
-def score_curve(scores: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> DataFrame:
+def score_curve(scores: DataFrame, keys: Sequence[str], read_once: bool = False) -> DataFrame:
     """One row per group and distinct score, so that ties enter together and cannot skew a task.
 
     ``n`` counts its rows and ``pos`` its responders. ``cum_n`` and ``cum_pos`` add all higher scores, and
-    ``total_n`` and ``total_pos`` cover the group.
+    ``total_n`` and ``total_pos`` cover the group. Two light passes over the scores come before the real
+    one; for scores that are costly to compute, ``read_once`` stores their counts and passes over those.
     """
-    return running_totals(scores, keys, ["score"], _row_counts(), max_rows)
+    steps = _tally(scores, *keys, "score")
+    if read_once:
+        return running_totals(materialize(steps), keys, ["score"], ["n", "pos"])
+    return running_totals(steps, keys, ["score"], ["n", "pos"], source=scores)
 
 
 def confusion_counts(threshold: float = DEFAULTS.threshold) -> list[Column]:
@@ -148,7 +152,8 @@ def widest_gap(curve: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _responders_admitted_from_ties(scores: DataFrame, keys: Sequence[str], cuts: Lookup, n_tied: int) -> DataFrame:
     """Fill the places left at each group's cut score by id, non-responders first, and count the responders."""
     tied = cuts.attach(scores, [*keys, "score"])
-    by_id = running_totals(tied, [*keys, "places_left"], ["score", "id"], _row_counts(), n_tied)
+    group, order = [*keys, "places_left"], ["score", "id"]
+    by_id = running_totals(_tally(tied, *group, *order), group, order, ["n", "pos"], tied, n_tied)
     return by_id.select(*keys, F.expr("greatest(0, least(pos, places_left - (cum_n - pos))) AS top_pos"))
 
 

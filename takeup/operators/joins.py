@@ -1,4 +1,4 @@
-"""Joining a lookup table onto many rows, safely for any lookup size and any key skew."""
+"""Combining tables, safely for any lookup size and any key skew."""
 
 from __future__ import annotations
 
@@ -32,6 +32,19 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*aliases.values())
 
 
+def union_of_branches(first: DataFrame, second: DataFrame) -> DataFrame:
+    """A union by name of two branches of one shuffled table, which lets Spark run that shuffle once.
+
+    The optimiser keeps the aliases of a union's first input and strips those of the second, after which it
+    no longer sees the two shuffles as equal. Fresh names on top of the first input prevent that.
+    """
+    extra = [field for field in second.schema if field.name not in first.columns]
+    first = first.withColumns({field.name: F.lit(None).cast(field.dataType) for field in extra})
+    fresh = {name: f"_branch_column_{i}" for i, name in enumerate(first.columns)}
+    both = first.toDF(*fresh.values()).unionByName(second.withColumnsRenamed(fresh), allowMissingColumns=True)
+    return both.toDF(*fresh)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A stored table with one row per key, and an upper bound on its size."""

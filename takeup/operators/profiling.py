@@ -24,19 +24,17 @@ from takeup.sources.tables import literal_table
 
 COLUMN_NO = "column_no"
 
-# Scans of this many columns stay within whole-stage code generation and the in-memory hash aggregate.
-COLUMNS_PER_SCAN = 48
+# The code generated for a scan of this many columns is small enough for the JVM to compile.
+COLUMNS_PER_SCAN = 16
 
 
 def stacked(table: DataFrame, values: Sequence[str], *carried: str) -> DataFrame:
     """One row per input row and SQL expression in ``values``: ``carried``, ``COLUMN_NO`` and ``value``."""
-    numbered = list(enumerate(values))
     scans = [
-        table.selectExpr(*carried, f"array({', '.join(value for _, value in chunk)}) AS _values")
-        .selectExpr("*", f"posexplode(_values) AS ({COLUMN_NO}, value)")
-        .withColumn(COLUMN_NO, F.expr(f"{COLUMN_NO} + {chunk[0][0]}"))
-        .drop("_values")
-        for chunk in itertools.batched(numbered, COLUMNS_PER_SCAN)
+        table.selectExpr(*carried, f"posexplode(array({', '.join(chunk)})) AS (_place, value)").selectExpr(
+            "* EXCEPT (_place, value)", f"_place + {scan_no * COLUMNS_PER_SCAN} AS {COLUMN_NO}", "value"
+        )
+        for scan_no, chunk in enumerate(itertools.batched(values, COLUMNS_PER_SCAN))
     ]
     if not scans:
         return table.selectExpr(*carried, f"0 AS {COLUMN_NO}", "CAST(NULL AS DOUBLE) AS value").limit(0)
@@ -126,24 +124,23 @@ def distinct_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return functools.reduce(DataFrame.union, counts)
 
 
-def mostly_numbers(n_values: str, n_numeric: str) -> str:
-    """SQL for the rule by which a text column is converted: more than half its values are numbers."""
-    return f"2 * {n_numeric} > {n_values}"
+def text_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For columns read as text: ``n_values``, ``n_numeric``, ``is_constant`` and what converting them would do.
 
-
-def numeric_text_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Which text columns really hold numbers, how many values converting them loses, and their means."""
-    texts = stacked(table, [quoted(name) for name in columns]).where("value IS NOT NULL")
-    counts = per_column(
-        texts.selectExpr("*", f"{parse_double('value')} AS parsed"),
+    A column ``is_converted`` if more than half its values are numbers. It then has ``n_lost`` other
+    values, and a ``mean_value``.
+    """
+    texts = stacked(table, [f"STRING({quoted(name)})" for name in columns]).where("value IS NOT NULL")
+    is_converted = "2 * count(parsed) > count(value)"
+    return per_column(
+        texts.selectExpr("*", f"{parse_double('value')} AS parsed", "xxhash64(value) AS hashed"),
         columns,
         n_values="count(value)",
         n_numeric="count(parsed)",
-        is_converted=mostly_numbers("count(value)", "count(parsed)"),
-        mean="avg(parsed)",
-    )
-    return counts.selectExpr(
-        "* EXCEPT (mean)", "IF(is_converted, n_values - n_numeric, 0) AS n_lost", "IF(is_converted, mean, NULL) AS mean_value"
+        is_constant="min(hashed) <=> max(hashed)",
+        is_converted=is_converted,
+        n_lost=f"IF({is_converted}, count(value) - count(parsed), 0)",
+        mean_value=f"IF({is_converted}, avg(parsed), NULL)",
     )
 
 
@@ -232,12 +229,7 @@ def drift(training: DataFrame, later: DataFrame, columns: Sequence[str]) -> Data
     )
 
 
-def value_curves(table: DataFrame, columns: Sequence[str], label: str | None = None) -> DataFrame:
-    """A score curve per ``COLUMN_NO``, with the column's values as the scores.
-
-    With ``label``, only the rows with a known outcome count.
-    """
-    rows = table.where(has_label(label)) if label else table
-    values = stacked_numbers(rows, columns, f"CAST({quoted(label) if label else 0} AS BIGINT) AS label")
-    scores = values.where("value IS NOT NULL").withColumnRenamed("value", "score")
-    return score_curve(scores, [COLUMN_NO], max_rows=table.count() * len(columns))
+def value_curves(table: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
+    """A score curve per ``COLUMN_NO`` over the labelled rows, with the column's values as the scores."""
+    values = stacked_numbers(table.where(has_label(label)), columns, f"BIGINT({quoted(label)}) AS label")
+    return score_curve(values.where("value IS NOT NULL").withColumnRenamed("value", "score"), [COLUMN_NO], read_once=True)

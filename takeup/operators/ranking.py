@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -19,9 +19,9 @@ from pyspark.sql.types import NumericType
 from takeup.functions.names import require_field
 from takeup.functions.values import array_literal
 from takeup.operators.copies import COPY_NO, expand_copies
-from takeup.operators.joins import Lookup
+from takeup.operators.joins import Lookup, union_of_branches
 from takeup.session import shuffle_width
-from takeup.sources.scratch import materialize_with
+from takeup.sources.scratch import materialize
 
 MIN_ROWS_PER_RANGE = 4_096
 MAX_ROWS_PER_RANGE = 2_000_000
@@ -75,32 +75,34 @@ def _with_range(steps: DataFrame, sample: Sequence[Sequence], order: Sequence[st
     # A value shared by more rows than a range should hold has a slot to itself, which the tie-break divides.
     tie_bounds = _bounds([row[1] for row in sample if row[0] in crowded])
     steps = _with_slot(steps, order[1], tie_bounds, "_tie_slot")
-    within_tie = F.when(F.col(order[0]).isin(crowded), F.col("_tie_slot")).otherwise(0)
+    within_tie = F.coalesce(F.when(F.col(order[0]).isin(crowded), F.col("_tie_slot")), F.lit(0))
     position = within_tie - F.col("_slot") * (len(tie_bounds) + 1)
     return steps.withColumn(_RANGE, position.cast("long")).drop("_slot", "_tie_slot")
 
 
 def running_totals(
-    rows: DataFrame,
+    steps: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    counts: Mapping[str, Column],
-    max_rows: int | None = None,
+    counts: Sequence[str],
+    source: DataFrame | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
-    """Count rows per ``keys`` and ``order`` values, and accumulate the counts along that order.
+    """Accumulate ``counts`` along ``order`` in a table with one row per ``keys`` and ``order`` values.
 
     ``order`` starts with a numeric column without nulls or NaN, taken from its highest value down. Further
-    columns break ties in ascending order. For each aggregate ``x`` in ``counts`` the result has ``x``,
-    ``cum_x`` (up to and including the row) and ``total_x`` (for the row's keys).
+    columns break ties in ascending order. Each count ``x`` gains ``cum_x``, up to and including the row,
+    and ``total_x`` for the row's keys.
 
-    ``max_rows``, a close upper bound on the number of rows, saves the pass that counts them.
+    The cuts are sampled from ``source``, the rows that ``steps`` aggregates, or else from ``steps`` itself.
+    ``n_rows``, the size of whichever is sampled, saves the pass that counts it.
     """
-    steps = rows.groupBy(*keys, *order).agg(*[count.alias(name) for name, count in counts.items()])
+    source = steps if source is None else source
+    n_rows = source.count() if n_rows is None else n_rows
     ordering = [F.desc_nulls_first(order[0]), *order[1:]]
     first, last = Window.unboundedPreceding, Window.unboundedFollowing
 
-    n_rows = rows.count() if max_rows is None else max_rows
-    wanted = max(RANGES_PER_TASK * shuffle_width(rows.sparkSession), n_rows // MAX_ROWS_PER_RANGE)
+    wanted = max(RANGES_PER_TASK * shuffle_width(steps.sparkSession), n_rows // MAX_ROWS_PER_RANGE)
     n_ranges = min(wanted, math.ceil(n_rows / MIN_ROWS_PER_RANGE), MAX_RANGES)
     if n_ranges <= 1:
         group = Window.partitionBy(*keys).orderBy(*ordering)
@@ -111,7 +113,7 @@ def running_totals(
         )
 
     fraction = min(1.0, n_ranges * SAMPLES_PER_RANGE / n_rows)
-    steps = _with_range(steps, rows.select(*order[:2]).sample(fraction, seed=0).collect(), order)
+    steps = _with_range(steps, source.select(*order[:2]).sample(fraction, seed=0).collect(), order)
 
     ranges = Window.partitionBy(*keys).orderBy(_RANGE)
     range_sums = steps.groupBy(*keys, _RANGE).agg(*[F.sum(name).alias(name) for name in counts])
@@ -123,7 +125,7 @@ def running_totals(
     )
 
     so_far = Window.partitionBy(*keys, _RANGE).orderBy(*ordering).rowsBetween(first, 0)
-    accumulated = steps.unionByName(leading_rows, allowMissingColumns=True).select(
+    accumulated = union_of_branches(steps, leading_rows).select(
         *keys,
         *order,
         *counts,
@@ -145,9 +147,10 @@ def top_fraction(rows: DataFrame, keys: Sequence[str], order: Sequence[str], one
         F.expr(f"count(*) div {one_in}").alias("_places"),
     )
     shortlist = Lookup.of(limits).attach(rows, keys).where(F.col(order[0]) >= F.col("_floor"))
-    shortlist, measured = materialize_with(shortlist.select(*keys, "_places", *order), n_rows=F.count("*"))
+    shortlist = materialize(shortlist.select(*keys, "_places", *order))
 
-    totals = running_totals(shortlist, [*keys, "_places"], order, {"n": F.count("*")}, measured["n_rows"])
+    copies = shortlist.groupBy(*shortlist.columns).agg(F.count("*").alias("n"))
+    totals = running_totals(copies, [*keys, "_places"], order, ["n"], source=shortlist)
     admitted = totals.where("cum_n - n < _places").select(
         *keys, *order, F.expr("cum_n - n AS _ahead"), F.expr("least(n, _places - cum_n + n) AS _admitted")
     )

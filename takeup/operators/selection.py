@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from takeup.functions.names import existing_columns, numeric_columns, quoted, text_columns
+from takeup.functions.names import existing_columns, numeric_columns, quoted
 from takeup.functions.values import number
 from takeup.operators.correlation import pairwise_correlations
-from takeup.operators.profiling import mostly_numbers
-from takeup.operators.sketches import distinct_estimate, value_hash
+from takeup.operators.profiling import text_profile
+from takeup.operators.sketches import approx_distinct_counts
+from takeup.session import concurrently
 from takeup.settings import DEFAULTS, Settings
 
 
@@ -42,22 +43,17 @@ def _has_money_name(name: str, settings: Settings) -> bool:
     return any(keyword.lower() in short_name for keyword in settings.money_keywords)
 
 
-def _column_facts(table: DataFrame, columns: Sequence[str], settings: Settings) -> tuple[int, dict]:
-    """The row count, and by (fact, column) what correlations cannot tell. Reads text and money columns only."""
-    numeric, text = set(numeric_columns(table)), set(text_columns(table))
-    aggregates = {}
-    for name in columns:
-        column = quoted(name)
-        if name not in numeric:
-            aggregates["n_values", name] = f"count({column})"
-            aggregates["is_constant", name] = f"min(STRING({column})) <=> max(STRING({column}))"
-        if name in text:
-            aggregates["is_converted", name] = mostly_numbers(f"count({column})", f"count({number(table, name)})")
-        if name in numeric | text and _has_money_name(name, settings):
-            n_distinct = distinct_estimate(value_hash(number(table, name)), settings.max_code_values + 1)
-            aggregates["is_amount", name] = f"{n_distinct} > {settings.max_code_values}"
-    n_rows, *values = table.selectExpr("count(*)", *[f"{sql} AS f{i}" for i, sql in enumerate(aggregates.values())]).first()
-    return n_rows, dict(zip(aggregates, values))
+def _text_facts(table: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
+    return {row.column_name: row for row in text_profile(table, columns).collect()} if columns else {}
+
+
+def _money_columns(table: DataFrame, numeric: Sequence[str], settings: Settings) -> set[str]:
+    """The columns that are named like money and have too many values to be a code."""
+    named = [name for name in numeric if _has_money_name(name, settings)]
+    if not named:
+        return set()
+    amounts = table.selectExpr(*[f"{number(table, name)} AS {quoted(name)}" for name in named])
+    return {name for name, n in approx_distinct_counts(amounts, named).collect() if n > settings.max_code_values}
 
 
 def _notable_pairs(table: DataFrame, columns: Sequence[str], settings: Settings) -> dict[tuple[str, str], Row]:
@@ -68,16 +64,19 @@ def _notable_pairs(table: DataFrame, columns: Sequence[str], settings: Settings)
 
 
 def judge_columns(table: DataFrame, columns: Sequence[str], settings: Settings = DEFAULTS) -> list[Verdict]:
-    """A verdict on each of ``columns``, from two scans of the unpruned table.
+    """A verdict on each of ``columns``, all judged on the unpruned table.
 
     Text that mostly holds numbers is judged as numbers. A numeric column is correlated with the first
     earlier one that it follows closely, even if that one is dropped too. Tenure in months gets no verdict,
     and plays no part in the others, if it merely repeats tenure in days.
     """
-    n_rows, facts = _column_facts(table, columns, settings)
-    typed_numeric = set(numeric_columns(table))
-    numeric = [name for name in columns if name in typed_numeric or facts.get(("is_converted", name))]
-    pairs = _notable_pairs(table, numeric, settings)
+    spark, typed_numeric = table.sparkSession, set(numeric_columns(table))
+    others = [name for name in columns if name not in typed_numeric]
+    n_rows, texts = concurrently(spark, [table.count, lambda: _text_facts(table, others)])
+    numeric = [name for name in columns if name in typed_numeric or texts[name].is_converted]
+    pairs, money = concurrently(
+        spark, [lambda: _notable_pairs(table, numeric, settings), lambda: _money_columns(table, numeric, settings)]
+    )
 
     tenure = tuple(existing_columns(table, (settings.tenure_months, settings.tenure_days)))
     tenure_pair = pairs.get(tenure) or pairs.get(tenure[::-1])
@@ -90,15 +89,15 @@ def judge_columns(table: DataFrame, columns: Sequence[str], settings: Settings =
 
     def verdict(name: str) -> Verdict:
         own = pairs.get((name, name))
-        n_values = own.n_pairs if own else facts["n_values", name]
+        n_values = own.n_pairs if own else texts[name].n_values
         return Verdict(
             name=name,
             is_numeric=own is not None,
-            is_converted=facts.get(("is_converted", name), False),
-            is_constant=own.correlation is None if own else facts["is_constant", name],
+            is_converted=own is not None and name in texts,
+            is_constant=own.correlation is None if own else texts[name].is_constant,
             is_sparse=n_rows - n_values > settings.max_missing_share * n_rows,
             correlated_with=followed.get(name),
-            is_money=own is not None and facts.get(("is_amount", name), False),
+            is_money=name in money,
         )
 
     return [verdict(name) for name in columns if name != redundant]

@@ -16,20 +16,15 @@ from takeup.operators.profiling import per_column, stacked, stacked_numbers
 DISTINCT_SKETCH_BITS = 14
 
 
-def value_hash(value: str) -> str:
-    """SQL for a 64-bit stand-in for a value of any type. It is null for null, and equal for 0.0 and -0.0."""
-    return f"IF({value} IS NULL, NULL, xxhash64({value}))"
-
-
-def distinct_estimate(hashed: str, exact_up_to: int = 2**DISTINCT_SKETCH_BITS) -> str:
-    """A SQL aggregate for the number of distinct hashes, in memory that ``exact_up_to`` bounds."""
-    return f"theta_sketch_estimate(theta_sketch_agg({hashed}, {max(5, math.ceil(math.log2(exact_up_to)))}))"
-
-
 def approx_distinct_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``approx_distinct`` per column, leaving out null and NaN: exact up to 16,384, and within 5% beyond."""
-    hashes = stacked(table, [value_hash(present(table, name)) for name in columns])
-    return per_column(hashes.where("value IS NOT NULL"), columns, approx_distinct=distinct_estimate("value"))
+    """``approx_distinct`` per column, leaving out null and NaN: exact up to 16,384, and within 5% beyond.
+
+    Values of all types are counted by their 64-bit hashes, under which 0.0 and -0.0 are one value.
+    """
+    values = [present(table, name) for name in columns]
+    hashes = stacked(table, [f"IF({value} IS NULL, NULL, xxhash64({value}))" for value in values])
+    estimate = f"theta_sketch_estimate(theta_sketch_agg(value, {DISTINCT_SKETCH_BITS}))"
+    return per_column(hashes.where("value IS NOT NULL"), columns, approx_distinct=estimate)
 
 
 def _accuracy(rank_error: float) -> int:

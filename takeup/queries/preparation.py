@@ -9,6 +9,7 @@ from takeup.functions.classification import has_label
 from takeup.functions.lending import BAND_COLUMNS, with_derived_columns, with_logged_amounts
 from takeup.functions.names import columns_except, quoted, shared_numeric_columns, text_columns
 from takeup.operators import encoding, profiling, sampling
+from takeup.operators.medians import exact_medians
 from takeup.operators.preparation import Preparation
 from takeup.operators.selection import drop_lists, judge_columns
 from takeup.plans.prepare import load_preparation, read_prepared, run_preparation, save_preparation
@@ -42,7 +43,7 @@ def derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def coerce_numeric_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which text columns of the training table really hold numbers, and what converting them loses."""
     train = read_table(spark, data_dir, "offers_train")
-    return profiling.numeric_text_profile(train, text_columns(train))
+    return profiling.text_profile(train, text_columns(train)).drop("is_constant")
 
 
 def monetary_log_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +132,7 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the exact training medians, and fill the missing numbers of the out-of-time rows with them."""
     train, oot = read_table(spark, data_dir, "offers_train"), read_table(spark, data_dir, "offers_oot")
-    medians = encoding.exact_medians(train, shared_numeric_columns(train, oot, ID, LABEL))
+    medians = exact_medians(train, shared_numeric_columns(train, oot, ID, LABEL))
     files.write_json(spark, f"{scratch_folder(spark, 'encoding')}/medians.json", medians)
     return encoding.fill_missing(oot.select(ID, *medians), medians)
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from takeup.session import session_conf
 from takeup.sources import files
 from takeup.sources.snapshots import SnapshotTable
 
@@ -31,21 +31,6 @@ def read_landing(spark: SparkSession, folder: str, schema: StructType | str, fil
     return reader.parquet(files.require(spark, folder, "landing folder"))
 
 
-@contextmanager
-def _configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in conf}
-    for key, value in conf.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @dataclass(frozen=True)
 class StreamOutput:
     """The folder in which one streaming job keeps its table and its checkpoint, and how the job runs.
@@ -69,7 +54,7 @@ class StreamOutput:
         if self.state_partitions:
             conf["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _configured(spark, conf):
+        with session_conf(spark, conf):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def append(self, rows: DataFrame, large_state: bool = False) -> StreamingQuery:
