@@ -28,7 +28,7 @@ from takeup.sources import files
 from takeup.sources.csv import write_csv
 from takeup.sources.extracts import Extracts, read_extract_lines
 from takeup.sources.tables import read_input
-from takeup.streaming import extracts, monitors, scoring
+from takeup.streaming import extracts, matching, monitors, scoring
 from takeup.streaming.runner import StreamOutput, read_landing
 
 _OPTIONS = {
@@ -171,7 +171,7 @@ def stream_leads(spark: SparkSession, args: Namespace) -> None:
 def stream_match(spark: SparkSession, args: Namespace) -> None:
     """Pair scored offers with the responses reported within 30 days."""
     feed, outcomes = _landing(spark, args, "feed"), _landing(spark, args, "outcomes")
-    scoring.match_responses(feed, outcomes, _scorer(spark, args), _stream_output(args)).awaitTermination()
+    matching.match_responses(feed, outcomes, _scorer(spark, args), _stream_output(args)).awaitTermination()
 
 
 def stream_diagnose(spark: SparkSession, args: Namespace) -> None:

@@ -40,9 +40,16 @@ def is_heavily_indebted(customers: DataFrame, settings: Settings = DEFAULTS) ->
     return F.expr(number(customers, settings.obligation_ratio)) > settings.high_obligation_ratio
 
 
+def _rounded(value: Column, places: int) -> Column:
+    """The same as ``round``, which is slow because it goes through decimal text. Only near a half is that needed."""
+    scaled = value * 10.0**places
+    is_clear = (F.abs(scaled - F.rint(scaled)) < 0.499) & (F.abs(scaled) < 1e11)
+    return F.when(is_clear, F.rint(scaled) / 10.0**places + 0.0).otherwise(F.round(value, places))
+
+
 def debt_to_income_ratio(instalments: Column, salary: Column) -> Column:
     """Instalments over salary to four places, or -1 without a positive salary."""
-    return F.when(salary > 0, F.round(F.try_divide(instalments, salary), 4)).otherwise(-1.0)
+    return F.when(salary > 0, _rounded(F.try_divide(instalments, salary), 4)).otherwise(-1.0)
 
 
 def no_salary_flag(salary: Column) -> Column:

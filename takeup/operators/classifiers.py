@@ -26,7 +26,8 @@ from takeup.operators.sampling import CLASSES, DRAW, balanced_weights, class_siz
 from takeup.operators.stages import JsonModel
 from takeup.session import concurrently
 from takeup.settings import Settings
-from takeup.sources import files
+from takeup.sources.scratch import ensure_checkpoint_dir
+from takeup.sources.versions import VersionedFolder
 
 # The columns that a candidate is fitted on, beside ``FEATURES``.
 LABEL = "label"
@@ -132,7 +133,7 @@ class ResponseModel:
         return self.preparation.settings
 
     def _finish(self) -> ResponseProbability:
-        return ResponseProbability(name=self.name, threshold=self.settings.threshold)
+        return ResponseProbability(threshold=self.settings.threshold)
 
     def score_prepared(self, prepared: DataFrame) -> DataFrame:
         """Add the probability and the class to rows that are already prepared."""
@@ -143,15 +144,23 @@ class ResponseModel:
         """Prepare and score raw rows, without a shuffle. Also works on a stream."""
         return self.score_prepared(self.preparation.prepare(customers, carried))
 
-    def save(self, path: str) -> None:
-        """Save all stages as one ``PipelineModel``, replacing an earlier save."""
-        PipelineModel([self.preparation, self.encoder, self.classifier, self._finish()]).write().overwrite().save(path)
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save all stages as one ``PipelineModel``. It replaces an earlier save only once it is complete."""
+        with VersionedFolder(spark, path).publish(model=self.name) as version:
+            PipelineModel([self.preparation, self.encoder, self.classifier, self._finish()]).save(version.folder)
+
+    @staticmethod
+    def is_saved_at(spark: SparkSession, path: str) -> bool:
+        """Whether :meth:`load` would find a model."""
+        version = VersionedFolder(spark, path).latest()
+        return version is not None and "model" in version.facts
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ResponseModel:
         """Load a saved model. It needs nothing but these files."""
-        preparation, encoder, classifier, finish = PipelineModel.load(files.require(spark, path, "saved model")).stages
-        return cls(finish.learned("name"), preparation, encoder, classifier)
+        version = VersionedFolder(spark, path).require("saved model")
+        preparation, encoder, classifier, _ = PipelineModel.load(version.folder).stages
+        return cls(version.facts["model"], preparation, encoder, classifier)
 
 
 def _without_summary(model: Model) -> Model:
@@ -207,6 +216,7 @@ def fit_candidates(
         classifier = candidate.build(n_rows, settings.seed).fit(examples)
         return ResponseModel(candidate.name, preparation, encoder, _without_summary(classifier))
 
+    ensure_checkpoint_dir(spark)
     rows.persist()
     try:
         text_features = preparation.text_features() if use_text else ()

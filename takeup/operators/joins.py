@@ -18,6 +18,9 @@ BROADCAST_BYTES = 64 << 20
 # Every key outside this many most frequent ones holds under a ten-thousandth of the rows.
 HOT_KEYS = 10_000
 
+# In a join of two large tables, a key gets one more salt for every so many of its rows on either side.
+ROWS_PER_SALT = 50_000
+
 
 def total_bytes() -> Column:
     """An aggregate for a table's uncompressed size, on the generous side: that of its rows as JSON."""
@@ -77,3 +80,33 @@ class Lookup:
         hot_part = join_on(join_on(rows, hot, keys, "semi"), hot_table, keys, how)
         other_part = join_on(join_on(rows, hot, keys, "anti"), self.table.hint("merge"), keys, how)
         return hot_part.unionByName(other_part)
+
+
+def join_many_to_many(left: DataFrame, right: DataFrame, right_bytes: int, key: str) -> DataFrame:
+    """An inner join of two stored tables, in either or both of which single keys may have very many rows.
+
+    ``right`` is broadcast if its size bound allows. Otherwise the rows of a frequent key are cut into
+    slices on both sides, and each slice is sent to one task for every slice of the other side.
+    """
+    if right_bytes <= BROADCAST_BYTES:
+        return left.join(F.broadcast(right), key)
+
+    sides = left.select(key, F.lit(True).alias("_is_left")).union(right.select(key, F.lit(False)))
+    slices = sides.groupBy(key).agg(
+        F.expr(f"count_if(_is_left) div {ROWS_PER_SALT} + 1 AS _left_slices"),
+        F.expr(f"count_if(NOT _is_left) div {ROWS_PER_SALT} + 1 AS _right_slices"),
+    )
+    crowded = slices.where("_left_slices + _right_slices > 2").orderBy(F.expr("_left_slices + _right_slices").desc())
+    hot = F.broadcast(materialize(crowded.limit(HOT_KEYS)))
+
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # The task number parts identical rows, and stays the same when a task reads its files again.
+        spread = f"xxhash64({', '.join(map(quoted, rows.columns))}, spark_partition_id())"
+        return rows.join(hot, key, "left").selectExpr(
+            *map(quoted, rows.columns),
+            f"pmod({spread}, coalesce(_{own}_slices, 1)) AS _{own}_salt",
+            f"coalesce(_{other}_slices, 1) AS _partners",
+        ).selectExpr("* EXCEPT (_partners)", f"explode(sequence(0, _partners - 1)) AS _{other}_salt")
+
+    salts = ["_left_salt", "_right_salt"]
+    return salted(left, "left", "right").join(salted(right, "right", "left"), [key, *salts]).drop(*salts)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from takeup.functions.values import double_literal, number
 from takeup.operators.deciles import quantile
 from takeup.operators.evaluation import score_curve
-from takeup.operators.profiling import COLUMN_NO, per_column, stacked, stacked_numbers
+from takeup.operators.profiling import COLUMN_NO, per_column, stacked
 
 SAMPLE_ROWS = 1_000_000
 
@@ -30,9 +30,12 @@ def _likely_intervals(table: DataFrame, columns: Sequence[str]) -> dict[str, Seq
     n_rows = table.count()
     if n_rows < _MIN_SAMPLES * SAMPLE_ROWS:
         return {}
-    sample = stacked_numbers(table.sample(SAMPLE_ROWS / n_rows, seed=0), columns)
-    ends = f"percentile_approx(value, array({0.5 - MARGIN}D, {0.5 + MARGIN}D))"
-    return {name: interval for name, interval in per_column(sample, columns, interval=ends).collect() if interval}
+
+    def figures(sample: DataFrame, name: str) -> dict[str, str]:
+        return {"ends": f"percentile_approx({number(sample, name)}, array({0.5 - MARGIN}D, {0.5 + MARGIN}D))"}
+
+    intervals = per_column(table.sample(SAMPLE_ROWS / n_rows, seed=0), columns, figures)
+    return {name: ends for name, ends in intervals.collect() if ends}
 
 
 def _medians_within(table: DataFrame, columns: Sequence[str], intervals: Mapping[str, Sequence[float]]) -> dict[str, float]:

@@ -1,14 +1,14 @@
 """Statistics for every column of a table.
 
-Most are one grouped aggregate over the table turned into (column, value) rows. The plan then stays small
-however wide the table is, and each task shuffles one row per column.
+Columns are read a dozen at a time. On a columnar table that costs no extra reading, and keeps the code that
+Spark generates for each scan small enough for the JVM to compile, however wide the table is.
 """
 
 from __future__ import annotations
 
 import functools
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,15 +17,13 @@ from pyspark.sql.types import DoubleType, FloatType, IntegralType
 from takeup.functions.classification import has_label
 from takeup.functions.lending import BAND_COLUMNS, is_heavily_indebted, with_derived_columns
 from takeup.functions.names import numeric_columns, quoted, require_field
-from takeup.functions.values import array_literal, number, parse_double, present
+from takeup.functions.values import array_literal, double_literal, number, parse_double, present, text_literal
 from takeup.operators.evaluation import score_curve
 from takeup.settings import DEFAULTS, Settings
 from takeup.sources.tables import literal_table
 
 COLUMN_NO = "column_no"
-
-# The code generated for a scan of this many columns is small enough for the JVM to compile.
-COLUMNS_PER_SCAN = 16
+COLUMNS_PER_SCAN = 12
 
 
 def stacked(table: DataFrame, values: Sequence[str], *carried: str) -> DataFrame:
@@ -52,56 +50,62 @@ def with_every_column(long_rows: DataFrame, columns: Sequence[str]) -> DataFrame
     return long_rows.unionByName(numbers, allowMissingColumns=True)
 
 
-def per_column(long_rows: DataFrame, columns: Sequence[str], **aggregates: str) -> DataFrame:
-    """``column_name`` and the given SQL aggregates of stacked rows, for every one of ``columns``."""
-    grouped = with_every_column(long_rows, columns).groupBy(COLUMN_NO)
-    result = grouped.agg(*[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()])
-    return result.select(column_name(columns), *aggregates)
+def per_column(
+    table: DataFrame,
+    columns: Sequence[str],
+    figures: Callable[[DataFrame, str], Mapping[str, str]],
+    columns_per_scan: int = COLUMNS_PER_SCAN,
+) -> DataFrame:
+    """One row per column: ``column_name``, and the named SQL aggregates that ``figures`` gives for it."""
+    if not columns:
+        return per_column(table.selectExpr("0D AS nothing"), ["nothing"], figures).limit(0)
+
+    def row_of(name: str) -> str:
+        fields = {"column_name": text_literal(name), **figures(table, name)}
+        return f"struct({', '.join(f'{sql} AS {alias}' for alias, sql in fields.items())})"
+
+    scans = [
+        table.selectExpr(f"array({', '.join(map(row_of, chunk))}) AS figures")
+        for chunk in itertools.batched(columns, columns_per_scan)
+    ]
+    return functools.reduce(DataFrame.union, scans).selectExpr("inline(figures)")
 
 
-def stacked_numbers(table: DataFrame, columns: Sequence[str], *carried: str) -> DataFrame:
-    """:func:`stacked` for columns read as doubles, with null for whatever is not a number."""
-    return stacked(table, [number(table, name) for name in columns], *carried)
+def _fill(table: DataFrame, name: str) -> dict[str, str]:
+    return {"n_rows": "count(*)", "n_missing": f"count(*) - count({present(table, name)})"}
 
 
 def missing_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name``, ``n_rows`` and ``n_missing``, which counts null and NaN."""
-    filled = ", ".join(f"count({present(table, name)})" for name in columns)
-    counts = table.selectExpr("count(*) AS n_rows", f"CAST(array({filled}) AS ARRAY<BIGINT>) AS filled")
-    counts = counts.selectExpr("n_rows", f"posexplode(filled) AS ({COLUMN_NO}, n_filled)")
-    return counts.select(column_name(columns), "n_rows", F.expr("n_rows - n_filled AS n_missing"))
+    return per_column(table, columns, _fill, columns_per_scan=4 * COLUMNS_PER_SCAN)
 
 
-# Summing leaves a trace of rounding error, which a constant column should not show.
-_MEAN = "IF(min(value) = max(value), min(value), avg(value))"
-_DEVIATION = "IF(min(value) = max(value), 0D, stddev_pop(value))"
+def _range_and_mean(value: str) -> dict[str, str]:
+    # Summing leaves a trace of rounding error, which a constant column should not show.
+    mean = f"IF(min({value}) = max({value}), min({value}), avg({value}))"
+    return {"min_value": f"min({value})", "max_value": f"max({value})", "mean_value": mean}
+
+
+def _summary(table: DataFrame, name: str) -> dict[str, str]:
+    value = number(table, name)
+    deviation = f"IF(min({value}) = max({value}), 0D, stddev_pop({value}))"
+    return {"n_values": f"count({value})", **_range_and_mean(value), "std_value": deviation}
 
 
 def numeric_summary(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, range, mean and population standard deviation of each column's values."""
-    return per_column(
-        stacked_numbers(table, columns),
-        columns,
-        n_values="count(value)",
-        min_value="min(value)",
-        max_value="max(value)",
-        mean_value=_MEAN,
-        std_value=_DEVIATION,
-    )
+    return per_column(table, columns, _summary)
 
 
 def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Place, fill and, for numbers, range and mean of each column. One scan, so it also suits CSV."""
-    numeric = set(numeric_columns(table))
+    """Place from 1, fill and, for numbers, range and mean of each column. One scan, so it also suits CSV."""
+    places, numeric = {name: place for place, name in enumerate(columns, 1)}, set(numeric_columns(table))
 
-    def figures(name: str) -> str:
-        value = number(table, name) if name in numeric else "DOUBLE(NULL)"
-        return f"""struct(count(*) AS n_rows, count(*) - count({present(table, name)}) AS n_missing,
-                          min({value}) AS min_value, max({value}) AS max_value, avg({value}) AS mean_value)"""
+    def figures(source: DataFrame, name: str) -> dict[str, str]:
+        value = number(source, name) if name in numeric else "DOUBLE(NULL)"
+        return {COLUMN_NO: str(places.get(name, 0)), **_fill(source, name), **_range_and_mean(value)}
 
-    totals = table.selectExpr(f"array({', '.join(map(figures, columns))}) AS figures")
-    listed = totals.selectExpr("posexplode(figures) AS (place, figures)")
-    return listed.select(column_name(columns, "place"), F.expr(f"place + 1 AS {COLUMN_NO}"), "figures.*")
+    return per_column(table, columns, figures, columns_per_scan=len(columns))
 
 
 def distinct_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -120,7 +124,8 @@ def distinct_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     for kind, members in itertools.groupby(sorted(columns, key=common_type), common_type):
         names = list(members)
         values = stacked(table, [f"CAST({present(table, name)} AS {kind})" for name in names])
-        counts.append(per_column(values.distinct(), names, n_distinct="count(value)"))
+        counted = with_every_column(values.distinct(), names).groupBy(COLUMN_NO).agg(F.count("value").alias("n_distinct"))
+        counts.append(counted.select(column_name(names), "n_distinct"))
     return functools.reduce(DataFrame.union, counts)
 
 
@@ -130,18 +135,22 @@ def text_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     A column ``is_converted`` if more than half its values are numbers. It then has ``n_lost`` other
     values, and a ``mean_value``.
     """
-    texts = stacked(table, [f"STRING({quoted(name)})" for name in columns]).where("value IS NOT NULL")
-    is_converted = "2 * count(parsed) > count(value)"
-    return per_column(
-        texts.selectExpr("*", f"{parse_double('value')} AS parsed", "xxhash64(value) AS hashed"),
-        columns,
-        n_values="count(value)",
-        n_numeric="count(parsed)",
-        is_constant="min(hashed) <=> max(hashed)",
-        is_converted=is_converted,
-        n_lost=f"IF({is_converted}, count(value) - count(parsed), 0)",
-        mean_value=f"IF({is_converted}, avg(parsed), NULL)",
-    )
+
+    def figures(source: DataFrame, name: str) -> dict[str, str]:
+        text = f"STRING({present(source, name)})"
+        parsed = parse_double(text)
+        is_converted = f"2 * count({parsed}) > count({text})"
+        hashed = f"IF({text} IS NULL, NULL, xxhash64({text}))"
+        return {
+            "n_values": f"count({text})",
+            "n_numeric": f"count({parsed})",
+            "is_constant": f"min({hashed}) <=> max({hashed})",
+            "is_converted": is_converted,
+            "n_lost": f"IF({is_converted}, count({text}) - count({parsed}), 0)",
+            "mean_value": f"IF({is_converted}, avg({parsed}), NULL)",
+        }
+
+    return per_column(table, columns, figures, columns_per_scan=COLUMNS_PER_SCAN // 3)
 
 
 def segment_profile(table: DataFrame, columns: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
@@ -207,29 +216,34 @@ def schema_changes(training: DataFrame, batches: dict[str, DataFrame]) -> DataFr
 
 def drift(training: DataFrame, later: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How each column's missing share, mean and range have moved. ``mean_shift`` is in training deviations."""
-    missing_pct = "try_divide(100D * (count(is_row) - count(value)), count(is_row))"
-    baseline = stacked_numbers(training, columns, "true AS is_row").groupBy(COLUMN_NO).agg(
-        F.expr(f"{missing_pct} AS missing_pct"),
-        F.expr(f"{_MEAN} AS mean"),
-        F.expr(f"{_DEVIATION} AS deviation"),
-        F.expr("min(value) AS lowest"),
-        F.expr("max(value) AS highest"),
-    )
-    # The baseline holds one row per column.
-    values = with_every_column(stacked_numbers(later, columns, "true AS is_row"), columns)
-    return per_column(
-        values.join(F.broadcast(baseline), COLUMN_NO, "left"),
-        columns,
-        train_missing_pct="max(missing_pct)",
-        oot_missing_pct=missing_pct,
-        train_mean="max(mean)",
-        oot_mean=_MEAN,
-        mean_shift=f"try_divide({_MEAN} - max(mean), max(deviation))",
-        n_outside="count_if(value < lowest OR value > highest)",
-    )
+
+    def share_missing(table: DataFrame, name: str) -> str:
+        return f"try_divide(100D * (count(*) - count({number(table, name)})), count(*))"
+
+    summary = per_column(training, columns, lambda table, name: _summary(table, name) | {"missing": share_missing(table, name)})
+    baselines = {row.column_name: row.asDict() for row in summary.collect()}
+
+    def figures(table: DataFrame, name: str) -> dict[str, str]:
+        def before(figure: str) -> str:
+            return double_literal(baselines.get(name, {}).get(figure))
+
+        value = number(table, name)
+        mean = _range_and_mean(value)["mean_value"]
+        return {
+            "train_missing_pct": before("missing"),
+            "oot_missing_pct": share_missing(table, name),
+            "train_mean": before("mean_value"),
+            "oot_mean": mean,
+            "mean_shift": f"try_divide({mean} - {before('mean_value')}, {before('std_value')})",
+            "n_outside": f"count_if({value} < {before('min_value')} OR {value} > {before('max_value')})",
+        }
+
+    return per_column(later, columns, figures)
 
 
 def value_curves(table: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """A score curve per ``COLUMN_NO`` over the labelled rows, with the column's values as the scores."""
-    values = stacked_numbers(table.where(has_label(label)), columns, f"BIGINT({quoted(label)}) AS label")
-    return score_curve(values.where("value IS NOT NULL").withColumnRenamed("value", "score"), [COLUMN_NO], read_once=True)
+    numbers = [number(table, name) for name in columns]
+    values = stacked(table.where(has_label(label)), numbers, f"BIGINT({quoted(label)}) AS label")
+    scores = values.where("value IS NOT NULL").withColumnRenamed("value", "score")
+    return score_curve(scores, [COLUMN_NO], read_once=True)

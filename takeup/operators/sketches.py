@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from takeup.functions.values import array_literal, present
+from takeup.functions.values import array_literal, number, present
 from takeup.operators.evaluation import separation
-from takeup.operators.profiling import per_column, stacked, stacked_numbers
+from takeup.operators.profiling import per_column
 
 # A theta sketch of 2^14 entries has a standard error of 0.8%, and counts exactly until it is full.
 DISTINCT_SKETCH_BITS = 14
@@ -21,10 +21,13 @@ def approx_distinct_counts(table: DataFrame, columns: Sequence[str]) -> DataFram
 
     Values of all types are counted by their 64-bit hashes, under which 0.0 and -0.0 are one value.
     """
-    values = [present(table, name) for name in columns]
-    hashes = stacked(table, [f"IF({value} IS NULL, NULL, xxhash64({value}))" for value in values])
-    estimate = f"theta_sketch_estimate(theta_sketch_agg(value, {DISTINCT_SKETCH_BITS}))"
-    return per_column(hashes.where("value IS NOT NULL"), columns, approx_distinct=estimate)
+
+    def figures(source: DataFrame, name: str) -> dict[str, str]:
+        value = present(source, name)
+        sketch = f"theta_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {DISTINCT_SKETCH_BITS})"
+        return {"approx_distinct": f"theta_sketch_estimate({sketch})"}
+
+    return per_column(table, columns, figures)
 
 
 def _accuracy(rank_error: float) -> int:
@@ -34,12 +37,13 @@ def _accuracy(rank_error: float) -> int:
 
 def approx_medians(table: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """The exact ``n_values`` of each column, and as ``approx_median`` a value whose rank is close to the middle."""
-    return per_column(
-        stacked_numbers(table, columns).where("value IS NOT NULL"),
-        columns,
-        n_values="count(value)",
-        approx_median=f"percentile_approx(value, 0.5, {_accuracy(rank_error)})",
-    )
+
+    def figures(source: DataFrame, name: str) -> dict[str, str]:
+        value = number(source, name)
+        median = f"percentile_approx({value}, 0.5, {_accuracy(rank_error)})"
+        return {"n_values": f"count({value})", "approx_median": median}
+
+    return per_column(table, columns, figures)
 
 
 def approx_decile_edges(rows: DataFrame, keys: Sequence[str], rank_error: float = 0.001) -> DataFrame:

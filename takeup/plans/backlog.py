@@ -3,55 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from takeup.plans.score import Scorer
-from takeup.sources import files
+from takeup.sources.versions import PartitionedTable
 
 
-@dataclass(frozen=True)
 class Backlog:
     """A feed, and the folder into which its deliveries are scored.
 
-    A delivery counts as finished once it has a marker, which is written after its rows. One without a
-    marker is never read, and is scored again in full, replacing whatever a stopped run left of it.
+    A finished delivery is skipped. A half-written one is never read, and is scored again in full.
     """
 
-    feed: DataFrame
-    scorer: Scorer
-    folder: str
-
-    @property
-    def _day(self) -> str:
-        return self.scorer.settings.delivered_on
-
-    def finished(self) -> list[date]:
-        """The days whose deliveries are stored in full."""
-        return [date.fromisoformat(name) for name in files.children(self.feed.sparkSession, f"{self.folder}/finished")]
+    def __init__(self, feed: DataFrame, scorer: Scorer, folder: str):
+        self._scorer, self._day = scorer, scorer.settings.delivered_on
+        self._feed = feed.withColumn(self._day, F.col(self._day).cast("date"))
+        self._table = PartitionedTable(feed.sparkSession, folder, self._day)
 
     def pending(self) -> list[date]:
-        """The other days of the feed, oldest first. The calendar bounds their number."""
-        return sorted({day for (day,) in self.feed.select(self._day).distinct().collect()} - set(self.finished()))
+        """The days of the deliveries that are not finished, oldest first. The calendar bounds their number."""
+        finished = self._table.finished()
+        return sorted(day for (day,) in self._feed.select(self._day).distinct().collect() if str(day) not in finished)
 
     def score(self, days: Sequence[date] | None = None) -> list[date]:
         """Score the given days, by default all pending ones, in one pass over the feed. Returns those days."""
         days = self.pending() if days is None else list(days)
-        if days:
-            scored = self.scorer.score(self.feed.where(F.col(self._day).isin(days)))
-            by_day = scored.write.partitionBy(self._day).option("partitionOverwriteMode", "dynamic")
-            by_day.parquet(f"{self.folder}/scores", "overwrite")
-        for day in days:
-            files.write_json(self.feed.sparkSession, f"{self.folder}/finished/{day}", {"scored_at": files.utc_now()})
+        self._table.add(self._scorer.score(self._feed.where(F.col(self._day).isin(days))), days)
         return days
 
     def scores(self) -> DataFrame:
         """The stored rows of the finished deliveries."""
-        shape, finished = self.scorer.score(self.feed), self.finished()
-        if not finished:
-            return shape.limit(0)
-        stored = self.feed.sparkSession.read.schema(shape.schema).parquet(f"{self.folder}/scores")
-        return stored.where(F.col(self._day).isin(finished))
+        return self._table.read(self._scorer.score(self._feed).schema)

@@ -16,7 +16,7 @@ from takeup.functions.names import existing_columns
 from takeup.operators import evaluation
 from takeup.session import concurrently
 from takeup.settings import DEFAULTS, Settings
-from takeup.sources.snapshots import SnapshotTable
+from takeup.sources.versions import SnapshotTable
 
 
 def score_precedence(settings: Settings = DEFAULTS) -> list[str]:
@@ -49,7 +49,7 @@ class CurrentScores:
     def upsert(self, scored: DataFrame) -> DataFrame:
         """Insert new customers, and update known ones for whom ``scored`` has a more recent row."""
         changes = scored.select(self._settings.id_column, *score_precedence(self._settings))
-        return self.scores.commit(self._merged_with(changes, self.scores.latest()))
+        return self.scores.replace(self._merged_with(changes, self.scores.read_if_any()))
 
     def merge_responses(self, outcomes: DataFrame) -> DataFrame:
         """Give each customer their latest reported response, 1 winning a tie, and refresh the metrics.
@@ -58,17 +58,17 @@ class CurrentScores:
         """
         settings, stored = self._settings, self.scores.read()
         reports = outcomes.where(has_label(settings.label)).select(settings.id_column, settings.reported_at, settings.label)
-        waiting = self.unmatched_reports.latest()
+        waiting = self.unmatched_reports.read_if_any()
         reports = reports if waiting is None else reports.unionByName(waiting)
 
-        merged = self.scores.commit(self._merged_with(reports, stored).where(F.col(PROBABILITY).isNotNull()))
+        merged = self.scores.replace(self._merged_with(reports, stored).where(F.col(PROBABILITY).isNotNull()))
         unknown = reports.distinct().join(merged.select(settings.id_column), settings.id_column, "anti")
         labelled = evaluation.labelled_scores(merged, score=PROBABILITY, settings=settings)
         concurrently(
             self._spark,
             [
-                lambda: self.unmatched_reports.commit(unknown),
-                lambda: self.metrics.commit(evaluation.rounded(evaluation.metrics(labelled, [], settings.threshold))),
+                lambda: self.unmatched_reports.replace(unknown),
+                lambda: self.metrics.replace(evaluation.rounded(evaluation.metrics(labelled, [], settings.threshold))),
             ],
         )
         return merged

@@ -104,7 +104,7 @@ def boosting_auc_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the raw feed with a fitted model and with its saved and reloaded form, side by side."""
     fitted, path = _fit_on_all_rows(spark, data_dir, classifiers.logistic()), scratch_folder(spark, "model")
-    fitted.save(path)
+    fitted.save(spark, path)
     feed = read_table(spark, data_dir, "offers_feed")
     before = fitted.score(feed.withColumn("raw", F.struct("*")), carried=["raw"])
     before = before.select("raw.*", F.col(PROBABILITY).alias("proba_before"))
@@ -123,7 +123,7 @@ def user_candidate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare an analyst's own classifiers on one split, save the best, and return their validation metrics."""
     preparation, split = _prepare_and_split(read_table(spark, data_dir, "offers_train"))
     contest = training.compare_candidates(split, preparation, ANALYST_CANDIDATES)
-    contest.champion.save(scratch_folder(spark, "champion"))
+    contest.champion.save(spark, scratch_folder(spark, "champion"))
     return contest.validation.summary(VALIDATION).withColumn("is_champion", F.col(MODEL) == contest.champion.name)
 
 
@@ -165,5 +165,5 @@ def prepare_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run preparation, training and scoring through stored files, and return the scored out-of-time rows."""
     workspace = Workspace(spark, scratch_folder(spark, "workspace"))
     folder = run_all(workspace, table_path(data_dir, "offers_train"), table_path(data_dir, "offers_oot"))
-    champion = F.lit(workspace.record(training.STAGE)["champion"]).alias("champion")
+    champion = F.lit(workspace.last_run(training.STAGE).facts["champion"]).alias("champion")
     return read_scores(spark, folder).select(ID, LABEL, champion, PROBABILITY, PREDICTED_CLASS)

@@ -12,7 +12,7 @@ from takeup.operators import encoding, profiling, sampling
 from takeup.operators.medians import exact_medians
 from takeup.operators.preparation import Preparation
 from takeup.operators.selection import drop_lists, judge_columns
-from takeup.plans.prepare import load_preparation, read_prepared, run_preparation, save_preparation
+from takeup.plans.prepare import STAGE, load_preparation, read_prepared, run_preparation, save_preparation
 from takeup.plans.train import describe_run
 from takeup.plans.workspace import Workspace
 from takeup.session import concurrently
@@ -103,7 +103,7 @@ def prepare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     run_preparation(workspace, table_path(data_dir, "offers_train"), table_path(data_dir, "offers_oot"))
 
     def describe(dataset: str) -> DataFrame:
-        rows = read_prepared(workspace, dataset)
+        rows = read_prepared(spark, workspace.last_run(STAGE), dataset)
         return profiling.describe(rows, columns_except(rows, ID)).select(F.lit(dataset).alias("dataset"), "*")
 
     return describe("train").union(describe("oot"))

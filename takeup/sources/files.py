@@ -15,12 +15,6 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists at exactly this path."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
 def require(spark: SparkSession, path: str, what: str) -> str:
     """Return the path, which may be a glob, or fail with a message that says what is missing."""
     file_system, location = _locate(spark, path)
@@ -32,16 +26,16 @@ def require(spark: SparkSession, path: str, what: str) -> str:
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder. A folder that does not exist has none."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
+    if not (file_system.isDirectory(location.getParent()) and file_system.exists(location)):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Write one JSON document, replacing an earlier one."""
+    """Write one JSON document to a new file."""
     file_system, location = _locate(spark, path)
     content = json.dumps(value, indent=2, ensure_ascii=False).encode()
-    stream = file_system.create(location, True)
+    stream = file_system.create(location, False)
     try:
         stream.write(content)
     finally:
@@ -73,6 +67,20 @@ def utc_now() -> str:
     return datetime.now(timezone.utc).isoformat(timespec="seconds")
 
 
+def new_run_name() -> str:
+    """A folder name that no other run uses. The names sort by time."""
+    return f"run_{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}_{uuid.uuid4().hex[:8]}"
+
+
 def new_run_folder(parent: str) -> str:
-    """A path under ``parent`` that no other run uses. The names sort by time."""
-    return f"{parent}/run_{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}_{uuid.uuid4().hex[:8]}"
+    """A path under ``parent`` that no other run uses."""
+    return f"{parent}/{new_run_name()}"
+
+
+def new_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new folder under ``parent``, which is removed again when this application ends."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder

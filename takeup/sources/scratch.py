@@ -9,8 +9,12 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from takeup.sources import files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_temporary_folders: dict[tuple[str, str], str] = {}
+
 
 @functools.cache
 def _single_machine_root() -> str:
@@ -26,15 +30,35 @@ def _shared_root(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{_shared_root(spark)}/takeup-{spark.sparkContext.applicationId}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder. All paths of one application have the same parent."""
-    return f"{_shared_root(spark)}/takeup-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A new path in the shared folder, for outputs that are to outlast the application."""
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Let iterative learners cut their lineage, also where the context was started without a checkpoint folder."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(_shared_root(spark))
+
+
+def _temporary_folder(spark: SparkSession) -> str:
+    place = (spark.sparkContext.applicationId, _shared_root(spark))
+    if place not in _temporary_folders:
+        _temporary_folders[place] = files.new_temporary_folder(spark, _application_folder(spark))
+    return _temporary_folders[place]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage. Parquet lets later passes read single columns."""
+    """Compute the rows once and cut their lineage, until the application ends.
+
+    Unlike ``checkpoint()``, Parquet lets later passes read single columns and count rows for free.
+    """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
+    path = f"{_temporary_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from takeup.functions.values import array_literal
 from takeup.sources import files
 from takeup.sources.csv import read_csv
+from takeup.sources.versions import SnapshotTable
 
 _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
 
@@ -31,20 +32,19 @@ def is_csv(path: str) -> bool:
 
 
 def read_input(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV if the path is named so, and Parquet otherwise. A missing input is an error."""
+    """Read CSV if the path is named so, or else a table that a job stored, or plain Parquet. It must exist."""
     if is_csv(path):
         return read_csv(spark, path)
-    return spark.read.parquet(files.require(spark, path, "input table"))
+    stored = SnapshotTable(spark, path).read_if_any()
+    return spark.read.parquet(files.require(spark, path, "input table")) if stored is None else stored
 
 
-def store_table(rows: DataFrame, name: str, folder: str, mode: str = "overwrite") -> DataFrame:
-    """Store rows as the Parquet table ``name`` in ``folder``, and make it known to SQL by that name.
+def store_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
+    """Store rows as the table ``name`` in ``folder``, and make it known to SQL by that name.
 
-    An earlier load is replaced, so loading twice doubles nothing. ``mode="append"`` adds to it instead.
+    The rows replace those of an earlier load, so loading twice doubles nothing.
     """
-    path = table_path(folder, name)
-    rows.write.parquet(path, mode)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = SnapshotTable(rows.sparkSession, f"{folder}/{name}").replace(rows)
     stored.createOrReplaceTempView(name)
     return stored
 

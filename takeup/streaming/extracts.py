@@ -14,11 +14,9 @@ from takeup.session import concurrently
 from takeup.settings import DEFAULTS, Settings
 from takeup.sources import files
 from takeup.sources.extracts import CUSTOMER_EXTRACT, Extracts, number_lines, with_file_position
-from takeup.streaming.runner import ANY_FILE_AGE, StreamOutput
+from takeup.streaming.runner import ANY_FILE_AGE, BATCH_ID, StreamOutput
 
-
-def _folders(output: StreamOutput) -> tuple[str, str]:
-    return output.table, f"{output.folder}/quarantine"
+_TABLES = ("table", "quarantine")
 
 
 def load_landing_extracts(
@@ -26,14 +24,14 @@ def load_landing_extracts(
 ) -> StreamingQuery:
     """Append the typed rows of new files to the table, and their rejected lines to a quarantine beside it.
 
-    A batch holds whole files and writes to folders of its own, which a repeat of that batch replaces.
+    A batch holds whole files, so each line meets its own header.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
         extracts = Extracts(number_lines(batch), declared)
         writes = [
-            functools.partial(rows.write.parquet, f"{folder}/batch_id={batch_id}", "overwrite")
-            for rows, folder in zip((extracts.accepted(), extracts.rejected()), _folders(output))
+            functools.partial(output.batches(spark, name).add, rows.withColumn(BATCH_ID, F.lit(batch_id)), [batch_id])
+            for name, rows in zip(_TABLES, (extracts.accepted(), extracts.rejected()))
         ]
         concurrently(batch.sparkSession, writes)
 
@@ -43,7 +41,7 @@ def load_landing_extracts(
 
 def read_load(spark: SparkSession, output: StreamOutput) -> Load:
     """What :func:`load_landing_extracts` has stored so far."""
-    return Load(*[spark.read.parquet(folder).drop("batch_id") for folder in _folders(output)])
+    return Load(*[output.batches(spark, name).read().drop(BATCH_ID) for name in _TABLES])
 
 
 def load_totals(load: Load, settings: Settings = DEFAULTS) -> DataFrame:

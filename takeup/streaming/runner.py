@@ -11,7 +11,9 @@ from pyspark.sql.types import StructType
 
 from takeup.session import session_conf
 from takeup.sources import files
-from takeup.sources.snapshots import SnapshotTable
+from takeup.sources.versions import PartitionedTable, SnapshotTable
+
+BATCH_ID = "batch_id"
 
 # By default a file source skips files that are a week older than the newest, as a late delivery may be.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -49,7 +51,11 @@ class StreamOutput:
         """Where the job's result is stored."""
         return f"{self.folder}/table"
 
-    def _start(self, spark: SparkSession, writer: DataStreamWriter, large_state: bool) -> StreamingQuery:
+    def batches(self, spark: SparkSession, name: str = "table") -> PartitionedTable:
+        """A table of the job to which each batch adds its rows once, however often the batch is repeated."""
+        return PartitionedTable(spark, f"{self.folder}/{name}", BATCH_ID)
+
+    def _start(self, spark: SparkSession, writer: DataStreamWriter, large_state: bool = False) -> StreamingQuery:
         conf = dict(_STATE_ON_DISK) if large_state and spark.conf.get(_STATE_PROVIDER, None) is None else {}
         if self.state_partitions:
             conf["spark.sql.shuffle.partitions"] = str(self.state_partitions)
@@ -57,13 +63,13 @@ class StreamOutput:
         with session_conf(spark, conf):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
-    def append(self, rows: DataFrame, large_state: bool = False) -> StreamingQuery:
+    def append(self, rows: DataFrame) -> StreamingQuery:
         """Append rows to the table. Spark's file sink shows each of them to readers exactly once."""
-        return self._start(rows.sparkSession, rows.writeStream.format("parquet").option("path", self.table), large_state)
+        return self._start(rows.sparkSession, rows.writeStream.format("parquet").option("path", self.table))
 
     def each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand each batch to ``handle``, which must be safe to repeat for the same batch id."""
-        return self._start(rows.sparkSession, rows.writeStream.foreachBatch(handle), large_state=False)
+        return self._start(rows.sparkSession, rows.writeStream.foreachBatch(handle))
 
     def refresh(
         self, totals: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, large_state: bool = False
@@ -71,6 +77,6 @@ class StreamOutput:
         """After each batch, store a running aggregate, or ``finish`` of it, as the table's next version."""
 
         def commit(current: DataFrame, batch_id: int) -> None:
-            SnapshotTable(current.sparkSession, self.table).commit(finish(current) if finish else current)
+            SnapshotTable(current.sparkSession, self.table).replace(finish(current) if finish else current)
 
         return self._start(totals.sparkSession, totals.writeStream.outputMode("complete").foreachBatch(commit), large_state)

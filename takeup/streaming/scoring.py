@@ -1,14 +1,12 @@
-"""Scoring deliveries as they arrive, and following up on the scores."""
+"""Scoring deliveries as they arrive, and counting the leads among them."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from takeup.functions.classification import PREDICTED_CLASS, PROBABILITY, has_label
+from takeup.functions.classification import PREDICTED_CLASS, PROBABILITY
 from takeup.plans.score import Scorer
 from takeup.streaming.runner import StreamOutput
 
@@ -36,37 +34,3 @@ def count_branch_leads(feed: DataFrame, scorer: Scorer, output: StreamOutput) ->
         )
 
     return output.refresh(best, per_branch, large_state=True)
-
-
-def match_responses(
-    feed: DataFrame,
-    outcomes: DataFrame,
-    scorer: Scorer,
-    output: StreamOutput,
-    window: timedelta = timedelta(days=30),
-    salts: int = 8,
-) -> StreamingQuery:
-    """Append a labelled score for every scored offer and every response reported within ``window`` of it.
-
-    Either row may come first and however late, so neither side is ever dropped from the state. A
-    customer's offers are spread over ``salts`` keys, each of which gets a copy of the narrower reports;
-    raise it if single customers hold a large share of the feed. It must not change between restarts.
-    """
-    settings = scorer.settings
-    offers = scorer.score(feed).select(
-        settings.id_column,
-        settings.extracted_at,
-        PROBABILITY,
-        F.pmod(F.hash(settings.extracted_at, PROBABILITY, F.spark_partition_id()), F.lit(salts)).alias("_salt"),
-    )
-    reports = outcomes.where(has_label(settings.label)).select(
-        settings.id_column,
-        settings.reported_at,
-        settings.label,
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"),
-    )
-    offered_at = F.col(settings.extracted_at)
-    in_time = F.col(settings.reported_at).between(offered_at, offered_at + F.lit(window))
-    pairs = offers.join(reports, [settings.id_column, "_salt"]).where(in_time)
-    labelled = pairs.select(settings.id_column, settings.extracted_at, settings.reported_at, PROBABILITY, settings.label)
-    return output.append(labelled, large_state=True)

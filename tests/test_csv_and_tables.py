@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from takeup.sources.csv import read_csv, read_written_csv, write_csv
 from takeup.sources.scratch import scratch_folder
-from takeup.sources.snapshots import SnapshotTable
 from takeup.sources.tables import load_table, read_input, store_table
+from takeup.sources.versions import SnapshotTable
 
 # Made up for the test: text that is deliberately hard on a CSV parser.
 AWKWARD_TEXT = ["NA", " 007 ", "   ", 'a "b", c', '"', '""', "a\\", '\\"', "a\nb", "a\r\nb\r", "\n", "#x", "é", "x" * 30_000]
@@ -60,27 +60,34 @@ def test_a_missing_input_is_a_clear_error(spark, tmp_path, name):
         read_input(spark, str(tmp_path / name))
 
 
-def test_loading_replaces_and_appending_adds(spark, outside_csv, tmp_path):
+def test_loading_again_replaces_the_table(spark, outside_csv, tmp_path):
     for _ in range(2):
         load_table(spark, outside_csv, "loaded_customers", str(tmp_path / "tables"))
     assert spark.catalog.tableExists("loaded_customers")
     assert spark.sql("SELECT count(*) FROM loaded_customers").first()[0] == 3
-    store_table(read_csv(spark, outside_csv), "loaded_customers", str(tmp_path / "tables"), mode="append")
-    assert spark.table("loaded_customers").count() == 6
+    store_table(spark.table("loaded_customers").limit(1), "loaded_customers", str(tmp_path / "tables"))
+    assert read_input(spark, str(tmp_path / "tables" / "loaded_customers")).count() == 1
 
 
 def test_an_update_that_fails_leaves_the_previous_version(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path / "table"))
     with pytest.raises(FileNotFoundError):
         table.read()
-    table.commit(spark.range(3))
+    table.replace(spark.range(3))
     with pytest.raises(Exception, match="stopped"):
-        table.commit(table.read().withColumn("id", F.raise_error("stopped").cast("long")))
+        table.replace(table.read().withColumn("id", F.raise_error("stopped").cast("long")))
     assert table.read().count() == 3
-    table.commit(table.read().union(spark.range(2)))
+    table.replace(table.read().union(spark.range(2)))
     assert table.read().count() == 5
 
 
+def test_of_two_overlapping_updates_the_slower_fails(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path))
+    with pytest.raises(Exception, match="already exists"), table.publish():
+        table.replace(spark.range(3))
+    assert table.read().count() == 3
+
+
 def _cluster_session(conf):
     context = SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=conf, sparkContext=context)

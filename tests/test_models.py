@@ -12,6 +12,7 @@ from takeup.operators import classifiers, explanation
 from takeup.operators.classifiers import ResponseModel, SingleClassError, fit_candidates
 from takeup.operators.preparation import Preparation
 from takeup.operators.scorecard import Scorecard, Term
+from takeup.sources.versions import VersionedFolder
 from tests import brute_force
 from tests.support import physical_plan, planted_customers
 
@@ -58,13 +59,14 @@ def test_each_candidate_finds_the_signal_in_held_out_rows(models, later, name):
 def test_a_saved_model_scores_odd_raw_rows_as_before(spark, models, tmp_path, name):
     odd = spark.createDataFrame([(1, "fax", "no idea"), (2, None, " 12 ")], "dummy_id long, channel string, foir string")
     path = str(tmp_path / "model")
-    models["decision_tree"].save(path)
-    models[name].save(path)
+    models["decision_tree"].save(spark, path)
+    models[name].save(spark, path)
     reloaded, expected = ResponseModel.load(spark, path), models[name].score(odd)
     assert reloaded.name == name
     assert "response" not in expected.columns
     assert reloaded.score(odd).collect() == expected.dropna(subset="predicted_proba").collect()
-    assert PipelineModel.load(path).transform(odd).select(expected.columns).collect() == expected.collect()
+    plain_pipeline = PipelineModel.load(VersionedFolder(spark, path).latest().folder)
+    assert plain_pipeline.transform(odd).select(expected.columns).collect() == expected.collect()
 
 
 def test_a_missing_model_is_a_clear_error(spark, tmp_path):

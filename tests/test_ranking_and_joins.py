@@ -11,6 +11,7 @@ from takeup.operators.copies import COPY_NO, number_copies
 from takeup.operators.evaluation import score_curve
 from takeup.operators.joins import Lookup
 from takeup.operators.ranking import running_totals, top_fraction
+from takeup.session import session_conf
 from tests.support import assert_same_rows, physical_plan
 
 
@@ -81,3 +82,14 @@ def test_a_lookup_joins_the_same_whatever_its_size(spark, monkeypatch, how, limi
     lookup = Lookup.of(spark.createDataFrame(entries.items(), "k int, v string"))
     joined = lookup.attach(spark.createDataFrame([(key,) for key in keys], "k int"), ["k"], how)
     assert_same_rows(joined.collect(), [(key, entries.get(key)) for key in keys if how == "left" or key in entries])
+
+
+def test_keys_that_are_hot_on_either_side_are_joined_in_many_tasks(spark, monkeypatch, no_broadcast):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    left = spark.range(300, numPartitions=8).selectExpr("IF(id < 100, 0, id) AS k", "id < 100 AS a")
+    right = spark.range(300, numPartitions=8).selectExpr("IF(id < 40, 0, IF(id < 150, 200, id)) AS k", "id AS b")
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_conf(spark, conf):
+        rows = joins.join_many_to_many(left, right, 0, "k").select("*", F.spark_partition_id()).collect()
+    assert Counter(row[:3] for row in rows) == Counter(left.join(right, "k").collect())
+    assert max(Counter(row[3] for row in rows).values()) < len(rows) / 3

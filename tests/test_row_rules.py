@@ -44,6 +44,14 @@ def test_whole_number_amounts_divide_exactly(spark):
     assert with_derived_columns(row).first().debt_to_income_ratio == 0.3
 
 
+def test_the_ratio_is_rounded_exactly_as_round_would(spark):
+    amounts = spark.range(-100_000, 100_000).selectExpr(
+        "id * IF(id % 7 = 0, 1e9, 1) AS total_emi_amt", "4000D * (1 + pmod(id, 11)) AS final_salary"
+    )
+    derived = with_derived_columns(amounts)
+    assert derived.where("STRING(debt_to_income_ratio) != STRING(round(total_emi_amt / final_salary, 4))").isEmpty()
+
+
 def test_columns_and_thresholds_are_settings(spark):
     settings = replace(DEFAULTS, salary="net pay", mid_salaries=(10, 20), upper_salaries=(21, 30))
     assert with_derived_columns(spark.sql("SELECT 25 AS `net pay`"), settings).first().salary_band_flag == "UPPER"

@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from takeup.sources.snapshots import SnapshotTable
-from takeup.streaming import extracts, monitors, scoring
+from takeup.sources.versions import SnapshotTable
+from takeup.streaming import extracts, matching, monitors, scoring
 from takeup.streaming.runner import StreamOutput, read_landing
 from tests import brute_force
 from tests.support import SCORE_BY_X, assert_same_rows, logistic
@@ -69,9 +69,9 @@ def test_offers_and_responses_pair_whichever_comes_first(spark, run_waves, outpu
         [(2, 0, deadline), (2, 1, deadline + instant), (1, 1, NOON), (3, 1, NOON)],
         [(1, 1, NOON), (1, 0, NOON - instant), (1, None, NOON), (1, 1, None)],
     )
-    run_waves(lambda feed, outcomes: scoring.match_responses(feed, outcomes, SCORE_BY_X, output), offers, reports)
+    run_waves(lambda feed, outcomes: matching.match_responses(feed, outcomes, SCORE_BY_X, output), offers, reports)
     expected = [(1, NOON, NOON, 0.5, 1)] * 4 + [(2, LONG_AGO, deadline, 0.5, 0)]
-    assert_same_rows(spark.read.parquet(output.table).collect(), expected)
+    assert_same_rows(matching.read_pairs(spark, output).collect(), expected)
 
 
 def test_late_rows_update_the_diagnostics_of_their_own_day(spark, run_waves, output):
