@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from takeup.functions.names import MissingColumnError
 from takeup.operators.classifiers import Candidate, standard_candidates
 from takeup.operators.diagnostics import run_checks, run_sql_checks, standard_checks
 from takeup.plans.backlog import Backlog
@@ -60,12 +61,12 @@ def _scorer(spark: SparkSession, args: Namespace) -> Scorer:
 
 
 def _candidates(args: Namespace) -> list[Candidate]:
-    return [candidate for candidate in standard_candidates() if not args.candidates or candidate.name in args.candidates]
+    return [c for c in standard_candidates() if not args.candidates or c.name in args.candidates]
 
 
 def _write_result(rows: DataFrame, args: Namespace) -> str:
     folder = files.new_run_folder(args.output)
-    write_csv(rows, folder)
+    write_csv(rows.hint("rebalance"), folder)
     return folder
 
 
@@ -91,7 +92,7 @@ def validate(spark: SparkSession, args: Namespace) -> str:
 def diagnose(spark: SparkSession, args: Namespace) -> str:
     """Run the standard diagnostics on a raw customer table."""
     table = read_input(spark, args.input)
-    return _write_result(run_checks(table, standard_checks(table, args.settings)).findings.coalesce(1), args)
+    return _write_result(run_checks(table, standard_checks(table, args.settings)).findings, args)
 
 
 def check(spark: SparkSession, args: Namespace) -> str:
@@ -228,7 +229,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and print what it produced. A missing input or model gives exit status 1."""
+    """Run one command and print what it produced. An unusable input or model gives exit status 1."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("takeup").setLevel(logging.INFO)
@@ -236,7 +237,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         args.settings = Settings.from_json(files.read_json(spark, args.settings)) if args.settings else DEFAULTS
         outcome = args.command(spark, args)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, MissingColumnError, ValueError) as error:
         print(f"takeup: {error}", file=sys.stderr)
         return 1
     if outcome:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, PipelineModel
@@ -174,8 +174,8 @@ def _without_summary(model: Model) -> Model:
     return model
 
 
-def _task_count(spark: SparkSession, n_rows: int, min_rows_per_task: int) -> int:
-    useful = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+def _task_count(n_rows: int, cores: int, min_rows_per_task: int) -> int:
+    useful = max(cores, math.ceil(n_rows / MAX_ROWS_PER_TASK))
     return min(useful, math.ceil(n_rows / min_rows_per_task))
 
 
@@ -186,6 +186,37 @@ def _laid_out(rows: DataFrame, n_tasks: int) -> DataFrame:
     return rows.repartition(n_tasks).sortWithinPartitions(row_fingerprint(rows))
 
 
+def _encoded_examples(
+    labelled: DataFrame, encoder: FeatureEncoder, label: str, sizes: Mapping[int, int], candidates: Sequence[Candidate]
+) -> dict[bool, tuple[FeatureEncoderModel, DataFrame]]:
+    """The fitted encoder and the training examples, for linear models (True) and for the others (False).
+
+    The examples are checkpointed. Learners then survive a lost executor without redoing the preparation,
+    and do not ship its plan with each of their many tasks.
+    """
+    spark, n_rows = labelled.sparkSession, sum(sizes.values())
+    # No one of several candidates takes all cores, or its long tasks would hold up the short ones of the others.
+    cores = math.ceil(spark.sparkContext.defaultParallelism / min(2, len(candidates)))
+    rows = _laid_out(labelled, _task_count(n_rows, cores, MIN_ROWS_PER_TREE_TASK))
+    kinds = {candidate.linear for candidate in candidates}
+    weight = per_class(label, balanced_weights(sizes))
+
+    def encode(for_trees: FeatureEncoderModel, linear: bool) -> tuple[FeatureEncoderModel, DataFrame]:
+        fitted = for_trees.for_linear_models(rows) if linear else for_trees
+        columns = [FEATURES, F.col(quoted(label)).cast("double").alias(LABEL), weight.alias(CLASS_WEIGHT)]
+        examples = fitted.transform(rows).select(columns).checkpoint()
+        return fitted, examples.coalesce(_task_count(n_rows, cores, MIN_ROWS_PER_LINEAR_TASK)) if linear else examples
+
+    ensure_checkpoint_dir(spark)
+    rows.persist()
+    try:
+        shared = encoder.fit(rows)
+        encoded = concurrently(spark, [functools.partial(encode, shared, linear) for linear in kinds])
+        return dict(zip(kinds, encoded))
+    finally:
+        rows.unpersist()
+
+
 def fit_candidates(
     prepared: DataFrame, preparation: PreparationModel, candidates: Sequence[Candidate], use_text: bool = True
 ) -> list[ResponseModel]:
@@ -193,34 +224,20 @@ def fit_candidates(
 
     Fills, scales, categories and class weights come from those rows alone.
     """
-    spark, settings = prepared.sparkSession, preparation.settings
+    label = preparation.settings.label
     if len({candidate.name for candidate in candidates}) < len(candidates):
         raise ValueError("every candidate needs a name of its own")
-    labelled = prepared.where(has_label(settings.label))
-    sizes = class_sizes(labelled, settings.label)
+    labelled = prepared.where(has_label(label))
+    sizes = class_sizes(labelled, label)
     if len(sizes) < len(CLASSES):
         raise SingleClassError(f"training needs both classes, but the rows per class are {sizes}")
 
-    n_rows = sum(sizes.values())
-    rows = _laid_out(labelled, _task_count(spark, n_rows, MIN_ROWS_PER_TREE_TASK))
-    targets = [
-        F.col(quoted(settings.label)).cast("double").alias(LABEL),
-        per_class(settings.label, balanced_weights(sizes)).alias(CLASS_WEIGHT),
-    ]
-
-    def fit(candidate: Candidate, shared: FeatureEncoderModel) -> ResponseModel:
-        encoder = shared.for_linear_models(rows) if candidate.linear else shared
-        examples = encoder.transform(rows).select(FEATURES, *targets)
-        if candidate.linear:
-            examples = examples.coalesce(_task_count(spark, n_rows, MIN_ROWS_PER_LINEAR_TASK))
-        classifier = candidate.build(n_rows, settings.seed).fit(examples)
-        return ResponseModel(candidate.name, preparation, encoder, _without_summary(classifier))
+    encoder = FeatureEncoder(preparation.numeric_features(), preparation.text_features() if use_text else ())
+    encoded = _encoded_examples(labelled, encoder, label, sizes, candidates)
 
-    ensure_checkpoint_dir(spark)
-    rows.persist()
-    try:
-        text_features = preparation.text_features() if use_text else ()
-        shared = FeatureEncoder(preparation.numeric_features(), text_features).fit(rows)
-        return concurrently(spark, [functools.partial(fit, candidate, shared) for candidate in candidates])
-    finally:
-        rows.unpersist()
+    def fit(candidate: Candidate) -> ResponseModel:
+        fitted_encoder, examples = encoded[candidate.linear]
+        classifier = candidate.build(sum(sizes.values()), preparation.settings.seed).fit(examples)
+        return ResponseModel(candidate.name, preparation, fitted_encoder, _without_summary(classifier))
+
+    return concurrently(prepared.sparkSession, [functools.partial(fit, candidate) for candidate in candidates])

@@ -30,11 +30,12 @@ def model_agreement(rows: DataFrame, keys: Sequence[str], model: str, settings:
     if len(names) > MAX_MODELS:
         raise ValueError(f"cannot compare more than {MAX_MODELS} models at once")
     best = ", ".join(f"max(IF({quoted(model)} = {text_literal(name)}, score, NULL))" for name in names)
-    customers = rows.groupBy(*keys, quoted(settings.id_column)).agg(F.expr(f"CAST(array({best}) AS ARRAY<DOUBLE>) AS scores"))
+    side_by_side = F.expr(f"CAST(array({best}) AS ARRAY<DOUBLE>) AS scores")
+    customers = rows.groupBy(*keys, quoted(settings.id_column)).agg(side_by_side)
 
-    matchups = array_literal([{"a": a, "b": b} for a, b in itertools.combinations(range(len(names)), 2)], "struct<a int, b int>")
+    matchups = [{"a": a, "b": b} for a, b in itertools.combinations(range(len(names)), 2)]
     shared = (
-        customers.select(*keys, "scores", F.inline(matchups))
+        customers.select(*keys, "scores", F.inline(array_literal(matchups, "struct<a int, b int>")))
         .selectExpr("* EXCEPT (scores)", "scores[a] AS score_a", "scores[b] AS score_b")
         .where("score_a IS NOT NULL AND score_b IS NOT NULL")
     )

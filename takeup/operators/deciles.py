@@ -26,7 +26,8 @@ def quantile(numerator: int, denominator: int) -> Column:
     position = f"({numerator} * {_LAST_POSITION})"
     lower = f"max(score) FILTER (WHERE {_ROWS_BELOW} <= {position} div {denominator})"
     upper = f"max(score) FILTER (WHERE {_ROWS_BELOW} <= ({position} + {denominator - 1}) div {denominator})"
-    return F.expr(f"{lower} + ({upper} - {lower}) * (pmod({numerator} * (max(total_n) - 1), {denominator}) / {denominator})")
+    fraction = f"pmod(max({position}), {denominator}) / {denominator}"
+    return F.expr(f"{lower} + ({upper} - {lower}) * ({fraction})")
 
 
 def decile_bands(curve: DataFrame, keys: Sequence[str]) -> DataFrame:

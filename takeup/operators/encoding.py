@@ -99,7 +99,7 @@ class CategoryCodes:
             entries = self.codes.table.where(F.col("column_name") == name)
             own_codes = Lookup(entries.selectExpr("value AS _value", "code AS _code"), self.codes.n_bytes)
             coded = own_codes.attach(table.selectExpr("*", f"STRING({quoted(name)}) AS _value"), ["_value"], "left")
-            table = coded.selectExpr("* EXCEPT (_value, _code)", f"coalesce(_code, {size}) AS {quoted(name + '_index')}")
+            table = coded.withColumn(f"{name}_index", F.coalesce("_code", F.lit(size))).drop("_value", "_code")
         return table
 
 

@@ -214,6 +214,7 @@ def leaderboard(aucs: DataFrame, model: str, dataset: str, validation: str, out_
         F.max(F.when(F.col(dataset) == out_of_time, F.col("auc"))).alias("oot_auc"),
         F.bool_or(on_validation).alias("validated"),
     )
+    # The window sees one row per model.
     rank = F.row_number().over(Window.orderBy(*best_first("validation_auc", model)))
     ranked = models.where("validated").select(model, rank.alias("rank_no"), "validation_auc", "oot_auc")
     return ranked.withColumn("is_champion", F.col("rank_no") == 1)

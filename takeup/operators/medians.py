@@ -38,7 +38,9 @@ def _likely_intervals(table: DataFrame, columns: Sequence[str]) -> dict[str, Seq
     return {name: ends for name, ends in intervals.collect() if ends}
 
 
-def _medians_within(table: DataFrame, columns: Sequence[str], intervals: Mapping[str, Sequence[float]]) -> dict[str, float]:
+def _medians_within(
+    table: DataFrame, columns: Sequence[str], intervals: Mapping[str, Sequence[float]]
+) -> dict[str, float]:
     """The medians after moving every value outside its column's interval out to infinity."""
 
     def value(name: str) -> str:

@@ -50,7 +50,8 @@ def _centred(block: np.ndarray) -> tuple[Moments, np.ndarray]:
     offset = sums / np.maximum(n, 1)
     squares = raw_squares - sums * offset
     products = shifted @ shifted.T - sums * offset.T
-    return Moments(n, anchor.repeat(len(block), axis=1), offset, squares, products), squares < _CANCELLATION * raw_squares
+    moments = Moments(n, anchor.repeat(len(block), axis=1), offset, squares, products)
+    return moments, squares < _CANCELLATION * raw_squares
 
 
 def block_moments(block: np.ndarray) -> Moments:
@@ -82,7 +83,7 @@ def merge(first: Moments, second: Moments) -> Moments:
 
 def partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce a partition of double columns to one row per pair a <= b that shares a row there."""
-    blocks = (np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]) for batch in batches if batch.num_rows)
+    blocks = (np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]) for batch in batches if len(batch))
     per_block = map(block_moments, blocks)
     first = next(per_block, None)
     if first is None:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from takeup.functions.lending import BAND_COLUMNS, LOG_PREFIX, with_derived_columns
 from takeup.functions.names import columns_except, existing_columns, find_field, quoted, shorten_names
 from takeup.functions.values import log_amount, number
+from takeup.operators.profiling import missing_counts
 from takeup.operators.selection import Verdict, drop_lists, judge_columns
 from takeup.operators.stages import JsonModel
 from takeup.settings import DEFAULTS, Settings
@@ -57,6 +58,10 @@ class PreparationModel(JsonModel):
             "final_columns": list(self.kept()),
         }
 
+    def gaps(self, prepared: DataFrame) -> DataFrame:
+        """``column_name``, ``n_rows`` and ``n_missing`` of the features that have nulls in prepared rows."""
+        return missing_counts(prepared, self.numeric_features() + self.text_features()).where("n_missing > 0")
+
     def prepare(self, customers: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
         """Like ``transform``, and also keep the ``carried`` columns as they are."""
         settings = self.settings

@@ -20,7 +20,6 @@ from takeup.functions.names import numeric_columns, quoted, require_field
 from takeup.functions.values import array_literal, double_literal, number, parse_double, present, text_literal
 from takeup.operators.evaluation import score_curve
 from takeup.settings import DEFAULTS, Settings
-from takeup.sources.tables import literal_table
 
 COLUMN_NO = "column_no"
 COLUMNS_PER_SCAN = 12
@@ -80,6 +79,16 @@ def missing_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return per_column(table, columns, _fill, columns_per_scan=4 * COLUMNS_PER_SCAN)
 
 
+def typed_fill(table: DataFrame) -> DataFrame:
+    """:func:`missing_counts` of all columns, with each one's ``data_type``."""
+    types = dict(table.dtypes)
+
+    def figures(source: DataFrame, name: str) -> dict[str, str]:
+        return {"data_type": text_literal(types[name]), **_fill(source, name)}
+
+    return per_column(table, table.columns, figures, columns_per_scan=4 * COLUMNS_PER_SCAN)
+
+
 def _range_and_mean(value: str) -> dict[str, str]:
     # Summing leaves a trace of rounding error, which a constant column should not show.
     mean = f"IF(min({value}) = max({value}), min({value}), avg({value}))"
@@ -124,8 +133,8 @@ def distinct_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     for kind, members in itertools.groupby(sorted(columns, key=common_type), common_type):
         names = list(members)
         values = stacked(table, [f"CAST({present(table, name)} AS {kind})" for name in names])
-        counted = with_every_column(values.distinct(), names).groupBy(COLUMN_NO).agg(F.count("value").alias("n_distinct"))
-        counts.append(counted.select(column_name(names), "n_distinct"))
+        distinct = with_every_column(values.distinct(), names).groupBy(COLUMN_NO)
+        counts.append(distinct.agg(F.expr("count(value) AS n_distinct")).select(column_name(names), "n_distinct"))
     return functools.reduce(DataFrame.union, counts)
 
 
@@ -181,37 +190,26 @@ def band_response_grid(customers: DataFrame, keys: Sequence[str] = (), settings:
     return cells.select(*keys, *BAND_COLUMNS, "cnt", share, "response_rate", "high_foir_cnt", "response_rate_high_foir")
 
 
-def schema_changes(training: DataFrame, batches: dict[str, DataFrame]) -> DataFrame:
+def schema_changes(training: DataFrame, batches: Mapping[str, DataFrame]) -> DataFrame:
     """For each later table, which columns are absent, extra, of another type or the same, and how filled."""
 
-    def types_of(table: DataFrame) -> dict:
-        return {field.name.lower(): field.dataType for field in table.schema}
-
-    def missing_in(table: DataFrame, alias: str) -> DataFrame:
-        counts = missing_counts(table, table.columns)
-        return counts.selectExpr("lower(column_name) AS column_name", f"n_missing AS {alias}")
-
-    def status(before, after) -> str:
-        if before is None or after is None:
-            return "extra" if before is None else "absent"
-        return "same" if before == after else "type_changed"
+    def facts(table: DataFrame, side: str) -> DataFrame:
+        return typed_fill(table).selectExpr(
+            "lower(column_name) AS column_name", f"data_type AS {side}_type", f"n_missing AS {side}_missing"
+        )
 
-    trained = types_of(training)
-    statuses = [
-        (table_name, name, status(trained.get(name), delivered.get(name)))
-        for table_name, delivered in zip(batches, map(types_of, batches.values()))
-        for name in trained | delivered
+    status = """CASE WHEN batch_type IS NULL THEN 'absent'
+                     WHEN train_type IS NULL THEN 'extra'
+                     WHEN train_type != batch_type THEN 'type_changed'
+                     ELSE 'same' END AS status"""
+    trained = facts(training, "train")
+    changes = [
+        trained.join(facts(table, "batch"), "column_name", "full").selectExpr(
+            f"{text_literal(name)} AS table_name", "column_name", status, "train_missing", "batch_missing"
+        )
+        for name, table in batches.items()
     ]
-    batch_counts = functools.reduce(
-        DataFrame.union,
-        [missing_in(table, "batch_missing").withColumn("table_name", F.lit(name)) for name, table in batches.items()],
-    )
-    # Both broadcast sides hold one row per column.
-    return (
-        literal_table(training.sparkSession, statuses, "table_name string, column_name string, status string")
-        .join(F.broadcast(missing_in(training, "train_missing")), "column_name", "left")
-        .join(F.broadcast(batch_counts), ["table_name", "column_name"], "left")
-    )
+    return functools.reduce(DataFrame.union, changes)
 
 
 def drift(training: DataFrame, later: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -220,8 +218,10 @@ def drift(training: DataFrame, later: DataFrame, columns: Sequence[str]) -> Data
     def share_missing(table: DataFrame, name: str) -> str:
         return f"try_divide(100D * (count(*) - count({number(table, name)})), count(*))"
 
-    summary = per_column(training, columns, lambda table, name: _summary(table, name) | {"missing": share_missing(table, name)})
-    baselines = {row.column_name: row.asDict() for row in summary.collect()}
+    def baseline(table: DataFrame, name: str) -> dict[str, str]:
+        return {**_summary(table, name), "missing": share_missing(table, name)}
+
+    baselines = {row.column_name: row.asDict() for row in per_column(training, columns, baseline).collect()}
 
     def figures(table: DataFrame, name: str) -> dict[str, str]:
         def before(figure: str) -> str:

@@ -124,7 +124,7 @@ def running_totals(
         *[F.sum(name).over(ranges.rowsBetween(first, last)).alias(f"total_{name}") for name in counts],
     )
 
-    so_far = Window.partitionBy(*keys, _RANGE).orderBy(*ordering).rowsBetween(first, 0)
+    so_far = Window.partitionBy(_RANGE, *keys).orderBy(*ordering).rowsBetween(first, 0)
     accumulated = union_of_branches(steps, leading_rows).select(
         *keys,
         *order,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from takeup.functions.values import array_literal, number, present
@@ -48,8 +48,9 @@ def approx_medians(table: DataFrame, columns: Sequence[str], rank_error: float =
 
 def approx_decile_edges(rows: DataFrame, keys: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """Eleven edges of ``score`` per group. The outer two are exact, and the others are scores close in rank."""
-    inner = ", ".join(f"{i / 10}D" for i in range(1, 10))
-    edges = f"concat(array(min(score)), percentile_approx(score, array({inner}), {_accuracy(rank_error)}), array(max(score)))"
+    tenths = ", ".join(f"{i / 10}D" for i in range(1, 10))
+    inner = f"percentile_approx(score, array({tenths}), {_accuracy(rank_error)})"
+    edges = f"concat(array(min(score)), {inner}, array(max(score)))"
     groups = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.expr(edges).alias("edges"))
     listed = groups.select("*", F.posexplode("edges").alias("edge_no", "edge"))
     return listed.select(*keys, "edge_no", "n_rows", "edge")
@@ -64,7 +65,7 @@ def class_quantiles(scores: DataFrame, keys: Sequence[str], error: float = 0.002
     n_points = math.ceil(2.5 / error)
     ranks = array_literal([(i + 0.5) / n_points for i in range(n_points)], "double")
 
-    def quantiles_of(label: int):
+    def quantiles_of(label: int) -> Column:
         return F.percentile_approx(F.expr(f"IF(label = {label}, score, NULL)"), ranks, 2 * n_points)
 
     return scores.groupBy(*keys).agg(
@@ -93,5 +94,5 @@ def approx_separation(quantiles: DataFrame, keys: Sequence[str]) -> DataFrame:
             for name in ("n", "pos")
         }
     )
-    estimates = separation(curve, group)
-    return estimates.select(*keys, F.expr("exact_rows AS n_rows"), F.expr("exact_responders AS responders"), "auc", "ks")
+    exact_counts = F.expr("exact_rows AS n_rows"), F.expr("exact_responders AS responders")
+    return separation(curve, group).select(*keys, *exact_counts, "auc", "ks")

@@ -25,8 +25,10 @@ class Backlog:
 
     def pending(self) -> list[date]:
         """The days of the deliveries that are not finished, oldest first. The calendar bounds their number."""
-        finished = self._table.finished()
-        return sorted(day for (day,) in self._feed.select(self._day).distinct().collect() if str(day) not in finished)
+        days, finished = {day for (day,) in self._feed.select(self._day).distinct().collect()}, self._table.finished()
+        if None in days:
+            raise ValueError(f"rows without a {self._day} belong to no delivery")
+        return sorted(day for day in days if str(day) not in finished)
 
     def score(self, days: Sequence[date] | None = None) -> list[date]:
         """Score the given days, by default all pending ones, in one pass over the feed. Returns those days."""

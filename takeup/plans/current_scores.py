@@ -57,7 +57,8 @@ class CurrentScores:
         Reports for unknown customers are set aside, and tried again by the next merge.
         """
         settings, stored = self._settings, self.scores.read()
-        reports = outcomes.where(has_label(settings.label)).select(settings.id_column, settings.reported_at, settings.label)
+        decided = outcomes.where(has_label(settings.label))
+        reports = decided.select(settings.id_column, settings.reported_at, settings.label)
         waiting = self.unmatched_reports.read_if_any()
         reports = reports if waiting is None else reports.unionByName(waiting)
 

@@ -71,7 +71,8 @@ OOT_IN_VALIDATION_DECILES = f"""
            validation_cnt / nullif(sum(validation_cnt) OVER (PARTITION BY model_name), 0) AS validation_share,
            oot_cnt / nullif(sum(oot_cnt) OVER (PARTITION BY model_name), 0) AS oot_share, validation_rate, oot_rate
     FROM (SELECT model_name, (10 - len([edge FOR edge IN edges[2:-2] IF edge < score]))::INT AS decile,
-                 count(*) FILTER (dataset = 'Validation') AS validation_cnt, count(*) FILTER (dataset = 'OOT') AS oot_cnt,
+                 count(*) FILTER (dataset = 'Validation') AS validation_cnt,
+                 count(*) FILTER (dataset = 'OOT') AS oot_cnt,
                  avg(response) FILTER (dataset = 'Validation') AS validation_rate,
                  avg(response) FILTER (dataset = 'OOT') AS oot_rate
           FROM {LABELLED}
@@ -108,6 +109,7 @@ def _of_champion(source: str, dataset: str) -> str:
 
 _SUMMARY_COLUMNS = "n_rows auc accuracy precision recall f1 ks lift_top10"
 _DECILE_COLUMNS = "cnt responders avg_score response_rate cumulative_responders cumulative_rate lift"
+_CELL = "concat(actual, predicted)"
 
 REPORT_CELLS = f"""
     WITH summary AS ({METRICS_SUMMARY}), deciles AS ({DECILE_TABLE}), confusion AS ({CONFUSION_MATRIX}),
@@ -121,8 +123,8 @@ REPORT_CELLS = f"""
         _report_cells("oot_summary", "model_name", _SUMMARY_COLUMNS, _of_champion("summary", "OOT")),
         _report_cells("decile_validation", "decile", _DECILE_COLUMNS, _of_champion("deciles", "Validation")),
         _report_cells("decile_oot", "decile", _DECILE_COLUMNS, _of_champion("deciles", "OOT")),
-        _report_cells("confusion_validation", "concat(actual, predicted)", "n", _of_champion("confusion", "Validation")),
-        _report_cells("confusion_oot", "concat(actual, predicted)", "n", _of_champion("confusion", "OOT")),
+        _report_cells("confusion_validation", _CELL, "n", _of_champion("confusion", "Validation")),
+        _report_cells("confusion_oot", _CELL, "n", _of_champion("confusion", "OOT")),
         _report_cells("run_metadata", "model_name", "validation_rows oot_rows", "sizes"),
     ]
 )

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from takeup.operators.profiling import schema_changes
 from takeup.plans.load import load_extracts
-from takeup.sources.csv import read_written_csv, write_csv
 from takeup.sources.extracts import Extracts
 from takeup.sources.scratch import scratch_folder
 from takeup.sources.tables import read_table, store_table
+from takeup.sources.versions import CsvSnapshotTable
 
 
 def load_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,13 +30,11 @@ def validate_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training table as CSV and read it back. Only NaN and empty text change, to null."""
-    train, folder = read_table(spark, data_dir, "offers_train"), scratch_folder(spark, "handover")
-    write_csv(train, folder, "overwrite")
-    return read_written_csv(spark, folder, train.schema)
+    handover = CsvSnapshotTable(spark, scratch_folder(spark, "handover"))
+    return handover.replace(read_table(spark, data_dir, "offers_train"))
 
 
 def batch_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before scoring: which training columns the later tables lack, add or retype, and how filled they are."""
     batches = {name: read_table(spark, data_dir, name) for name in ("offers_oot", "offers_feed")}
-    changes = schema_changes(read_table(spark, data_dir, "offers_train"), batches)
-    return changes.select("table_name", "column_name", "status", "train_missing", "batch_missing")
+    return schema_changes(read_table(spark, data_dir, "offers_train"), batches)

@@ -54,7 +54,8 @@ FAULTY_LINES = f"""{_EXTRACTS}
     FROM lines WHERE reason IS NOT NULL"""
 
 EXTRACT_SCHEMAS = f"""{_EXTRACTS},
-    names AS (SELECT file_name, generate_subscripts(header, 1) AS column_no, unnest(header) AS column_name FROM headers),
+    names AS (
+        SELECT file_name, generate_subscripts(header, 1) AS column_no, unnest(header) AS column_name FROM headers),
     cells AS (
         SELECT names.*, line_no, CASE WHEN fields[column_no] NOT IN {_MISSING} THEN fields[column_no] END AS value
         FROM names LEFT JOIN (FROM lines WHERE NOT is_rejected) USING (file_name))
@@ -76,7 +77,8 @@ TRAIN_AFTER_CSV = f"SELECT {', '.join(f'{_as_read_back(name)} AS {name}' for nam
 def _column_facts(table: str, columns: list[str]) -> str:
     return f"""(
         SELECT column_name, column_type, count(*) FILTER (column_no IS NOT NULL AND value IS NULL) AS n_missing
-        FROM (DESCRIBE {table}) LEFT JOIN {stacked(table, {name: as_text(name) for name in columns})} USING (column_name)
+        FROM (DESCRIBE {table})
+        LEFT JOIN {stacked(table, {name: as_text(name) for name in columns})} USING (column_name)
         GROUP BY ALL)"""
 
 

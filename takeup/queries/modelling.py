@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from takeup.functions.classification import PREDICTED_CLASS, PROBABILITY
@@ -19,7 +19,7 @@ from takeup.plans.score import read_scores
 from takeup.plans.workspace import Workspace
 from takeup.settings import DEFAULTS
 from takeup.sources.reports import Report
-from takeup.sources.scratch import materialize_with, scratch_folder
+from takeup.sources.scratch import scratch_folder
 from takeup.sources.tables import literal_table, read_table, table_path
 
 ID, LABEL = DEFAULTS.id_column, DEFAULTS.label
@@ -28,7 +28,7 @@ ID, LABEL = DEFAULTS.id_column, DEFAULTS.label
 ANALYST_CANDIDATES = (
     Candidate("strongly_penalised_logistic", classifiers.logistic(c=0.01).build, linear=True),
     Candidate("shallow_tree", classifiers.decision_tree(depth=4).build),
-    Candidate("naive_bayes", lambda n_rows, seed: NaiveBayes(modelType="gaussian", weightCol=CLASS_WEIGHT), linear=True),
+    Candidate("naive_bayes", lambda n, seed: NaiveBayes(modelType="gaussian", weightCol=CLASS_WEIGHT), linear=True),
 )
 
 
@@ -88,11 +88,10 @@ def boosting_auc_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     preparation, split = _prepare_and_split(read_table(spark, data_dir, "offers_train"))
     (model,) = fit_candidates(split.where(F.col(SUBSET) == "train"), preparation, [classifiers.boosted_depth()])
     staged = explanation.staged_margins(model, split, [SUBSET, LABEL]).withColumnRenamed(LABEL, "label")
-    staged, measured = materialize_with(staged, n_rows=F.count("*"))
     keys = ["round_no", SUBSET]
-    aucs = evaluation.separation(evaluation.score_curve(staged, keys, measured["n_rows"]), keys)
+    aucs = evaluation.separation(evaluation.score_curve(staged, keys, read_once=True), keys)
 
-    def of_subset(subset: str, measure: str):
+    def of_subset(subset: str, measure: str) -> Column:
         return F.max(F.when(F.col(SUBSET) == subset, F.col(measure)))
 
     return aucs.groupBy("round_no").agg(

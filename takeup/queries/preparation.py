@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,10 +85,12 @@ def apply_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the saved training preparation on the out-of-time table, store it, and list every feature value."""
     folder = scratch_folder(spark, "preparation")
     save_preparation(spark, Preparation().fit(read_table(spark, data_dir, "offers_train")), folder)
-    preparation = load_preparation(spark, folder)
-    prepared = store_table(preparation.transform(read_table(spark, data_dir, "offers_oot")), "offers_oot_prepared", folder)
+    preparation, oot = load_preparation(spark, folder), read_table(spark, data_dir, "offers_oot")
+    prepared = store_table(preparation.transform(oot), "offers_oot_prepared", folder)
 
     kept = preparation.kept()
+    if not kept:
+        return literal_table(spark, [], f"{ID} bigint, column_name string, num_value double, text_value string")
     cells = [
         f"named_struct('num_value', {quoted(name)}, 'text_value', STRING(NULL))"
         if verdict.is_numeric
@@ -152,12 +155,33 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return codes.transform(oot.select(ID, *CATEGORY_COLUMNS)).drop(*CATEGORY_COLUMNS)
 
 
+def features_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared features that still have nulls among the labelled training rows, and so will be filled."""
+    train = read_table(spark, data_dir, "offers_train")
+    preparation = Preparation().fit(train)
+    return preparation.gaps(preparation.transform(train.where(has_label(LABEL))))
+
+
+def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each out-of-time row as the logistic model sees it: prepared, filled, standardised and one-hot coded."""
+    train, oot = read_table(spark, data_dir, "offers_train"), read_table(spark, data_dir, "offers_oot")
+    preparation = Preparation().fit(train)
+    labelled = preparation.transform(train.where(has_label(LABEL)))
+    encoder = encoding.FeatureEncoder(preparation.numeric_features(), preparation.text_features()).fit(labelled)
+    encoded = encoder.for_linear_models(labelled).transform(preparation.transform(oot))
+    return encoded.select(ID, vector_to_array(F.col(encoding.FEATURES)).alias(encoding.FEATURES))
+
+
 def run_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the shapes that the training, validation and out-of-time feature matrices of a run will have."""
     train, oot = read_table(spark, data_dir, "offers_train"), read_table(spark, data_dir, "offers_oot")
     preparation, sizes, oot_rows = concurrently(
         spark,
-        [lambda: Preparation().fit(train), lambda: sampling.class_sizes(train, LABEL), oot.where(has_label(LABEL)).count],
+        [
+            lambda: Preparation().fit(train),
+            lambda: sampling.class_sizes(train, LABEL),
+            oot.where(has_label(LABEL)).count,
+        ],
     )
     held_out = sum(sampling.validation_quotas(sizes, DEFAULTS.validation_share).values())
     row_counts = {"Train": sum(sizes.values()) - held_out, "Validation": held_out, "OOT": oot_rows}

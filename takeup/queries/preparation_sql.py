@@ -109,7 +109,8 @@ PREPARED_DATASETS = _DECISIONS + " UNION ALL ".join(
            min(num_value) AS min_value, max(num_value) AS max_value, avg(num_value) AS mean_value
     FROM (FROM {_prepared(f"offers_{dataset}", columns)}
           UNION ALL
-          SELECT dummy_id, 'response', (SELECT count(final_name) + 1 FROM decisions), response, NULL FROM offers_{dataset})
+          SELECT dummy_id, 'response', (SELECT count(final_name) + 1 FROM decisions), response, NULL
+          FROM offers_{dataset})
     GROUP BY ALL"""
     for dataset, columns in (("train", TRAIN_COLUMNS), ("oot", OOT_COLUMNS))
 )
@@ -155,7 +156,8 @@ def _filled(name: str) -> str:
 
 
 def _standardized(name: str) -> str:
-    return f"({num(name)} - {_of_train('avg', name)}) / coalesce(nullif({_of_train('stddev_pop', name)}, 0), 1) AS {name}"
+    divisor = f"coalesce(nullif({_of_train('stddev_pop', name)}, 0), 1)"
+    return f"({num(name)} - {_of_train('avg', name)}) / {divisor} AS {name}"
 
 
 def _code(name: str) -> str:

@@ -29,7 +29,8 @@ ANALYST_CHECKS = {
         SELECT dummy_id FROM offers_train GROUP BY dummy_id HAVING min(response) < max(response)""",
     "customers_in_both_samples": """
         SELECT count(*) AS customers
-        FROM (SELECT DISTINCT dummy_id FROM offers_train) JOIN (SELECT DISTINCT dummy_id FROM offers_oot) USING (dummy_id)""",
+        FROM (SELECT DISTINCT dummy_id FROM offers_train)
+        JOIN (SELECT DISTINCT dummy_id FROM offers_oot) USING (dummy_id)""",
     "channels_unseen_in_training": """
         SELECT channel, count(*) AS n_rows
         FROM (SELECT channel, true AS is_train FROM offers_train UNION ALL SELECT channel, false FROM offers_oot)

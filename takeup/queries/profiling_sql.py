@@ -46,7 +46,12 @@ DIAGNOSTICS = " UNION ALL ".join(
         ),
         _check(
             "vintage",
-            {"min_v": "min(vintage)", "max_v": "max(vintage)", "min_d": "min(vintage_days)", "max_d": "max(vintage_days)"},
+            {
+                "min_v": "min(vintage)",
+                "max_v": "max(vintage)",
+                "min_d": "min(vintage_days)",
+                "max_d": "max(vintage_days)",
+            },
         ),
         _check(
             "summary",
@@ -62,7 +67,8 @@ DIAGNOSTICS = " UNION ALL ".join(
     ]
 )
 
-ELIGIBLE_CUSTOMERS = f"SELECT dummy_id, branch_code, age, offer_amt, final_irr, response FROM offers_train WHERE {ELIGIBLE}"
+ELIGIBLE_CUSTOMERS = f"""
+    SELECT dummy_id, branch_code, age, offer_amt, final_irr, response FROM offers_train WHERE {ELIGIBLE}"""
 
 MISSING_VALUES = f"""
     SELECT column_name, count(*) AS n_rows, count(*) - count(value) AS n_missing,

@@ -32,7 +32,8 @@ def _terms(table: str, columns: list[str], text: list[str], carried: str) -> str
 
 def _scored(terms: str, carried: str) -> str:
     return f"""(
-        SELECT {carried}, 1 / (1 + exp(-sum(weight * coalesce(value, fill_value) ORDER BY feature_no))) AS predicted_proba,
+        SELECT {carried},
+               1 / (1 + exp(-sum(weight * coalesce(value, fill_value) ORDER BY feature_no))) AS predicted_proba,
                (predicted_proba >= 0.5)::INT AS predicted_class
         FROM {terms} GROUP BY row_no, {carried})"""
 
@@ -51,13 +52,16 @@ _CURRENT_ROWS = f"""(
         ORDER BY extracted_at DESC NULLS LAST, batch_date DESC, predicted_proba DESC, is_eligible DESC) = 1)"""
 
 ALIGNED_FEED = f"""
-    SELECT dummy_id, batch_date, feature_no, feature_name, value FROM {_FEED_TERMS} WHERE source_column <> 'intercept'"""
+    SELECT dummy_id, batch_date, feature_no, feature_name, value
+    FROM {_FEED_TERMS} WHERE source_column <> 'intercept'"""
 
 FEED_SCORES = f"SELECT dummy_id, batch_date, predicted_proba, predicted_class FROM {SCORED_FEED}"
 
+_LABELLED_OOT = f"(SELECT *, 1 AS batch, predicted_proba AS score FROM {_SCORED_OOT} WHERE response IN (0, 1))"
+
 OOT_BATCH_METRICS = f"""
     SELECT (SELECT count(*) FROM offers_oot) AS n_scored, n_rows, tp, fp, fn, tn, {ROUNDED_METRICS}
-    FROM {measures(f"(SELECT *, 1 AS batch, predicted_proba AS score FROM {_SCORED_OOT} WHERE response IN (0, 1))", "batch")}"""
+    FROM {measures(_LABELLED_OOT, "batch")}"""
 
 DELIVERY_TOTALS = f"""
     SELECT batch_date, count(*) AS n_rows, count(DISTINCT dummy_id) AS n_customers,
@@ -70,7 +74,8 @@ CURRENT_SCORES_WITH_RESPONSES = f"""
     SELECT dummy_id, predicted_proba, predicted_class, response, reported_at
     FROM {_CURRENT_ROWS}
     LEFT JOIN (FROM offer_outcomes WHERE response IN (0, 1)
-               QUALIFY row_number() OVER (PARTITION BY dummy_id ORDER BY reported_at DESC NULLS LAST, response DESC) = 1)
+               QUALIFY row_number() OVER (
+                   PARTITION BY dummy_id ORDER BY reported_at DESC NULLS LAST, response DESC) = 1)
     USING (dummy_id)"""
 
 TARGET_LIST = f"""

@@ -46,8 +46,8 @@ def parsed(text: str) -> str:
 
 def half_up(numerator: str, denominator: str, places: int) -> str:
     """A ratio of non-negative whole numbers, rounded exactly with halves going up."""
-    scale = 10**places
-    return f"((2 * {scale} * ({numerator})::HUGEINT + ({denominator})) // nullif(2 * ({denominator}), 0))::DOUBLE / {scale}"
+    scale, divisor = 10**places, f"nullif(2 * ({denominator}), 0)"
+    return f"((2 * {scale} * ({numerator})::HUGEINT + ({denominator})) // {divisor})::DOUBLE / {scale}"
 
 
 def half_even(numerator: str, denominator: str, places: int) -> str:
@@ -159,7 +159,8 @@ def decile_edges(scores: str, keys: str) -> str:
     return f"""(
         SELECT {keys}, list_sort(list_distinct(
                    [{lower} + ({upper} - {lower}) * (mod(i * last_place, 10) / 10) FOR i IN range(11)])) AS edges
-        FROM (SELECT {keys}, list(score ORDER BY score) AS sorted, count(*) - 1 AS last_place FROM {scores} GROUP BY ALL))"""
+        FROM (SELECT {keys}, list(score ORDER BY score) AS sorted, count(*) - 1 AS last_place
+              FROM {scores} GROUP BY ALL))"""
 
 
 def with_deciles(scores: str, keys: str) -> str:

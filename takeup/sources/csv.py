@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from takeup.functions.csv_fields import has_open_quote
 from takeup.functions.names import quoted
 from takeup.functions.values import matches, present, text_literal
 from takeup.sources import files
@@ -32,10 +33,10 @@ _INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 _FLOAT_TEXT = r"\A *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of CSV files. Null, NaN and empty text become an empty field; all else is exact."""
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of CSV files. Null, NaN and empty text become an empty field; all else is exact."""
     cleaned = rows.selectExpr(*[f"{present(rows, name)} AS {quoted(name)}" for name in rows.columns])
-    cleaned.write.options(**_DIALECT, emptyValue="", lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode)
+    cleaned.write.options(**_DIALECT, emptyValue="", lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -45,11 +46,7 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = None,
-    missing_tokens: Sequence[str] = MISSING_TOKENS,
-    multi_line: bool = True,
+    spark: SparkSession, path: str, schema: StructType | None = None, missing_tokens: Sequence[str] = MISSING_TOKENS
 ) -> DataFrame:
     """Read CSV files from elsewhere that share one header.
 
@@ -57,10 +54,11 @@ def read_csv(
     text. Without a schema, each column gets the narrowest of bigint, double and string that holds all
     its values. With one, columns are picked by name and values that do not fit become null.
 
-    Pass ``multi_line=False`` if no field holds a line break: large files are then split among tasks.
+    Large files are split among tasks, unless a field holds a line break: then no line is sure to start a row.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False)
-    text = reader.csv(files.require(spark, path, "CSV input"))
+    lines = spark.read.text(files.require(spark, path, "CSV input"))
+    rows_span_lines = not lines.where(has_open_quote("value")).isEmpty()
+    text = spark.read.options(**_DIALECT, multiLine=rows_span_lines, enforceSchema=False).csv(path)
     tokens = ", ".join(text_literal(token) for token in ("", *missing_tokens))
     text = text.selectExpr(*[f"IF({c} IN ({tokens}), NULL, {c}) AS {c}" for c in map(quoted, text.columns)])
     types = {f.name: f.dataType.simpleString() for f in schema} if schema else _infer_types(text)

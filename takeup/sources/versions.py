@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 from takeup.functions.names import quoted
 from takeup.functions.values import array_literal
 from takeup.sources import files
+from takeup.sources.csv import read_written_csv, write_csv
+
+_ATTEMPT = "attempt"
 
 
 class Version(NamedTuple):
@@ -70,8 +73,14 @@ class VersionedFolder:
 class SnapshotTable(VersionedFolder):
     """A Parquet table that is updated by writing its next version."""
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
+    def _read(self, folder: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(folder)
+
     def _rows(self, version: Version) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(version.facts["schema"])).parquet(version.folder)
+        return self._read(version.folder, StructType.fromJson(version.facts["schema"]))
 
     def read(self) -> DataFrame:
         """The current rows. A table that was never written is an error."""
@@ -85,10 +94,20 @@ class SnapshotTable(VersionedFolder):
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may be computed from the current ones, the table's content. Returns them as stored."""
         with self.publish(schema=rows.schema.jsonValue()) as version:
-            rows.write.parquet(version.folder)
+            self._write(rows, version.folder)
         return self._rows(version)
 
 
+class CsvSnapshotTable(SnapshotTable):
+    """The same as CSV with a header, for handing a table to tools that cannot read Parquet."""
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        write_csv(rows, folder)
+
+    def _read(self, folder: str, schema: StructType) -> DataFrame:
+        return read_written_csv(self.spark, folder, schema)
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A Parquet table that grows by whole partitions of ``key``, each of which counts exactly once.
@@ -112,19 +131,22 @@ class PartitionedTable:
         """Store ``rows`` as the partitions ``keys``. Those that are finished already stay as they are."""
         wanted, attempt = {str(key) for key in keys} - self.finished(), f"a{uuid.uuid4().hex[:12]}"
         if wanted:
-            tagged = rows.withColumn("attempt", F.lit(attempt))
-            tagged.write.partitionBy(self.key, "attempt", *partition_further).parquet(self.path, "append")
+            tagged = rows.withColumn(_ATTEMPT, F.lit(attempt))
+            tagged.write.partitionBy(self.key, _ATTEMPT, *partition_further).parquet(self.path, "append")
         for key in sorted(wanted):
             files.write_json(self.spark, f"{self.path}/_finished/{key}@{attempt}", rows.schema.jsonValue())
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The rows of the finished partitions. A table without any can be read only with its ``schema``."""
         markers = self._markers()
+        if schema is None:
+            recorded = (files.read_marker(self.spark, f"{self.path}/_finished/{marker}") for marker in markers)
+            schema = next(map(StructType.fromJson, filter(None, recorded)), None)
+        if schema is None:
+            raise FileNotFoundError(f"stored table not found: {self.path}")
         if not markers:
-            if schema is None:
-                raise FileNotFoundError(f"stored table not found: {self.path}")
             return self.spark.createDataFrame([], schema)
-        schema = schema or StructType.fromJson(files.read_json(self.spark, f"{self.path}/_finished/{markers[0]}"))
-        marker = F.concat_ws("@", F.col(quoted(self.key)).cast("string"), "attempt")
-        stored = self.spark.read.schema(schema).parquet(self.path)
-        return stored.where(F.array_contains(array_literal(markers, "string"), marker)).select(*map(quoted, schema.names))
+        own_marker = F.concat_ws("@", F.col(quoted(self.key)).cast("string"), _ATTEMPT)
+        is_finished = F.array_contains(array_literal(markers, "string"), own_marker)
+        stored = self.spark.read.schema(StructType(list(schema)).add(_ATTEMPT, "string")).parquet(self.path)
+        return stored.where(is_finished).select(*map(quoted, schema.names))

@@ -8,7 +8,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from takeup.functions.names import quoted
 from takeup.plans.load import Load
 from takeup.session import concurrently
 from takeup.settings import DEFAULTS, Settings
@@ -39,9 +41,15 @@ def load_landing_extracts(
     return output.each_batch(with_file_position(reader.text(files.require(spark, landing, "landing folder"))), load)
 
 
-def read_load(spark: SparkSession, output: StreamOutput) -> Load:
-    """What :func:`load_landing_extracts` has stored so far."""
-    return Load(*[output.batches(spark, name).read().drop(BATCH_ID) for name in _TABLES])
+def read_load(spark: SparkSession, output: StreamOutput, declared: Mapping[str, str] = CUSTOMER_EXTRACT) -> Load:
+    """What :func:`load_landing_extracts` has stored so far, which may be nothing."""
+    typed = ", ".join(f"{quoted(name)} {kind}" for name, kind in declared.items())
+
+    def read(name: str, columns: str) -> DataFrame:
+        schema = StructType.fromDDL(f"file_name string, {columns}, {BATCH_ID} bigint")
+        return output.batches(spark, name).read(schema).drop(BATCH_ID)
+
+    return Load(*map(read, _TABLES, (typed, "line_no bigint, reason string, line_text string")))
 
 
 def load_totals(load: Load, settings: Settings = DEFAULTS) -> DataFrame:

@@ -22,8 +22,8 @@ _OFFER, _REPORT = "offer", "report"
 
 
 def _arrivals(rows: DataFrame, side: str, id_column: str, time: str, value: str) -> DataFrame:
-    timed = rows.select(F.lit(side).alias("side"), id_column, F.col(time).alias("time"), value).where("time IS NOT NULL")
-    return timed.withColumn("month", F.expr("trunc(DATE(time), 'month')"))
+    timed = rows.select(F.lit(side).alias("side"), id_column, F.col(time).alias("time"), value)
+    return timed.where("time IS NOT NULL").withColumn("month", F.expr("trunc(DATE(time), 'month')"))
 
 
 def match_responses(
@@ -47,7 +47,8 @@ def match_responses(
         history.add(batch.withColumn(BATCH_ID, F.lit(batch_id)), [batch_id], partition_further=["side", "month"])
         seen = history.read()
         new = seen.where(F.col(BATCH_ID) == batch_id)
-        first_day, last_day, n_bytes = new.agg(F.expr("min(DATE(time))"), F.expr("max(DATE(time))"), total_bytes()).first()
+        day = F.col("time").cast("date")
+        first_day, last_day, n_bytes = new.agg(F.min(day), F.max(day), total_bytes()).first()
 
         def within(days_before: int, days_after: int) -> DataFrame:
             first_month = F.trunc(F.date_sub(F.lit(first_day), days_before), "month")

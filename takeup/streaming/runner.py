@@ -27,7 +27,9 @@ _STATE_ON_DISK = {
 }
 
 
-def read_landing(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 10_000) -> DataFrame:
+def read_landing(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 10_000
+) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a declared schema."""
     reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
     return reader.parquet(files.require(spark, folder, "landing folder"))
@@ -79,4 +81,5 @@ class StreamOutput:
         def commit(current: DataFrame, batch_id: int) -> None:
             SnapshotTable(current.sparkSession, self.table).replace(finish(current) if finish else current)
 
-        return self._start(totals.sparkSession, totals.writeStream.outputMode("complete").foreachBatch(commit), large_state)
+        writer = totals.writeStream.outputMode("complete").foreachBatch(commit)
+        return self._start(totals.sparkSession, writer, large_state)

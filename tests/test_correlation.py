@@ -60,14 +60,15 @@ def test_one_pair_is_signed_and_null_for_a_constant(spark):
 
 
 def test_a_sample_has_its_exact_size_and_ignores_row_order(spark):
-    table = spark.range(90_000).selectExpr("IF(id < 30000, 0, id % 97) AS x", "IF(id < 30000, 0, id % 97 + id % 31) AS y")
+    table = spark.range(90_000).selectExpr("IF(id < 30000, 0, id % 97) AS x", "IF(id < 30000, 0, x + id % 31) AS y")
     first, second = (
         correlation.sampled_pair_correlation(rows, "x", "y", size=30_000, seed=1).first()
         for rows in (table, table.repartition(5))
     )
     assert first[:2] == (90_000, 30_000)
     assert first == pytest.approx(tuple(second), abs=1e-12)
-    assert first.correlation == pytest.approx(correlation.pair_correlation(table, "x", "y").first().correlation, abs=0.01)
+    full = correlation.pair_correlation(table, "x", "y").first()
+    assert first.correlation == pytest.approx(full.correlation, abs=0.01)
 
 
 def test_a_small_table_is_sampled_whole(spark, data_dir):

@@ -9,20 +9,23 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from takeup.session import session_conf
 from takeup.sources.csv import read_csv, read_written_csv, write_csv
 from takeup.sources.scratch import scratch_folder
 from takeup.sources.tables import load_table, read_input, store_table
-from takeup.sources.versions import SnapshotTable
+from takeup.sources.versions import CsvSnapshotTable, SnapshotTable
 
 # Made up for the test: text that is deliberately hard on a CSV parser.
-AWKWARD_TEXT = ["NA", " 007 ", "   ", 'a "b", c', '"', '""', "a\\", '\\"', "a\nb", "a\r\nb\r", "\n", "#x", "é", "x" * 30_000]
+AWKWARD_TEXT = ["NA", " 007 ", "   ", 'a "b", c', '"', '""', "a\\", '\\"', "a\nb", "a\r\nb\r", "\n", "#x", "é"]
+LONG_TEXT = "x" * 30_000
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(st.none() | st.text(), st.none() | st.floats(allow_infinity=False)), max_size=40))
-@example([(text, 5e-324) for text in AWKWARD_TEXT] + [("", float("nan")), (None, None)])
+@example([(text, 5e-324) for text in AWKWARD_TEXT] + [("", float("nan")), (None, None), (LONG_TEXT, -0.0)])
 def test_round_trip_changes_only_nan_and_empty_text(spark, tmp_path_factory, values):
-    rows = spark.createDataFrame([(t, x, i, t) for i, (t, x) in enumerate(values)], "a string, x double, i long, z string")
+    schema = "a string, x double, i long, z string"
+    rows = spark.createDataFrame([(t, x, i, t) for i, (t, x) in enumerate(values)], schema)
     folder = str(tmp_path_factory.mktemp("csv") / "rows")
     write_csv(rows, folder)
     expected = [(t or None, x if x == x else None, i, t or None) for i, (t, x) in enumerate(values)]
@@ -50,10 +53,19 @@ def test_missing_tokens_do_not_turn_numbers_into_text(spark, outside_csv):
 
 
 def test_a_declared_schema_picks_columns_by_name(spark, outside_csv):
-    table = read_csv(spark, outside_csv, StructType.fromDDL("note int, id string"), multi_line=False)
+    table = read_csv(spark, outside_csv, StructType.fromDDL("note int, id string"))
     assert table.collect() == [(None, "1"), (None, "2"), (12, "3")]
 
 
+@pytest.mark.parametrize(("note", "is_split"), [("a, b", True), ("a\nb", False)])
+def test_a_large_file_is_split_only_where_that_is_safe(spark, tmp_path, note, is_split):
+    (tmp_path / "notes.csv").write_text("id,note\n" + "".join(f'{i},"{note}"\n' for i in range(2_000)))
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        table = read_csv(spark, str(tmp_path / "notes.csv"))
+        assert (table.rdd.getNumPartitions() > 1) == is_split
+        assert sorted(table.collect()) == [(i, note) for i in range(2_000)]
+
+
 @pytest.mark.parametrize("name", ["absent.csv", "absent.parquet"])
 def test_a_missing_input_is_a_clear_error(spark, tmp_path, name):
     with pytest.raises(FileNotFoundError, match=name):
@@ -69,8 +81,9 @@ def test_loading_again_replaces_the_table(spark, outside_csv, tmp_path):
     assert read_input(spark, str(tmp_path / "tables" / "loaded_customers")).count() == 1
 
 
-def test_an_update_that_fails_leaves_the_previous_version(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path / "table"))
+@pytest.mark.parametrize("kind", [SnapshotTable, CsvSnapshotTable])
+def test_an_update_that_fails_leaves_the_previous_version(spark, tmp_path, kind):
+    table = kind(spark, str(tmp_path / "table"))
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(spark.range(3))
@@ -94,6 +107,7 @@ def _cluster_session(conf):
 
 
 def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
-    assert scratch_folder(_cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/t")
+    configured = _cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert scratch_folder(configured, "x").startswith("hdfs:///shared/takeup-app-1/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(_cluster_session({}), "x")

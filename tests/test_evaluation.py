@@ -121,14 +121,16 @@ def test_counts_of_trillions_do_not_overflow(spark):
 
 
 def test_the_leaderboard_ranks_by_rounded_validation_auc_then_name(spark):
-    aucs = [("b", "V", 0.80004), ("a", "V", 0.79996), ("a", "O", 0.5), ("b", "O", 0.9), ("0", "V", None), ("z", "O", 1.0)]
+    aucs = [("b", "V", 0.80004), ("a", "V", 0.79996), ("0", "V", None)]
+    aucs += [("a", "O", 0.5), ("b", "O", 0.9), ("z", "O", 1.0)]
     board = evaluation.leaderboard(spark.createDataFrame(aucs, "m string, d string, auc double"), "m", "d", "V", "O")
     assert board.collect() == [("a", 1, 0.8, 0.5, True), ("b", 2, 0.8, 0.9, False), ("0", 3, None, None, False)]
 
 
 def test_scores_beyond_the_baseline_join_its_outer_deciles(spark):
     later = _table(spark, [(1, 0.0, 0), (2, 1.0, 1), (3, 1.0, 0)])
-    bands = {row.decile: row[1:] for row in comparison.counts_in_baseline_deciles(_table(spark, UNTIED), later, []).collect()}
+    counts = comparison.counts_in_baseline_deciles(_table(spark, UNTIED), later, [])
+    bands = {row.decile: row[1:] for row in counts.collect()}
     assert bands[1] == pytest.approx((2, 2, 0.1, 2 / 3, 1.0, 0.5))
     assert bands[2] == (2, 0, 0.1, 0.0, 0.0, None)
     assert bands[10] == pytest.approx((2, 1, 0.1, 1 / 3, 0.0, 0.0))
@@ -144,7 +146,8 @@ def test_agreement_uses_each_customers_best_score(spark):
 
 def test_each_report_gets_its_own_folder_and_omits_what_it_lacks(spark, tmp_path):
     schema = "model_name string, dataset string, dummy_id long, score double, response long"
-    log = spark.createDataFrame([(m, "Validation", *row) for m, rows in (("a", TIED), ("b", UNTIED)) for row in rows], schema)
+    logged = [(model, "Validation", *row) for model, rows in (("a", TIED), ("b", UNTIED)) for row in rows]
+    log = spark.createDataFrame(logged, schema)
     first, second = (report_on_scores(log, str(tmp_path)) for _ in range(2))
     assert first.folder != second.folder
     assert first.table_names() == ["validation_summary", "decile_validation", "confusion_validation", "run_metadata"]

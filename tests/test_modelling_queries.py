@@ -89,10 +89,12 @@ def test_the_training_job_reports_all_candidates_and_the_champion(spark, data_di
 
 @slow
 def test_the_champion_concentrates_responders_in_its_top_decile(spark, data_dir):
-    datasets = dict(list(modelling.champion_deciles(spark, data_dir).toPandas().sort_values("decile").groupby("dataset")))
+    rows = modelling.champion_deciles(spark, data_dir).toPandas()
+    datasets = dict(list(rows.sort_values("decile").groupby("dataset")))
     assert set(datasets) == {"Validation", "OOT"}
     for deciles in datasets.values():
-        assert set(deciles.total_rows) == {deciles.cnt.sum()} and set(deciles.total_responders) == {deciles.responders.sum()}
+        assert set(deciles.total_rows) == {deciles.cnt.sum()}
+        assert set(deciles.total_responders) == {deciles.responders.sum()}
         assert deciles.avg_score.is_monotonic_decreasing and deciles.cumulative_rate.iloc[-1] == 1
         assert deciles.lift.iloc[0] >= 3
 

@@ -57,7 +57,7 @@ def test_each_candidate_finds_the_signal_in_held_out_rows(models, later, name):
 
 @pytest.mark.parametrize("name", ["logistic", "boosted_leaf"])
 def test_a_saved_model_scores_odd_raw_rows_as_before(spark, models, tmp_path, name):
-    odd = spark.createDataFrame([(1, "fax", "no idea"), (2, None, " 12 ")], "dummy_id long, channel string, foir string")
+    odd = spark.createDataFrame([(1, "fax", "no idea"), (2, None, " 12 ")], ["dummy_id", "channel", "foir"])
     path = str(tmp_path / "model")
     models["decision_tree"].save(spark, path)
     models[name].save(spark, path)
@@ -88,7 +88,8 @@ def test_models_score_in_a_session_that_observes_metrics(spark, models, later):
 def test_odds_ratios_are_those_of_the_exact_minimum(train, preparation):
     prepared, names = preparation.transform(train), preparation.numeric_features()
     (model,) = fit_candidates(prepared, preparation, [classifiers.logistic(tolerance=1e-12)], use_text=False)
-    assert explanation.odds_ratios(model) == pytest.approx(brute_force.odds_ratios(prepared.toPandas(), names), rel=1e-6)
+    expected = brute_force.odds_ratios(prepared.toPandas(), names)
+    assert explanation.odds_ratios(model) == pytest.approx(expected, rel=1e-6)
 
 
 def test_the_last_staged_margin_is_the_models_own(models, preparation, later):
@@ -117,4 +118,5 @@ def test_a_scorecard_fills_logs_parses_and_zeroes(spark):
 
 def test_a_scorecard_with_hundreds_of_terms(spark):
     scorecard = Scorecard(tuple(Term(i, f"f{i}", "x", False, 0.0, 0.001) for i in range(600)))
-    assert scorecard.score(spark.range(2, 3).toDF("x")).first().predicted_proba == pytest.approx(1 / (1 + math.exp(-1.2)))
+    scored = scorecard.score(spark.range(2, 3).toDF("x"))
+    assert scored.first().predicted_proba == pytest.approx(1 / (1 + math.exp(-1.2)))

@@ -3,6 +3,7 @@
 import json
 import math
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from takeup.operators.encoding import CategoryCodes, FeatureEncoder
 from takeup.operators.preparation import Preparation
 from takeup.operators.selection import judge_columns
 from takeup.plans.prepare import load_preparation, save_preparation
+from takeup.queries import preparation as queries
+from takeup.sources.tables import read_table
 from tests.support import physical_plan
 
 LONG_NAME = "TOTAL_CREDIT_LIMIT_ACROSS_ALL_CARDS"
@@ -40,7 +43,9 @@ def test_dropped_columns_still_count_against_later_ones(spark):
     ]
 
 
-@pytest.mark.parametrize(("months", "judged"), [("id div 30", {"vintage_days": None}), ("-id", {"vintage": None, "vintage_days": "vintage"})])
+@pytest.mark.parametrize(
+    ("months", "judged"), [("id div 30", {"vintage_days": None}), ("-id", {"vintage": None, "vintage_days": "vintage"})]
+)
 def test_tenure_in_months_goes_only_for_a_positive_correlation(spark, months, judged):
     table = spark.range(300).selectExpr(f"{months} AS vintage", "id AS vintage_days")
     assert {v.name: v.correlated_with for v in judge_columns(table, table.columns)} == judged
@@ -94,7 +99,8 @@ def test_a_saved_preparation_replays_the_same(spark, training, preparation, tmp_
     assert reloaded.settings == preparation.settings
     assert reloaded.transform(training).collect() == preparation.transform(training).collect()
     assert json.loads((tmp_path / "decisions.json").read_text())["logged"] == ["FINAL_SALARY", LONG_NAME]
-    assert [field["name"] for field in json.loads((tmp_path / "feature_schema.json").read_text())] == list(preparation.kept())
+    schema = json.loads((tmp_path / "feature_schema.json").read_text())
+    assert [field["name"] for field in schema] == list(preparation.kept())
 
 
 def test_colliding_final_names_fail_the_fit(training):
@@ -133,3 +139,24 @@ def test_vectors_fill_gaps_and_accept_unseen_categories(spark):
 
     assert (for_trees.feature_names(), vectors(for_trees)) == (["x", "kind"], [[2, 2], [4, 0]])
     assert (linear.feature_names(), vectors(linear)) == (["x", "kind=b'"], [[0, 1], [pytest.approx(math.sqrt(8)), 0]])
+
+
+def test_gaps_and_vectors_of_the_real_tables_equal_pandas(spark, tiny_data_dir):
+    train, oot = (read_table(spark, tiny_data_dir, name) for name in ("offers_train", "offers_oot"))
+    fitted = Preparation().fit(train)
+    known, later = fitted.transform(train.where("response IN (0, 1)")).toPandas(), fitted.transform(oot).toPandas()
+    numeric, text = fitted.numeric_features(), fitted.text_features()
+
+    gaps = [(name, len(known), n) for name, n in known[numeric + text].isna().sum().items() if n]
+    assert queries.features_with_nulls(spark, tiny_data_dir).collect() == gaps
+
+    medians = known[numeric].median()
+    filled = known[numeric].fillna(medians)
+    expected = (later[numeric].fillna(medians) - filled.mean()) / filled.std(ddof=0)
+    for name in text:
+        counts = known[name].value_counts()
+        if len(counts) <= encoding.MAX_CATEGORIES:
+            for value in sorted(counts.index, key=lambda value: (-counts[value], value))[1:]:
+                expected[f"{name}={value}"] = (later[name] == value).astype(float)
+    vectors = [row.features for row in queries.feature_vectors(spark, tiny_data_dir).collect()]
+    np.testing.assert_allclose(vectors, expected.to_numpy(), atol=1e-9)

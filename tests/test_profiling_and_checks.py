@@ -45,7 +45,9 @@ def test_text_is_converted_only_if_over_half_of_it_is_numbers(spark):
 
 
 @pytest.mark.parametrize(
-    ("sample_rows", "margin"), [(10**6, 0.1), (500, 0.1), (500, 0.0)], ids=["unsampled", "interval hit", "interval missed"]
+    ("sample_rows", "margin"),
+    [(10**6, 0.1), (500, 0.1), (500, 0.0)],
+    ids=["unsampled", "interval hit", "interval missed"],
 )
 def test_medians_are_exact(spark, monkeypatch, sample_rows, margin):
     monkeypatch.setattr(medians, "SAMPLE_ROWS", sample_rows)

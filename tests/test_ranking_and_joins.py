@@ -68,7 +68,7 @@ def test_copies_of_one_row_are_numbered_in_many_tasks(spark, monkeypatch):
     numbered = number_copies(spark.range(3_000).selectExpr("IF(id < 2950, NULL, id div 2) AS v"))
     rows = numbered.select("v", COPY_NO, F.spark_partition_id()).collect()
     assert sorted(no for v, no, _ in rows if v is None) == list(range(1, 2_951))
-    assert sorted((v, no) for v, no, _ in rows if v is not None) == [(v, no) for v in range(1475, 1500) for no in (1, 2)]
+    assert sorted((v, no) for v, no, _ in rows if v) == [(v, no) for v in range(1475, 1500) for no in (1, 2)]
     assert max(Counter(task for _, _, task in rows).values()) <= 500
 
 

@@ -23,7 +23,8 @@ def scores(spark):
     shapes = ", ".join(f"'{name}', DOUBLE({sql})" for name, sql in SHAPES.items())
     draws = spark.range(60_000, numPartitions=7).selectExpr("id", "rand(1) AS u", "rand(2) AS v")
     rows = draws.selectExpr("id", "BIGINT(v < u * u / 2) AS label", f"explode(map({shapes})) AS (shape, score)")
-    return rows.selectExpr("concat(shape, CASE WHEN id < 2 THEN 2 WHEN id < 25 THEN 25 ELSE 0 END) AS k", "score", "label")
+    size = "CASE WHEN id < 2 THEN ', tiny' WHEN id < 25 THEN ', small' ELSE ', large' END"
+    return rows.selectExpr(f"concat(shape, {size}) AS k", "score", "label")
 
 
 def test_auc_and_ks_estimates(scores):
@@ -93,8 +94,8 @@ def test_distinct_estimates_on_the_training_tables(spark, data_dir):
 
 
 def test_estimates_on_the_score_log(spark, data_dir):
-    keys = evaluation_queries.KEYS
-    _assert_edges(evaluation_queries.approx_decile_edges(spark, data_dir), read_table(spark, data_dir, "score_log"), keys)
+    keys, score_log = evaluation_queries.KEYS, read_table(spark, data_dir, "score_log")
+    _assert_edges(evaluation_queries.approx_decile_edges(spark, data_dir), score_log, keys)
     estimates, exact = (
         query(spark, data_dir).orderBy(*keys).select(*keys, "n_rows", "auc", "ks").collect()
         for query in (evaluation_queries.approx_auc_ks, evaluation_queries.metrics_summary)

@@ -103,6 +103,22 @@ def test_the_running_auc_covers_all_waves(spark, run_waves, output):
     assert SnapshotTable(spark, output.table).read().first() == pytest.approx(expected, abs=0.002)
 
 
+def test_a_load_is_readable_before_any_file_and_without_any_reject(spark, tmp_path, output):
+    assert [rows.count() for rows in extracts.read_load(spark, output)] == [0, 0]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "clean.csv").write_text("age\n30\n")
+    extracts.load_landing_extracts(spark, str(landing), output).awaitTermination()
+    assert [rows.count() for rows in extracts.read_load(spark, output)] == [1, 0]
+
+
+def test_waves_without_usable_rows_make_no_pairs(spark, run_waves, output):
+    reports = ("dummy_id long, response long, reported_at timestamp_ntz", [], [(1, 1, NOON)])
+    offers = (FEED, [(1, None, "A", 0.0)], [])
+    run_waves(lambda feed, outcomes: matching.match_responses(feed, outcomes, SCORE_BY_X, output), offers, reports)
+    assert matching.read_pairs(spark, output).collect() == []
+
+
 def test_each_landed_extract_is_loaded_once(spark, tmp_path, output):
     landing = tmp_path / "landing"
     landing.mkdir()
