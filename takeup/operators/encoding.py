@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takeup.functions.names import quoted
@@ -17,6 +17,7 @@ from takeup.operators.joins import Lookup, total_bytes
 from takeup.operators.medians import exact_medians
 from takeup.operators.profiling import COLUMN_NO, column_name, numeric_summary, stacked
 from takeup.operators.ranking import running_totals
+from takeup.operators.sketches import approx_distinct_counts
 from takeup.operators.stages import JsonModel
 from takeup.session import concurrently
 from takeup.sources import files
@@ -105,14 +106,12 @@ class CategoryCodes:
 
 def short_category_lists(table: DataFrame, columns: Sequence[str], max_values: int) -> dict[str, list[str]]:
     """The values, most frequent first, of those text columns that have at most ``max_values``."""
-    if not columns:
-        return {}
-    rank = F.row_number().over(Window.partitionBy(COLUMN_NO).orderBy(F.desc("frequency"), "value"))
-    leading = _category_counts(table, columns).select(COLUMN_NO, rank.alias("rank"), "value")
+    sizes = approx_distinct_counts(table, columns, exact_up_to=max_values + 1).collect()
+    short = [name for name, n_values in sizes if n_values <= max_values]
     lists: dict[str, list[str]] = {}
-    for position, _, value in sorted(leading.where(F.col("rank") <= max_values + 1).collect()):
-        lists.setdefault(columns[position], []).append(value)
-    return {name: values for name, values in lists.items() if len(values) <= max_values}
+    for row in sorted(_category_counts(table, short).collect(), key=lambda r: (r[COLUMN_NO], -r.frequency, r.value)):
+        lists.setdefault(short[row[COLUMN_NO]], []).append(row.value)
+    return lists
 
 
 class FeatureEncoderModel(JsonModel):

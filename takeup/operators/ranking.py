@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -20,14 +20,14 @@ from takeup.functions.names import require_field
 from takeup.functions.values import array_literal
 from takeup.operators.copies import COPY_NO, expand_copies
 from takeup.operators.joins import Lookup, union_of_branches
-from takeup.session import shuffle_width
+from takeup.session import for_sketching, shuffle_width
 from takeup.sources.scratch import materialize
 
 MIN_ROWS_PER_RANGE = 4_096
 MAX_ROWS_PER_RANGE = 2_000_000
 RANGES_PER_TASK = 8
 
-# Together these bound the sample that is collected, at about half a million values.
+# Together these bound the sample that is collected, at about half a million narrow rows.
 MAX_RANGES = 25_000
 SAMPLES_PER_RANGE = 20
 
@@ -62,22 +62,31 @@ def _bounds(sample: Sequence, extra: Sequence[float] = ()) -> list:
     return sorted({float(value) for value in picked if math.isfinite(value)})
 
 
-def _with_range(steps: DataFrame, sample: Sequence[Sequence], order: Sequence[str]) -> DataFrame:
-    """Number ranges along the order: the first column descending, then the second ascending."""
-    leading = [row[0] for row in sample]
-    frequencies = Counter(value for value in leading if len(order) > 1 and abs(value) < _EXACT_AS_DOUBLE)
-    crowded = {value for value, n in frequencies.items() if n > SAMPLES_PER_RANGE}
-    bounds = _bounds(leading, [edge for value in crowded for edge in (value, math.nextafter(value, math.inf))])
-    steps = _with_slot(steps, order[0], bounds, "_slot")
-    if not crowded:
-        return steps.withColumn(_RANGE, F.expr("-CAST(_slot AS BIGINT)")).drop("_slot")
+def _crowded(sample: Iterable) -> set:
+    """The values that more rows share than one range should hold."""
+    return {value for value, n in Counter(sample).items() if n > SAMPLES_PER_RANGE}
 
-    # A value shared by more rows than a range should hold has a slot to itself, which the tie-break divides.
-    tie_bounds = _bounds([row[1] for row in sample if row[0] in crowded])
-    steps = _with_slot(steps, order[1], tie_bounds, "_tie_slot")
-    within_tie = F.coalesce(F.when(F.col(order[0]).isin(crowded), F.col("_tie_slot")), F.lit(0))
-    position = within_tie - F.col("_slot") * (len(tie_bounds) + 1)
-    return steps.withColumn(_RANGE, position.cast("long")).drop("_slot", "_tie_slot")
+
+def _with_range(steps: DataFrame, keys: Sequence[str], order: Sequence[str], sampled: DataFrame) -> DataFrame:
+    """Number ranges along the first two columns of the order. A group that is small stays in one piece."""
+    group = F.xxhash64(F.lit(0), *keys)
+    sample = sampled.select(*order[:2], group).collect()
+    large_groups = _crowded(row[-1] for row in sample)
+    sample = [row for row in sample if row[-1] in large_groups]
+
+    # A crowded value gets a slot to itself, which the tie-break then divides.
+    ties = _crowded(row[0] for row in sample if abs(row[0]) < _EXACT_AS_DOUBLE) if order[1:] else set()
+    tie_edges = [edge for value in ties for edge in (value, math.nextafter(value, math.inf))]
+    steps = _with_slot(steps, order[0], _bounds([row[0] for row in sample], tie_edges), "_slot")
+    position = -F.col("_slot")
+    if ties:
+        tie_bounds = _bounds([row[1] for row in sample if row[0] in ties])
+        steps = _with_slot(steps, order[1], tie_bounds, "_tie_slot")
+        within_tie = F.coalesce(F.when(F.col(order[0]).isin(ties), F.col("_tie_slot")), F.lit(0))
+        position = position * (len(tie_bounds) + 1) + within_tie
+
+    ranged = steps.withColumn(_RANGE, F.when(group.isin(large_groups), position.cast("long")).otherwise(0))
+    return ranged.drop("_slot", "_tie_slot")
 
 
 def running_totals(
@@ -113,7 +122,7 @@ def running_totals(
         )
 
     fraction = min(1.0, n_ranges * SAMPLES_PER_RANGE / n_rows)
-    steps = _with_range(steps, source.select(*order[:2]).sample(fraction, seed=0).collect(), order)
+    steps = _with_range(steps, keys, order, source.sample(fraction, seed=0))
 
     ranges = Window.partitionBy(*keys).orderBy(_RANGE)
     range_sums = steps.groupBy(*keys, _RANGE).agg(*[F.sum(name).alias(name) for name in counts])
@@ -142,7 +151,7 @@ def top_fraction(rows: DataFrame, keys: Sequence[str], order: Sequence[str], one
     guaranteed error first rules out the rows that cannot make the cut, so few others are shuffled.
     """
     safe_quantile = max(0.0, 1 - 1 / one_in - 2 * _SHORTLIST_ERROR)
-    limits = rows.groupBy(*keys).agg(
+    limits = for_sketching(rows).groupBy(*keys).agg(
         F.percentile_approx(order[0], safe_quantile, round(1 / _SHORTLIST_ERROR)).alias("_floor"),
         F.expr(f"count(*) div {one_in}").alias("_places"),
     )

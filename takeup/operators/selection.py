@@ -53,7 +53,8 @@ def _money_columns(table: DataFrame, numeric: Sequence[str], settings: Settings)
     if not named:
         return set()
     amounts = table.selectExpr(*[f"{number(table, name)} AS {quoted(name)}" for name in named])
-    return {name for name, n in approx_distinct_counts(amounts, named).collect() if n > settings.max_code_values}
+    counts = approx_distinct_counts(amounts, named, exact_up_to=settings.max_code_values + 1)
+    return {name for name, n in counts.collect() if n > settings.max_code_values}
 
 
 def _notable_pairs(table: DataFrame, columns: Sequence[str], settings: Settings) -> dict[tuple[str, str], Row]:
@@ -73,7 +74,8 @@ def judge_columns(table: DataFrame, columns: Sequence[str], settings: Settings =
     spark, typed_numeric = table.sparkSession, set(numeric_columns(table))
     others = [name for name in columns if name not in typed_numeric]
     n_rows, texts = concurrently(spark, [table.count, lambda: _text_facts(table, others)])
-    numeric = [name for name in columns if name in typed_numeric or texts[name].is_converted]
+    always_numeric = typed_numeric.union(existing_columns(table, settings.numeric_text))
+    numeric = [name for name in columns if name in always_numeric or texts[name].is_converted]
     pairs, money = concurrently(
         spark, [lambda: _notable_pairs(table, numeric, settings), lambda: _money_columns(table, numeric, settings)]
     )

@@ -11,23 +11,24 @@ from pyspark.sql import functions as F
 from takeup.functions.values import array_literal, number, present
 from takeup.operators.evaluation import separation
 from takeup.operators.profiling import per_column
+from takeup.session import for_sketching
 
-# A theta sketch of 2^14 entries has a standard error of 0.8%, and counts exactly until it is full.
-DISTINCT_SKETCH_BITS = 14
 
+def approx_distinct_counts(table: DataFrame, columns: Sequence[str], exact_up_to: int = 2**14) -> DataFrame:
+    """``approx_distinct`` per column, leaving out null and NaN, from a theta sketch.
 
-def approx_distinct_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``approx_distinct`` per column, leaving out null and NaN: exact up to 16,384, and within 5% beyond.
-
-    Values of all types are counted by their 64-bit hashes, under which 0.0 and -0.0 are one value.
+    A count up to ``exact_up_to`` is exact, and a larger one is never estimated below that. The standard
+    error is one over its square root, so by default 0.8%. Values of all types are counted by their 64-bit
+    hashes, under which 0.0 and -0.0 are one value.
     """
+    size_bits = max(4, math.ceil(math.log2(exact_up_to)))
 
     def figures(source: DataFrame, name: str) -> dict[str, str]:
         value = present(source, name)
-        sketch = f"theta_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {DISTINCT_SKETCH_BITS})"
+        sketch = f"theta_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {size_bits})"
         return {"approx_distinct": f"theta_sketch_estimate({sketch})"}
 
-    return per_column(table, columns, figures)
+    return per_column(for_sketching(table), columns, figures)
 
 
 def _accuracy(rank_error: float) -> int:
@@ -43,7 +44,7 @@ def approx_medians(table: DataFrame, columns: Sequence[str], rank_error: float =
         median = f"percentile_approx({value}, 0.5, {_accuracy(rank_error)})"
         return {"n_values": f"count({value})", "approx_median": median}
 
-    return per_column(table, columns, figures)
+    return per_column(for_sketching(table), columns, figures)
 
 
 def approx_decile_edges(rows: DataFrame, keys: Sequence[str], rank_error: float = 0.001) -> DataFrame:
@@ -51,7 +52,7 @@ def approx_decile_edges(rows: DataFrame, keys: Sequence[str], rank_error: float
     tenths = ", ".join(f"{i / 10}D" for i in range(1, 10))
     inner = f"percentile_approx(score, array({tenths}), {_accuracy(rank_error)})"
     edges = f"concat(array(min(score)), {inner}, array(max(score)))"
-    groups = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.expr(edges).alias("edges"))
+    groups = for_sketching(rows).groupBy(*keys).agg(F.count("*").alias("n_rows"), F.expr(edges).alias("edges"))
     listed = groups.select("*", F.posexplode("edges").alias("edge_no", "edge"))
     return listed.select(*keys, "edge_no", "n_rows", "edge")
 
@@ -68,7 +69,7 @@ def class_quantiles(scores: DataFrame, keys: Sequence[str], error: float = 0.002
     def quantiles_of(label: int) -> Column:
         return F.percentile_approx(F.expr(f"IF(label = {label}, score, NULL)"), ranks, 2 * n_points)
 
-    return scores.groupBy(*keys).agg(
+    return for_sketching(scores).groupBy(*keys).agg(
         F.count("*").alias("exact_rows"),
         F.sum("label").alias("exact_responders"),
         F.array(quantiles_of(0), quantiles_of(1)).alias("quantiles"),

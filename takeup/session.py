@@ -1,4 +1,4 @@
-"""Starting a Spark session, and running independent actions on it side by side."""
+"""Starting a Spark session, sizing stages, and running independent actions side by side."""
 
 from __future__ import annotations
 
@@ -8,11 +8,12 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
+MAX_PARTIAL_SKETCHES = 8_000
 
 # For speed and tidiness only: every job returns the same rows on a session with Spark's defaults.
 RECOMMENDED_CONF = {
@@ -51,6 +52,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The same rows in a bounded number of partitions, as one task must merge a sketch from each of them."""
+    return rows.coalesce(MAX_PARTIAL_SKETCHES)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time, and return their results in the given order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

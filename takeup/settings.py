@@ -44,6 +44,9 @@ class Settings:
     max_code_values: int = 5
     max_name_length: int = 30
 
+    # Text columns to read as numbers even if most of their values are not.
+    numeric_text: tuple[str, ...] = ()
+
     # Training and scoring.
     validation_share: float = 0.2
     threshold: float = 0.5

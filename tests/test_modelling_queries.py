@@ -1,5 +1,6 @@
 """The modelling queries at their full settings, judged on rows that they were not fitted on."""
 
+import functools
 from collections import Counter
 
 import pytest
@@ -7,11 +8,29 @@ import pytest
 from takeup.operators.classifiers import standard_candidates
 from takeup.operators.preparation import Preparation
 from takeup.queries import modelling
+from takeup.session import concurrently
 from takeup.sources.tables import read_table
 from tests import brute_force
 
 slow = pytest.mark.slow
 
+QUERIES_WITH_ENSEMBLES = [
+    modelling.random_forest_scores,
+    modelling.boosted_depth_scores,
+    modelling.boosted_leaf_scores,
+    modelling.boosting_auc_by_round,
+    modelling.train_and_report,
+    modelling.champion_deciles,
+    modelling.prepare_train_score,
+]
+
+
+@pytest.fixture(scope="module")
+def trained(spark, data_dir):
+    """The results of the queries that grow hundreds of trees. Run together, they overlap their many short jobs."""
+    results = concurrently(spark, [functools.partial(query, spark, data_dir) for query in QUERIES_WITH_ENSEMBLES])
+    return dict(zip(QUERIES_WITH_ENSEMBLES, results))
+
 
 def _auc(rows):
     return brute_force.auc([(row.dummy_id, row.predicted_proba, row.response) for row in rows])
@@ -32,8 +51,9 @@ def _n_labelled(spark, data_dir, name):
         pytest.param(modelling.prepare_train_score, 0.76, marks=slow),
     ],
 )
-def test_every_out_of_time_row_gets_a_useful_score(spark, data_dir, query, least_auc):
-    rows = query(spark, data_dir).collect()
+def test_every_out_of_time_row_gets_a_useful_score(spark, data_dir, request, query, least_auc):
+    result = request.getfixturevalue("trained")[query] if query in QUERIES_WITH_ENSEMBLES else query(spark, data_dir)
+    rows = result.collect()
     oot = read_table(spark, data_dir, "offers_oot").select("dummy_id", "response")
     assert Counter(row[:2] for row in rows) == Counter(oot.collect())
     assert all(0 <= row.predicted_proba <= 1 and row.predicted_class == (row.predicted_proba >= 0.5) for row in rows)
@@ -75,8 +95,8 @@ def test_an_analysts_best_candidate_is_the_champion(spark, data_dir):
 
 
 @slow
-def test_the_training_job_reports_all_candidates_and_the_champion(spark, data_dir):
-    rows = {row.model_name: row for row in modelling.train_and_report(spark, data_dir).collect()}
+def test_the_training_job_reports_all_candidates_and_the_champion(spark, data_dir, trained):
+    rows = {row.model_name: row for row in trained[modelling.train_and_report].collect()}
     names = [candidate.name for candidate in standard_candidates()]
     best = max(names, key=lambda name: rows[name].auc)
     held_out = (_n_labelled(spark, data_dir, "offers_train") + 4) // 5
@@ -88,8 +108,9 @@ def test_the_training_job_reports_all_candidates_and_the_champion(spark, data_di
 
 
 @slow
-def test_the_champion_concentrates_responders_in_its_top_decile(spark, data_dir):
-    rows = modelling.champion_deciles(spark, data_dir).toPandas()
+def test_the_champion_concentrates_responders_in_its_top_decile(trained):
+    rows = trained[modelling.champion_deciles].toPandas()
+    assert set(rows.champion) == {trained[modelling.train_and_report].first().champion}
     datasets = dict(list(rows.sort_values("decile").groupby("dataset")))
     assert set(datasets) == {"Validation", "OOT"}
     for deciles in datasets.values():
@@ -100,8 +121,16 @@ def test_the_champion_concentrates_responders_in_its_top_decile(spark, data_dir)
 
 
 @slow
-def test_more_trees_help_training_more_than_validation(spark, data_dir):
-    rows = sorted(modelling.boosting_auc_by_round(spark, data_dir).collect())
+def test_a_second_run_trains_the_same_champion(trained):
+    reported = trained[modelling.train_and_report].where("dataset = 'OOT'").first()
+    scored = trained[modelling.prepare_train_score].collect()
+    assert {row.champion for row in scored} == {reported.champion}
+    assert _auc(scored) == pytest.approx(reported.auc, abs=0.0001)
+
+
+@slow
+def test_more_trees_help_training_more_than_validation(spark, data_dir, trained):
+    rows = sorted(trained[modelling.boosting_auc_by_round].collect())
     first, last = rows[0], rows[-1]
     assert [row.round_no for row in rows] == list(range(1, 101))
     assert {row.n_train + row.n_validation for row in rows} == {_n_labelled(spark, data_dir, "offers_train")}

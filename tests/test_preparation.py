@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from takeup import Settings
 from takeup.operators import encoding
 from takeup.operators.encoding import CategoryCodes, FeatureEncoder
 from takeup.operators.preparation import Preparation
@@ -51,6 +52,12 @@ def test_tenure_in_months_goes_only_for_a_positive_correlation(spark, months, ju
     assert {v.name: v.correlated_with for v in judge_columns(table, table.columns)} == judged
 
 
+def test_named_text_is_converted_whatever_it_holds(spark):
+    table = spark.range(10).selectExpr("IF(id < 5, STRING(id), 'none') AS kids")
+    assert not judge_columns(table, ["kids"])[0].is_converted
+    assert judge_columns(table, ["kids"], Settings(numeric_text=("KIDS",)))[0].is_converted
+
+
 @pytest.fixture(scope="module")
 def training(spark):
     return spark.range(200).selectExpr(

@@ -35,10 +35,17 @@ def test_running_totals_equal_a_sorted_scan(spark, many_ranges, tie_type):
 
 def test_a_tie_that_holds_a_third_of_the_rows_is_cut_into_ranges(spark):
     rows = spark.range(90_000).selectExpr("IF(id < 30000, 0.9D, rand(1)) AS score", "id")
-    ranged = ranking._with_range(rows, rows.sample(0.01, seed=0).collect(), ["score", "id"])
+    ranged = ranking._with_range(rows, [], ["score", "id"], rows.sample(0.01, seed=0))
     assert ranged.groupBy(ranking._RANGE).count().agg(F.max("count")).first()[0] < 5_000
 
 
+def test_only_large_groups_are_cut_into_ranges(spark):
+    rows = spark.range(90_000).selectExpr("IF(id < 30000, NULL, id div 100) AS k", "rand(1) AS score")
+    windows = ranking._with_range(rows, ["k"], ["score"], rows.sample(0.01, seed=0)).groupBy("k", ranking._RANGE).count()
+    assert windows.where("k IS NOT NULL").count() == 600
+    assert windows.agg(F.max("count")).first()[0] < 5_000
+
+
 def test_a_curve_aggregates_its_input_once(spark):
     scores = spark.range(50_000).selectExpr("'a' AS k", "pmod(hash(id), 9973) / 9973 AS score", "id % 2 AS label")
     curve = score_curve(scores.selectExpr("k", "DOUBLE(score) AS score", "label"), ["k"])

@@ -73,6 +73,13 @@ def test_distinct_estimates_are_exact_when_small(spark):
     assert found == [pytest.approx(300_000, rel=0.05), *list(columns.values())[1:]]
 
 
+def test_a_small_sketch_tells_exactly_whether_a_limit_is_passed(spark):
+    sizes = [30, 31, 32, 33, 40, 65, 5_000]
+    table = spark.range(5_000, numPartitions=5).selectExpr(*[f"id % {size} AS c{size}" for size in sizes])
+    found = dict(sketches.approx_distinct_counts(table, table.columns, exact_up_to=32).collect())
+    assert [min(found[f"c{size}"], 32) for size in sizes] == [min(size, 32) for size in sizes]
+
+
 def test_median_estimates_on_the_wide_table(spark, data_dir):
     wide = read_table(spark, data_dir, "offers_wide").toPandas()
     rows = profiling_queries.approx_feature_medians(spark, data_dir).collect()
