@@ -186,6 +186,14 @@ def _laid_out(rows: DataFrame, n_tasks: int) -> DataFrame:
     return rows.repartition(n_tasks).sortWithinPartitions(row_fingerprint(rows))
 
 
+def training_examples(
+    encoder: FeatureEncoderModel, labelled: DataFrame, label: str, sizes: Mapping[int, int]
+) -> DataFrame:
+    """``FEATURES``, ``LABEL`` and ``CLASS_WEIGHT`` of prepared rows, whose classes have the given sizes."""
+    weight = per_class(label, balanced_weights(sizes)).alias(CLASS_WEIGHT)
+    return encoder.transform(labelled).select(FEATURES, F.col(quoted(label)).cast("double").alias(LABEL), weight)
+
+
 def _encoded_examples(
     labelled: DataFrame, encoder: FeatureEncoder, label: str, sizes: Mapping[int, int], candidates: Sequence[Candidate]
 ) -> dict[bool, tuple[FeatureEncoderModel, DataFrame]]:
@@ -199,12 +207,10 @@ def _encoded_examples(
     cores = math.ceil(spark.sparkContext.defaultParallelism / min(2, len(candidates)))
     rows = _laid_out(labelled, _task_count(n_rows, cores, MIN_ROWS_PER_TREE_TASK))
     kinds = {candidate.linear for candidate in candidates}
-    weight = per_class(label, balanced_weights(sizes))
 
     def encode(for_trees: FeatureEncoderModel, linear: bool) -> tuple[FeatureEncoderModel, DataFrame]:
         fitted = for_trees.for_linear_models(rows) if linear else for_trees
-        columns = [FEATURES, F.col(quoted(label)).cast("double").alias(LABEL), weight.alias(CLASS_WEIGHT)]
-        examples = fitted.transform(rows).select(columns).checkpoint()
+        examples = training_examples(fitted, rows, label, sizes).checkpoint()
         return fitted, examples.coalesce(_task_count(n_rows, cores, MIN_ROWS_PER_LINEAR_TASK)) if linear else examples
 
     ensure_checkpoint_dir(spark)

@@ -11,20 +11,21 @@ from takeup.session import shuffle_width
 
 COPY_NO = "_copy_no"
 
-# A row with more copies than this is expanded in slices, spread over the cluster.
+# A row with more copies than this is expanded in slices, which are spread over the cluster.
 LOCAL_COPIES = 64
-COPIES_PER_SLICE = 100_000
 
 
 def expand_copies(counted: DataFrame, count: str) -> DataFrame:
-    """Repeat each row as often as its positive ``count`` column says, with ``COPY_NO`` counting from 1."""
-    few = counted.where(f"{count} <= {LOCAL_COPIES}").selectExpr("*", "1L AS _first")
-    many = counted.where(f"{count} > {LOCAL_COPIES}").selectExpr(
-        "*", f"explode(sequence(1L, {count}, {COPIES_PER_SLICE}L)) AS _first"
-    )
+    """Repeat each row as often as its positive ``count`` column says, with ``COPY_NO`` counting from 1.
+
+    n copies make about the square root of n slices of as many rows, so that no array grows large.
+    """
+    few = counted.where(f"{count} <= {LOCAL_COPIES}").selectExpr("*", f"{count} AS _size", "1L AS _first")
+    many = counted.where(f"{count} > {LOCAL_COPIES}").selectExpr("*", f"ceil(sqrt({count})) + {LOCAL_COPIES} AS _size")
+    many = many.selectExpr("*", f"explode(sequence(1L, {count}, _size)) AS _first")
     slices = union_of_branches(few, many.repartition(shuffle_width(counted.sparkSession)))
-    numbers = f"explode(sequence(_first, least({count}, _first + {COPIES_PER_SLICE - 1}))) AS {COPY_NO}"
-    return slices.selectExpr("*", numbers).drop("_first", count)
+    numbers = f"explode(sequence(_first, least({count}, _first + _size - 1))) AS {COPY_NO}"
+    return slices.selectExpr("*", numbers).drop("_first", "_size", count)
 
 
 def number_copies(rows: DataFrame) -> DataFrame:

@@ -32,10 +32,15 @@ ANALYST_CANDIDATES = (
 )
 
 
-def _fit_on_all_rows(spark: SparkSession, data_dir: str, candidate: Candidate, use_text: bool = True) -> ResponseModel:
-    train = read_table(spark, data_dir, "offers_train")
-    preparation = Preparation().fit(train)
-    return fit_candidates(preparation.transform(train), preparation, [candidate], use_text)[0]
+def _prepared(spark: SparkSession, data_dir: str, name: str = "offers_train") -> tuple[PreparationModel, DataFrame]:
+    table = read_table(spark, data_dir, name)
+    preparation = Preparation().fit(table)
+    return preparation, preparation.transform(table)
+
+
+def _fit_on_all_rows(spark: SparkSession, data_dir: str, candidate: Candidate) -> ResponseModel:
+    preparation, rows = _prepared(spark, data_dir)
+    return fit_candidates(rows, preparation, [candidate])[0]
 
 
 def _out_of_time_scores(spark: SparkSession, data_dir: str, candidate: Candidate) -> DataFrame:
@@ -43,9 +48,11 @@ def _out_of_time_scores(spark: SparkSession, data_dir: str, candidate: Candidate
     return model.score(read_table(spark, data_dir, "offers_oot")).select(ID, LABEL, PROBABILITY, PREDICTED_CLASS)
 
 
-def _prepare_and_split(table: DataFrame) -> tuple[PreparationModel, DataFrame]:
-    preparation = Preparation().fit(table)
-    return preparation, stratified_split(preparation.transform(table))
+def _fit_on_split(
+    preparation: PreparationModel, rows: DataFrame, candidate: Candidate
+) -> tuple[ResponseModel, DataFrame]:
+    split = stratified_split(rows)
+    return fit_candidates(split.where(F.col(SUBSET) == "train"), preparation, [candidate])[0], split
 
 
 def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +82,10 @@ def boosted_leaf_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """How one standard deviation more of each numeric feature changes the odds of a response."""
+    preparation, rows = _prepared(spark, data_dir)
     try:
-        model = _fit_on_all_rows(spark, data_dir, classifiers.logistic(tolerance=1e-12), use_text=False)
-        ratios = explanation.odds_ratios(model)
+        (model,) = fit_candidates(rows, preparation, [classifiers.logistic(tolerance=1e-12)], use_text=False)
+        ratios = explanation.odds_ratios(model, rows)
     except SingleClassError:
         ratios = {}
     return literal_table(spark, ratios.items(), "feature_name string, odds_ratio double")
@@ -85,8 +93,7 @@ def logistic_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosting_auc_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact training and validation AUC after each boosted tree, to see where more trees stop helping."""
-    preparation, split = _prepare_and_split(read_table(spark, data_dir, "offers_train"))
-    (model,) = fit_candidates(split.where(F.col(SUBSET) == "train"), preparation, [classifiers.boosted_depth()])
+    model, split = _fit_on_split(*_prepared(spark, data_dir), classifiers.boosted_depth())
     staged = explanation.staged_margins(model, split, [SUBSET, LABEL]).withColumnRenamed(LABEL, "label")
     keys = ["round_no", SUBSET]
     aucs = evaluation.separation(evaluation.score_curve(staged, keys, read_once=True), keys)
@@ -113,15 +120,14 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_select_and_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prune and log the wide table, split it, fit the logistic model, and score both subsets."""
-    preparation, split = _prepare_and_split(read_table(spark, data_dir, "offers_wide"))
-    (model,) = fit_candidates(split.where(F.col(SUBSET) == "train"), preparation, [classifiers.logistic()])
+    model, split = _fit_on_split(*_prepared(spark, data_dir, "offers_wide"), classifiers.logistic())
     return model.score_prepared(split).select(ID, LABEL, SUBSET, PROBABILITY)
 
 
 def user_candidate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare an analyst's own classifiers on one split, save the best, and return their validation metrics."""
-    preparation, split = _prepare_and_split(read_table(spark, data_dir, "offers_train"))
-    contest = training.compare_candidates(split, preparation, ANALYST_CANDIDATES)
+    preparation, rows = _prepared(spark, data_dir)
+    contest = training.compare_candidates(stratified_split(rows), preparation, ANALYST_CANDIDATES)
     contest.champion.save(spark, scratch_folder(spark, "champion"))
     return contest.validation.summary(VALIDATION).withColumn("is_champion", F.col(MODEL) == contest.champion.name)
 

@@ -17,8 +17,6 @@ MAX_PARTIAL_SKETCHES = 8_000
 
 # For speed and tidiness only: every job returns the same rows on a session with Spark's defaults.
 RECOMMENDED_CONF = {
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
-    "spark.kryoserializer.buffer.max": "512m",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -64,7 +64,7 @@ def test_odds_ratios_equal_newtons_method(spark, data_dir):
     train = read_table(spark, data_dir, "offers_train")
     preparation = Preparation().fit(train)
     expected = brute_force.odds_ratios(preparation.transform(train).toPandas(), preparation.numeric_features())
-    assert dict(modelling.logistic_odds_ratios(spark, data_dir).collect()) == pytest.approx(expected, rel=1e-6)
+    assert dict(modelling.logistic_odds_ratios(spark, data_dir).collect()) == pytest.approx(expected, rel=1e-10)
 
 
 def test_one_class_has_no_odds_ratios(spark, tiny_data_dir, tmp_path):

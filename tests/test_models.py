@@ -87,9 +87,9 @@ def test_models_score_in_a_session_that_observes_metrics(spark, models, later):
 
 def test_odds_ratios_are_those_of_the_exact_minimum(train, preparation):
     prepared, names = preparation.transform(train), preparation.numeric_features()
-    (model,) = fit_candidates(prepared, preparation, [classifiers.logistic(tolerance=1e-12)], use_text=False)
+    (model,) = fit_candidates(prepared, preparation, [classifiers.logistic(max_iterations=3)], use_text=False)
     expected = brute_force.odds_ratios(prepared.toPandas(), names)
-    assert explanation.odds_ratios(model) == pytest.approx(expected, rel=1e-6)
+    assert explanation.odds_ratios(model, prepared) == pytest.approx(expected, rel=1e-10)
 
 
 def test_the_last_staged_margin_is_the_models_own(models, preparation, later):

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from takeup.operators import copies, joins, ranking
+from takeup.operators import joins, ranking
 from takeup.operators.copies import COPY_NO, number_copies
 from takeup.operators.evaluation import score_curve
 from takeup.operators.joins import Lookup
@@ -70,8 +70,7 @@ def test_top_fraction_of_nothing_is_empty(spark):
     assert top_fraction(spark.createDataFrame([], "score double, id long"), [], ["score", "id"]).count() == 0
 
 
-def test_copies_of_one_row_are_numbered_in_many_tasks(spark, monkeypatch):
-    monkeypatch.setattr(copies, "COPIES_PER_SLICE", 100)
+def test_copies_of_one_row_are_numbered_in_many_tasks(spark):
     numbered = number_copies(spark.range(3_000).selectExpr("IF(id < 2950, NULL, id div 2) AS v"))
     rows = numbered.select("v", COPY_NO, F.spark_partition_id()).collect()
     assert sorted(no for v, no, _ in rows if v is None) == list(range(1, 2_951))
