@@ -11,9 +11,14 @@ EXTRACT_MISSING_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
 _FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
 
 
+def occurrences(line: str, character: str) -> str:
+    """How often an ASCII character occurs in a line."""
+    return f"(octet_length({line}) - octet_length(replace({line}, {text_literal(character)})))"
+
+
 def has_open_quote(line: str) -> str:
     """Whether a line has an odd number of double quotes."""
-    return f"""(pmod(octet_length({line}) - octet_length(replace({line}, '"')), 2) = 1)"""
+    return f"""(pmod({occurrences(line, '"')}, 2) = 1)"""
 
 
 def split_fields(line: str) -> str:

@@ -102,11 +102,12 @@ def join_many_to_many(left: DataFrame, right: DataFrame, right_bytes: int, key:
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
         # The task number parts identical rows, and stays the same when a task reads its files again.
         spread = f"xxhash64({', '.join(map(quoted, rows.columns))}, spark_partition_id())"
-        return rows.join(hot, key, "left").selectExpr(
+        placed = rows.join(hot, key, "left").selectExpr(
             *map(quoted, rows.columns),
             f"pmod({spread}, coalesce(_{own}_slices, 1)) AS _{own}_salt",
             f"coalesce(_{other}_slices, 1) AS _partners",
-        ).selectExpr("* EXCEPT (_partners)", f"explode(sequence(0, _partners - 1)) AS _{other}_salt")
+        )
+        return placed.selectExpr("* EXCEPT (_partners)", f"explode(sequence(0, _partners - 1)) AS _{other}_salt")
 
     salts = ["_left_salt", "_right_salt"]
     return salted(left, "left", "right").join(salted(right, "right", "left"), [key, *salts]).drop(*salts)

@@ -16,6 +16,7 @@ from takeup.functions.values import double_literal, number
 from takeup.operators.deciles import quantile
 from takeup.operators.evaluation import score_curve
 from takeup.operators.profiling import COLUMN_NO, per_column, stacked
+from takeup.session import for_sketching
 
 SAMPLE_ROWS = 1_000_000
 
@@ -24,6 +25,7 @@ _MIN_SAMPLES = 4
 
 # Half the width of an interval, in rank: five standard errors for a column that is half empty.
 MARGIN = 0.0035
+_SKETCH_ACCURACY = 3_000
 
 
 def _likely_intervals(table: DataFrame, columns: Sequence[str]) -> dict[str, Sequence[float]]:
@@ -32,9 +34,10 @@ def _likely_intervals(table: DataFrame, columns: Sequence[str]) -> dict[str, Seq
         return {}
 
     def figures(sample: DataFrame, name: str) -> dict[str, str]:
-        return {"ends": f"percentile_approx({number(sample, name)}, array({0.5 - MARGIN}D, {0.5 + MARGIN}D))"}
+        ranks = f"array({0.5 - MARGIN}D, {0.5 + MARGIN}D)"
+        return {"ends": f"percentile_approx({number(sample, name)}, {ranks}, {_SKETCH_ACCURACY})"}
 
-    intervals = per_column(table.sample(SAMPLE_ROWS / n_rows, seed=0), columns, figures)
+    intervals = per_column(for_sketching(table.sample(SAMPLE_ROWS / n_rows, seed=0)), columns, figures)
     return {name: ends for name, ends in intervals.collect() if ends}
 
 

@@ -39,8 +39,8 @@ class Moments(NamedTuple):
 
 def _centred(block: np.ndarray) -> tuple[Moments, np.ndarray]:
     """Moments of a block of columns by rows, and the entries that lost too many digits."""
-    known = ~np.isnan(block)
-    anchor = np.nan_to_num(block[np.arange(len(block)), known.argmax(axis=1)])[:, None]
+    known = np.isfinite(block)
+    anchor = np.where(known.any(axis=1), block[np.arange(len(block)), known.argmax(axis=1)], 0.0)[:, None]
     shifted = np.where(known, block - anchor, 0.0)
     weights = known.astype(float)
 
@@ -55,11 +55,11 @@ def _centred(block: np.ndarray) -> tuple[Moments, np.ndarray]:
 
 
 def block_moments(block: np.ndarray) -> Moments:
-    """Moments of a block of columns by rows, in which NaN marks a missing value."""
+    """Moments of a block of columns by rows, in which NaN and infinities count as missing."""
     moments, imprecise = _centred(block)
     for pair in np.argwhere(np.triu(imprecise | imprecise.T, 1)):
         both = block[pair]
-        redone, _ = _centred(both[:, ~np.isnan(both).any(axis=0)])
+        redone, _ = _centred(both[:, np.isfinite(both).all(axis=0)])
         for whole, part in zip(moments, redone):
             whole[pair, pair[::-1]] = part[[0, 1], [1, 0]]
     return moments

@@ -67,7 +67,9 @@ def per_column(
         table.selectExpr(f"array({', '.join(map(row_of, chunk))}) AS figures")
         for chunk in itertools.batched(columns, columns_per_scan)
     ]
-    return functools.reduce(DataFrame.union, scans).selectExpr("inline(figures)")
+    # Spark finishes all inputs of a union in one task if it knows each to be a single partition.
+    finished_apart = [scan.coalesce(2) for scan in scans]
+    return functools.reduce(DataFrame.union, finished_apart).selectExpr("inline(figures)")
 
 
 def _fill(table: DataFrame, name: str) -> dict[str, str]:

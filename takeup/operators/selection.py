@@ -44,7 +44,7 @@ def _has_money_name(name: str, settings: Settings) -> bool:
 
 
 def _text_facts(table: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
-    return {row.column_name: row for row in text_profile(table, columns).collect()} if columns else {}
+    return {row.column_name: row for row in text_profile(table, columns).collect()}
 
 
 def _money_columns(table: DataFrame, numeric: Sequence[str], settings: Settings) -> set[str]:

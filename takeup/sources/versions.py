@@ -1,8 +1,8 @@
 """Outputs that are replaced or extended without deleting anything.
 
 Data goes to a new folder, and a small marker written afterwards makes it visible. So a job may stop at any
-point, on any file system, and readers still see only finished work. Superseded and abandoned folders stay
-until the storage's retention policy removes them.
+point, on any file system, and readers still see only finished work. A folder that no current marker names
+is no longer needed, and is left for whoever looks after the storage to remove.
 """
 
 from __future__ import annotations
@@ -128,7 +128,7 @@ class PartitionedTable:
         return {marker.rpartition("@")[0] for marker in self._markers()}
 
     def add(self, rows: DataFrame, keys: Iterable[object], partition_further: Sequence[str] = ()) -> None:
-        """Store ``rows`` as the partitions ``keys``. Those that are finished already stay as they are."""
+        """Store ``rows`` as the partitions ``keys``, which are dates or numbers. Finished ones stay as they are."""
         wanted, attempt = {str(key) for key in keys} - self.finished(), f"a{uuid.uuid4().hex[:12]}"
         if wanted:
             tagged = rows.withColumn(_ATTEMPT, F.lit(attempt))

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows
 
 
 def _exact(xs, ys):
-    pairs = [(Fraction(x), Fraction(y)) for x, y in zip(xs, ys) if None not in (x, y) and x == x and y == y]
+    pairs = [(Fraction(x), Fraction(y)) for x, y in zip(xs, ys) if None not in (x, y) and math.isfinite(x + y)]
     n, sum_x, sum_y = len(pairs), sum(x for x, _ in pairs), sum(y for _, y in pairs)
     spread = (n * sum(x * x for x, _ in pairs) - sum_x**2) * (n * sum(y * y for _, y in pairs) - sum_y**2)
     return n, math.sqrt((n * sum(x * y for x, y in pairs) - sum_x * sum_y) ** 2 / spread) if spread else None
@@ -25,7 +25,7 @@ def _awkward_columns(n=600):
     base = [rng.gauss(0, 1) for _ in range(n)]
     return {
         "base": base,
-        "patchy": [rng.choice([None, float("nan"), x, -x / 2]) for x in base],
+        "patchy": [rng.choice([None, math.nan, math.inf, x, -x / 2]) for x in base],
         "large with small spread": [1e13 + round(3 * x) for x in base],
         "tiny": [x * 1e-30 + rng.random() * 1e-30 for x in base],
         "rising": [20240101.0 + i // 200 for i in range(n)],
