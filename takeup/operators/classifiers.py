@@ -1,47 +1,22 @@
-"""The candidate classifiers, fitting them side by side, and the saved form of a fitted one."""
+"""The classifiers that compete for champion."""
 
 from __future__ import annotations
 
-import functools
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml import Estimator
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from takeup.functions.classification import PREDICTED_CLASS, PROBABILITY, has_label, with_prediction
-from takeup.functions.names import quoted
-from takeup.operators.encoding import FEATURES, FeatureEncoder, FeatureEncoderModel
-from takeup.operators.preparation import PreparationModel
-from takeup.operators.sampling import CLASSES, DRAW, balanced_weights, class_sizes, per_class, row_fingerprint
-from takeup.operators.stages import JsonModel
-from takeup.session import concurrently
-from takeup.settings import Settings
-from takeup.sources.scratch import ensure_checkpoint_dir
-from takeup.sources.versions import VersionedFolder
-
-# The columns that a candidate is fitted on, beside ``FEATURES``.
+
+# The columns that a candidate is fitted on, beside ``encoding.FEATURES``.
 LABEL = "label"
 CLASS_WEIGHT = "class_weight"
 
-# Fitting runs hundreds of short jobs, in each of which a task must have enough rows to earn its launch.
-MIN_ROWS_PER_TREE_TASK = 5_000
-MIN_ROWS_PER_LINEAR_TASK = 25_000
-MAX_ROWS_PER_TASK = 1_000_000
-
-
-class SingleClassError(ValueError):
-    """The training rows do not hold both responders and non-responders."""
-
 
 @dataclass(frozen=True)
 class Candidate:
@@ -109,141 +84,3 @@ def boosted_leaf(trees: int = 100) -> Candidate:
 def standard_candidates() -> list[Candidate]:
     """The five classifiers of a training run, in the order that settles a tie."""
     return [logistic(), decision_tree(), random_forest(), boosted_depth(), boosted_leaf()]
-
-
-class ResponseProbability(JsonModel):
-    """The last stage of a model: turns the classifier's vector into a probability and a class."""
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return with_prediction(dataset, vector_to_array(F.col("probability"))[1], self.learned("threshold"))
-
-
-@dataclass(frozen=True)
-class ResponseModel:
-    """A fitted classifier with everything that leads up to it, so that training and scoring cannot drift apart."""
-
-    name: str
-    preparation: PreparationModel
-    encoder: FeatureEncoderModel
-    classifier: Model
-
-    @property
-    def settings(self) -> Settings:
-        """The settings under which the model was trained."""
-        return self.preparation.settings
-
-    def _finish(self) -> ResponseProbability:
-        return ResponseProbability(threshold=self.settings.threshold)
-
-    def score_prepared(self, prepared: DataFrame) -> DataFrame:
-        """Add the probability and the class to rows that are already prepared."""
-        scored = self._finish().transform(self.classifier.transform(self.encoder.transform(prepared)))
-        return scored.selectExpr(*map(quoted, prepared.columns), PROBABILITY, PREDICTED_CLASS)
-
-    def score(self, customers: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-        """Prepare and score raw rows, without a shuffle. Also works on a stream."""
-        return self.score_prepared(self.preparation.prepare(customers, carried))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Save all stages as one ``PipelineModel``. It replaces an earlier save only once it is complete."""
-        with VersionedFolder(spark, path).publish(model=self.name) as version:
-            PipelineModel([self.preparation, self.encoder, self.classifier, self._finish()]).save(version.folder)
-
-    @staticmethod
-    def is_saved_at(spark: SparkSession, path: str) -> bool:
-        """Whether :meth:`load` would find a model."""
-        version = VersionedFolder(spark, path).latest()
-        return version is not None and "model" in version.facts
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> ResponseModel:
-        """Load a saved model. It needs nothing but these files."""
-        version = VersionedFolder(spark, path).require("saved model")
-        preparation, encoder, classifier, _ = PipelineModel.load(version.folder).stages
-        return cls(version.facts["model"], preparation, encoder, classifier)
-
-
-def _without_summary(model: Model) -> Model:
-    """Drop MLlib's training summary, which would be shipped with every scoring task.
-
-    It holds the session, and Spark 4.1 cannot serialise a session that has ever used an ``Observation``.
-    """
-    for stage in getattr(model, "stages", [model]):
-        if getattr(stage, "hasSummary", False):
-            stage._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
-    return model
-
-
-def _task_count(n_rows: int, cores: int, min_rows_per_task: int) -> int:
-    useful = max(cores, math.ceil(n_rows / MAX_ROWS_PER_TASK))
-    return min(useful, math.ceil(n_rows / min_rows_per_task))
-
-
-def _laid_out(rows: DataFrame, n_tasks: int) -> DataFrame:
-    """Even partitions in a fixed order, so that a seed repeats a model and a lost partition comes back the same."""
-    if DRAW in rows.columns:
-        return rows.repartition(n_tasks, DRAW).sortWithinPartitions(DRAW)
-    return rows.repartition(n_tasks).sortWithinPartitions(row_fingerprint(rows))
-
-
-def training_examples(
-    encoder: FeatureEncoderModel, labelled: DataFrame, label: str, sizes: Mapping[int, int]
-) -> DataFrame:
-    """``FEATURES``, ``LABEL`` and ``CLASS_WEIGHT`` of prepared rows, whose classes have the given sizes."""
-    weight = per_class(label, balanced_weights(sizes)).alias(CLASS_WEIGHT)
-    return encoder.transform(labelled).select(FEATURES, F.col(quoted(label)).cast("double").alias(LABEL), weight)
-
-
-def _encoded_examples(
-    labelled: DataFrame, encoder: FeatureEncoder, label: str, sizes: Mapping[int, int], candidates: Sequence[Candidate]
-) -> dict[bool, tuple[FeatureEncoderModel, DataFrame]]:
-    """The fitted encoder and the training examples, for linear models (True) and for the others (False).
-
-    The examples are checkpointed. Learners then survive a lost executor without redoing the preparation,
-    and do not ship its plan with each of their many tasks.
-    """
-    spark, n_rows = labelled.sparkSession, sum(sizes.values())
-    # No one of several candidates takes all cores, or its long tasks would hold up the short ones of the others.
-    cores = math.ceil(spark.sparkContext.defaultParallelism / min(2, len(candidates)))
-    rows = _laid_out(labelled, _task_count(n_rows, cores, MIN_ROWS_PER_TREE_TASK))
-    kinds = {candidate.linear for candidate in candidates}
-
-    def encode(for_trees: FeatureEncoderModel, linear: bool) -> tuple[FeatureEncoderModel, DataFrame]:
-        fitted = for_trees.for_linear_models(rows) if linear else for_trees
-        examples = training_examples(fitted, rows, label, sizes).checkpoint()
-        return fitted, examples.coalesce(_task_count(n_rows, cores, MIN_ROWS_PER_LINEAR_TASK)) if linear else examples
-
-    ensure_checkpoint_dir(spark)
-    rows.persist()
-    try:
-        shared = encoder.fit(rows)
-        encoded = concurrently(spark, [functools.partial(encode, shared, linear) for linear in kinds])
-        return dict(zip(kinds, encoded))
-    finally:
-        rows.unpersist()
-
-
-def fit_candidates(
-    prepared: DataFrame, preparation: PreparationModel, candidates: Sequence[Candidate], use_text: bool = True
-) -> list[ResponseModel]:
-    """Fit every candidate on the labelled rows of ``prepared``, all at the same time.
-
-    Fills, scales, categories and class weights come from those rows alone.
-    """
-    label = preparation.settings.label
-    if len({candidate.name for candidate in candidates}) < len(candidates):
-        raise ValueError("every candidate needs a name of its own")
-    labelled = prepared.where(has_label(label))
-    sizes = class_sizes(labelled, label)
-    if len(sizes) < len(CLASSES):
-        raise SingleClassError(f"training needs both classes, but the rows per class are {sizes}")
-
-    encoder = FeatureEncoder(preparation.numeric_features(), preparation.text_features() if use_text else ())
-    encoded = _encoded_examples(labelled, encoder, label, sizes, candidates)
-
-    def fit(candidate: Candidate) -> ResponseModel:
-        fitted_encoder, examples = encoded[candidate.linear]
-        classifier = candidate.build(sum(sizes.values()), preparation.settings.seed).fit(examples)
-        return ResponseModel(candidate.name, preparation, fitted_encoder, _without_summary(classifier))
-
-    return concurrently(prepared.sparkSession, [functools.partial(fit, candidate) for candidate in candidates])

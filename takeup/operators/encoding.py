@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import functools
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from takeup.functions.names import quoted
@@ -114,39 +114,49 @@ def short_category_lists(table: DataFrame, columns: Sequence[str], max_values: i
     return lists
 
 
+def _scale_after_filling(summary: Row, n_rows: int, fill: float) -> dict[str, float]:
+    """The mean and deviation that a column will have once its gaps are filled, from those of its values."""
+    if not summary.n_values:
+        return {"mean": fill, "deviation": 0.0}
+    known, distance = summary.n_values / n_rows, fill - summary.mean_value
+    variance = known * summary.std_value**2 + known * (1 - known) * distance**2
+    return {"mean": summary.mean_value + (1 - known) * distance, "deviation": math.sqrt(variance)}
+
+
 class FeatureEncoderModel(JsonModel):
     """Adds the vector ``FEATURES`` to prepared rows, whatever they lack or hold that is new.
 
-    For trees, numbers keep their scale and a category is one nominal code. :meth:`for_linear_models`
-    standardises the numbers and gives a 0/1 slot to each category but the most frequent.
+    As fitted it suits trees: numbers keep their scale, and a category is one nominal code.
     """
 
-    def for_linear_models(self, training: DataFrame) -> FeatureEncoderModel:
-        """The same fills and categories, with scales learned from the filled training rows."""
-        fills = dict(self.learned("fills"))
-        scales = column_scales(fill_missing(training, fills), list(fills))
-        return FeatureEncoderModel(fills=self.learned("fills"), categories=self.learned("categories"), scales=scales)
+    def for_linear_models(self) -> FeatureEncoderModel:
+        """A copy that standardises the numbers, and gives a 0/1 slot to each category but the most frequent."""
+        return FeatureEncoderModel(**{**self.getOrDefault(self.state), "linear": True})
+
+    def input_columns(self) -> list[str]:
+        """The prepared columns that the vector is made of."""
+        return [entry["name"] for entry in [*self.learned("numbers"), *self.learned("categories")]]
 
     def feature_names(self) -> list[str]:
         """What each slot of the vector holds."""
-        numbers = [name for name, _ in self.learned("fills")]
-        if self.learned("scales") is None:
-            return numbers + [name for name, _ in self.learned("categories")]
-        return numbers + [f"{name}={value}" for name, values in self.learned("categories") for value in values[1:]]
+        if not self.learned("linear"):
+            return self.input_columns()
+        flags = [f"{entry['name']}={value}" for entry in self.learned("categories") for value in entry["values"][1:]]
+        return [entry["name"] for entry in self.learned("numbers")] + flags
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scales = self.learned("scales")
+        linear = self.learned("linear")
         slots, nominal = [], []
-        for name, fill in self.learned("fills"):
-            filled = _filled(dataset, name, fill)
-            slots.append(filled if scales is None else _standardized(filled, scales[name]))
-        for name, values in self.learned("categories"):
-            if scales is None:
-                nominal.append({"idx": len(slots), "num_vals": len(values) + 1})
-                known = ", ".join(map(text_literal, values))
-                slots.append(f"DOUBLE(coalesce(array_position(array({known}), {quoted(name)}), 0))")
+        for entry in self.learned("numbers"):
+            filled = _filled(dataset, entry["name"], entry["fill"])
+            slots.append(_standardized(filled, entry) if linear else filled)
+        for entry in self.learned("categories"):
+            column, values = quoted(entry["name"]), [text_literal(value) for value in entry["values"]]
+            if linear:
+                slots += [f"DOUBLE({column} <=> {value})" for value in values[1:]]
             else:
-                slots += [f"DOUBLE({quoted(name)} <=> {text_literal(value)})" for value in values[1:]]
+                nominal.append({"idx": len(slots), "num_vals": len(values) + 1})
+                slots.append(f"DOUBLE(coalesce(array_position(array({', '.join(values)}), {column}), 0))")
 
         attributes = {"ml_attr": {"num_attrs": len(slots), "attrs": {"nominal": nominal} if nominal else {}}}
         vector = array_to_vector(F.expr(f"array({', '.join(slots)})"))
@@ -154,7 +164,7 @@ class FeatureEncoderModel(JsonModel):
 
 
 class FeatureEncoder(Estimator):
-    """Learns the median of each numeric feature and the values of each categorical one.
+    """Learns the median and the scale of each numeric feature, and the values of each categorical one.
 
     A text column with more than ``max_categories`` values, such as a free-text note, is not used.
     """
@@ -164,13 +174,22 @@ class FeatureEncoder(Estimator):
         self._numeric, self._text, self._max_categories = numeric, text, max_categories
 
     def _fit(self, dataset: DataFrame) -> FeatureEncoderModel:
-        fills, categories = concurrently(
+        medians, summaries, n_rows, categories = concurrently(
             dataset.sparkSession,
             [
-                functools.partial(exact_medians, dataset, self._numeric),
-                functools.partial(short_category_lists, dataset, self._text, self._max_categories),
+                lambda: exact_medians(dataset, self._numeric),
+                lambda: {row.column_name: row for row in numeric_summary(dataset, self._numeric).collect()},
+                dataset.count,
+                lambda: short_category_lists(dataset, self._text, self._max_categories),
             ],
         )
-        if not fills and not categories:
+        if not medians and not categories:
             raise ValueError("no usable feature is left to train on")
-        return FeatureEncoderModel(fills=list(fills.items()), categories=list(categories.items()), scales=None)
+        return FeatureEncoderModel(
+            numbers=[
+                {"name": name, "fill": median, **_scale_after_filling(summaries[name], n_rows, median)}
+                for name, median in medians.items()
+            ],
+            categories=[{"name": name, "values": values} for name, values in categories.items()],
+            linear=False,
+        )

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from takeup.functions.classification import PREDICTED_CLASS, PROBABILITY
 from takeup.operators import classifiers, evaluation, explanation
-from takeup.operators.classifiers import CLASS_WEIGHT, Candidate, ResponseModel, SingleClassError, fit_candidates
+from takeup.operators.classifiers import CLASS_WEIGHT, Candidate
+from takeup.operators.fitting import SingleClassError, fit_candidates
 from takeup.operators.preparation import Preparation, PreparationModel
+from takeup.operators.response_model import ResponseModel
 from takeup.operators.sampling import SUBSET, stratified_split
 from takeup.plans import train as training
 from takeup.plans.end_to_end import run_all

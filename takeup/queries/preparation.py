@@ -168,7 +168,7 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     preparation = Preparation().fit(train)
     labelled = preparation.transform(train.where(has_label(LABEL)))
     encoder = encoding.FeatureEncoder(preparation.numeric_features(), preparation.text_features()).fit(labelled)
-    encoded = encoder.for_linear_models(labelled).transform(preparation.transform(oot))
+    encoded = encoder.for_linear_models().transform(preparation.transform(oot))
     return encoded.select(ID, vector_to_array(F.col(encoding.FEATURES)).alias(encoding.FEATURES))
 
 

@@ -31,7 +31,9 @@ _WIDE_MEASURES = """
 """.split()
 WIDE_FEATURES = [f"{measure}_m{month:02d}" for measure in _WIDE_MEASURES for month in range(1, 13)]
 
-ELIGIBLE = "age BETWEEN 18 AND 80 AND offer_amt > 0 AND final_irr BETWEEN 0 AND 50 AND NOT isnan(offer_amt + final_irr)"
+ELIGIBLE = """
+    age BETWEEN 18 AND 80 AND offer_amt > 0 AND final_irr BETWEEN 0 AND 50
+    AND NOT isnan(offer_amt) AND NOT isnan(final_irr)"""
 
 
 def num(column: str) -> str:

@@ -9,8 +9,9 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from takeup.operators import classifiers, explanation
-from takeup.operators.classifiers import ResponseModel, SingleClassError, fit_candidates
+from takeup.operators.fitting import SingleClassError, fit_candidates
 from takeup.operators.preparation import Preparation
+from takeup.operators.response_model import ResponseModel
 from takeup.operators.scorecard import Scorecard, Term
 from takeup.sources.versions import VersionedFolder
 from tests import brute_force

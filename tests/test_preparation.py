@@ -139,7 +139,7 @@ def test_vectors_fill_gaps_and_accept_unseen_categories(spark):
     )
     later = spark.createDataFrame([(None, "b'", "z"), (4.0, "new", "z")], trained.schema)
     for_trees = FeatureEncoder(["x"], ["kind", "note"], max_categories=3).fit(trained)
-    linear = for_trees.for_linear_models(trained)
+    linear = for_trees.for_linear_models()
 
     def vectors(encoder):
         return [row[0] for row in encoder.transform(later).select(vector_to_array(F.col(encoding.FEATURES))).collect()]

@@ -41,7 +41,8 @@ def test_a_tie_that_holds_a_third_of_the_rows_is_cut_into_ranges(spark):
 
 def test_only_large_groups_are_cut_into_ranges(spark):
     rows = spark.range(90_000).selectExpr("IF(id < 30000, NULL, id div 100) AS k", "rand(1) AS score")
-    windows = ranking._with_range(rows, ["k"], ["score"], rows.sample(0.01, seed=0)).groupBy("k", ranking._RANGE).count()
+    ranged = ranking._with_range(rows, ["k"], ["score"], rows.sample(0.01, seed=0))
+    windows = ranged.groupBy("k", ranking._RANGE).count()
     assert windows.where("k IS NOT NULL").count() == 600
     assert windows.agg(F.max("count")).first()[0] < 5_000
 
