@@ -5,11 +5,19 @@ from __future__ import annotations
 import json
 import uuid
 from datetime import datetime, timezone
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class DataFile(NamedTuple):
+    """A file's full URI, its size, and when it was last changed, in milliseconds since 1970."""
+
+    path: str
+    n_bytes: int
+    modified: int
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -31,6 +39,33 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def data_files(spark: SparkSession, path: str) -> list[DataFile]:
+    """The files at or below a path or glob, in order. As in Spark, names below it that start with _ or . are hidden."""
+    file_system, location = _locate(spark, path)
+    found, pending = [], list(file_system.globStatus(location) or [])
+    while pending:
+        status = pending.pop()
+        if status.isFile():
+            found.append(DataFile(status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        else:
+            inside = file_system.listStatus(status.getPath())
+            pending += [child for child in inside if not child.getPath().getName().startswith(("_", "."))]
+    return sorted(found)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder and those above it, and return its full URI."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    return qualified(spark, folder)
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write one JSON document to a new file."""
     file_system, location = _locate(spark, path)

@@ -45,20 +45,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(_shared_root(spark))
 
 
-def _temporary_folder(spark: SparkSession) -> str:
+def _temporary_root(spark: SparkSession) -> str:
     place = (spark.sparkContext.applicationId, _shared_root(spark))
     if place not in _temporary_folders:
         _temporary_folders[place] = files.new_temporary_folder(spark, _application_folder(spark))
     return _temporary_folders[place]
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """Create a folder that all executors share and that lasts until the application ends. Returns its full URI."""
+    return files.make_folder(spark, f"{_temporary_root(spark)}/{uuid.uuid4().hex}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, until the application ends.
 
     Unlike ``checkpoint()``, Parquet lets later passes read single columns and count rows for free.
     """
     spark = rows.sparkSession
-    path = f"{_temporary_folder(spark)}/{uuid.uuid4().hex}"
+    path = f"{_temporary_root(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
