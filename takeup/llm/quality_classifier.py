@@ -44,7 +44,7 @@ def _build_dictionary(texts: Sequence[bytes]) -> bytes:
 
 
 def _measure(dictionaries: Sequence[bytes], texts: Sequence[bytes]) -> np.ndarray:
-    """Per text: the size difference per byte, the share that compression leaves, and a constant.
+    """Per text: the size difference per byte, the share that the worse dictionary leaves, and a constant.
 
     A very repetitive text shrinks to almost nothing under both dictionaries. The share tells the calibration
     that a difference near 0 means something else there than in ordinary text.
@@ -56,7 +56,7 @@ def _measure(dictionaries: Sequence[bytes], texts: Sequence[bytes]) -> np.ndarra
         )
         sizes[label] = [sum(map(len, map(compressor.compress, _passages(text)))) for text in texts]
     bad, good = sizes / np.maximum([len(text) for text in texts], 1)
-    return np.column_stack([bad - good, np.minimum(np.minimum(bad, good), 1), np.ones(len(texts))])
+    return np.column_stack([bad - good, np.maximum(bad, good).clip(max=1), np.ones(len(texts))])
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:
