@@ -132,8 +132,8 @@ def _store_merged(folder: str, shard: int, merged: np.ndarray, order: int) -> li
     unigrams = merged[:, merged[0] == _UNIGRAM]
     counts = unigrams[order]
     write_shard(folder, "grams1", shard, scramble(unigrams[1]), counts[None])
-    longer = merged[:, merged[0] == _COUNTS_OF_COUNTS].T.tolist()
-    return [[1, *_counts_of_counts(counts), len(counts), int(counts.sum())], *([x[1], *x[order:], 0, 0] for x in longer)]
+    longer = [[entry[1], *entry[order:], 0, 0] for entry in merged[:, merged[0] == _COUNTS_OF_COUNTS].T.tolist()]
+    return [[1, *_counts_of_counts(counts), len(counts), int(counts.sum())], *longer]
 
 
 def _merged_shards(to_merge: np.ndarray, order: int, n_shards: int) -> np.ndarray:

@@ -161,7 +161,8 @@ class _Join:
     def _postings(self, lines: dict[str, np.ndarray]) -> np.ndarray:
         """A posting's reach is how much larger than the least allowed a partner that starts here may be."""
         sizes, (above, below) = lines["size"], self.threshold.as_integer_ratio()
-        members, starts, lengths = self.sets.read(lines["address"], sizes), offsets_of(sizes), self._prefix_lengths(sizes)
+        members, starts = self.sets.read(lines["address"], sizes), offsets_of(sizes)
+        lengths = self._prefix_lengths(sizes)
         places = ranges(starts[:-1], lengths)
         by_word = sort_order(members[places])
         places, owners = places[by_word], row_numbers(lengths)[by_word]

@@ -80,8 +80,9 @@ def _link_tiles(tiles: DataFrame, test: PairTest) -> DataFrame:
             numbers = row_numbers(runs(batch["tile"].to_numpy())[1])
             classes, n_links = _classes(numbers, batch["known"].to_numpy(), test(batch["payload"], numbers))
             _, firsts, places, sizes = np.unique(classes, return_index=True, return_inverse=True, return_counts=True)
-            found = batch.select(["group", "n_pieces", "node"]).append_column("first", batch["node"].take(firsts[places]))
-            yield found.append_column("n_links", pa.array(n_links)).filter(sizes[places] > 1)
+            columns = {name: batch[name] for name in ("group", "n_pieces", "node")}
+            columns |= {"first": batch["node"].take(firsts[places]), "n_links": n_links}
+            yield pa.record_batch(columns).filter(sizes[places] > 1)
 
     node = tiles.schema["node"].dataType.simpleString()
     ordered = tiles.repartition(shuffle_width(tiles.sparkSession), "tile").sortWithinPartitions("tile", "node")

@@ -54,7 +54,7 @@ class MinHashIndex:
 
     A signature has ``chunks`` times ``chunk_length`` symbols of ``bits`` bits. With the defaults, a pair whose
     similarity is exactly 0.85 lies beyond the distance threshold once in five million times, and one of 0.8 once
-    in 4,000; see :meth:`miss_chance`.
+    in 3,500; see :meth:`miss_chance`.
     """
 
     threshold: float = 0.8
@@ -237,8 +237,8 @@ def near_duplicate_components(docs: DataFrame, index: MinHashIndex = MinHashInde
     one id are different documents.
     """
     component_id = F.when(F.col("root.id") != LAST_ID, F.col("root.id")).otherwise(F.col("doc_id"))
-    kept = F.col("key") == F.col("root")
-    return _components(docs, index).select("doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
+    kept = F.expr("key = root AS kept")
+    return _components(docs, index).select("doc_id", "n_shingles", component_id.alias("component_id"), kept)
 
 
 def drop_near_duplicates(docs: DataFrame, index: MinHashIndex = MinHashIndex()) -> DataFrame:
