@@ -1,16 +1,19 @@
-"""CSV with a header: a lossless hand-over between stages, and a forgiving reader for outside files."""
+"""CSV with a header: a lossless hand-over between stages, and a reader for outside files that hides no fault."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from takeup.functions.csv_fields import has_open_quote
+from takeup.functions.csv_fields import split_fields
 from takeup.functions.names import quoted
-from takeup.functions.values import matches, present, text_literal
+from takeup.functions.values import computed_once, matches, present, text_literal
+from takeup.operators.joins import Lookup
 from takeup.sources import files
+from takeup.sources.lines import BrokenCsvError, join_quoted_lines, read_lines, without_final_return
 
 # Spellings of a missing value that spreadsheets and data-frame libraries commonly write.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "NULL", "null", "None")
@@ -32,6 +35,10 @@ _TYPES_BY_WIDTH = ("BIGINT", "DOUBLE", "STRING")
 _INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 _FLOAT_TEXT = r"\A *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
+# Fields that either have no quote, or are enclosed in quotes and double those inside.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. Null, NaN and empty text become an empty field; all else is exact."""
@@ -54,24 +61,51 @@ def read_csv(
     text. Without a schema, each column gets the narrowest of bigint, double and string that holds all
     its values. With one, columns are picked by name and values that do not fit become null.
 
-    Large files are split among tasks, unless a field holds a line break: then no line is sure to start a row.
+    A file of any size is shared among tasks, also if its fields hold line breaks. Empty lines are skipped and
+    short records are filled with nulls. An unclosed quote, a record with too many fields and a file with
+    another header raise :class:`BrokenCsvError`, which names the place. To set broken lines aside and go on,
+    load the files as extracts.
     """
-    lines = spark.read.text(files.require(spark, path, "CSV input"))
-    rows_span_lines = not lines.where(has_open_quote("value")).isEmpty()
-    text = spark.read.options(**_DIALECT, multiLine=rows_span_lines, enforceSchema=False).csv(path)
+    records = without_final_return(join_quoted_lines(read_lines(spark, [path], "CSV input"))).where("line_text != ''")
+    headers = Lookup.of(records.groupBy("file_name").agg(F.expr("min(struct(line_no, line_text)) AS header")))
+    names = _shared_header(headers.table, path)
+    data = headers.attach(records, ["file_name"]).where("line_no > header.line_no")
+    split = data.select("*", computed_once(F.expr(split_fields("line_text"))).alias("fields"))
+
+    # Two stray quotes would make one record of all the lines between them.
+    fault = f"""CASE WHEN contains(line_text, '\\n') AND NOT {matches("line_text", _WELL_QUOTED)}
+                     THEN 'has a quote that is not closed'
+                     WHEN size(fields) > {len(names)} THEN 'has more fields than the header' END"""
     tokens = ", ".join(text_literal(token) for token in ("", *missing_tokens))
-    text = text.selectExpr(*[f"IF({c} IN ({tokens}), NULL, {c}) AS {c}" for c in map(quoted, text.columns)])
-    types = {f.name: f.dataType.simpleString() for f in schema} if schema else _infer_types(text)
+    texts = [f"IF(get(fields, {i}) IN ({tokens}), NULL, get(fields, {i}))" for i in range(len(names))]
+    first_fault, *widths = split.selectExpr("*", f"{fault} AS fault").selectExpr(
+        "min(struct(file_name, line_no, fault)) FILTER (WHERE fault IS NOT NULL)", *map(_width, [] if schema else texts)
+    ).first()
+    if first_fault:
+        raise BrokenCsvError("{}: line {} {}".format(*first_fault))
+
+    inferred = {name: "DOUBLE" if width is None else _TYPES_BY_WIDTH[width] for name, width in zip(names, widths)}
+    types = {f.name: f.dataType.simpleString() for f in schema} if schema else inferred
+    text = split.selectExpr(*texts).toDF(*names)
     return text.selectExpr(*[f"try_cast({quoted(c)} AS {kind}) AS {quoted(c)}" for c, kind in types.items()])
 
 
-def _infer_types(text: DataFrame) -> dict[str, str]:
-    widths = text.selectExpr(
-        *[
-            f"""max(CASE WHEN {matches(c, _INTEGER_TEXT)} AND try_cast({c} AS BIGINT) IS NOT NULL THEN 0
-                         WHEN {matches(c, _FLOAT_TEXT)} THEN 1
-                         WHEN {c} IS NOT NULL THEN 2 END) AS {c}"""
-            for c in map(quoted, text.columns)
-        ]
-    ).first()
-    return {name: "DOUBLE" if width is None else _TYPES_BY_WIDTH[width] for name, width in widths.asDict().items()}
+def _shared_header(headers: DataFrame, path: str) -> list[str]:
+    """The column names of all files. A column without a name is called after its place."""
+    names = F.expr(split_fields("header.line_text"))
+    kinds = headers.groupBy(names.alias("names")).agg(F.min("file_name").alias("file_name")).take(2)
+    if not kinds:
+        raise BrokenCsvError(f"{path} has no header")
+    if len(kinds) > 1:
+        raise BrokenCsvError(f"{kinds[0].file_name} and {kinds[1].file_name} have different headers")
+    columns = [name or f"_c{place}" for place, name in enumerate(kinds[0].names)]
+    if len({name.lower() for name in columns}) < len(columns) or any("\r" in name for name in columns):
+        raise BrokenCsvError(f"{kinds[0].file_name}: the header repeats a name or does not end in a line feed")
+    return columns
+
+
+def _width(text: str) -> str:
+    """An aggregate: the place in ``_TYPES_BY_WIDTH`` of the narrowest type that holds all values."""
+    return f"""max(CASE WHEN {matches(text, _INTEGER_TEXT)} AND try_cast({text} AS BIGINT) IS NOT NULL THEN 0
+                        WHEN {matches(text, _FLOAT_TEXT)} THEN 1
+                        WHEN {text} IS NOT NULL THEN 2 END)"""

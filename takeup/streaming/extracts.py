@@ -15,7 +15,8 @@ from takeup.plans.load import Load
 from takeup.session import concurrently
 from takeup.settings import DEFAULTS, Settings
 from takeup.sources import files
-from takeup.sources.extracts import CUSTOMER_EXTRACT, Extracts, number_lines, with_file_position
+from takeup.sources.extracts import CUSTOMER_EXTRACT, Extracts
+from takeup.sources.lines import AT_LINE_FEEDS, number_lines, with_file_position, without_final_return
 from takeup.streaming.runner import ANY_FILE_AGE, BATCH_ID, StreamOutput
 
 _TABLES = ("table", "quarantine")
@@ -30,14 +31,14 @@ def load_landing_extracts(
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        extracts = Extracts(number_lines(batch), declared)
+        extracts = Extracts(without_final_return(number_lines(batch)), declared)
         writes = [
             functools.partial(output.batches(spark, name).add, rows.withColumn(BATCH_ID, F.lit(batch_id)), [batch_id])
             for name, rows in zip(_TABLES, (extracts.accepted(), extracts.rejected()))
         ]
         concurrently(batch.sparkSession, writes)
 
-    reader = spark.readStream.options(recursiveFileLookup=True, **ANY_FILE_AGE)
+    reader = spark.readStream.options(recursiveFileLookup=True, **AT_LINE_FEEDS, **ANY_FILE_AGE)
     return output.each_batch(with_file_position(reader.text(files.require(spark, landing, "landing folder"))), load)
 
 
