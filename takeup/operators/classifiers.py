@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import (
@@ -12,6 +13,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
+from pyspark.ml.param import Params
 
 # The columns that a candidate is fitted on, beside ``encoding.FEATURES``.
 LABEL = "label"
@@ -31,6 +33,17 @@ class Candidate:
     build: Callable[[int, int], Estimator]
     linear: bool = False
 
+    def recipe(self) -> dict[str, Any]:
+        """What the candidate is, as plain values that change if one of its parameters does."""
+        return {"name": self.name, "linear": self.linear, "estimator": _described(self.build(1, 0))}
+
+
+def _described(value: Any) -> Any:
+    if isinstance(value, Params):
+        chosen = {param.name: _described(value.getOrDefault(param)) for param in value.params if value.isSet(param)}
+        return {type(value).__name__: chosen}
+    return [_described(item) for item in value] if isinstance(value, list) else str(value)
+
 
 def logistic(c: float = 1.0, max_iterations: int = 1000, tolerance: float = 1e-6) -> Candidate:
     """Class-balanced logistic regression that minimises ``c`` times the summed loss plus half the squared weights."""
@@ -75,9 +88,9 @@ def boosted_depth(trees: int = 100) -> Candidate:
 
 
 def boosted_leaf(trees: int = 100) -> Candidate:
-    """Unweighted gradient boosting with at most 32 leaves of 20 rows or more, and a learning rate of 0.1."""
+    """Unweighted gradient boosting with at most 32 leaves of 20 rows or more, 255 bins and a learning rate of 0.1."""
     return _tree_candidate(
-        "boosted_leaf", GBTClassifier, maxIter=trees, maxDepth=5, minInstancesPerNode=20, stepSize=0.1
+        "boosted_leaf", GBTClassifier, maxIter=trees, maxDepth=5, minInstancesPerNode=20, stepSize=0.1, maxBins=255
     )
 
 

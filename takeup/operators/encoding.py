@@ -7,17 +7,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from takeup.functions.names import quoted
-from takeup.functions.values import double_literal, number, text_literal
+from takeup.functions.values import double_literal, number
 from takeup.operators.joins import Lookup, total_bytes
 from takeup.operators.medians import exact_medians
 from takeup.operators.profiling import COLUMN_NO, column_name, numeric_summary, stacked
 from takeup.operators.ranking import running_totals
-from takeup.operators.sketches import approx_distinct_counts
 from takeup.operators.stages import JsonModel
 from takeup.session import concurrently
 from takeup.sources import files
@@ -25,8 +25,8 @@ from takeup.sources.scratch import materialize_with
 
 FEATURES = "features"
 
-# With the code for all other values, this fills the 32 bins into which trees sort a feature by default.
-MAX_CATEGORIES = 31
+# A model holds every category in memory. More than this many are an error, and never a reason to drop any.
+MAX_MODEL_CATEGORIES = 1_000_000
 
 
 def _filled(table: DataFrame, name: str, fill: float) -> str:
@@ -104,13 +104,15 @@ class CategoryCodes:
         return table
 
 
-def short_category_lists(table: DataFrame, columns: Sequence[str], max_values: int) -> dict[str, list[str]]:
-    """The values, most frequent first, of those text columns that have at most ``max_values``."""
-    sizes = approx_distinct_counts(table, columns, exact_up_to=max_values + 1).collect()
-    short = [name for name, n_values in sizes if n_values <= max_values]
-    lists: dict[str, list[str]] = {}
-    for row in sorted(_category_counts(table, short).collect(), key=lambda r: (r[COLUMN_NO], -r.frequency, r.value)):
-        lists.setdefault(short[row[COLUMN_NO]], []).append(row.value)
+def category_lists(table: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """All values of each text column, most frequent first."""
+    counts = _category_counts(table, columns).limit(MAX_MODEL_CATEGORIES + 1).collect()
+    lists: dict[str, list[str]] = {name: [] for name in columns}
+    for row in sorted(counts, key=lambda row: (-row.frequency, row.value)):
+        lists[columns[row[COLUMN_NO]]].append(row.value)
+    if len(counts) > MAX_MODEL_CATEGORIES:
+        largest = max(lists, key=lambda name: len(lists[name]))
+        raise ValueError(f"{largest!r} has too many values to be a category; list it in the setting 'free_text'")
     return lists
 
 
@@ -123,68 +125,95 @@ def _scale_after_filling(summary: Row, n_rows: int, fill: float) -> dict[str, fl
     return {"mean": summary.mean_value + (1 - known) * distance, "deviation": math.sqrt(variance)}
 
 
+def _sized(vector: Column, size: int) -> Column:
+    return vector.alias(FEATURES, metadata={"ml_attr": {"num_attrs": size}})
+
+
 class FeatureEncoderModel(JsonModel):
     """Adds the vector ``FEATURES`` to prepared rows, whatever they lack or hold that is new.
 
-    As fitted it suits trees: numbers keep their scale, and a category is one nominal code.
+    As fitted it suits trees: numbers keep their scale, and a category is its rank by frequency, with null and
+    unseen values after the last. Trees split a rank like a number, so a column may have any number of values.
     """
 
     def for_linear_models(self) -> FeatureEncoderModel:
-        """A copy that standardises the numbers, and gives a 0/1 slot to each category but the most frequent."""
+        """A copy that standardises the numbers and gives each category a 0/1 slot. Null and unseen values set none."""
         return FeatureEncoderModel(**{**self.getOrDefault(self.state), "linear": True})
 
+    def categories(self) -> dict[str, list[str]]:
+        """The values of each text feature, most frequent first."""
+        return {entry["name"]: entry["values"] for entry in self.learned("categories")}
+
     def input_columns(self) -> list[str]:
         """The prepared columns that the vector is made of."""
-        return [entry["name"] for entry in [*self.learned("numbers"), *self.learned("categories")]]
+        return [*(entry["name"] for entry in self.learned("numbers")), *self.categories()]
 
     def feature_names(self) -> list[str]:
         """What each slot of the vector holds."""
         if not self.learned("linear"):
             return self.input_columns()
-        flags = [f"{entry['name']}={value}" for entry in self.learned("categories") for value in entry["values"][1:]]
+        flags = [f"{name}={value}" for name, values in self.categories().items() for value in values]
         return [entry["name"] for entry in self.learned("numbers")] + flags
 
+    def with_parts(self, dataset: DataFrame) -> DataFrame:
+        """Add the arrays ``_numbers``, filled and for linear models standardised, and ``_ranks`` of the categories."""
+        numbers = [_filled(dataset, entry["name"], entry["fill"]) for entry in self.learned("numbers")]
+        if self.learned("linear"):
+            numbers = list(map(_standardized, numbers, self.learned("numbers")))
+        ranked, ranks = dataset, ["0D"] * len(self.categories())
+        for i, (name, values) in enumerate(self.categories().items()):
+            if values:
+                ranks[i], text = f"_rank_{i}", F.col(quoted(name)).cast("string")
+                indexer = StringIndexerModel.from_labels(values, "_text", ranks[i], handleInvalid="keep")
+                ranked = indexer.transform(ranked.withColumn("_text", text))
+        return ranked.selectExpr(
+            *map(quoted, dataset.columns),
+            f"CAST(array({', '.join(numbers)}) AS ARRAY<DOUBLE>) AS _numbers",
+            f"CAST(array({', '.join(ranks)}) AS ARRAY<DOUBLE>) AS _ranks",
+        )
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        linear = self.learned("linear")
-        slots, nominal = [], []
-        for entry in self.learned("numbers"):
-            filled = _filled(dataset, entry["name"], entry["fill"])
-            slots.append(_standardized(filled, entry) if linear else filled)
-        for entry in self.learned("categories"):
-            column, values = quoted(entry["name"]), [text_literal(value) for value in entry["values"]]
-            if linear:
-                slots += [f"DOUBLE({column} <=> {value})" for value in values[1:]]
-            else:
-                nominal.append({"idx": len(slots), "num_vals": len(values) + 1})
-                slots.append(f"DOUBLE(coalesce(array_position(array({', '.join(values)}), {column}), 0))")
-
-        attributes = {"ml_attr": {"num_attrs": len(slots), "attrs": {"nominal": nominal} if nominal else {}}}
-        vector = array_to_vector(F.expr(f"array({', '.join(slots)})"))
-        return dataset.select("*", vector.alias(FEATURES, metadata=attributes))
+        parts, own_columns = self.with_parts(dataset), [quoted(name) for name in dataset.columns]
+        size = len(self.feature_names())
+        if not self.learned("linear"):
+            return parts.select(*own_columns, _sized(array_to_vector(F.concat("_numbers", "_ranks")), size))
+
+        slots = {f"_code_{i}": (i, len(values)) for i, values in enumerate(self.categories().values()) if values}
+        codes = [
+            F.col("_ranks")[i].alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": n_values + 1}})
+            for name, (i, n_values) in slots.items()
+        ]
+        coded = parts.select("*", _sized(array_to_vector(F.col("_numbers")), len(self.learned("numbers"))), *codes)
+        if not slots:
+            return coded.select(*own_columns, FEATURES)
+        flags = [f"{name}_flags" for name in slots]
+        flagged = OneHotEncoder(inputCols=list(slots), outputCols=flags).fit(coded).transform(coded)
+        assembled = VectorAssembler(inputCols=[FEATURES, *flags], outputCol="_slots").transform(flagged)
+        return assembled.select(*own_columns, _sized(F.col("_slots"), size))
 
 
 class FeatureEncoder(Estimator):
-    """Learns the median and the scale of each numeric feature, and the values of each categorical one.
+    """Learns the median and the scale of each numeric feature, and all values of each text feature.
 
-    A text column with more than ``max_categories`` values, such as a free-text note, is not used.
+    ``n_rows``, the size of the training data, saves the passes that count it.
     """
 
-    def __init__(self, numeric: Sequence[str], text: Sequence[str] = (), max_categories: int = MAX_CATEGORIES):
+    def __init__(self, numeric: Sequence[str], text: Sequence[str] = (), n_rows: int | None = None):
         super().__init__()
-        self._numeric, self._text, self._max_categories = numeric, text, max_categories
+        self._numeric, self._text, self._n_rows = numeric, text, n_rows
 
     def _fit(self, dataset: DataFrame) -> FeatureEncoderModel:
-        medians, summaries, n_rows, categories = concurrently(
+        if not self._numeric and not self._text:
+            raise ValueError("no usable feature is left to train on")
+        n_rows = dataset.count() if self._n_rows is None else self._n_rows
+        medians, summaries, categories = concurrently(
             dataset.sparkSession,
             [
-                lambda: exact_medians(dataset, self._numeric),
+                lambda: exact_medians(dataset, self._numeric, n_rows),
                 lambda: {row.column_name: row for row in numeric_summary(dataset, self._numeric).collect()},
-                dataset.count,
-                lambda: short_category_lists(dataset, self._text, self._max_categories),
+                lambda: category_lists(dataset, self._text),
             ],
         )
-        if not medians and not categories:
-            raise ValueError("no usable feature is left to train on")
         return FeatureEncoderModel(
             numbers=[
                 {"name": name, "fill": median, **_scale_after_filling(summaries[name], n_rows, median)}

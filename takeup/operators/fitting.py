@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import functools
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Model
@@ -11,19 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takeup.functions.classification import has_label
-from takeup.functions.names import existing_columns, quoted
+from takeup.functions.names import quoted
 from takeup.operators.classifiers import CLASS_WEIGHT, LABEL, Candidate
 from takeup.operators.encoding import FEATURES, FeatureEncoder, FeatureEncoderModel
 from takeup.operators.preparation import PreparationModel
 from takeup.operators.response_model import ResponseModel
-from takeup.operators.sampling import CLASSES, DRAW, balanced_weights, class_sizes, per_class, row_fingerprint
+from takeup.operators.sampling import CLASSES, DRAW, balanced_weights, class_sizes, lay_out, per_class
 from takeup.session import concurrently
-from takeup.sources.scratch import ensure_checkpoint_dir
-
-# Fitting runs hundreds of short jobs, in each of which a task must have enough rows to earn its launch.
-MIN_ROWS_PER_TREE_TASK = 5_000
-MIN_ROWS_PER_LINEAR_TASK = 25_000
-MAX_ROWS_PER_TASK = 1_000_000
 
 
 class SingleClassError(ValueError):
@@ -38,18 +31,6 @@ def training_examples(
     return encoder.transform(labelled).select(FEATURES, F.col(quoted(label)).cast("double").alias(LABEL), weight)
 
 
-def _task_count(n_rows: int, cores: int, linear: bool) -> int:
-    useful = max(cores, math.ceil(n_rows / MAX_ROWS_PER_TASK))
-    return min(useful, math.ceil(n_rows / (MIN_ROWS_PER_LINEAR_TASK if linear else MIN_ROWS_PER_TREE_TASK)))
-
-
-def _laid_out(rows: DataFrame, n_tasks: int) -> DataFrame:
-    """Even partitions in a fixed order, so that a seed repeats a model."""
-    if DRAW in rows.columns:
-        return rows.repartition(n_tasks, DRAW).sortWithinPartitions(DRAW)
-    return rows.repartition(n_tasks).sortWithinPartitions(row_fingerprint(rows))
-
-
 def _without_summary(model: Model) -> Model:
     """Drop MLlib's training summary, which would be shipped with every scoring task.
 
@@ -66,29 +47,28 @@ def fit_candidates(
 ) -> list[ResponseModel]:
     """Fit every candidate on the labelled rows of ``prepared``, all at the same time.
 
-    Fills, scales, categories and class weights come from those rows alone. The encoded examples are
-    checkpointed, so the learners survive a lost executor without redoing the preparation, and do not ship
-    its plan with each of their many tasks.
+    Fills, scales, categories and class weights come from those rows alone. Rows that are part of a stratified
+    split keep its layout, and others are laid out here, so that a seed repeats a model. The encoded examples are
+    checkpointed, so the learners survive a lost executor without redoing the encoding, and do not ship its plan
+    with each of their many tasks.
     """
     spark, label = prepared.sparkSession, preparation.settings.label
     if len({candidate.name for candidate in candidates}) < len(candidates):
         raise ValueError("every candidate needs a name of its own")
-    labelled = prepared.where(has_label(label))
-    sizes = class_sizes(labelled, label)
+    if DRAW in prepared.columns:
+        labelled, sizes = prepared, class_sizes(prepared, label)
+    else:
+        labelled, sizes = lay_out(prepared, preparation.settings)
     if len(sizes) < len(CLASSES):
         raise SingleClassError(f"training needs both classes, but the rows per class are {sizes}")
 
     n_rows, text_features = sum(sizes.values()), preparation.text_features() if use_text else ()
-    for_trees = FeatureEncoder(preparation.numeric_features(), text_features).fit(labelled)
-    # None of several candidates takes all cores, or its long tasks would hold up the short ones of the others.
-    cores = math.ceil(spark.sparkContext.defaultParallelism / min(2, len(candidates)))
-    ensure_checkpoint_dir(spark)
+    encoder = FeatureEncoder(preparation.numeric_features(), text_features, n_rows)
+    for_trees = encoder.fit(prepared.where(has_label(label)))
 
     def fit_kind(linear: bool) -> list[ResponseModel]:
         encoder = for_trees.for_linear_models() if linear else for_trees
-        used = labelled.select(*map(quoted, existing_columns(labelled, [*encoder.input_columns(), label, DRAW])))
-        rows = _laid_out(used, _task_count(n_rows, cores, linear))
-        examples = training_examples(encoder, rows, label, sizes).checkpoint()
+        examples = training_examples(encoder, labelled, label, sizes).checkpoint()
 
         def fit(candidate: Candidate) -> ResponseModel:
             classifier = candidate.build(n_rows, preparation.settings.seed).fit(examples)

@@ -28,8 +28,7 @@ MARGIN = 0.0035
 _SKETCH_ACCURACY = 3_000
 
 
-def _likely_intervals(table: DataFrame, columns: Sequence[str]) -> dict[str, Sequence[float]]:
-    n_rows = table.count()
+def _likely_intervals(table: DataFrame, columns: Sequence[str], n_rows: int) -> dict[str, Sequence[float]]:
     if n_rows < _MIN_SAMPLES * SAMPLE_ROWS:
         return {}
 
@@ -59,9 +58,9 @@ def _medians_within(
     return {name: found.get(position, 0.0) for position, name in enumerate(columns)}
 
 
-def exact_medians(table: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+def exact_medians(table: DataFrame, columns: Sequence[str], n_rows: int | None = None) -> dict[str, float]:
     """Each column's median: the mean of the middle two for an even count, and 0 without values."""
-    intervals = _likely_intervals(table, columns)
+    intervals = _likely_intervals(table, columns, table.count() if n_rows is None else n_rows)
     medians = _medians_within(table, columns, intervals)
     missed = [name for name in intervals if not math.isfinite(medians[name])]
     return medians | _medians_within(table, missed, {}) if missed else medians

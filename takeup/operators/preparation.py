@@ -44,8 +44,9 @@ class PreparationModel(JsonModel):
         return [name for name, verdict in self.kept().items() if verdict.is_numeric]
 
     def text_features(self) -> list[str]:
-        """The final names of the text features. The reporting bands are not among them."""
-        return [name for name, v in self.kept().items() if not v.is_numeric and v.name not in BAND_COLUMNS]
+        """The final names of the text features. The reporting bands and free text are not among them."""
+        unused = {name.lower() for name in (*BAND_COLUMNS, *self.settings.free_text)}
+        return [name for name, v in self.kept().items() if not v.is_numeric and v.name.lower() not in unused]
 
     def decisions(self) -> dict[str, list[str]]:
         """What was decided, as lists of column names for people to read."""

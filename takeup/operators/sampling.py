@@ -5,15 +5,18 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from takeup.functions.classification import has_label
-from takeup.functions.names import quoted
-from takeup.operators.copies import COPY_NO, number_copies
+from takeup.functions.names import find_field, quoted
+from takeup.operators.copies import COPY_NO, expand_copies, number_copies
+from takeup.operators.joins import Lookup, total_bytes
+from takeup.operators.ranking import running_totals
 from takeup.settings import DEFAULTS, Settings
-from takeup.sources.scratch import materialize_with
+from takeup.sources.scratch import ensure_checkpoint_dir, materialize, materialize_with
 
 CLASSES = (0, 1)
 SUBSET = "subset"
@@ -23,16 +26,26 @@ DRAW = "_draw"
 _DRAW_BITS = 63
 _BITS_PER_PASS = 12
 
+# Fitting runs hundreds of short jobs, in each of which a task must have enough rows to earn its launch.
+MIN_ROWS_PER_TASK = 2_500
+MAX_ROWS_PER_TASK = 1_000_000
+
+# A customer with more rows in one class than this has them spread over all tasks.
+MAX_ROWS_TOGETHER = 10_000
+
 
 def row_fingerprint(rows: DataFrame) -> Column:
     """A hash of the whole row. Nulls are hashed too, so a value in another column makes another row."""
     return F.expr(f"xxhash64({', '.join(f'{c}, isnull({c})' for c in map(quoted, rows.columns))})")
 
 
+def _draw(seed: int, *identity: Column | str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 64 - _DRAW_BITS)
+
+
 def with_draws(rows: DataFrame, seed: int) -> DataFrame:
     """Give every row, and every copy of a row, a pseudo-random number of its own in the column ``DRAW``."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_fingerprint(rows), COPY_NO), 64 - _DRAW_BITS)
-    return number_copies(rows).withColumn(DRAW, draw).drop(COPY_NO)
+    return number_copies(rows).withColumn(DRAW, _draw(seed, row_fingerprint(rows), COPY_NO)).drop(COPY_NO)
 
 
 def exact_sample(rows: DataFrame, n_rows: int, size: int, seed: int) -> DataFrame:
@@ -107,12 +120,65 @@ def _draw_cutoffs(drawn: DataFrame, label: str, quotas: Mapping[int, int]) -> di
     return cutoffs
 
 
+class Layout(NamedTuple):
+    """Stored labelled rows, each with its ``DRAW``, and the number of rows of each class that occurs."""
+
+    rows: DataFrame
+    sizes: dict[int, int]
+
+
+def _one_owner_each(rows: DataFrame) -> DataFrame:
+    """Give each row an ``_owner`` of its own, from the old one and the row's number among those that had it."""
+    packed = rows.selectExpr("_owner", "_fingerprint", "struct(*) AS row")
+    distinct = packed.groupBy(*packed.columns).agg(F.count("*").alias("n"))
+    steps = materialize(distinct.withColumn("place", F.col("_fingerprint").cast("double")))
+    ranked = running_totals(steps, ["_owner"], ["place", "_fingerprint", "row"], ["n"])
+    numbered = expand_copies(ranked.selectExpr("row", "cum_n - n AS before", "n"), "n")
+    owner = F.xxhash64("row._owner", F.col("before") + F.col(COPY_NO))
+    return numbered.select(F.col("row").withField("_owner", owner).alias("row")).select("row.*")
+
+
+def lay_out(rows: DataFrame, settings: Settings = DEFAULTS) -> Layout:
+    """Shuffle the labelled rows once, into partitions and an order that depend on nothing but the rows.
+
+    MLlib samples split points and bootstraps by partition. On this layout a seed therefore repeats a model,
+    whatever the input files and the size of the cluster.
+
+    A row's draw follows from the seed, its id and label, and its number among the rows that share both. So raw
+    and prepared rows get the same draws. Without an id column, all of the row's values stand in for it.
+    """
+    label, rows = quoted(settings.label), rows.where(has_label(settings.label))
+    fingerprint = row_fingerprint(rows)
+    name = F.col(quoted(settings.id_column)).cast("string") if find_field(rows, settings.id_column) else fingerprint
+    keyed = rows.withColumns({"_owner": F.xxhash64(name, F.col(label).cast("int")), "_fingerprint": fingerprint})
+
+    counts = keyed.groupBy("_owner", F.col(label).alias("class")).agg(F.count("*").alias("n"))
+    crowded_owner = F.when(F.col("n") > MAX_ROWS_TOGETHER, F.col("_owner")).alias("_owner")
+    census, found = materialize_with(
+        counts.groupBy(crowded_owner, "class").agg(F.sum("n").alias("n")),
+        n_crowded=F.count("_owner"),
+        n_bytes=total_bytes(),
+        **{f"class_{value}": F.expr(f"sum(n) FILTER (WHERE class = {value})") for value in CLASSES},
+    )
+    if found["n_crowded"]:
+        crowded = Lookup(census.selectExpr("_owner", "true AS _is_crowded").dropna(), found["n_bytes"])
+        marked = crowded.attach(keyed, ["_owner"], "left")
+        keyed = marked.where("_is_crowded IS NULL").unionByName(_one_owner_each(marked.where("_is_crowded")))
+
+    sizes = _occurring(found)
+    n_rows = sum(sizes.values())
+    n_tasks = max(1, math.ceil(math.sqrt(n_rows / MIN_ROWS_PER_TASK)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    number = F.row_number().over(Window.partitionBy("_owner").orderBy("_fingerprint"))
+    draw = _draw(settings.seed, "_owner", number).alias(DRAW)
+    ensure_checkpoint_dir(rows.sparkSession)
+    return Layout(keyed.repartition(n_tasks, "_owner").select(*map(quoted, rows.columns), draw).checkpoint(), sizes)
+
+
 def stratified_split(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The labelled rows with ``SUBSET``, 'train' or 'validation', and their ``DRAW``.
+    """The rows of :func:`lay_out` with ``SUBSET``, 'train' or 'validation'.
 
     Each class gives exactly its quota of validation rows: those with the lowest draws.
     """
-    label = settings.label
-    drawn, counts = materialize_with(with_draws(rows.where(has_label(label)), settings.seed), **_class_counts(label))
-    cutoffs = _draw_cutoffs(drawn, label, validation_quotas(_occurring(counts), settings.validation_share))
+    label, (drawn, sizes) = settings.label, lay_out(rows, settings)
+    cutoffs = _draw_cutoffs(drawn, label, validation_quotas(sizes, settings.validation_share))
     return drawn.withColumn(SUBSET, F.when(F.col(DRAW) <= per_class(label, cutoffs), "validation").otherwise("train"))

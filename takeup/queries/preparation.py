@@ -113,10 +113,8 @@ def prepare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign the labelled training rows to 'train' and 'validation', 80 to 20 in each class."""
-    train = read_table(spark, data_dir, "offers_train")
-    identified = train.select(ID, LABEL, sampling.row_fingerprint(train).alias("fingerprint"))
-    return sampling.stratified_split(identified).select(ID, LABEL, sampling.SUBSET)
+    """Assign the labelled training rows to 'train' and 'validation', 80 to 20 in each class, as training does."""
+    return sampling.stratified_split(read_table(spark, data_dir, "offers_train").select(ID, LABEL)).drop(sampling.DRAW)
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,9 @@ class Settings:
     # Text columns to read as numbers even if most of their values are not.
     numeric_text: tuple[str, ...] = ()
 
+    # Text columns, such as notes, that are carried along but not learned from.
+    free_text: tuple[str, ...] = ()
+
     # Training and scoring.
     validation_share: float = 0.2
     threshold: float = 0.5

@@ -137,15 +137,28 @@ def test_vectors_fill_gaps_and_accept_unseen_categories(spark):
     trained = spark.createDataFrame(
         [(1.0, "a", "p"), (3.0, "a", "q"), (None, "b'", "r"), (2.0, None, "s")], "x double, kind string, note string"
     )
-    later = spark.createDataFrame([(None, "b'", "z"), (4.0, "new", "z")], trained.schema)
-    for_trees = FeatureEncoder(["x"], ["kind", "note"], max_categories=3).fit(trained)
+    later = spark.createDataFrame([(None, "b'", "z"), (4.0, "new", "p"), (2.0, None, "s")], trained.schema)
+    for_trees = FeatureEncoder(["x"], ["kind", "note"]).fit(trained)
     linear = for_trees.for_linear_models()
 
     def vectors(encoder):
         return [row[0] for row in encoder.transform(later).select(vector_to_array(F.col(encoding.FEATURES))).collect()]
 
-    assert (for_trees.feature_names(), vectors(for_trees)) == (["x", "kind"], [[2, 2], [4, 0]])
-    assert (linear.feature_names(), vectors(linear)) == (["x", "kind=b'"], [[0, 1], [pytest.approx(math.sqrt(8)), 0]])
+    assert for_trees.feature_names() == ["x", "kind", "note"]
+    assert vectors(for_trees) == [[2, 1, 4], [4, 2, 0], [2, 2, 3]]
+    assert linear.feature_names() == ["x", "kind=a", "kind=b'", "note=p", "note=q", "note=r", "note=s"]
+    expected = [[0, 0, 1, 0, 0, 0, 0], [math.sqrt(8), 0, 0, 1, 0, 0, 0], [0, 0, 0, 0, 0, 0, 1]]
+    np.testing.assert_allclose(vectors(linear), expected)
+
+
+def test_a_text_feature_is_used_however_many_or_few_values_it_has(spark, monkeypatch):
+    trained = spark.range(300).selectExpr("IF(id = 0, '', STRING(id)) AS branch", "STRING(NULL) AS void")
+    linear = FeatureEncoder([], ["void", "branch"]).fit(trained).for_linear_models()
+    slots = [row[0].indices.tolist() for row in linear.transform(trained).select(encoding.FEATURES).collect()]
+    assert linear.input_columns() == ["void", "branch"] and sorted(slots) == [[slot] for slot in range(300)]
+    monkeypatch.setattr(encoding, "MAX_MODEL_CATEGORIES", 299)
+    with pytest.raises(ValueError, match="'branch' has too many values"):
+        FeatureEncoder([], ["void", "branch"]).fit(trained)
 
 
 def test_gaps_and_vectors_of_the_real_tables_equal_pandas(spark, tiny_data_dir):
@@ -162,8 +175,7 @@ def test_gaps_and_vectors_of_the_real_tables_equal_pandas(spark, tiny_data_dir):
     expected = (later[numeric].fillna(medians) - filled.mean()) / filled.std(ddof=0)
     for name in text:
         counts = known[name].value_counts()
-        if len(counts) <= encoding.MAX_CATEGORIES:
-            for value in sorted(counts.index, key=lambda value: (-counts[value], value))[1:]:
-                expected[f"{name}={value}"] = (later[name] == value).astype(float)
+        for value in sorted(counts.index, key=lambda value: (-counts[value], value)):
+            expected[f"{name}={value}"] = (later[name] == value).astype(float)
     vectors = [row.features for row in queries.feature_vectors(spark, tiny_data_dir).collect()]
     np.testing.assert_allclose(vectors, expected.to_numpy(), atol=1e-9)

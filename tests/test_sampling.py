@@ -7,6 +7,7 @@ from dataclasses import replace
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from takeup import DEFAULTS
 from takeup.operators import sampling
@@ -37,7 +38,9 @@ def _split(table, chosen=DEFAULTS):
     return Counter(sampling.stratified_split(table, chosen).drop(sampling.DRAW).collect())
 
 
-def test_the_split_is_exact_repeatable_and_fair_to_copies(spark, monkeypatch):
+@pytest.mark.parametrize("together", [10_000, 100])
+def test_the_split_is_exact_repeatable_and_fair_to_copies(spark, monkeypatch, together):
+    monkeypatch.setattr(sampling, "MAX_ROWS_TOGETHER", together)
     monkeypatch.setattr(sampling, "_BITS_PER_PASS", 5)
     table = spark.range(9_003).selectExpr(
         "IF(id < 3000, 0, id) AS dummy_id", "CASE WHEN id > 9000 THEN NULL WHEN id > 8000 THEN 1 ELSE 0 END AS response"
@@ -50,6 +53,15 @@ def test_the_split_is_exact_repeatable_and_fair_to_copies(spark, monkeypatch):
     assert _split(table, replace(DEFAULTS, seed=7)) != split
 
 
+def test_a_customer_with_a_third_of_the_rows_is_spread_and_features_do_not_move_the_split(spark):
+    keys = "IF(id < 15000, 0, id div 2) AS dummy_id", "INT(id % 7 = 0) AS response"
+    raw = spark.range(45_000).selectExpr(*keys, "id % 5000 AS x")
+    split = sampling.stratified_split(raw).withColumn("task", F.spark_partition_id())
+    sizes = dict(split.groupBy("task").count().collect())
+    assert max(sizes.values()) < 1.3 * 45_000 / len(sizes) and len(sizes) == 5
+    assert Counter(split.select("dummy_id", "response", "subset").collect()) == _split(raw.drop("x"))
+
+
 @pytest.mark.parametrize(("n_rows", "held_out"), [(0, 0), (1, 1), (5, 1), (6, 2)])
 def test_splitting_very_few_rows_of_one_class(spark, n_rows, held_out):
     split = _split(spark.range(n_rows).selectExpr("1 AS dummy_id", "1 AS response"))
