@@ -54,8 +54,13 @@ class ResponseModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save all stages as one ``PipelineModel``. It replaces an earlier save only once it is complete."""
-        with VersionedFolder(spark, path).publish(model=self.name) as version:
-            PipelineModel([self.preparation, self.encoder, self.classifier, self._finish()]).save(version.folder)
+        with VersionedFolder(spark, path).publish() as version:
+            self.save_as(version)
+
+    def save_as(self, version: Version) -> None:
+        """Save into a version that the caller publishes, once whatever else belongs to it is done."""
+        PipelineModel([self.preparation, self.encoder, self.classifier, self._finish()]).save(version.folder)
+        version.facts["model"] = self.name
 
     @staticmethod
     def is_saved_at(spark: SparkSession, path: str) -> bool:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from datetime import datetime, timezone
@@ -31,6 +32,12 @@ def require(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder. A folder that does not exist has none."""
     file_system, location = _locate(spark, folder)
@@ -53,6 +60,11 @@ def data_files(spark: SparkSession, path: str) -> list[DataFile]:
     return sorted(found)
 
 
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """A digest that changes when a file at or below the path comes, goes, or gets another size or time."""
+    return hashlib.sha256(json.dumps(data_files(spark, path)).encode()).hexdigest()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of a path, which means the same on every machine."""
     file_system, location = _locate(spark, path)
