@@ -165,11 +165,13 @@ def text_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def segment_profile(table: DataFrame, columns: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
-    """Size, percent of all rows and response rate for every value, null included, of each column."""
-    texts = [f"CAST({present(table, name)} AS STRING)" for name in columns]
+    """Size, percent of all rows and response rate for every value of each column, in order, null first."""
+    texts, numeric = [f"CAST({present(table, name)} AS STRING)" for name in columns], numeric_columns(table)
     members = stacked(table, texts, f"{number(table, settings.label)} AS label")
     segments = members.groupBy(COLUMN_NO, "value").agg(F.count("*").alias("cnt"), F.avg("label").alias("rate"))
-    return segments.select(
+    numeric_places = [place for place, name in enumerate(columns) if require_field(table, name).name in numeric]
+    as_number = F.when(F.col(COLUMN_NO).isin(numeric_places), F.col("value").try_cast("double"))
+    return segments.orderBy(COLUMN_NO, as_number, "value").select(
         column_name(columns, alias="segment_column"),
         F.expr("value AS segment_value"),
         "cnt",

@@ -73,6 +73,19 @@ def test_a_failing_check_does_not_stop_the_others(spark, tiny_data_dir, caplog):
     assert ran == {"target", "filter", "missing", "summary", "high_foir"}
 
 
+def test_groups_come_in_the_order_of_their_typed_key_with_null_first(spark):
+    rows = [(10, "10", 1), (2, "2", 0), (None, None, 1)]
+    table = spark.createDataFrame(rows, "ntb_tag int, tier string, response int")
+    findings = run_checks(table, [check for check in standard_checks(table) if check.name == "segment"]).findings
+    assert [row.item for row in findings.collect() if row.measure == "cnt"] == ["null", "2", "10"]
+    segments = profiling.segment_profile(table, ["ntb_tag", "tier"]).collect()
+    assert [row.segment_value for row in segments] == [None, "2", "10", None, "10", "2"]
+
+
+def test_a_sql_check_shows_its_nulls(spark):
+    assert run_sql_checks(spark, {"any": "SELECT 3 AS k, NULL AS mean"}).first().result == '{"k":3,"mean":null}'
+
+
 def test_diagnostics_of_an_empty_table(spark, tiny_data_dir):
     table = read_table(spark, tiny_data_dir, "offers_train").limit(0)
     diagnosis = run_checks(table, standard_checks(table))
