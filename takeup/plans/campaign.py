@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from takeup.functions.classification import PROBABILITY
 from takeup.functions.lending import is_eligible
 from takeup.operators.ranking import top_fraction
-from takeup.plans.current_scores import latest_per_customer, score_precedence
+from takeup.plans.current_scores import score_precedence
 from takeup.plans.score import Scorer
 from takeup.sources import files
 from takeup.sources.csv import read_written_csv, write_csv
 from takeup.sources.scratch import materialize
+from takeup.sources.versions import greatest_per_key
 
 
 def target_list(feed: DataFrame, scorer: Scorer, one_in: int = 10) -> DataFrame:
@@ -20,7 +21,7 @@ def target_list(feed: DataFrame, scorer: Scorer, one_in: int = 10) -> DataFrame:
     settings = scorer.settings
     flagged = feed.withColumn("_eligible", F.coalesce(is_eligible(feed, settings), F.lit(False)))
     scored = scorer.score(flagged, carried=["_eligible"])
-    current = latest_per_customer(scored, settings.id_column, [*score_precedence(settings), "_eligible"])
+    current = greatest_per_key(scored, settings.id_column, [*score_precedence(settings), "_eligible"])
     eligible = materialize(current.where("_eligible").select(settings.id_column, PROBABILITY))
     ranked = top_fraction(eligible, [], [PROBABILITY, settings.id_column], one_in)
     return ranked.select(settings.id_column, "rank_no", PROBABILITY)

@@ -1,7 +1,8 @@
 """A stored table with each customer's current score and, once it is reported, their response.
 
 Both merges keep a maximum per customer. So the order, grouping and repetition of their inputs cannot
-matter, and a customer with very many rows is reduced to one per task before the shuffle.
+matter, and a customer with very many rows is reduced to one per task before the shuffle. A merge writes
+only the customers that it brings.
 """
 
 from __future__ import annotations
@@ -9,11 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from takeup.functions.classification import PREDICTED_CLASS, PROBABILITY, has_label
-from takeup.functions.names import existing_columns
 from takeup.operators import evaluation
+from takeup.operators.joins import Lookup
 from takeup.session import concurrently
 from takeup.settings import DEFAULTS, Settings
 from takeup.sources.versions import SnapshotTable
@@ -24,12 +24,6 @@ def score_precedence(settings: Settings = DEFAULTS) -> list[str]:
     return [settings.extracted_at, settings.delivered_on, PROBABILITY, PREDICTED_CLASS]
 
 
-def latest_per_customer(rows: DataFrame, id_column: str, *precedences: Sequence[str]) -> DataFrame:
-    """Per customer and for each list of columns, the greatest values in that order. Null is the least."""
-    greatest = [F.max(F.struct(*columns)).alias(f"part_{i}") for i, columns in enumerate(precedences)]
-    return rows.groupBy(id_column).agg(*greatest).select(id_column, *[f"part_{i}.*" for i in range(len(greatest))])
-
-
 class CurrentScores:
     """The tables ``scores``, ``unmatched_reports`` and ``metrics`` in one folder."""
 
@@ -39,36 +33,31 @@ class CurrentScores:
         self.unmatched_reports = SnapshotTable(spark, f"{folder}/unmatched_reports")
         self.metrics = SnapshotTable(spark, f"{folder}/metrics")
 
-    def _merged_with(self, changes: DataFrame, stored: DataFrame | None) -> DataFrame:
-        settings = self._settings
-        rows = changes if stored is None else stored.unionByName(changes, allowMissingColumns=True)
-        report_precedence = existing_columns(rows, [settings.reported_at, settings.label])
-        precedences = [columns for columns in (score_precedence(settings), report_precedence) if columns]
-        return latest_per_customer(rows, settings.id_column, *precedences)
-
     def upsert(self, scored: DataFrame) -> DataFrame:
         """Insert new customers, and update known ones for whom ``scored`` has a more recent row."""
-        changes = scored.select(self._settings.id_column, *score_precedence(self._settings))
-        return self.scores.replace(self._merged_with(changes, self.scores.read_if_any()))
+        id_column, precedence = self._settings.id_column, score_precedence(self._settings)
+        return self.scores.merge(scored.select(id_column, *precedence), id_column, precedence)
 
     def merge_responses(self, outcomes: DataFrame) -> DataFrame:
         """Give each customer their latest reported response, 1 winning a tie, and refresh the metrics.
 
         Reports for unknown customers are set aside, and tried again by the next merge.
         """
-        settings, stored = self._settings, self.scores.read()
+        settings, id_column, stored = self._settings, self._settings.id_column, self.scores.read()
         decided = outcomes.where(has_label(settings.label))
-        reports = decided.select(settings.id_column, settings.reported_at, settings.label)
+        reports = decided.select(id_column, settings.reported_at, settings.label)
         waiting = self.unmatched_reports.read_if_any()
         reports = reports if waiting is None else reports.unionByName(waiting)
 
-        merged = self.scores.replace(self._merged_with(reports, stored).where(F.col(PROBABILITY).isNotNull()))
-        unknown = reports.distinct().join(merged.select(settings.id_column), settings.id_column, "anti")
+        strangers = reports.select(id_column).distinct().join(stored.select(id_column), id_column, "anti")
+        marked = Lookup.of(strangers.selectExpr("*", "true AS is_unknown")).attach(reports, [id_column], "left")
+        known, unknown = (marked.where(f"is_unknown IS {test}").drop("is_unknown") for test in ("NULL", "TRUE"))
+        merged = self.scores.merge(known, id_column, [settings.reported_at, settings.label])
         labelled = evaluation.labelled_scores(merged, score=PROBABILITY, settings=settings)
         concurrently(
             self._spark,
             [
-                lambda: self.unmatched_reports.replace(unknown),
+                lambda: self.unmatched_reports.replace(unknown.distinct()),
                 lambda: self.metrics.replace(evaluation.rounded(evaluation.metrics(labelled, [], settings.threshold))),
             ],
         )

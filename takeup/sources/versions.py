@@ -7,7 +7,9 @@ is no longer needed, and is left for whoever looks after the storage to remove.
 
 from __future__ import annotations
 
+import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,12 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from takeup.functions.names import quoted
-from takeup.functions.values import array_literal
 from takeup.sources import files
 from takeup.sources.csv import read_written_csv, write_csv
 
 _ATTEMPT = "attempt"
 
+# Beyond this many parts, a table that is merged into is compacted.
+MAX_PARTS = 8
+
 
 class Version(NamedTuple):
     """Where a version's files are, and what its writer recorded about it."""
@@ -39,14 +43,24 @@ class VersionedFolder:
     spark: SparkSession
     path: str
 
-    @property
-    def _markers(self) -> str:
-        return f"{self.path}/_versions"
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
+
+    def _last_number(self) -> int:
+        """Markers are numbered from 1 without gaps, so a few probes find the last, however many there are."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._marker(number))
+
+        limit = 1
+        while not is_free(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, limit // 2, key=is_free)
 
     def latest(self) -> Version | None:
         """The last finished version, if there is one."""
-        for name in reversed(files.children(self.spark, self._markers)):
-            if marker := files.read_marker(self.spark, f"{self._markers}/{name}"):
+        for number in range(self._last_number(), 0, -1):
+            if marker := files.read_marker(self.spark, self._marker(number)):
                 return Version(f"{self.path}/{marker['folder']}", marker["facts"])
         return None
 
@@ -63,15 +77,20 @@ class VersionedFolder:
 
         The block may add to the facts. If another writer publishes in the meantime, this one fails.
         """
-        number = max((int(name.removesuffix(".json")) for name in files.children(self.spark, self._markers)), default=0)
-        name = files.new_run_name()
+        number, name = self._last_number() + 1, files.new_run_name()
         yield Version(f"{self.path}/{name}", facts)
         marker = {"folder": name, "facts": facts, "finished_at": files.utc_now()}
-        files.write_json(self.spark, f"{self._markers}/{number + 1:010d}.json", marker)
+        files.write_json(self.spark, self._marker(number), marker)
+
+
+def greatest_per_key(rows: DataFrame, key: str, *precedences: Sequence[str]) -> DataFrame:
+    """Per key and for each list of columns, the greatest values in that order. Null is the least."""
+    greatest = [F.max(F.struct(*columns)).alias(f"part_{i}") for i, columns in enumerate(precedences)]
+    return rows.groupBy(key).agg(*greatest).select(key, *[f"part_{i}.*" for i in range(len(greatest))])
 
 
 class SnapshotTable(VersionedFolder):
-    """A Parquet table that is updated by writing its next version."""
+    """A Parquet table that is updated by writing its next version, in full or as changes."""
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
@@ -80,8 +99,19 @@ class SnapshotTable(VersionedFolder):
         return self.spark.read.schema(schema).parquet(folder)
 
     def _rows(self, version: Version) -> DataFrame:
+        if "parts" in version.facts:
+            return self._combined(version.facts["parts"], version.facts)
         return self._read(version.folder, StructType.fromJson(version.facts["schema"]))
 
+    def _combined(self, parts: Sequence[Sequence], facts: dict[str, Any]) -> DataFrame:
+        folders = [f"{self.path}/{name}" for name, _ in parts]
+        rows = self.spark.read.schema(StructType.fromJson(facts["schema"])).parquet(*folders)
+        return greatest_per_key(rows, facts["key"], *facts["precedences"]) if len(parts) > 1 else rows
+
+    def _new_part(self, rows: DataFrame, folder: str) -> tuple[str, int]:
+        rows.write.parquet(folder)
+        return folder.rpartition("/")[2], sum(file.n_bytes for file in files.data_files(self.spark, folder))
+
     def read(self) -> DataFrame:
         """The current rows. A table that was never written is an error."""
         return self._rows(self.require("stored table"))
@@ -97,6 +127,29 @@ class SnapshotTable(VersionedFolder):
             self._write(rows, version.folder)
         return self._rows(version)
 
+    def merge(self, changes: DataFrame, key: str, *precedences: Sequence[str]) -> DataFrame:
+        """Make the table :func:`greatest_per_key` of all rows ever merged into it, and return it.
+
+        So the order, grouping and repetition of changes cannot matter. Only the reduced changes are written, as
+        one more part, and readers combine the parts. Once there are too many, the later ones are compacted, and
+        an older one with them only if they outweigh it. So over time the rows written follow the rows merged.
+        """
+        with self.publish() as version:
+            earlier = self.latest()
+            parts, lists = (earlier.facts["parts"], earlier.facts["precedences"]) if earlier else ([], [])
+            lists = lists + [list(columns) for columns in precedences if list(columns) not in lists]
+            if earlier:
+                changes = changes.unionByName(self._rows(earlier).limit(0), allowMissingColumns=True)
+            reduced = greatest_per_key(changes, key, *lists)
+            version.facts.update(schema=reduced.schema.jsonValue(), key=key, precedences=lists, parts=parts)
+            parts.append(self._new_part(reduced, version.folder))
+            if len(parts) > MAX_PARTS:
+                sizes = [n_bytes for _, n_bytes in parts]
+                first = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(parts) - 2)
+                compacted = self._combined(parts[first:], version.facts)
+                parts[first:] = [self._new_part(compacted, f"{version.folder}_compacted")]
+        return self._rows(version)
+
 
 class CsvSnapshotTable(SnapshotTable):
     """The same as CSV with a header, for handing a table to tools that cannot read Parquet."""
@@ -146,7 +199,8 @@ class PartitionedTable:
             raise FileNotFoundError(f"stored table not found: {self.path}")
         if not markers:
             return self.spark.createDataFrame([], schema)
-        own_marker = F.concat_ws("@", F.col(quoted(self.key)).cast("string"), _ATTEMPT)
-        is_finished = F.array_contains(array_literal(markers, "string"), own_marker)
         stored = self.spark.read.schema(StructType(list(schema)).add(_ATTEMPT, "string")).parquet(self.path)
-        return stored.where(is_finished).select(*map(quoted, schema.names))
+        # The plan names the few attempts that did not finish, and so does not grow with the table's age.
+        attempts = {"@".join(re.findall(rf"=([^/]*)/{_ATTEMPT}=(\w+)/", file)[-1]) for file in stored.inputFiles()}
+        own_marker = F.concat_ws("@", F.col(quoted(self.key)).cast("string"), _ATTEMPT)
+        return stored.where(~own_marker.isin(sorted(attempts - set(markers)))).select(*map(quoted, schema.names))

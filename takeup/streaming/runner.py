@@ -73,13 +73,21 @@ class StreamOutput:
         """Hand each batch to ``handle``, which must be safe to repeat for the same batch id."""
         return self._start(rows.sparkSession, rows.writeStream.foreachBatch(handle))
 
-    def refresh(
-        self, totals: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, large_state: bool = False
-    ) -> StreamingQuery:
+    def refresh(self, totals: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
         """After each batch, store a running aggregate, or ``finish`` of it, as the table's next version."""
 
         def commit(current: DataFrame, batch_id: int) -> None:
             SnapshotTable(current.sparkSession, self.table).replace(finish(current) if finish else current)
 
         writer = totals.writeStream.outputMode("complete").foreachBatch(commit)
-        return self._start(totals.sparkSession, writer, large_state)
+        return self._start(totals.sparkSession, writer)
+
+    def merge_rising(self, totals: DataFrame, key: str) -> StreamingQuery:
+        """Merge just the rows that each batch changes into the table, for an aggregate whose values never fall."""
+        measures = [[name] for name in totals.columns if name != key]
+
+        def commit(changed: DataFrame, batch_id: int) -> None:
+            SnapshotTable(changed.sparkSession, self.table).merge(changed, key, *measures)
+
+        writer = totals.writeStream.outputMode("update").foreachBatch(commit)
+        return self._start(totals.sparkSession, writer, large_state=True)

@@ -19,18 +19,17 @@ def score_feed(feed: DataFrame, scorer: Scorer, output: StreamOutput) -> Streami
 def count_branch_leads(feed: DataFrame, scorer: Scorer, output: StreamOutput) -> StreamingQuery:
     """Keep ``n_customers``, ``n_leads`` and ``max_proba`` per branch. A lead was predicted to respond at least once.
 
-    The state is each customer's best score at each branch, so nobody is counted twice, and the rows of a
-    huge branch are spread over all tasks.
+    The state is who has been counted as what at each branch, so the rows of a huge branch are spread over all
+    tasks. A batch looks up only its own customers, and writes only the branches that it has rows for.
     """
     branch, id_column = scorer.settings.branch, scorer.settings.id_column
-    customers = scorer.score(feed.withColumn("_branch", F.col(branch)), carried=["_branch"])
-    best = customers.groupBy("_branch", id_column).agg(
-        F.max(PROBABILITY).alias("best_proba"), F.max(PREDICTED_CLASS).alias("is_lead")
+    scored = scorer.score(feed.withColumn("_branch", F.col(branch)), carried=["_branch"])
+    roles = F.expr(f"IF({PREDICTED_CLASS} = 1, array('customer', 'lead'), array('customer'))")
+    first_seen = scored.select("_branch", id_column, F.explode(roles).alias("role")).dropDuplicates()
+    events = first_seen.unionByName(scored.select("_branch", PROBABILITY), allowMissingColumns=True)
+    totals = events.groupBy(F.col("_branch").alias(branch)).agg(
+        F.expr("count_if(role = 'customer') AS n_customers"),
+        F.expr("count_if(role = 'lead') AS n_leads"),
+        F.max(PROBABILITY).alias("max_proba"),
     )
-
-    def per_branch(current: DataFrame) -> DataFrame:
-        return current.groupBy(F.col("_branch").alias(branch)).agg(
-            F.count("*").alias("n_customers"), F.sum("is_lead").alias("n_leads"), F.max("best_proba").alias("max_proba")
-        )
-
-    return output.refresh(best, per_branch, large_state=True)
+    return output.merge_rising(totals, branch)

@@ -1,5 +1,6 @@
 """CSV hand-overs, outside CSV files, stored tables and scratch space."""
 
+import csv
 from datetime import date, datetime
 from types import SimpleNamespace
 
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from takeup.session import session_conf
+from takeup.sources import versions
 from takeup.sources.csv import read_csv, read_written_csv, write_csv
+from takeup.sources.lines import BrokenCsvError
 from takeup.sources.scratch import scratch_folder
 from takeup.sources.tables import load_table, read_input, store_table
 from takeup.sources.versions import CsvSnapshotTable, SnapshotTable
@@ -57,13 +60,36 @@ def test_a_declared_schema_picks_columns_by_name(spark, outside_csv):
     assert table.collect() == [(None, "1"), (None, "2"), (12, "3")]
 
 
-@pytest.mark.parametrize(("note", "is_split"), [("a, b", True), ("a\nb", False)])
-def test_a_large_file_is_split_only_where_that_is_safe(spark, tmp_path, note, is_split):
-    (tmp_path / "notes.csv").write_text("id,note\n" + "".join(f'{i},"{note}"\n' for i in range(2_000)))
+def test_a_large_file_is_split_although_its_notes_run_over_lines(spark, tmp_path, many_ranges):
+    notes = [(i, ["a, b", "a\nb", 'a\r\n\n"b",1\n', "a\rb"][i % 4]) for i in range(2_000)]
+    with open(tmp_path / "notes.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("id", "note"), *notes])
     with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        table = read_csv(spark, str(tmp_path / "notes.csv"))
-        assert (table.rdd.getNumPartitions() > 1) == is_split
-        assert sorted(table.collect()) == [(i, note) for i in range(2_000)]
+        rows = read_csv(spark, str(tmp_path / "notes.csv")).select("*", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in rows) == notes
+    assert len({row[2] for row in rows}) > 4
+
+
+# Made up for the test: files with deliberately broken lines.
+@pytest.mark.parametrize(
+    ("lines", "complaint"),
+    [
+        (['4,"open,30'], "in or before line 5 is not closed"),
+        (['4,"open,30', "5,fine,30", '6,"open too,30'], "line 5 has a quote that is not closed"),
+        (["4,a,b,30"], "line 5 has more fields than the header"),
+    ],
+)
+def test_a_broken_line_stops_the_load_and_is_named(spark, tmp_path, lines, complaint):
+    (tmp_path / "broken.csv").write_text("\n".join(["id,note,age", '1,"two', 'lines",30', "2,short", *lines, "9,z,30"]))
+    with pytest.raises(BrokenCsvError, match=f"broken.csv: .*{complaint}"):
+        read_csv(spark, str(tmp_path / "broken.csv"))
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,age\n1,30\n")
+    (tmp_path / "b.csv").write_text("age,id\n30,2\n")
+    with pytest.raises(BrokenCsvError, match="different headers"):
+        read_csv(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize("name", ["absent.csv", "absent.parquet"])
@@ -101,6 +127,17 @@ def test_of_two_overlapping_updates_the_slower_fails(spark, tmp_path):
     assert table.read().count() == 3
 
 
+def test_merges_write_only_changes_and_compaction_spares_the_large_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_PARTS", 3)
+    table = SnapshotTable(spark, str(tmp_path))
+    table.merge(spark.range(50_000).selectExpr("id", "5 AS value"), "id", ["value"])
+    for value in (9, 1, 7, 3):
+        table.merge(spark.range(value, numPartitions=1).selectExpr("id", f"{value} AS value"), "id", ["value"])
+    assert spark.read.parquet(f"{tmp_path}/run_*").count() < 50_050
+    assert len(table.latest().facts["parts"]) <= 3
+    assert dict(read_input(spark, str(tmp_path)).groupBy("value").count().collect()) == {9: 9, 5: 49_991}
+
+
 def _cluster_session(conf):
     context = SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=conf, sparkContext=context)
