@@ -82,7 +82,7 @@ class Lookup:
         return hot_part.unionByName(other_part)
 
 
-def join_many_to_many(left: DataFrame, right: DataFrame, right_bytes: int, key: str) -> DataFrame:
+def join_many_to_many(left: DataFrame, right: DataFrame, right_bytes: float, key: str) -> DataFrame:
     """An inner join of two stored tables, in either or both of which single keys may have very many rows.
 
     ``right`` is broadcast if its size bound allows. Otherwise the rows of a frequent key are cut into

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -35,7 +35,7 @@ SAMPLES_PER_RANGE = 20
 _SHORTLIST_ERROR = 0.005
 
 _EXACT_AS_DOUBLE = 2**53
-_RANGE = "_range"
+RANGE = "_range"
 
 
 def _with_slot(rows: DataFrame, column: str, bounds: Sequence, slot: str) -> DataFrame:
@@ -85,10 +85,26 @@ def _with_range(steps: DataFrame, keys: Sequence[str], order: Sequence[str], sam
         within_tie = F.coalesce(F.when(F.col(order[0]).isin(ties), F.col("_tie_slot")), F.lit(0))
         position = position * (len(tie_bounds) + 1) + within_tie
 
-    ranged = steps.withColumn(_RANGE, F.when(group.isin(large_groups), position.cast("long")).otherwise(0))
+    ranged = steps.withColumn(RANGE, F.when(group.isin(large_groups), position.cast("long")).otherwise(0))
     return ranged.drop("_slot", "_tie_slot")
 
 
+def _range_count(rows: DataFrame, n_rows: int) -> int:
+    wanted = max(RANGES_PER_TASK * shuffle_width(rows.sparkSession), n_rows // MAX_ROWS_PER_RANGE)
+    return min(wanted, math.ceil(n_rows / MIN_ROWS_PER_RANGE), MAX_RANGES)
+
+
+def in_ranges(
+    steps: DataFrame, keys: Sequence[str], column: str, n_rows: int, sample: Callable[[float], DataFrame]
+) -> DataFrame:
+    """Add ``RANGE``, which cuts large groups into pieces of bounded size and rises as ``column`` falls.
+
+    ``sample`` gives a fraction of the ``n_rows`` rows that ``steps`` stands for.
+    """
+    fraction = min(1.0, _range_count(steps, n_rows) * SAMPLES_PER_RANGE / max(n_rows, 1))
+    return _with_range(steps, keys, [column], sample(fraction))
+
+
 def running_totals(
     steps: DataFrame,
     keys: Sequence[str],
@@ -111,8 +127,7 @@ def running_totals(
     ordering = [F.desc_nulls_first(order[0]), *order[1:]]
     first, last = Window.unboundedPreceding, Window.unboundedFollowing
 
-    wanted = max(RANGES_PER_TASK * shuffle_width(steps.sparkSession), n_rows // MAX_ROWS_PER_RANGE)
-    n_ranges = min(wanted, math.ceil(n_rows / MIN_ROWS_PER_RANGE), MAX_RANGES)
+    n_ranges = _range_count(steps, n_rows)
     if n_ranges <= 1:
         group = Window.partitionBy(*keys).orderBy(*ordering)
         return steps.select(
@@ -124,16 +139,16 @@ def running_totals(
     fraction = min(1.0, n_ranges * SAMPLES_PER_RANGE / n_rows)
     steps = _with_range(steps, keys, order, source.sample(fraction, seed=0))
 
-    ranges = Window.partitionBy(*keys).orderBy(_RANGE)
-    range_sums = steps.groupBy(*keys, _RANGE).agg(*[F.sum(name).alias(name) for name in counts])
+    ranges = Window.partitionBy(*keys).orderBy(RANGE)
+    range_sums = steps.groupBy(*keys, RANGE).agg(*[F.sum(name).alias(name) for name in counts])
     leading_rows = range_sums.select(
         *keys,
-        _RANGE,
+        RANGE,
         *[F.sum(name).over(ranges.rowsBetween(first, -1)).alias(name) for name in counts],
         *[F.sum(name).over(ranges.rowsBetween(first, last)).alias(f"total_{name}") for name in counts],
     )
 
-    so_far = Window.partitionBy(_RANGE, *keys).orderBy(*ordering).rowsBetween(first, 0)
+    so_far = Window.partitionBy(RANGE, *keys).orderBy(*ordering).rowsBetween(first, 0)
     accumulated = union_of_branches(steps, leading_rows).select(
         *keys,
         *order,

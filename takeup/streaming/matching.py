@@ -7,15 +7,17 @@ with just those months of the other side that it can reach.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from takeup.functions.classification import PROBABILITY, has_label
-from takeup.operators.joins import join_many_to_many, total_bytes
+from takeup.operators.intervals import join_within
 from takeup.plans.score import Scorer
+from takeup.session import concurrently
 from takeup.streaming.runner import BATCH_ID, StreamOutput
 
 _OFFER, _REPORT = "offer", "report"
@@ -26,6 +28,12 @@ def _arrivals(rows: DataFrame, side: str, id_column: str, time: str, value: str)
     return timed.where("time IS NOT NULL").withColumn("month", F.expr("trunc(DATE(time), 'month')"))
 
 
+def reachable_months(days: Iterable[date], days_before: int, days_after: int) -> list[date]:
+    """The first days of the months that lie within reach of any of these days."""
+    ordinals = {day.toordinal() + step for day in days for step in range(-days_before, days_after + 1)}
+    return sorted({date.fromordinal(n).replace(day=1) for n in ordinals if 1 <= n <= date.max.toordinal()})
+
+
 def match_responses(
     feed: DataFrame, outcomes: DataFrame, scorer: Scorer, output: StreamOutput, window: timedelta = timedelta(days=30)
 ) -> StreamingQuery:
@@ -47,21 +55,25 @@ def match_responses(
         history.add(batch.withColumn(BATCH_ID, F.lit(batch_id)), [batch_id], partition_further=["side", "month"])
         seen = history.read()
         new = seen.where(F.col(BATCH_ID) == batch_id)
-        day = F.col("time").cast("date")
-        first_day, last_day, n_bytes = new.agg(F.min(day), F.max(day), total_bytes()).first()
-
-        def within(days_before: int, days_after: int) -> DataFrame:
-            first_month = F.trunc(F.date_sub(F.lit(first_day), days_before), "month")
-            return seen.where(F.col("month").between(first_month, F.date_add(F.lit(last_day), days_after)))
-
-        reach = window.days + 1
-        reports_so_far = side_of(within(0, reach).where(F.col(BATCH_ID) <= batch_id), _REPORT)
-        earlier_offers = side_of(within(reach, 0).where(F.col(BATCH_ID) < batch_id), _OFFER)
-        pairs = join_many_to_many(reports_so_far, side_of(new, _OFFER), n_bytes, id_column).unionByName(
-            join_many_to_many(earlier_offers, side_of(new, _REPORT), n_bytes, id_column)
+        # The calendar bounds the number of days.
+        days = new.selectExpr("side", "DATE(time)").distinct().collect()
+
+        def within_reach(of_side: str, days_before: int, days_after: int) -> DataFrame:
+            months = reachable_months([day for side, day in days if side == of_side], days_before, days_after)
+            return seen.where(F.col("month").isin(months))
+
+        reach, terms = window.days + 1, (id_column, (offered_at, reported_at), window)
+        reports_so_far = side_of(within_reach(_OFFER, 0, reach).where(F.col(BATCH_ID) <= batch_id), _REPORT)
+        earlier_offers = side_of(within_reach(_REPORT, reach, 0).where(F.col(BATCH_ID) < batch_id), _OFFER)
+        of_new_offers, of_new_reports = concurrently(
+            spark,
+            [
+                lambda: join_within(side_of(new, _OFFER), reports_so_far, *terms, few_starts=True),
+                lambda: join_within(earlier_offers, side_of(new, _REPORT), *terms, few_starts=False),
+            ],
         )
-        in_time = pairs.where(F.col(reported_at).between(F.col(offered_at), F.col(offered_at) + F.lit(window)))
-        labelled = in_time.select(id_column, offered_at, reported_at, PROBABILITY, settings.label)
+        pairs = of_new_offers.unionByName(of_new_reports)
+        labelled = pairs.select(id_column, offered_at, reported_at, PROBABILITY, settings.label)
         output.batches(spark).add(labelled.withColumn(BATCH_ID, F.lit(batch_id)), [batch_id])
 
     offers = _arrivals(scorer.score(feed), _OFFER, id_column, *columns[_OFFER])

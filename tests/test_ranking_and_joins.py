@@ -2,11 +2,12 @@
 
 import random
 from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from takeup.operators import joins, ranking
+from takeup.operators import intervals, joins, ranking
 from takeup.operators.copies import COPY_NO, number_copies
 from takeup.operators.evaluation import score_curve
 from takeup.operators.joins import Lookup
@@ -36,13 +37,13 @@ def test_running_totals_equal_a_sorted_scan(spark, many_ranges, tie_type):
 def test_a_tie_that_holds_a_third_of_the_rows_is_cut_into_ranges(spark):
     rows = spark.range(90_000).selectExpr("IF(id < 30000, 0.9D, rand(1)) AS score", "id")
     ranged = ranking._with_range(rows, [], ["score", "id"], rows.sample(0.01, seed=0))
-    assert ranged.groupBy(ranking._RANGE).count().agg(F.max("count")).first()[0] < 5_000
+    assert ranged.groupBy(ranking.RANGE).count().agg(F.max("count")).first()[0] < 5_000
 
 
 def test_only_large_groups_are_cut_into_ranges(spark):
     rows = spark.range(90_000).selectExpr("IF(id < 30000, NULL, id div 100) AS k", "rand(1) AS score")
     ranged = ranking._with_range(rows, ["k"], ["score"], rows.sample(0.01, seed=0))
-    windows = ranged.groupBy("k", ranking._RANGE).count()
+    windows = ranged.groupBy("k", ranking.RANGE).count()
     assert windows.where("k IS NOT NULL").count() == 600
     assert windows.agg(F.max("count")).first()[0] < 5_000
 
@@ -100,3 +101,26 @@ def test_keys_that_are_hot_on_either_side_are_joined_in_many_tasks(spark, monkey
         rows = joins.join_many_to_many(left, right, 0, "k").select("*", F.spark_partition_id()).collect()
     assert Counter(row[:3] for row in rows) == Counter(left.join(right, "k").collect())
     assert max(Counter(row[3] for row in rows).values()) < len(rows) / 3
+
+
+@pytest.mark.parametrize(("kind", "few_starts"), [("timestamp_ntz", True), ("timestamp", False)])
+def test_events_meet_exactly_the_windows_that_they_fall_in(spark, kind, few_starts):
+    rng, window, instant = random.Random(0), timedelta(days=30), timedelta(microseconds=1)
+    moments = [datetime(1969, 12, 1) + rng.random() * 3 * window for _ in range(120)]
+    starts = [(0 if i < 90 else i % 5 + 1, moment) for i, moment in enumerate(moments)] * 2
+    gaps = (-instant, timedelta(), window, window + instant)
+    events = [(key, moment + gap) for key, moment in starts[::3] for gap in gaps]
+    tables = spark.createDataFrame(starts, f"k long, a {kind}"), spark.createDataFrame(events, f"k long, b {kind}")
+    pairs = intervals.join_within(*tables, "k", ("a", "b"), window, few_starts).select("k", "a", "b").collect()
+    expected = [(key, a, b) for key, a in starts for other, b in events if key == other and a <= b <= a + window]
+    assert Counter(pairs) == Counter(expected)
+
+
+def test_a_hot_key_without_matches_makes_no_candidate_pairs(spark):
+    def rows(time, first_second):
+        moment = f"TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, 0, id + {first_second}) AS {time}"
+        return spark.range(2_000).selectExpr("1 AS k", moment)
+
+    tiles = intervals._cells_of_windows(rows("a", 2_000), "k", "a", timedelta(days=30))
+    assert tiles.count() < 2_000 * 45
+    assert tiles.join(intervals._cells_of_events(rows("b", 0), "k", "b", timedelta(days=30)), "_cell").isEmpty()

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from takeup.sources.extracts import Extracts, read_extract_lines
 from takeup.sources.versions import SnapshotTable
 from takeup.streaming import extracts, matching, monitors, scoring
 from takeup.streaming.runner import StreamOutput, read_landing
@@ -54,11 +55,13 @@ def test_every_row_is_scored_exactly_once(spark, run_waves, output):
 
 
 def test_a_customer_counts_once_per_branch(spark, run_waves, output):
-    first = [(1, NOON, "A", -1.0), (2, NOON, "A", 2.0), (3, None, None, -2.0)]
+    first = [(1, NOON, "A", -1.0), (2, NOON, "A", 2.0), (3, None, None, -2.0), (4, NOON, "B", 0.0)]
     second = [(1, LONG_AGO, "A", 0.0), (2, NOON, "A", -3.0), (2, NOON, "a ", -3.0), (3, None, None, -2.0)]
     run_waves(lambda feed: scoring.count_branch_leads(feed, SCORE_BY_X, output), (FEED, first, second))
     expected = [("A", 2, 2, logistic(2)), ("a ", 1, 0, logistic(-3)), (None, 1, 0, logistic(-2))]
-    assert_same_rows(SnapshotTable(spark, output.table).read().collect(), expected)
+    table = SnapshotTable(spark, output.table)
+    assert_same_rows(table.read().collect(), [*expected, ("B", 1, 1, 0.5)])
+    assert_same_rows(spark.read.parquet(table.latest().folder).collect(), expected)
 
 
 def test_offers_and_responses_pair_whichever_comes_first(spark, run_waves, output):
@@ -74,6 +77,21 @@ def test_offers_and_responses_pair_whichever_comes_first(spark, run_waves, outpu
     assert_same_rows(matching.read_pairs(spark, output).collect(), expected)
 
 
+def test_one_very_late_row_reaches_only_its_own_months():
+    months = matching.reachable_months([LONG_AGO.date(), NOON.date()], days_before=0, days_after=31)
+    assert months == [date(2020, 1, 1), date(2020, 2, 1), date(2024, 3, 1), date(2024, 4, 1)]
+
+
+def test_batch_and_stream_keep_a_carriage_return_inside_a_note(spark, tmp_path, output):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "a.csv").write_bytes(b'age,agent_note\r\n30,"a\rb"\r\n40,c\r\n')
+    extracts.load_landing_extracts(spark, str(landing), output).awaitTermination()
+    in_batch = Extracts(read_extract_lines(spark, [str(landing)])).accepted()
+    for loaded in (in_batch, extracts.read_load(spark, output).table):
+        assert sorted(loaded.select("age", "agent_note").collect()) == [(30, "a\rb"), (40, "c")]
+
+
 def test_late_rows_update_the_diagnostics_of_their_own_day(spark, run_waves, output):
     schema = (
         "extracted_at timestamp_ntz, batch_date date, age long, offer_amt double, final_irr double, foir double, "
