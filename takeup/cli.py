@@ -11,15 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from takeup.functions.names import MissingColumnError
+from takeup.operators.calibration import Recalibration
 from takeup.operators.classifiers import Candidate, standard_candidates
 from takeup.operators.diagnostics import run_checks, run_sql_checks, standard_checks
+from takeup.operators.evaluation import labelled_scores
+from takeup.plans.audit import reproduce_training
 from takeup.plans.backlog import Backlog
 from takeup.plans.campaign import write_target_list
 from takeup.plans.current_scores import CurrentScores
 from takeup.plans.end_to_end import run_all
 from takeup.plans.load import load_extracts
 from takeup.plans.prepare import run_preparation
-from takeup.plans.report import report_on_scores
+from takeup.plans.report import DATASET, MODEL, VALIDATION, report_on_scores
 from takeup.plans.score import Scorer, load_scorer, run_scoring
 from takeup.plans.train import run_training
 from takeup.plans.workspace import Workspace
@@ -27,7 +30,7 @@ from takeup.session import build_session
 from takeup.settings import DEFAULTS, Settings
 from takeup.sources import files
 from takeup.sources.csv import write_csv
-from takeup.sources.extracts import Extracts, read_extract_lines
+from takeup.sources.extracts import CUSTOMER_EXTRACT, Extracts, read_extract_lines
 from takeup.sources.tables import read_input
 from takeup.streaming import extracts, matching, monitors, scoring
 from takeup.streaming.runner import StreamOutput, read_landing
@@ -36,6 +39,7 @@ _OPTIONS = {
     "extracts": {"nargs": "+", "help": "CSV files, folders or globs"},
     "input": {"help": "customer table"},
     "train": {"help": "labelled training table"},
+    "copy": {"help": "the rows of the training table, stored in any other way"},
     "oot": {"help": "later, out-of-time table"},
     "feed": {"help": "table of dated deliveries, or their landing folder for a stream"},
     "outcomes": {"help": "table of reported responses, or their landing folder for a stream"},
@@ -66,7 +70,7 @@ def _candidates(args: Namespace) -> list[Candidate]:
 
 def _write_result(rows: DataFrame, args: Namespace) -> str:
     folder = files.new_run_folder(args.output)
-    write_csv(rows.hint("rebalance"), folder)
+    write_csv(rows, folder)
     return folder
 
 
@@ -86,7 +90,7 @@ def load(spark: SparkSession, args: Namespace) -> str:
 
 def validate(spark: SparkSession, args: Namespace) -> str:
     """List the faulty lines of CSV extracts, with their place and reason."""
-    return _write_result(Extracts(read_extract_lines(spark, args.extracts)).faults(), args)
+    return _write_result(Extracts(read_extract_lines(spark, args.extracts)).faults().hint("rebalance"), args)
 
 
 def diagnose(spark: SparkSession, args: Namespace) -> str:
@@ -99,7 +103,7 @@ def check(spark: SparkSession, args: Namespace) -> str:
     """Run your own named SQL checks. One that fails is reported, and the rest still run."""
     for name, _, path in (table.partition("=") for table in args.tables):
         read_input(spark, path).createOrReplaceTempView(name)
-    return _write_result(run_sql_checks(spark, files.read_json(spark, args.checks)), args)
+    return _write_result(run_sql_checks(spark, files.read_json(spark, args.checks)).hint("rebalance"), args)
 
 
 def prepare(spark: SparkSession, args: Namespace) -> str:
@@ -117,6 +121,27 @@ def score(spark: SparkSession, args: Namespace) -> str:
     return run_scoring(Workspace(spark, args.workspace), args.model, args.input, args.settings).folder
 
 
+def score_extracts(spark: SparkSession, args: Namespace) -> str:
+    """Score delivered CSV extracts, each by its own header, and set broken lines aside."""
+    scored = run_scoring(Workspace(spark, args.workspace), args.model, args.input, args.settings, CUSTOMER_EXTRACT)
+    return f"{scored.quarantine.count()} lines rejected\n{scored.folder}"
+
+
+def audit(spark: SparkSession, args: Namespace) -> str:
+    """Train on a table and on a copy of it, and give each candidate's largest difference between the two scores."""
+    paths = args.train, args.copy, args.oot
+    scores = reproduce_training(Workspace(spark, args.workspace), *paths, _candidates(args), args.settings)
+    differences = scores.selectExpr(MODEL, "abs(proba_first - proba_again) AS difference")
+    return str(dict(sorted(differences.groupBy(MODEL).max("difference").collect())))
+
+
+def recalibrate(spark: SparkSession, args: Namespace) -> str:
+    """Learn what each model's logged scores meant on validation, save that mapping, and correct all scores by it."""
+    scores = read_input(spark, args.scores)
+    validation = labelled_scores(scores.where(scores[DATASET] == VALIDATION), [MODEL], settings=args.settings)
+    return _write_result(Recalibration.fit(validation, [MODEL], f"{args.output}/mapping").transform(scores), args)
+
+
 def run(spark: SparkSession, args: Namespace) -> str:
     """Prepare, train and score in sequence, skipping the stages that have already finished."""
     return run_all(Workspace(spark, args.workspace), args.train, args.oot, _candidates(args), args.settings)
@@ -200,6 +225,9 @@ _COMMANDS = {
     prepare: "train oot workspace",
     train: "workspace candidates",
     score: "model input workspace",
+    score_extracts: "model input workspace",
+    audit: "train copy oot workspace candidates",
+    recalibrate: "scores output",
     run: "train oot workspace candidates",
     report: "scores output",
     backlog: "feed model output",

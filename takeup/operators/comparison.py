@@ -19,6 +19,9 @@ from takeup.settings import DEFAULTS, Settings
 # Models become columns of one row per customer.
 MAX_MODELS = 1_000
 
+# The share that an empty decile counts as in the stability index, whose logarithm would otherwise be infinite.
+LEAST_SHARE = 0.0001
+
 
 def model_agreement(rows: DataFrame, keys: Sequence[str], model: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each two models, how their ``score`` correlates over shared customers and whom only one selects.
@@ -72,3 +75,19 @@ def counts_in_baseline_deciles(
         *[F.try_divide(f"{side}_cnt", F.sum(f"{side}_cnt").over(group)).alias(f"{side}_share") for side in sides],
         *[f"{side}_rate" for side in sides],
     )
+
+
+def population_stability(
+    baseline: DataFrame, later: DataFrame, keys: Sequence[str], names: tuple[str, str] = ("baseline", "later")
+) -> DataFrame:
+    """How far ``score`` has drifted: both sizes, ``n_deciles``, and ``psi`` over the baseline's deciles.
+
+    The index is 0 for equal shares, and null for a group without later rows. Outcomes play no part.
+    """
+    sides = [rows.select(*keys, "score", F.lit(0).alias("label")) for rows in (baseline, later)]
+    before, after = (F.greatest(f"{name}_share", F.lit(LEAST_SHARE)) for name in names)
+    return counts_in_baseline_deciles(*sides, keys, names).groupBy(*keys).agg(
+        *[F.sum(f"{name}_cnt").alias(f"{name}_rows") for name in names],
+        F.count("*").cast("int").alias("n_deciles"),
+        F.when(F.sum(f"{names[1]}_cnt") > 0, F.sum((after - before) * F.log(after / before))).alias("psi"),
+    )

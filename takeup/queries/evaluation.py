@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from takeup.functions.names import numeric_columns
 from takeup.operators import comparison, deciles, evaluation, sketches
+from takeup.operators.calibration import Recalibration, calibration_table
 from takeup.operators.ranking import top_fraction
 from takeup.plans.report import DATASET, MODEL, OUT_OF_TIME, VALIDATION, report_on_scores
 from takeup.settings import DEFAULTS
@@ -101,6 +102,26 @@ def oot_in_validation_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.counts_in_baseline_deciles(validation, oot, [MODEL], names=("validation", "oot"))
 
 
+def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The population stability index of each model's scores, from validation to out of time."""
+    scores = _scored(spark, data_dir)
+    validation, oot = (scores.where(F.col(DATASET) == name) for name in (VALIDATION, OUT_OF_TIME))
+    return comparison.population_stability(validation, oot, [MODEL], names=("validation", "oot"))
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's mean score beside the response rate in ten fixed bands, to see where it overstates."""
+    return calibration_table(_labelled(spark, data_dir), KEYS)
+
+
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn and save what each model's scores meant on validation, and correct the out-of-time scores by that."""
+    validation = _labelled(spark, data_dir).where(F.col(DATASET) == VALIDATION)
+    mapping = Recalibration.fit(validation, [MODEL], scratch_folder(spark, "recalibration"))
+    oot = _scored(spark, data_dir).where(F.col(DATASET) == OUT_OF_TIME)
+    return mapping.transform(oot.select(DEFAULTS.id_column, MODEL, "score", DEFAULTS.label))
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates ranked by validation AUC, with the champion marked and each one's AUC out of time."""
     aucs = evaluation.separation(_curve(spark, data_dir), KEYS)

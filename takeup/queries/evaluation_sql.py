@@ -79,6 +79,30 @@ OOT_IN_VALIDATION_DECILES = f"""
           JOIN {decile_edges(f"(FROM {LABELLED} WHERE dataset = 'Validation')", "model_name")} USING (model_name)
           WHERE dataset IN ('Validation', 'OOT') GROUP BY ALL)"""
 
+SCORE_STABILITY = f"""
+    WITH bands AS (
+        SELECT model_name, len([edge FOR edge IN edges[2:-2] IF edge < score]) AS band,
+               count(*) FILTER (dataset = 'Validation') AS v_cnt, count(*) FILTER (dataset = 'OOT') AS o_cnt
+        FROM {_SCORED}
+        JOIN {decile_edges(f"(FROM {_SCORED} WHERE dataset = 'Validation')", "model_name")} USING (model_name)
+        WHERE dataset IN ('Validation', 'OOT') GROUP BY ALL)
+    SELECT model_name, sum(v_cnt)::BIGINT AS validation_rows, sum(o_cnt)::BIGINT AS oot_rows,
+           count(*)::INT AS n_deciles, CASE WHEN oot_rows > 0 THEN sum((o - v) * ln(o / v)) END AS psi
+    FROM (SELECT *, greatest(v_cnt / sum(v_cnt) OVER model, 1e-4) AS v,
+                 greatest(o_cnt / nullif(sum(o_cnt) OVER model, 0), 1e-4) AS o
+          FROM bands WINDOW model AS (PARTITION BY model_name))
+    GROUP BY model_name"""
+
+SCORE_CALIBRATION = f"""
+    SELECT {_KEYS}, band_no::INT AS band_no, count(*) FILTER (band = band_no) AS cnt,
+           count(*) FILTER (band = band_no AND response = 1) AS responders,
+           avg(score) FILTER (band = band_no) AS avg_score, responders / nullif(cnt, 0) AS response_rate,
+           avg_score - response_rate AS gap
+    FROM (SELECT *, 1 + len([cut FOR cut IN range(1, 10) IF cut / 10 <= score]) AS band,
+                 unnest(range(1, 11)) AS band_no
+          FROM {LABELLED})
+    GROUP BY {_KEYS}, band_no"""
+
 LEADERBOARD = f"""
     SELECT model_name, row_number() OVER (ORDER BY validation_auc DESC NULLS LAST, model_name)::INT AS rank_no,
            validation_auc, oot_auc, rank_no = 1 AS is_champion

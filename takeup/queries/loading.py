@@ -5,18 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from takeup.operators.profiling import schema_changes
-from takeup.plans.load import load_extracts
 from takeup.sources.extracts import Extracts
 from takeup.sources.scratch import scratch_folder
 from takeup.sources.tables import read_table, store_table
 from takeup.sources.versions import CsvSnapshotTable
 
 
-def load_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the delivered CSV extracts into a typed table, quarantine broken lines, and return the table."""
-    return load_extracts(read_table(spark, data_dir, "extract_lines"), scratch_folder(spark, "load")).table
-
-
 def infer_extract_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and the fill of every column of every extract, judged on all its lines."""
     return Extracts(read_table(spark, data_dir, "extract_lines"), declared={}).inferred_schema()

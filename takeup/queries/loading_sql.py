@@ -21,12 +21,13 @@ def _field(name: str) -> str:
     return f"CASE WHEN {field} NOT IN {_MISSING} THEN {field} END"
 
 
-def _typed(name: str) -> str:
+def typed(name: str) -> str:
+    """A field of a parsed line in its declared type."""
     whole = rf"regexp_extract({name}, '^ *([+-]?[0-9]+)(\.0+)? *$', 1)"
     return {"bigint": f"try_cast({whole} AS BIGINT)", "double": parsed(name), "string": name}[CUSTOMER_EXTRACT[name]]
 
 
-_EXTRACTS = f"""
+WITH_PARSED_LINES = f"""
     WITH split AS (
         SELECT *, mod(length(line_text) - length(replace(line_text, '"', '')), 2) = 1 AS has_open_quote,
                [CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END
@@ -39,21 +40,17 @@ _EXTRACTS = f"""
                {", ".join(f"{_field(name)} AS {name}" for name in CUSTOMER_EXTRACT)}
         FROM split JOIN headers USING (file_name) WHERE line_no > header_no)"""
 
-LOADED_EXTRACTS = f"""{_EXTRACTS}
-    SELECT file_name, {", ".join(f"{_typed(name)} AS {name}" for name in CUSTOMER_EXTRACT)}
-    FROM lines WHERE NOT is_rejected"""
-
-FAULTY_LINES = f"""{_EXTRACTS}
+FAULTY_LINES = f"""{WITH_PARSED_LINES}
     SELECT file_name, line_no,
            CASE WHEN has_open_quote THEN 'open_quote'
                 WHEN len(fields) > len(header) THEN 'too_many_fields'
                 WHEN len(fields) < len(header) THEN 'too_few_fields'
-                WHEN {" OR ".join(f"({name} IS NOT NULL AND {_typed(name)} IS NULL)" for name in CUSTOMER_EXTRACT)}
+                WHEN {" OR ".join(f"({name} IS NOT NULL AND {typed(name)} IS NULL)" for name in CUSTOMER_EXTRACT)}
                 THEN 'bad_number' END AS reason,
            is_rejected, line_text
     FROM lines WHERE reason IS NOT NULL"""
 
-EXTRACT_SCHEMAS = f"""{_EXTRACTS},
+EXTRACT_SCHEMAS = f"""{WITH_PARSED_LINES},
     names AS (
         SELECT file_name, generate_subscripts(header, 1) AS column_no, unnest(header) AS column_name FROM headers),
     cells AS (

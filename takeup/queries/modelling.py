@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from takeup.operators.preparation import Preparation, PreparationModel
 from takeup.operators.response_model import ResponseModel
 from takeup.operators.sampling import SUBSET, stratified_split
 from takeup.plans import train as training
+from takeup.plans.audit import scores_side_by_side
 from takeup.plans.end_to_end import run_all
 from takeup.plans.prepare import run_preparation
 from takeup.plans.report import DATASET, MODEL, VALIDATION
@@ -23,6 +26,7 @@ from takeup.settings import DEFAULTS
 from takeup.sources.reports import Report
 from takeup.sources.scratch import scratch_folder
 from takeup.sources.tables import literal_table, read_table, table_path
+from takeup.sources.versions import CsvSnapshotTable
 
 ID, LABEL = DEFAULTS.id_column, DEFAULTS.label
 
@@ -30,7 +34,7 @@ ID, LABEL = DEFAULTS.id_column, DEFAULTS.label
 ANALYST_CANDIDATES = (
     Candidate("strongly_penalised_logistic", classifiers.logistic(c=0.01).build, linear=True),
     Candidate("shallow_tree", classifiers.decision_tree(depth=4).build),
-    Candidate("naive_bayes", lambda n, seed: NaiveBayes(modelType="gaussian", weightCol=CLASS_WEIGHT), linear=True),
+    Candidate("naive_bayes", lambda n, seed: NaiveBayes(modelType="gaussian", weightCol=CLASS_WEIGHT)),
 )
 
 
@@ -93,12 +97,21 @@ def logistic_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_table(spark, ratios.items(), "feature_name string, odds_ratio double")
 
 
+def category_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each branch, occupation, channel and city tier changes the odds of a response, other things equal."""
+    preparation, rows = _prepared(spark, data_dir)
+    try:
+        (model,) = fit_candidates(rows, preparation, [classifiers.logistic()])
+    except SingleClassError:
+        schema = "feature_name string, category string, n_rows bigint, responders bigint, odds_ratio double"
+        return literal_table(spark, [], schema)
+    return explanation.category_effects(model, rows)
+
+
 def boosting_auc_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact training and validation AUC after each boosted tree, to see where more trees stop helping."""
     model, split = _fit_on_split(*_prepared(spark, data_dir), classifiers.boosted_depth())
-    staged = explanation.staged_margins(model, split, [SUBSET, LABEL]).withColumnRenamed(LABEL, "label")
-    keys = ["round_no", SUBSET]
-    aucs = evaluation.separation(evaluation.score_curve(staged, keys, read_once=True), keys)
+    aucs = explanation.auc_by_round(model, split, SUBSET)
 
     def of_subset(subset: str, measure: str) -> Column:
         return F.max(F.when(F.col(SUBSET) == subset, F.col(measure)))
@@ -114,9 +127,7 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted, path = _fit_on_all_rows(spark, data_dir, classifiers.logistic()), scratch_folder(spark, "model")
     fitted.save(spark, path)
     feed = read_table(spark, data_dir, "offers_feed")
-    before = fitted.score(feed.withColumn("raw", F.struct("*")), carried=["raw"])
-    before = before.select("raw.*", F.col(PROBABILITY).alias("proba_before"))
-    after = ResponseModel.load(spark, path).score(before, carried=["proba_before"])
+    after = scores_side_by_side(fitted, ResponseModel.load(spark, path), feed, "proba_before")
     return after.select(ID, "batch_date", "proba_before", F.col(PROBABILITY).alias("proba_after"), PREDICTED_CLASS)
 
 
@@ -126,10 +137,23 @@ def wide_select_and_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score_prepared(split).select(ID, LABEL, SUBSET, PROBABILITY)
 
 
+def _contest(spark: SparkSession, data_dir: str, candidates: Sequence[Candidate]) -> training.Contest:
+    """Compare candidates on the very rows of the training job, which gets them as CSV."""
+    preparation, rows = _prepared(spark, data_dir)
+    handed_over = CsvSnapshotTable(spark, scratch_folder(spark, "prepared")).replace(rows)
+    return training.compare_candidates(stratified_split(handed_over), preparation, candidates)
+
+
+def champion_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the champion, and rank its features by the validation AUC that it loses when each is shuffled."""
+    contest = _contest(spark, data_dir, classifiers.standard_candidates())
+    ranked = explanation.permutation_importance(contest.champion, contest.split.where(F.col(SUBSET) == "validation"))
+    return ranked.select("feature_name", F.lit(contest.champion.name).alias("champion"), *ranked.columns[1:])
+
+
 def user_candidate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare an analyst's own classifiers on one split, save the best, and return their validation metrics."""
-    preparation, rows = _prepared(spark, data_dir)
-    contest = training.compare_candidates(stratified_split(rows), preparation, ANALYST_CANDIDATES)
+    contest = _contest(spark, data_dir, ANALYST_CANDIDATES)
     contest.champion.save(spark, scratch_folder(spark, "champion"))
     return contest.validation.summary(VALIDATION).withColumn("is_champion", F.col(MODEL) == contest.champion.name)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from takeup.functions.classification import PREDICTED_CLASS, PROBABILITY
 from takeup.functions.names import quoted
 from takeup.functions.values import array_literal
+from takeup.operators import explanation
 from takeup.operators.evaluation import CELLS, REPORTED_PLACES
 from takeup.operators.profiling import COLUMN_NO, column_name, stacked
 from takeup.plans.backlog import Backlog
@@ -57,6 +58,12 @@ def score_labelled_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.fillna(0, ["n_rows", *CELLS, "precision", "recall", "f1"])
 
 
+def score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three features that raise each delivered row's score most, for an agent or an auditor to read."""
+    feed, scorecard = _feed_and_model(spark, data_dir)
+    return explanation.score_reasons(scorecard, feed).drop(DEFAULTS.extracted_at)
+
+
 def resume_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the older half of the deliveries, stop, resume with the rest, and sum up what is stored per day."""
     backlog = Backlog(*_feed_and_model(spark, data_dir), scratch_folder(spark, "backlog"))

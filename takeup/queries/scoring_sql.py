@@ -15,7 +15,7 @@ from takeup.queries.shared_sql import (
 )
 
 
-def _terms(table: str, columns: list[str], text: list[str], carried: str) -> str:
+def model_terms(table: str, columns: list[str], text: list[str], carried: str) -> str:
     """One row per table row and saved term, with the term's ``value`` before any fill."""
     sources = [name for name in columns if name not in ("batch_date", "extracted_at", "response")]
     cases = " ".join(
@@ -30,7 +30,8 @@ def _terms(table: str, columns: list[str], text: list[str], carried: str) -> str
                     FROM {with_derived(table)})))"""
 
 
-def _scored(terms: str, carried: str) -> str:
+def scored(terms: str, carried: str) -> str:
+    """One row per table row of :func:`model_terms`, with its probability and class."""
     return f"""(
         SELECT {carried},
                1 / (1 + exp(-sum(weight * coalesce(value, fill_value) ORDER BY feature_no))) AS predicted_proba,
@@ -39,11 +40,11 @@ def _scored(terms: str, carried: str) -> str:
 
 
 _FEED_KEYS = "dummy_id, batch_date, extracted_at, branch_code, is_eligible"
-_FEED_TERMS = _terms("offers_feed", FEED_COLUMNS, [*TRAIN_TEXT_COLUMNS, "bureau_score"], _FEED_KEYS)
+_FEED_TERMS = model_terms("offers_feed", FEED_COLUMNS, [*TRAIN_TEXT_COLUMNS, "bureau_score"], _FEED_KEYS)
 _OOT_KEYS = "dummy_id, response"
-_SCORED_OOT = _scored(_terms("offers_oot", OOT_COLUMNS, TRAIN_TEXT_COLUMNS, _OOT_KEYS), _OOT_KEYS)
+_SCORED_OOT = scored(model_terms("offers_oot", OOT_COLUMNS, TRAIN_TEXT_COLUMNS, _OOT_KEYS), _OOT_KEYS)
 
-SCORED_FEED = _scored(_FEED_TERMS, _FEED_KEYS)
+SCORED_FEED = scored(_FEED_TERMS, _FEED_KEYS)
 
 _CURRENT_ROWS = f"""(
     FROM {SCORED_FEED}
@@ -57,6 +58,17 @@ ALIGNED_FEED = f"""
 
 FEED_SCORES = f"SELECT dummy_id, batch_date, predicted_proba, predicted_class FROM {SCORED_FEED}"
 
+SCORE_REASONS = f"""
+    WITH contributions AS (
+        SELECT *, coalesce(value, fill_value) AS filled,
+               weight * (filled - avg(filled) OVER (PARTITION BY feature_no)) AS contribution,
+               1 / (1 + exp(-sum(weight * filled) OVER (PARTITION BY row_no))) AS predicted_proba
+        FROM {_FEED_TERMS})
+    SELECT dummy_id, batch_date, predicted_proba,
+           row_number() OVER (PARTITION BY row_no ORDER BY contribution DESC, feature_no)::INT AS reason_no,
+           feature_name, contribution
+    FROM contributions WHERE contribution > 1e-9 QUALIFY reason_no <= 3"""
+
 _LABELLED_OOT = f"(SELECT *, 1 AS batch, predicted_proba AS score FROM {_SCORED_OOT} WHERE response IN (0, 1))"
 
 OOT_BATCH_METRICS = f"""

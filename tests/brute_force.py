@@ -47,11 +47,13 @@ def deciles(scores):
     return {score: 10 - sum(edge < score for edge in edges) for score in set(scores)}
 
 
-def odds_ratios(prepared, features):
+def odds_ratios(prepared, features, text_features=()):
     """Newton's method on the class-balanced logistic loss with an L2 penalty, for a pandas frame."""
     rows = prepared[prepared.response.isin([0, 1])]
     filled = rows[features].fillna(rows[features].median())
-    x = np.column_stack([((filled - filled.mean()) / filled.std(ddof=0)).fillna(0), np.ones(len(rows))])
+    flags = {f"{name}={value}": rows[name] == value for name in text_features for value in rows[name].dropna().unique()}
+    standardized, features = ((filled - filled.mean()) / filled.std(ddof=0)).fillna(0), [*features, *flags]
+    x = np.column_stack([standardized, *flags.values(), np.ones(len(rows))])
     y = rows.response.to_numpy(float)
     weights = len(y) / (2 * np.where(y == 1, y.sum(), (1 - y).sum()))
     penalty = np.diag([1.0] * len(features) + [0.0])
@@ -60,3 +62,13 @@ def odds_ratios(prepared, features):
         p = 1 / (1 + np.exp(-x @ beta))
         beta -= np.linalg.solve((x.T * weights * p * (1 - p)) @ x + penalty, x.T @ (weights * (p - y)) + penalty @ beta)
     return dict(zip([*features, "intercept"], np.exp(beta)))
+
+
+def isotonic(scores, labels):
+    """The distinct scores and their fitted rates: the highest, over all starts, of the lowest mean that spans each."""
+    distinct, places, counts = np.unique(scores, return_inverse=True, return_counts=True)
+    responders, rates = np.bincount(places, labels), np.zeros(len(distinct))
+    for start in range(len(distinct)):
+        means = np.cumsum(responders[start:]) / np.cumsum(counts[start:])
+        rates[start:] = np.maximum(rates[start:], np.minimum.accumulate(means[::-1])[::-1])
+    return distinct, rates

@@ -1,9 +1,12 @@
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from takeup.operators import joins, ranking
 from takeup.session import build_session
+from tests.support import roughened
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +46,15 @@ def tiny_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_data_dir(tiny_data_dir, tmp_path_factory):
+    """The smallest tables with further nulls, repeated rows and one very frequent customer."""
+    folder = tmp_path_factory.mktemp("odd")
+    for path in Path(tiny_data_dir).glob("*.parquet"):
+        pq.write_table(roughened(pq.read_table(path)), folder / path.name)
+    return str(folder)
+
+
 @pytest.fixture
 def many_ranges(monkeypatch):
     """Cut even a few hundred rows into many ranges, as happens to large tables."""

@@ -22,6 +22,7 @@ QUERIES_WITH_ENSEMBLES = [
     modelling.train_and_report,
     modelling.champion_deciles,
     modelling.prepare_train_score,
+    modelling.champion_feature_importance,
 ]
 
 
@@ -71,6 +72,18 @@ def test_one_class_has_no_odds_ratios(spark, tiny_data_dir, tmp_path):
     refusers = read_table(spark, tiny_data_dir, "offers_train").where("response = 0")
     refusers.write.parquet(str(tmp_path / "offers_train.parquet"))
     assert modelling.logistic_odds_ratios(spark, str(tmp_path)).collect() == []
+    assert modelling.category_effects(spark, str(tmp_path)).collect() == []
+
+
+def test_category_effects_equal_newtons_method_on_odd_tables(spark, odd_data_dir):
+    train = read_table(spark, odd_data_dir, "offers_train")
+    preparation = Preparation().fit(train)
+    features = preparation.numeric_features(), preparation.text_features()
+    expected = brute_force.odds_ratios(preparation.transform(train).toPandas(), *features)
+    rows = modelling.category_effects(spark, odd_data_dir).collect()
+    found = {f"{row.feature_name}={row.category}": row.odds_ratio for row in rows}
+    assert found == pytest.approx({name: ratio for name, ratio in expected.items() if "=" in name}, rel=1e-10)
+    assert {row.feature_name for row in rows} == {"branch_code", "occupation", "channel", "city_tier"}
 
 
 def test_a_reloaded_model_scores_the_feed_as_before(spark, tiny_data_dir):
@@ -136,3 +149,15 @@ def test_more_trees_help_training_more_than_validation(spark, data_dir, trained)
     assert {row.n_train + row.n_validation for row in rows} == {_n_labelled(spark, data_dir, "offers_train")}
     assert first.train_auc < last.train_auc and first.validation_auc < last.validation_auc
     assert 0.76 <= last.validation_auc < last.train_auc
+
+
+@slow
+def test_the_champion_relies_on_the_features_that_carry_the_signal(trained):
+    rows = {row.feature_name: row for row in trained[modelling.champion_feature_importance].collect()}
+    reported = trained[modelling.train_and_report].where("model_name = champion").first()
+    assert {row[1:3] for row in rows.values()} == {(reported.champion, reported.n_rows)}
+    assert rows["branch_code"].base_auc == pytest.approx(reported.auc, abs=0.0001)
+    assert sorted(row.rank_no for row in rows.values()) == list(range(1, len(rows) + 1))
+    assert rows["enquiries_6m"].rank_no <= 3 and 0.03 <= rows["enquiries_6m"].importance <= 0.2
+    assert max(rows["app_logins_30d"].rank_no, rows["final_irr"].rank_no) <= 10
+    assert abs(rows["offer_tenor_months"].importance) <= 0.01

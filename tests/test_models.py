@@ -8,14 +8,17 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from takeup import DEFAULTS
 from takeup.operators import classifiers, explanation
 from takeup.operators.fitting import SingleClassError, fit_candidates
 from takeup.operators.preparation import Preparation
 from takeup.operators.response_model import ResponseModel
+from takeup.operators.sampling import stratified_split
 from takeup.operators.scorecard import Scorecard, Term
+from takeup.session import session_conf
 from takeup.sources.versions import VersionedFolder
 from tests import brute_force
-from tests.support import physical_plan, planted_customers
+from tests.support import assert_same_rows, physical_plan, planted_customers
 
 QUICK_CANDIDATES = [
     classifiers.logistic(),
@@ -93,12 +96,84 @@ def test_odds_ratios_are_those_of_the_exact_minimum(train, preparation):
     assert explanation.odds_ratios(model, prepared) == pytest.approx(expected, rel=1e-10)
 
 
-def test_the_last_staged_margin_is_the_models_own(models, preparation, later):
-    model, prepared = models["boosted_depth"], preparation.transform(later)
-    staged = explanation.staged_margins(model, prepared, ["dummy_id"]).toPandas()
-    assert staged.round_no.value_counts().to_dict() == {1: 800, 2: 800, 3: 800}
-    margins = staged[staged.round_no == 3].score.to_numpy()
-    assert 1 / (1 + np.exp(-2 * margins)) == pytest.approx(model.score_prepared(prepared).toPandas().predicted_proba)
+def test_every_category_has_the_effect_of_the_exact_minimum(train):
+    customers = train.selectExpr("*", "IF(dummy_id % 50 = 0, NULL, concat('b', dummy_id % 41)) AS branch_code")
+    preparation = Preparation().fit(customers)
+    prepared = preparation.transform(customers)
+    (model,) = fit_candidates(prepared, preparation, [classifiers.logistic(max_iterations=3)])
+    rows = prepared.dropna(subset="response").toPandas()
+    ratios = brute_force.odds_ratios(rows, preparation.numeric_features(), ["channel", "branch_code"])
+    expected = [
+        (name, value, len(own), int(own.response.sum()), ratios[f"{name}={value}"])
+        for name in ("channel", "branch_code")
+        for value, own in rows.groupby(name)
+    ]
+    assert len(expected) == 2 + 41
+    assert_same_rows(explanation.category_effects(model, prepared).collect(), expected)
+
+
+def test_the_auc_of_a_round_is_that_of_a_model_with_so_many_trees(models, preparation, train, later, many_ranges):
+    prepared = preparation.transform(later.dropna(subset="response")).withColumn("half", F.expr("dummy_id % 2"))
+    (one_tree,) = fit_candidates(preparation.transform(train), preparation, [classifiers.boosted_depth(trees=1)])
+    found = {row[:2]: row[2:] for row in explanation.auc_by_round(models["boosted_depth"], prepared, "half").collect()}
+    assert len(found) == 6
+    for round_no, model in ((1, one_tree), (3, models["boosted_depth"])):
+        rows = model.score_prepared(prepared).where("half = 1").select("dummy_id", "predicted_proba", "response")
+        assert found[round_no, "1"] == pytest.approx((rows.count(), brute_force.auc(rows.collect())))
+
+
+def test_only_the_feature_that_a_stump_splits_on_is_important(preparation, train):
+    split = stratified_split(preparation.transform(train))
+    (stump,) = fit_candidates(split.where("subset = 'train'"), preparation, [classifiers.decision_tree(depth=1)])
+    held_out = split.where("subset = 'validation'")
+    best, *others = explanation.permutation_importance(stump, held_out).collect()
+    auc = brute_force.auc(stump.score_prepared(held_out).select("dummy_id", "predicted_proba", "response").collect())
+    assert best == ("final_irr", held_out.count(), pytest.approx(auc), pytest.approx(auc - 0.5, abs=0.08), 1)
+    assert [(row.feature_name, row.importance) for row in others] == [
+        (name, 0) for name in sorted(stump.encoder.input_columns()) if name != "final_irr"
+    ]
+    shuffled = explanation._with_donors(held_out, ["dummy_id"], best.n_rows)
+    pairs = shuffled.select("dummy_id", "_donor.dummy_id").collect()
+    assert sorted(own for own, _ in pairs) == sorted(donor for own, donor in pairs if donor != own)
+
+
+def test_a_seed_repeats_the_trees_whatever_the_files_and_the_parallelism(spark, preparation, later, tmp_path):
+    scores = []
+    for n_files in (1, 3):
+        planted_customers(spark, 12_000, seed=3).repartition(n_files).write.parquet(str(tmp_path / str(n_files)))
+        settings = ("spark.sql.shuffle.partitions", "spark.sql.leafNodeDefaultParallelism")
+        with session_conf(spark, dict.fromkeys(settings, str(2 * n_files))):
+            prepared = preparation.transform(spark.read.parquet(str(tmp_path / str(n_files))))
+            fitted = fit_candidates(prepared, preparation, QUICK_CANDIDATES[1:])
+        scores.append([model.score(later).select("predicted_proba").collect() for model in fitted])
+    assert scores[0] == scores[1]
+
+
+@pytest.mark.parametrize(
+    ("candidate", "expected"),
+    [
+        (classifiers.logistic(), {"regParam": 1 / 500, "elasticNetParam": 0, "maxIter": 1_000, "weighted": True}),
+        (classifiers.decision_tree(), {"maxDepth": 8, "impurity": "gini", "weighted": True}),
+        (classifiers.random_forest(), {"numTrees": 100, "maxDepth": 12, "featureSubsetStrategy": "sqrt", "seed": 42}),
+        (classifiers.random_forest(), {"weighted": True}),
+        (classifiers.boosted_depth(), {"maxIter": 100, "maxDepth": 6, "stepSize": 0.3, "weighted": False, "seed": 42}),
+        (classifiers.boosted_leaf(), {"maxIter": 100, "maxDepth": 5, "stepSize": 0.1, "weighted": False, "seed": 42}),
+        (classifiers.boosted_leaf(), {"minInstancesPerNode": 20, "maxBins": 255, "lossType": "logistic"}),
+    ],
+)
+def test_the_standard_candidates_have_their_documented_settings(spark, candidate, expected):
+    estimator = candidate.build(500, DEFAULTS.seed)
+    actual = {param.name: value for param, value in estimator.extractParamMap().items()}
+    assert expected.items() <= {**actual, "weighted": estimator.isSet("weightCol")}.items()
+
+
+def test_reasons_are_the_largest_contributions_above_the_mean(spark):
+    weights = {"a": 1.0, "b": -2.0, "c": 1.0, "d": 0.5, "constant": 9.0, "absent": 9.0}
+    scorecard = Scorecard(tuple(Term(i, name, name, False, 0.0, w) for i, (name, w) in enumerate(weights.items())))
+    rows = [(1, 4.0, None, 4.0, 2.0, 0.1), (2, 0.0, 6.0, 0.0, 0.0, 0.1), (3, 2.0, 3.0, 2.0, 4.0, 0.1)]
+    customers = spark.createDataFrame(rows, ["dummy_id", "a", "b", "c", "d", "constant"])
+    reasons = explanation.score_reasons(scorecard, customers).drop("predicted_proba")
+    assert reasons.collect() == [(1, 1, "b", 6), (1, 2, "a", 2), (1, 3, "c", 2), (3, 1, "d", 1)]
 
 
 def test_a_scorecard_fills_logs_parses_and_zeroes(spark):
