@@ -78,10 +78,9 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return qualified(spark, folder)
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Write one JSON document to a new file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file."""
     file_system, location = _locate(spark, path)
-    content = json.dumps(value, indent=2, ensure_ascii=False).encode()
     stream = file_system.create(location, False)
     try:
         stream.write(content)
@@ -89,6 +88,11 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write one JSON document to a new file."""
+    write_bytes(spark, path, json.dumps(value, indent=2, ensure_ascii=False).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one JSON document."""
     file_system, location = _locate(spark, path)
