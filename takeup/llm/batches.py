@@ -11,8 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from takeup.llm import storage
 from takeup.llm.arrays import slices_by_weight
+from takeup.sources import files
 from takeup.sources.scratch import temporary_folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -29,12 +29,11 @@ def _ship_package(spark: SparkSession) -> None:
     package, context = Path(__file__).parents[1], spark.sparkContext
     if context.applicationId in _applications_with_package or not package.is_dir():
         return
-    content, uri = io.BytesIO(), f"{temporary_folder(spark)}/{package.name}.zip"
+    content, uri = io.BytesIO(), f"{temporary_folder(spark)}/{package.name}-sources.zip"
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    with storage.atomic_output(uri) as out:
-        out.write(content.getvalue())
+    files.write_bytes(spark, uri, content.getvalue())
     context.addPyFile(uri)
     _applications_with_package.add(context.applicationId)
 
