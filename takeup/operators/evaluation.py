@@ -50,7 +50,7 @@ def score_curve(scores: DataFrame, keys: Sequence[str], read_once: bool = False)
     """One row per group and distinct score, so that ties enter together and cannot skew a task.
 
     ``n`` counts its rows and ``pos`` its responders. ``cum_n`` and ``cum_pos`` add all higher scores, and
-    ``total_n`` and ``total_pos`` cover the group. Two light passes over the scores come before the real
+    ``total_n`` and ``total_pos`` cover the group. A light pass over the scores comes before the real
     one; for scores that are costly to compute, ``read_once`` stores their counts and passes over those.
     """
     steps = _tally(scores, *keys, "score")

@@ -35,6 +35,7 @@ SAMPLES_PER_RANGE = 20
 _SHORTLIST_ERROR = 0.005
 
 _EXACT_AS_DOUBLE = 2**53
+_PLACE_IN_TASK = 2**33 - 1
 RANGE = "_range"
 
 
@@ -67,10 +68,34 @@ def _crowded(sample: Iterable) -> set:
     return {value for value, n in Counter(sample).items() if n > SAMPLES_PER_RANGE}
 
 
+def _sample_columns(keys: Sequence[str], order: Sequence[str]) -> list[Column]:
+    return [*map(F.col, order[:2]), F.xxhash64(F.lit(0), *keys)]
+
+
+def _sample_and_size(rows: DataFrame) -> tuple[list[Sequence], int]:
+    """A uniform sample in random order and an estimate of the number of rows, from one pass.
+
+    A task keeps its i-th row with a chance of c / i, which needs no count and lets few rows through. Those are
+    then thinned to the chance that the end of the longest task had.
+    """
+    width = shuffle_width(rows.sparkSession)
+    per_task = SAMPLES_PER_RANGE * min(4 * RANGES_PER_TASK, MAX_RANGES / width)
+    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_TASK) + 1
+    drawn = rows.coalesce(width).select(F.rand(0).alias("_draw"), place.alias("_place"), "*")
+    is_kept = F.col("_draw") * F.col("_place") < per_task
+    thinned = drawn.where(is_kept).withColumn("_place", F.max("_place").over(Window.partitionBy())).where(is_kept)
+    sample = sorted(thinned.collect(), key=lambda row: row[0])
+    n_rows = math.ceil(len(sample) * max(1, sample[0][1] / per_task)) if sample else 0
+    return [row[2:] for row in sample], n_rows
+
+
 def _with_range(steps: DataFrame, keys: Sequence[str], order: Sequence[str], sampled: DataFrame) -> DataFrame:
     """Number ranges along the first two columns of the order. A group that is small stays in one piece."""
-    group = F.xxhash64(F.lit(0), *keys)
-    sample = sampled.select(*order[:2], group).collect()
+    return _cut(steps, keys, order, sampled.select(_sample_columns(keys, order)).collect())
+
+
+def _cut(steps: DataFrame, keys: Sequence[str], order: Sequence[str], sample: Sequence[Sequence]) -> DataFrame:
+    group = _sample_columns(keys, order)[-1]
     large_groups = _crowded(row[-1] for row in sample)
     sample = [row for row in sample if row[-1] in large_groups]
 
@@ -120,10 +145,12 @@ def running_totals(
     and ``total_x`` for the row's keys.
 
     The cuts are sampled from ``source``, the rows that ``steps`` aggregates, or else from ``steps`` itself.
-    ``n_rows``, the size of whichever is sampled, saves the pass that counts it.
+    ``n_rows``, the size of whichever is sampled, saves that pass for a small table.
     """
     source = steps if source is None else source
-    n_rows = source.count() if n_rows is None else n_rows
+    sample = None
+    if n_rows is None:
+        sample, n_rows = _sample_and_size(source.select(_sample_columns(keys, order)))
     ordering = [F.desc_nulls_first(order[0]), *order[1:]]
     first, last = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -136,8 +163,10 @@ def running_totals(
             *[F.sum(name).over(group.rowsBetween(first, last)).alias(f"total_{name}") for name in counts],
         )
 
-    fraction = min(1.0, n_ranges * SAMPLES_PER_RANGE / n_rows)
-    steps = _with_range(steps, keys, order, source.sample(fraction, seed=0))
+    if sample is None:
+        steps = _with_range(steps, keys, order, source.sample(min(1.0, n_ranges * SAMPLES_PER_RANGE / n_rows), seed=0))
+    else:
+        steps = _cut(steps, keys, order, sample[: n_ranges * SAMPLES_PER_RANGE])
 
     ranges = Window.partitionBy(*keys).orderBy(RANGE)
     range_sums = steps.groupBy(*keys, RANGE).agg(*[F.sum(name).alias(name) for name in counts])

@@ -8,11 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from takeup.functions.names import quoted
 from takeup.functions.values import array_literal, number, present
 from takeup.operators.evaluation import separation
 from takeup.operators.profiling import per_column
 from takeup.session import for_sketching
 
+# The tasks' sketches are first merged into this many, side by side, and only those into one.
+_SKETCH_BUNDLES = 256
+
 
 def approx_distinct_counts(table: DataFrame, columns: Sequence[str], exact_up_to: int = 2**14) -> DataFrame:
     """``approx_distinct`` per column, leaving out null and NaN, from a theta sketch.
@@ -22,13 +26,18 @@ def approx_distinct_counts(table: DataFrame, columns: Sequence[str], exact_up_to
     hashes, under which 0.0 and -0.0 are one value.
     """
     size_bits = max(4, math.ceil(math.log2(exact_up_to)))
+    if not columns:
+        return per_column(table, columns, lambda source, name: {"approx_distinct": "count(*)"})
+
+    def sketch(name: str) -> Column:
+        value = present(table, name)
+        return F.expr(f"theta_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {size_bits})").alias(name)
 
     def figures(source: DataFrame, name: str) -> dict[str, str]:
-        value = present(source, name)
-        sketch = f"theta_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {size_bits})"
-        return {"approx_distinct": f"theta_sketch_estimate({sketch})"}
+        return {"approx_distinct": f"theta_sketch_estimate(theta_union_agg({quoted(name)}, {size_bits}))"}
 
-    return per_column(for_sketching(table), columns, figures)
+    bundled = for_sketching(table).withColumn("_bundle", F.spark_partition_id() % _SKETCH_BUNDLES)
+    return per_column(bundled.groupBy("_bundle").agg(*map(sketch, columns)), columns, figures)
 
 
 def _accuracy(rank_error: float) -> int:
