@@ -15,7 +15,7 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return offsets
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """``start, start + 1, ...`` for each start and length, end to end."""
     offsets = offsets_of(lengths)
     positions = np.repeat(starts - offsets[:-1], lengths)

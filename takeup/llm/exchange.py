@@ -27,6 +27,8 @@ Addressed = Iterator[tuple[np.ndarray, np.ndarray]]
 # Tuples that a task gathers before it adds up the equal ones.
 COMBINE_ROWS = 500_000
 
+_SHARDS_PER_TASK = 8
+
 
 def matrix_of(*columns: np.ndarray) -> np.ndarray:
     """A matrix of these integer columns."""
@@ -71,7 +73,8 @@ def scatter(rows: DataFrame, emit: Callable[[Batches], Addressed], n_shards: int
     spark, empty = rows.sparkSession, _pack(np.zeros((n_columns, 0), np.uint64), zstandard.ZstdCompressor())
     openers = spark.range(n_shards, numPartitions=1).select("id", F.lit(empty))
     sent = map_batches(rows, blocks, "shard long, block binary").union(openers)
-    return sent.repartition(shuffle_width(spark), "shard").sortWithinPartitions("shard")
+    n_tasks = max(shuffle_width(spark), n_shards // _SHARDS_PER_TASK)
+    return sent.repartition(n_tasks, "shard").sortWithinPartitions("shard")
 
 
 def gather(batches: Batches) -> Iterator[tuple[int, Matrices]]:

@@ -15,7 +15,7 @@ Pairs never leave a task, and a line stops looking at its first match, so near c
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -39,13 +39,14 @@ from takeup.llm.arrays import (
 )
 from takeup.llm.batches import Batches, map_batches, text_bytes, text_chunks
 from takeup.llm.documents import doc_key, has_word, let, texts_of, with_verdicts
-from takeup.llm.vocabulary import Vocabulary, count_words
+from takeup.llm.vocabulary import UNKNOWN, Vocabulary, count_words
 from takeup.llm.words import Words
 from takeup.sources.scratch import materialize, temporary_folder
 
 POSTINGS_PER_SHARD = 500_000
 
-# A word with more postings than this has them cut into pieces. Only that many words can be as frequent.
+# A word with more postings than a piece holds has them cut into several. The list of these words is broadcast,
+# so on a very large corpus the pieces grow until it cannot be longer than its bound.
 POSTINGS_PER_PIECE = 100_000
 MAX_SPLIT_WORDS = 1_000_000
 
@@ -144,6 +145,12 @@ def _bitmaps(members: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     return [np.bitwise_xor.reduceat(np.uint64(1) << (places ^ half), starts) for half in (0, 64)]
 
 
+def _entries(table: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """What a matrix that is sorted by word says of each of these. Its first entry stands for all unlisted ones."""
+    at = np.searchsorted(table[0], words, "right") - 1
+    return table[1:].take(np.where(table[0, at] == words, at, 0), axis=1)
+
+
 @dataclass(frozen=True)
 class _Join:
     """The join at one threshold over the sets in these files."""
@@ -243,40 +250,57 @@ class _Join:
         counted = exchange.scatter(lines.select("address", "size"), prefix_counts, self.n_shards, n_columns=2)
         return dict(map_batches(counted, over_limit, "word long, pieces long").collect())
 
-    def matches(self, lines: DataFrame, crowded: Mapping[int, int], across_pieces: bool) -> DataFrame:
-        """The ``address`` of lines that ``seeks`` marks and that find an earlier, similar line.
-
-        Each line looks in its own piece of a crowded word's list, or with ``across_pieces`` in all of them, and
-        then in no other lists.
-        """
-        table = np.array(sorted({0: 1, **crowded}.items())).T
-        shared_table = lines.sparkSession.sparkContext.broadcast(table)
+    def _matches(self, lines: DataFrame, route: Callable[[np.ndarray], exchange.Addressed], n_shards: int) -> DataFrame:
+        """The ``address`` of the lines that ``seeks`` marks and that meet an earlier, similar line in some shard."""
 
         def post(batches: Batches) -> exchange.Addressed:
-            split_words, piece_counts = shared_table.value
             for chunk in _line_chunks(batches):
-                postings = self._postings(chunk)
-                words = postings[_WORD].view(np.int64)
-                at = np.searchsorted(split_words, words, "right") - 1
-                pieces = np.where(split_words[at] == words, piece_counts[at], 1).view(np.uint64)
-                first_shards, own_pieces = scramble(words) % self.n_shards, scramble(postings[_ADDRESS]) % pieces
-                if not across_pieces:
-                    yield (first_shards + own_pieces) % self.n_shards, postings
-                    continue
-                going = np.flatnonzero(pieces > 1)
-                for step in range(min(self.n_shards, int(pieces.max()))):
-                    piece = (own_pieces[going] + step) % pieces[going]
-                    yield (first_shards[going] + piece) % self.n_shards, postings.take(going, axis=1)
-                    going = going[(postings[_SEEKS, going] > 0) & (pieces[going] > step + 1)]
+                yield from route(self._postings(chunk))
 
         def match(batches: Batches) -> Batches:
             for _, matrices in exchange.gather(batches):
                 yield pa.record_batch({"address": self._matched(np.concatenate(list(matrices), axis=1))})
 
         columns = lines.select("id", "line_no", "size", "address", "seeks")
-        posted = exchange.scatter(columns, post, self.n_shards, _POSTING_COLUMNS)
+        posted = exchange.scatter(columns, post, n_shards, _POSTING_COLUMNS)
         return materialize(map_batches(posted, match, "address long").distinct())
 
+    def within_pieces(self, lines: DataFrame, pieces: Mapping[int, int]) -> DataFrame:
+        """The lines that find a match under one of their words, looking at only their own piece of a crowded one."""
+        table = lines.sparkSession.sparkContext.broadcast(np.array(sorted({UNKNOWN: 1, **pieces}.items()), np.uint64).T)
+
+        def route(postings: np.ndarray) -> exchange.Addressed:
+            (n_pieces,) = _entries(table.value, postings[_WORD])
+            own_piece = scramble(postings[_ADDRESS]) % n_pieces
+            yield (scramble(postings[_WORD]) % self.n_shards + own_piece) % self.n_shards, postings
+
+        return self._matches(lines.withColumn("seeks", F.lit(True)), route, self.n_shards)
+
+    def across_pieces(self, lines: DataFrame, pieces: Mapping[int, int], parties: Mapping[int, int]) -> DataFrame:
+        """The lines that ``seeks`` marks and that find a match in any piece of a crowded word's list.
+
+        They travel in ``parties`` of bounded size, and each pair of a piece and a party is a shard of its own.
+        """
+        entries, n_shards = [(UNKNOWN, 0, 0, 0)], 0
+        for word, n_pieces in sorted(pieces.items()):
+            entries.append((word, n_shards, n_pieces, parties.get(word, 1)))
+            n_shards += n_pieces * parties.get(word, 1)
+        table = lines.sparkSession.sparkContext.broadcast(np.array(entries, np.uint64).T)
+
+        def route(postings: np.ndarray) -> exchange.Addressed:
+            first_shard, n_pieces, n_parties = _entries(table.value, postings[_WORD]).view(np.int64)
+            draws = (scramble(postings[_ADDRESS]) >> 1).view(np.int64)
+            for seeks, copies in ((False, n_parties), (True, n_pieces * (postings[_SEEKS] > 0))):
+                for part in slices_by_weight(copies, _PAIRS_PER_STEP):
+                    sent, copy_no = part.start + row_numbers(copies[part]), ranges(0, copies[part])
+                    piece = copy_no if seeks else draws[sent] % n_pieces[sent]
+                    party = draws[sent] % n_parties[sent] if seeks else copy_no
+                    copied = postings.take(sent, axis=1)
+                    copied[_SEEKS] = seeks
+                    yield first_shard[sent] + piece * n_parties[sent] + party, copied
+
+        return self._matches(lines, route, n_shards)
+
 
 def _kept_lines(docs: DataFrame, threshold: float) -> DataFrame:
     """For each document ``key`` that keeps any: the numbers of its ``kept`` lines with a word."""
@@ -294,12 +318,12 @@ def _kept_lines(docs: DataFrame, threshold: float) -> DataFrame:
     n_shards = max(spark.sparkContext.defaultParallelism, math.ceil(n_postings / POSTINGS_PER_SHARD))
 
     join = _Join(sets, Fraction(threshold).limit_denominator(10_000), n_shards)
-    crowded = join.crowded_words(lines, max(POSTINGS_PER_PIECE, math.ceil(n_postings / MAX_SPLIT_WORDS)))
-    crowded = {word: min(pieces, n_shards) for word, pieces in crowded.items()}
-    matched = join.matches(lines.withColumn("seeks", F.lit(True)), crowded, across_pieces=False)
-    if crowded:
+    limit = max(POSTINGS_PER_PIECE, math.ceil(n_postings / MAX_SPLIT_WORDS))
+    pieces = join.crowded_words(lines, limit)
+    matched = join.within_pieces(lines, pieces)
+    if pieces:
         marked = lines.join(matched.withColumn("seeks", F.lit(False)), "address", "left").fillna({"seeks": True})
-        matched = matched.union(join.matches(marked, crowded, across_pieces=True))
+        matched = matched.union(join.across_pieces(marked, pieces, join.crowded_words(marked.where("seeks"), limit)))
 
     kept = lines.join(matched, "address", "anti").groupBy("id", "digest").agg(F.collect_list("line_no").alias("kept"))
     return kept.select(F.struct("id", "digest").alias("key"), F.col("kept").cast("array<int>"))
