@@ -7,8 +7,6 @@ only the customers that it brings.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from takeup.functions.classification import PREDICTED_CLASS, PROBABILITY, has_label

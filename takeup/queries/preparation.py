@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,13 +160,17 @@ def features_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each out-of-time row as the logistic model sees it: prepared, filled, standardised and one-hot coded."""
+    """Each out-of-time row as the logistic model sees it: prepared, filled, standardised and one-hot coded.
+
+    There is a slot for every branch, so a row lists only the ``slots`` that it uses, with their ``values``.
+    """
     train, oot = read_table(spark, data_dir, "offers_train"), read_table(spark, data_dir, "offers_oot")
     preparation = Preparation().fit(train)
     labelled = preparation.transform(train.where(has_label(LABEL)))
     encoder = encoding.FeatureEncoder(preparation.numeric_features(), preparation.text_features()).fit(labelled)
     encoded = encoder.for_linear_models().transform(preparation.transform(oot))
-    return encoded.select(ID, vector_to_array(F.col(encoding.FEATURES)).alias(encoding.FEATURES))
+    vectors = encoded.select(ID, F.unwrap_udt(encoding.FEATURES).alias("vector")).select(ID, "vector.*")
+    return vectors.selectExpr(ID, "coalesce(indices, sequence(0, size(values) - 1)) AS slots", "values")
 
 
 def run_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

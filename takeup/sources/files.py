@@ -38,6 +38,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path. Some file systems fail on a path that leads through a file."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder. A folder that does not exist has none."""
     file_system, location = _locate(spark, folder)

@@ -52,6 +52,8 @@ class VersionedFolder:
         def is_free(number: int) -> bool:
             return not files.exists(self.spark, self._marker(number))
 
+        if not files.is_folder(self.spark, self.path):
+            return 0
         limit = 1
         while not is_free(limit):
             limit *= 2
@@ -136,6 +138,8 @@ class SnapshotTable(VersionedFolder):
         """
         with self.publish() as version:
             earlier = self.latest()
+            if earlier and "parts" not in earlier.facts:
+                raise ValueError(f"{self.path} was written whole; merge its rows into a new table")
             parts, lists = (earlier.facts["parts"], earlier.facts["precedences"]) if earlier else ([], [])
             lists = lists + [list(columns) for columns in precedences if list(columns) not in lists]
             if earlier:

@@ -2,7 +2,6 @@
 
 import math
 
-import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import Observation

@@ -177,5 +177,8 @@ def test_gaps_and_vectors_of_the_real_tables_equal_pandas(spark, tiny_data_dir):
         counts = known[name].value_counts()
         for value in sorted(counts.index, key=lambda value: (-counts[value], value)):
             expected[f"{name}={value}"] = (later[name] == value).astype(float)
-    vectors = [row.features for row in queries.feature_vectors(spark, tiny_data_dir).collect()]
+    vectors = np.zeros(expected.shape)
+    rows = queries.feature_vectors(spark, tiny_data_dir).collect()
+    for vector, (_, slots, values) in zip(vectors, rows, strict=True):
+        vector[slots] = values
     np.testing.assert_allclose(vectors, expected.to_numpy(), atol=1e-9)
