@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -86,8 +86,8 @@ def groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in order of appearance, and each value's place among them."""
-    encoded = pa.array(values).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    places, distinct = pd.factorize(values, size_hint=len(values) // 4)
+    return distinct, places
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -217,7 +217,7 @@ class _Join:
             return np.array([own, other])[:, (ids[other] < ids[own]) | (line_nos[other] < line_nos[own])]
 
         def verify(pairs: np.ndarray) -> None:
-            _, firsts = np.unique(lines[pairs[0]].astype(np.int64) * len(matched) + lines[pairs[1]], return_index=True)
+            _, firsts = np.unique(lines[pairs[0]] * len(matched) + lines[pairs[1]], return_index=True)
             pairs = pairs[:, firsts]
             matched[lines[pairs[0, self._verify(addresses[pairs], sizes[pairs])]]] = True
 

@@ -48,7 +48,7 @@ def _classes(tiles: np.ndarray, known: np.ndarray, linked: Callable) -> tuple[np
     classes and then closed. A tile is done once its open rows are of one class, so near copies cost one pass.
     """
     size = len(tiles)
-    start = factorize(hash_rows([tiles, known]))[1].astype(np.int64)
+    start = factorize(hash_rows([tiles, known]))[1]
     merged_into, weights, n_links = np.arange(size), np.bincount(start), np.zeros(size, np.int64)
     rows, classes = np.arange(size), start
     while len(rows):
