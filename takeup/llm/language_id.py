@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from takeup.llm import gru
-from takeup.llm.arrays import offsets_of, ranges, row_numbers
+from takeup.llm.arrays import offsets_of, ranges, row_numbers, runs
 from takeup.llm.batches import Batches, map_batches, text_bytes, text_chunks
 from takeup.llm.documents import text_or_empty, texts_of
 from takeup.llm.examples import sample_texts
@@ -44,19 +44,44 @@ class LanguageIdentifier:
     languages: tuple[str, ...]
     network: gru.Network
 
-    def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
-        """For each text, the mean over all its bytes of each language's probability; zeros for an empty one."""
+    def _read(self, texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For some windows at a time, in order: the text of each, and the probabilities at all their positions."""
         data, offsets = _joined(texts)
         n_windows = -(-np.diff(offsets) // READING_WINDOW)
         owners = row_numbers(n_windows)
-        starts = offsets[owners] + READING_WINDOW * ranges(np.zeros_like(n_windows), n_windows)
-        totals = np.zeros((len(texts), len(self.languages)))
+        starts = offsets[owners] + READING_WINDOW * ranges(0, n_windows)
         for first in range(0, len(starts), WINDOWS_AT_ONCE):
             part = slice(first, first + WINDOWS_AT_ONCE)
             windows = _windows(data, starts[part], offsets[owners[part] + 1], READING_WINDOW)
-            np.add.at(totals, owners[part], gru.label_positions(self.network, windows).sum(axis=0).T)
+            yield owners[part], gru.label_positions(self.network, windows)
+
+    def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
+        """For each text, the mean over all its bytes of each language's probability; zeros for an empty one."""
+        totals = np.zeros((len(texts), len(self.languages)))
+        for owners, by_position in self._read(texts):
+            np.add.at(totals, owners, by_position.sum(axis=0).T)
         return totals / np.maximum(totals.sum(axis=1, keepdims=True), 0.5)
 
+    def spans(self, docs: DataFrame) -> DataFrame:
+        """Where the language changes: ``doc_id``, ``start``, ``end`` and ``lang`` of each run of equal byte labels.
+
+        Positions count UTF-8 bytes from 0, the end excluded. A null or empty text has no spans.
+        """
+
+        def labelled(batches: Batches) -> Batches:
+            for chunk in text_chunks(batches):
+                texts = text_bytes(chunk)
+                labels = np.concatenate([found.argmax(axis=1).T[found.any(axis=1).T] for _, found in self._read(texts)])
+                offsets = _joined(texts)[1]
+                owners = row_numbers(np.diff(offsets))
+                firsts, lengths = runs(owners, labels)
+                starts, names = firsts - offsets[owners[firsts]], pa.array(self.languages).take(labels[firsts])
+                doc_ids = chunk["doc_id"].take(owners[firsts])
+                yield pa.record_batch({"doc_id": doc_ids, "start": starts, "end": starts + lengths, "lang": names})
+
+        texts = texts_of(docs).where((F.col("text") != "") & F.lit(bool(self.languages)))
+        return map_batches(texts, labelled, "doc_id long, start long, end long, lang string")
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, ``lang_pred``, and that language's pooled probability as ``score``.
 

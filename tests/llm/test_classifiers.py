@@ -100,6 +100,14 @@ def test_all_positions_of_a_long_text_are_pooled(identifier):
     assert among_others == pytest.approx(alone, abs=1e-6)
 
 
+def test_spans_show_where_a_text_changes_its_language(spark, identifier):
+    first, second = _speech("fw", 1, 30), _speech("ru", 2, 30)
+    spans = sorted(identifier.spans(table(spark, [(1, first + second), (2, None)])).collect())
+    labels = [span.lang for span in spans for _ in range(span.start, span.end)]
+    truth = ["fw"] * len(first) + ["ru"] * len(second.encode())
+    assert np.mean([label == true for label, true in zip(labels, truth, strict=True)]) > 0.85
+
+
 def test_texts_without_letters_are_undetermined(spark, identifier):
     rows = identifier.identify(table(spark, ODD_ROWS)).collect()
     letterless = [doc_id for doc_id, text in ODD_ROWS if not any(map(str.isalpha, text or ""))]
