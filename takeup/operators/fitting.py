@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Model
@@ -18,6 +19,9 @@ from takeup.operators.response_model import ResponseModel
 from takeup.operators.sampling import CLASSES, DRAW, balanced_weights, class_sizes, lay_out, per_class
 from takeup.session import concurrently
 
+# A pass of a linear learner only adds up, which is so cheap that a small table is best read by few tasks.
+MIN_ROWS_PER_LINEAR_TASK = 25_000
+
 
 class SingleClassError(ValueError):
     """The training rows do not hold both responders and non-responders."""
@@ -69,6 +73,8 @@ def fit_candidates(
     def fit_kind(linear: bool) -> list[ResponseModel]:
         encoder = for_trees.for_linear_models() if linear else for_trees
         examples = training_examples(encoder, labelled, label, sizes).checkpoint()
+        if linear:
+            examples = examples.coalesce(math.ceil(n_rows / MIN_ROWS_PER_LINEAR_TASK))
 
         def fit(candidate: Candidate) -> ResponseModel:
             classifier = candidate.build(n_rows, preparation.settings.seed).fit(examples)

@@ -26,8 +26,9 @@ DRAW = "_draw"
 _DRAW_BITS = 63
 _BITS_PER_PASS = 12
 
-# Fitting runs hundreds of short jobs, in each of which a task must have enough rows to earn its launch.
-MIN_ROWS_PER_TASK = 2_500
+# Fitting runs hundreds of short jobs, in each of which a task must have enough rows to earn its launch. So the
+# number of tasks grows with the square root of the rows, until tasks reach their full size.
+MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 # A customer with more rows in one class than this has them spread over all tasks.

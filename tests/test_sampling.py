@@ -58,7 +58,8 @@ def test_a_customer_with_a_third_of_the_rows_is_spread_and_features_do_not_move_
     raw = spark.range(45_000).selectExpr(*keys, "id % 5000 AS x")
     split = sampling.stratified_split(raw).withColumn("task", F.spark_partition_id())
     sizes = dict(split.groupBy("task").count().collect())
-    assert max(sizes.values()) < 1.3 * 45_000 / len(sizes) and len(sizes) == 5
+    assert max(sizes.values()) < 1.3 * 45_000 / len(sizes)
+    assert len(sizes) == math.isqrt(45_000 // sampling.MIN_ROWS_PER_TASK)
     assert Counter(split.select("dummy_id", "response", "subset").collect()) == _split(raw.drop("x"))
 
 
