@@ -50,7 +50,7 @@ POSTINGS_PER_SHARD = 500_000
 POSTINGS_PER_PIECE = 100_000
 MAX_SPLIT_WORDS = 1_000_000
 
-_TOKENS_PER_CHUNK = 2_000_000
+_TOKENS_PER_CHUNK = 1_000_000
 _TOKENS_PER_CHECK = 500_000
 _PAIRS_PER_STEP = 200_000
 
