@@ -1,7 +1,8 @@
 """From raw documents to token files: quality rules, near duplicates, benchmark passages, the mixture, token ids.
 
 Run it with ``python corpus_pipeline.py DATA_DIR OUTPUT_DIR``. DATA_DIR holds ``documents.parquet`` and
-``benchmark.parquet``. OUTPUT_DIR, which all executors must share, gets each stage's result and the token files.
+``benchmark.parquet``. OUTPUT_DIR, which all executors must share, gets a folder named after the application, with
+each stage's result and the token files.
 """
 
 from __future__ import annotations
