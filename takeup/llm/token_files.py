@@ -15,6 +15,8 @@ from __future__ import annotations
 import itertools
 import math
 import os
+import re
+import string
 from pathlib import Path
 
 import numpy as np
@@ -38,6 +40,11 @@ _BYTES_PER_CALL = 64 << 10
 _TOKENS_PER_BATCH = 1 << 20
 _PROBE = "It's a  test,\tof 12 Words.\n\nÉtude ( again ) \r\nend "
 
+# A plain word has only letters of ASCII and Latin-1, and perhaps one closing mark.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_CLOSING_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_CLOSING_MARKS}]?)")
+
 
 def _load_tokenizer(definition: str) -> Tokenizer:
     # A task has one core, so the library's own threads would only compete with the other tasks.
@@ -54,21 +61,54 @@ class _TextEncoder:
     def __init__(self, tokenizer: Tokenizer, dtype: str) -> None:
         self._tokenizer, self._type = tokenizer, pa.list_(pa.from_numpy_dtype(np.dtype(dtype)))
 
+    def _ids_of(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         encoded = [pa.array([], self._type)]
         for part in slices_by_weight(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
             strings = [text.decode(errors="replace") for text in texts[part].cast(pa.binary()).to_numpy(False)]
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            encoded.append(pa.array([encoding.ids for encoding in encodings], self._type))
+            encoded.append(pa.array(self._ids_of(strings), self._type))
         return pa.concat_arrays(encoded)
 
 
 class _WordEncoder(_TextEncoder):
-    """Hands each distinct word to the tokenizer once, and puts texts together from the words it remembers."""
+    """Hands each distinct word to the tokenizer once, and puts texts together from the words it remembers.
+
+    Normalising and splitting a word takes three times as long as encoding it. So a plain word goes straight to
+    the tokenizer's model, each letter spelled as those steps spell it, unless a trial shows that this changes ids.
+    """
 
     def __init__(self, tokenizer: Tokenizer, dtype: str) -> None:
         super().__init__(tokenizer, dtype)
         self._words, self._ids = pa.array([], pa.string()), pa.array([], self._type)
+        self._tokenize = tokenizer.model.tokenize
+        self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
+        marks = ["", *_CLOSING_MARKS]
+        self._mark_ids = dict(zip(marks, super()._ids_of(marks)))
+
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        stems = [stem for part in (*_LETTERS, *added) for stem in (part, f"{part}ab", f"Ab{part}")]
+        trial = [stem + mark for stem in stems for mark in marks]
+        self._skips_steps = self._ids_skipping_steps(trial) == super()._ids_of(trial)
+
+    def _as_the_model_sees(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+
+    def _ids_skipping_steps(self, words: list[str]) -> list[list[int]]:
+        matches = list(map(_PLAIN_WORD.fullmatch, words))
+        others = iter(super()._ids_of([word for word, plain in zip(words, matches) if not plain]))
+        return [
+            [token.id for token in self._tokenize(plain[1].translate(self._spelling))] + self._mark_ids[plain[2]]
+            if plain
+            else next(others)
+            for plain in matches
+        ]
+
+    def _ids_of(self, texts: list[str]) -> list[list[int]]:
+        return self._ids_skipping_steps(texts) if self._skips_steps else super()._ids_of(texts)
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
         # Frequent words tend to come early, so it is the latest words that are forgotten.

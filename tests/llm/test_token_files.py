@@ -1,11 +1,12 @@
 """Token files hold exactly what the tokenizer gives, in the documented layout."""
 
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from takeup.llm import token_files
 from takeup.llm.token_files import read_token_files, write_token_files
@@ -56,6 +57,22 @@ def test_forgetting_words_changes_no_id(monkeypatch):
         assert encoder.encode(texts[start : start + 2]).to_pylist() == [encoding.ids for encoding in expected]
 
 
+@pytest.mark.parametrize("change", [None, "added word", "marks stay attached"])
+def test_plain_words_skip_the_first_steps_only_where_that_changes_no_id(change):
+    tokenizer, rng = Tokenizer.from_file(_tokenizer_file("word_bpe_49k.json")), random.Random(0)
+    if change == "added word":
+        tokenizer.add_tokens(["zuzu"])
+    elif change:
+        tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    parts = [*map(chr, range(0x180)), *".,;:!? " * 12, *" " * 60, "zuzu", "'s", "\u0301"]
+    texts = [*TRICKY, *("".join(rng.choices(parts, k=300)) for _ in range(300))]
+
+    encoder = token_files._WordEncoder(tokenizer, "<u2")
+    expected = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert encoder.encode(pa.array(texts)).to_pylist() == [encoding.ids for encoding in expected]
+    assert encoder._skips_steps == (change is None)
+
+
 def test_an_empty_table_gives_an_empty_folder_that_is_not_overwritten(spark, tmp_path):
     arguments = table(spark, []), str(tmp_path / "tokens"), _tokenizer_file("word_bpe_49k.json"), 1
     assert write_token_files(*arguments)["n_tokens"] == 0
