@@ -13,7 +13,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import numpy as np
@@ -33,6 +33,13 @@ from takeup.llm.words import Words
 from takeup.operators.joins import Lookup
 from takeup.sources.scratch import materialize, temporary_folder
 
+MAX_MISS_CHANCE = 1e-6
+SIGNATURE_SYMBOLS = 128
+
+# Keys of this many bits seldom meet by chance, even among ten billion documents.
+KEY_BITS = 40
+_MAX_KEY_SYMBOLS = 5
+
 # What a task holds of one bucket, of one group of candidates, and of the keys that it counts.
 SIGNATURES_PER_PIECE = 4_096
 SHINGLES_PER_PIECE = 1_000_000
@@ -52,22 +59,37 @@ _NODE = "struct<id: long, digest: long>"
 class MinHashIndex:
     """The similarity that links documents, and the shape of the signatures that find the links.
 
-    A signature has ``chunks`` times ``chunk_length`` symbols of ``bits`` bits. With the defaults, a pair whose
-    similarity is exactly 0.85 lies beyond the distance threshold once in five million times, and one of 0.8 once
-    in 3,500; see :meth:`miss_chance`.
+    A signature has ``chunks`` times ``chunk_length`` symbols of ``bits`` bits. What is not given follows from the
+    threshold: the longest, and so most selective, chunks at which a pair just on it is missed with a chance of
+    ``MAX_MISS_CHANCE`` at most. That is 21 chunks of six 8-bit symbols for 0.85, and 25 of five 10-bit symbols
+    for 0.8. A threshold too low for any shape is an error; see :meth:`miss_chance`.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    bits: int = 8
-    chunks: int = 21
-    chunk_length: int = 6
+    bits: int | None = None
+    chunks: int | None = None
+    chunk_length: int | None = None
     chunk_errors: int = 1
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 1 <= self.bits <= 8 and 0 <= self.chunk_errors < self.chunk_length):
-            raise ValueError(f"need a threshold in (0, 1], 1 to 8 bits, and fewer errors than a chunk is long: {self}")
+        if self.chunk_length is None:
+            object.__setattr__(self, "chunk_length", self._longest_safe_chunk())
+        if not (0 < self.threshold <= 1 and 0 <= self.chunk_errors < self.chunk_length):
+            raise ValueError(f"need a threshold in (0, 1], and fewer errors than a chunk is long: {self}")
+        if self.chunks is None:
+            object.__setattr__(self, "chunks", SIGNATURE_SYMBOLS // self.chunk_length)
+        if self.bits is None:
+            object.__setattr__(self, "bits", min(16, math.ceil(KEY_BITS / (self.chunk_length - self.chunk_errors))))
+        if not (1 <= self.bits <= 16 and self.chunks >= 1 and self.shingle_words >= 1):
+            raise ValueError(f"need 1 to 16 bits, a chunk, and a word in a shingle: {self}")
+
+    def _longest_safe_chunk(self) -> int:
+        for chunk_length in range(self.chunk_errors + _MAX_KEY_SYMBOLS, self.chunk_errors, -1):
+            if replace(self, chunk_length=chunk_length).miss_chance(self.threshold) <= MAX_MISS_CHANCE:
+                return chunk_length
+        raise ValueError(f"signatures this short would miss pairs of similarity {self.threshold}; ask for more chunks")
 
     @property
     def length(self) -> int:
@@ -79,6 +101,10 @@ class MinHashIndex:
         """Any two signatures that differ in at most this many symbols share a key."""
         return self.chunks * (self.chunk_errors + 1) - 1
 
+    @property
+    def _symbol_type(self) -> np.dtype:
+        return np.min_scalar_type(2**self.bits - 1)
+
     def miss_chance(self, similarity: float) -> float:
         """The chance that two sets of this Jaccard similarity get signatures beyond ``max_distance``."""
         differ, n = (1 - similarity) * (1 - 2.0**-self.bits), self.length
@@ -110,7 +136,7 @@ class MinHashIndex:
             sets = np.flatnonzero(np.diff(inside))
             starts = inside[sets]
             least[:, sets] = np.minimum(least[:, sets], [np.minimum.reduceat(block * a, starts) for a in factors])
-        return np.ascontiguousarray(least.T & (2**self.bits - 1), np.uint8)
+        return np.ascontiguousarray(least.T & (2**self.bits - 1), self._symbol_type)
 
     def keys(self, signatures: np.ndarray) -> np.ndarray:
         """For each signature, a hash of every chunk with every choice of ``chunk_errors`` symbols left out."""
@@ -120,7 +146,7 @@ class MinHashIndex:
         return np.hstack([hash_rows([label, *(chunks[..., i] for i in kept)]) for label, kept in zip(labels, choices)])
 
     def _matrix(self, signatures: pa.Array) -> np.ndarray:
-        return np.frombuffer(b"".join(signatures.to_numpy(False)), np.uint8).reshape(-1, self.length)
+        return np.frombuffer(b"".join(signatures.to_numpy(False)), self._symbol_type).reshape(-1, self.length)
 
     def _close(self, signatures: pa.Array, _: np.ndarray) -> Callable:
         symbols = self._matrix(signatures)

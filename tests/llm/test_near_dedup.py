@@ -46,10 +46,12 @@ def test_near_copies_cost_a_linear_number_of_tests():
     assert len(set(classes)) == 4 and sum(tested) < 5 * 3_000
 
 
-@pytest.mark.parametrize("index", [MinHashIndex(), MinHashIndex(bits=2, chunks=5, chunk_length=12, chunk_errors=2)])
+@pytest.mark.parametrize(
+    "index", [MinHashIndex(), MinHashIndex(0.85), MinHashIndex(bits=2, chunks=5, chunk_length=12, chunk_errors=2)]
+)
 def test_signatures_within_the_distance_always_share_a_key(index):
     rng = np.random.default_rng(0)
-    signature = rng.integers(2**index.bits, size=index.length, dtype=np.uint8)
+    signature = rng.integers(2**index.bits, size=index.length, dtype=np.uint16)
 
     def shares_key(places):
         other = signature.copy()
@@ -64,19 +66,28 @@ def test_signatures_within_the_distance_always_share_a_key(index):
         assert shares_key(places[1:]) and not shares_key(places)
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.85])
 @pytest.mark.parametrize("n_words", [70, 40_000])
-def test_signature_distances_follow_the_binomial_law(n_words):
-    index, base, deviations = MinHashIndex(), np.arange(n_words), []
+def test_signature_distances_follow_the_binomial_law(n_words, threshold):
+    index, base, deviations = MinHashIndex(threshold), np.arange(n_words), []
     for seed in range(300 if n_words < 100 else 25):
         text = " ".join(map(str, base + seed * n_words))
         pair = [text, edited(text, seed, n_words // 60)]
         left, right = map(brute_force.shingles, pair)
-        chance = (1 - len(left & right) / len(left | right)) * 255 / 256
+        chance = (1 - len(left & right) / len(left | right)) * (1 - 2**-index.bits)
         first, _, second = index.signatures(*index.shingle_sets([pair[0].encode(), b"", pair[1].encode()]))
         spread = (index.length * chance * (1 - chance)) ** 0.5
         deviations.append((np.count_nonzero(first != second) - index.length * chance) / spread)
     assert abs(np.mean(deviations)) < 3.5 / len(deviations) ** 0.5 and np.std(deviations) < 1.3
-    assert [index.miss_chance(0.85), index.miss_chance(0.8)] == pytest.approx([1 / 5_000_000, 1 / 3_500], rel=0.02)
+
+
+def test_the_shape_of_a_signature_follows_the_threshold():
+    strict, usual = MinHashIndex(0.85), MinHashIndex(0.8)
+    assert [(index.chunks, index.chunk_length, index.bits) for index in (strict, usual)] == [(21, 6, 8), (25, 5, 10)]
+    assert [strict.miss_chance(0.85), strict.miss_chance(0.8)] == pytest.approx([1 / 5_000_000, 1 / 3_500], rel=0.02)
+    assert all(MinHashIndex(percent / 100).miss_chance(percent / 100) <= 1e-6 for percent in range(20, 101))
+    with pytest.raises(ValueError, match="would miss pairs"):
+        MinHashIndex(0.05)
 
 
 def _corpus():
@@ -101,6 +112,16 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, in_pieces):
     assert_same_rows(actual, brute_force.near_duplicates(rows, 0.85))
 
 
+@pytest.mark.parametrize("threshold", [0.6, 0.8])
+def test_pairs_just_on_the_threshold_are_linked_and_those_just_below_are_not(spark, threshold):
+    rows, expected = [], []
+    for pair in range(400):
+        whole, n_shared = [f"{pair}-{place}" for place in range(54)], round(50 * threshold) - pair % 2
+        rows += [(2 * pair, " ".join(whole)), (2 * pair + 1, " ".join(whole[: n_shared + 4]))]
+        expected += [(2 * pair, 50, 2 * pair, True), (2 * pair + 1, n_shared, 2 * pair + pair % 2, pair % 2 == 1)]
+    assert_same_rows(near_duplicate_components(table(spark, rows), MinHashIndex(threshold)).collect(), expected)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = table(spark, [*ODD_ROWS, (None, "One")])
     result = drop_near_duplicates(docs)
