@@ -35,8 +35,8 @@ _TYPES_BY_WIDTH = ("BIGINT", "DOUBLE", "STRING")
 _INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 _FLOAT_TEXT = r"\A *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
-# Fields that either have no quote, or are enclosed in quotes and double those inside.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# A field is enclosed in quotes and doubles those inside, or else no pair of its quotes spans a comma or line break.
+_FIELD = r'(?:"(?:[^"]++|"")*+"(?=,|\z)|(?:[^",]++|"[^",\n]*+")*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
@@ -72,9 +72,9 @@ def read_csv(
     data = headers.attach(records, ["file_name"]).where("line_no > header.line_no")
     split = data.select("*", computed_once(F.expr(split_fields("line_text"))).alias("fields"))
 
-    # Two stray quotes would make one record of all the lines between them.
-    fault = f"""CASE WHEN contains(line_text, '\\n') AND NOT {matches("line_text", _WELL_QUOTED)}
-                     THEN 'has a quote that is not closed'
+    # Two stray quotes would make one field of all the fields and lines between them.
+    fault = f"""CASE WHEN contains(line_text, '"') AND NOT {matches("line_text", _WELL_QUOTED)}
+                     THEN 'has a quote that is not closed within its field'
                      WHEN size(fields) > {len(names)} THEN 'has more fields than the header' END"""
     tokens = ", ".join(text_literal(token) for token in ("", *missing_tokens))
     texts = [f"IF(get(fields, {i}) IN ({tokens}), NULL, get(fields, {i}))" for i in range(len(names))]

@@ -76,6 +76,7 @@ def test_a_large_file_is_split_although_its_notes_run_over_lines(spark, tmp_path
     [
         (['4,"open,30'], "in or before line 5 is not closed"),
         (['4,"open,30', "5,fine,30", '6,"open too,30'], "line 5 has a quote that is not closed"),
+        (['4,5" disk,30"'], "line 5 has a quote that is not closed"),
         (["4,a,b,30"], "line 5 has more fields than the header"),
     ],
 )
@@ -85,6 +86,12 @@ def test_a_broken_line_stops_the_load_and_is_named(spark, tmp_path, lines, compl
         read_csv(spark, str(tmp_path / "broken.csv"))
 
 
+def test_quotes_that_pair_up_inside_a_bare_field_are_text(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text('id,note,more\n1,said "yes" twice,"a,b"\n2,"no" at first,"two\nlines"\n')
+    rows = read_csv(spark, str(tmp_path / "notes.csv")).collect()
+    assert sorted(rows) == [(1, 'said "yes" twice', "a,b"), (2, '"no" at first', "two\nlines")]
+
+
 def test_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,age\n1,30\n")
     (tmp_path / "b.csv").write_text("age,id\n30,2\n")
