@@ -7,13 +7,16 @@ each shard one block at a time, which Spark shuffles like any other row. A *matr
 
 from __future__ import annotations
 
+import functools
 import itertools
+import math
 import operator
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,41 +30,50 @@ Addressed = Iterator[tuple[np.ndarray, np.ndarray]]
 # Tuples that a task gathers before it adds up the equal ones.
 COMBINE_ROWS = 500_000
 
+# With more shards than this, a task's block for one of them would hold only a few dozen tuples.
+MAX_FAN_OUT = 8_192
+
 _SHARDS_PER_TASK = 8
 
+# A shorter plane does not pay for a code table of its own.
+_MIN_PLANE_BYTES = 512
+
 
 def matrix_of(*columns: np.ndarray) -> np.ndarray:
     """A matrix of these integer columns."""
     return np.array(columns, dtype=np.uint64)
 
 
+def _planes(matrix: np.ndarray) -> np.ndarray:
+    """A view of the matrix by column, byte position and tuple."""
+    return matrix.view(np.uint8).reshape(*matrix.shape, 8).swapaxes(1, 2)
+
+
+@functools.lru_cache
+def _planes_in_use(widths: bytes) -> tuple[np.ndarray, ...]:
+    return np.nonzero(np.arange(8) < np.frombuffer(widths, np.uint8)[:, None])
+
+
 def _pack(matrix: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """Compress each byte position of each column by itself, leaving out those that are zero throughout."""
-    widths = [max(1, (int(largest).bit_length() + 7) // 8) for largest in matrix.max(axis=1, initial=0)]
-    stream, parts = compressor.compressobj(matrix.shape[1] * sum(widths)), [bytes([len(widths), *widths])]
-    for column, width in zip(matrix, widths):
-        for byte in range(width):
-            parts.append(stream.compress(column.view(np.uint8)[byte::8].copy()))
-            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-    return b"".join([*parts, stream.flush()])
+    widths = bytes(max(1, (largest.bit_length() + 7) // 8) for largest in matrix.max(axis=1, initial=0).tolist())
+    header, planes = bytes([len(widths)]) + widths, np.ascontiguousarray(_planes(matrix)[_planes_in_use(widths)])
+    if matrix.shape[1] < _MIN_PLANE_BYTES:
+        return header + compressor.compress(planes.tobytes())
+    stream = compressor.compressobj(planes.size)
+    parts = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([header, *parts, stream.flush()])
 
 
 def _unpack(block: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
     widths = block[1 : 1 + block[0]]
     planes = np.frombuffer(decompressor.decompress(block[1 + block[0] :]), np.uint8).reshape(sum(widths), -1)
-    matrix, remaining = np.zeros((len(widths), planes.shape[1]), np.uint64), iter(planes)
-    for column, width in zip(matrix, widths):
-        for byte in range(width):
-            column.view(np.uint8)[byte::8] = next(remaining)
+    matrix = np.zeros((len(widths), planes.shape[1]), np.uint64)
+    _planes(matrix)[_planes_in_use(widths)] = planes
     return matrix
 
 
-def scatter(rows: DataFrame, emit: Callable[[Batches], Addressed], n_shards: int, n_columns: int) -> DataFrame:
-    """Bring tuples together by shard. ``emit`` yields, for a task's rows, shard numbers with their matrix.
-
-    Every shard also gets an empty matrix, so that each is gathered, and whatever it stores exists.
-    """
-
+def _send(rows: DataFrame, emit: Callable[[Batches], Addressed], n_shards: int, n_columns: int) -> DataFrame:
     def blocks(batches: Batches) -> Batches:
         compressor = zstandard.ZstdCompressor(level=1)
         for shards, matrix in emit(batches):
@@ -77,6 +89,33 @@ def scatter(rows: DataFrame, emit: Callable[[Batches], Addressed], n_shards: int
     return sent.repartition(n_tasks, "shard").sortWithinPartitions("shard")
 
 
+def scatter(rows: DataFrame, emit: Callable[[Batches], Addressed], n_shards: int, n_columns: int) -> DataFrame:
+    """Bring tuples together by shard. ``emit`` yields, for a task's rows, shard numbers with their matrix.
+
+    Every shard also gets an empty matrix, so that each is gathered, and whatever it stores exists.
+
+    Beyond ``MAX_FAN_OUT`` shards the same tuples arrive in two hops, which keeps the blocks large. The n shards
+    form groups of √n. A task sends all that it has for a group to one of its shards, and that one deals it out.
+    """
+    if n_shards <= MAX_FAN_OUT:
+        return _send(rows, emit, n_shards, n_columns)
+    group_size = math.isqrt(n_shards)
+
+    def to_relays(batches: Batches) -> Addressed:
+        # The relay follows from the partition alone, so a task that is run again sends each tuple the same way.
+        relay = TaskContext.get().partitionId() % group_size
+        for shards, matrix in emit(batches):
+            places = shards % group_size
+            yield shards - places + relay, matrix_of(places, *matrix)
+
+    def from_relays(batches: Batches) -> Addressed:
+        for shard, matrices in gather(batches):
+            for matrix in _joined(matrices):
+                yield shard - shard % group_size + matrix[0], matrix[1:]
+
+    return _send(_send(rows, to_relays, n_shards, n_columns + 1), from_relays, n_shards, n_columns)
+
+
 def gather(batches: Batches) -> Iterator[tuple[int, Matrices]]:
     """In a task over the result of :func:`scatter`: each of its shards, with a stream of that shard's matrices."""
     decompressor = zstandard.ZstdDecompressor()
@@ -100,16 +139,22 @@ def count_tuples(columns: Sequence[np.ndarray]) -> np.ndarray:
     return add_up([*columns, np.ones(len(columns[0]), bool)], len(columns))
 
 
-def partial_sums(matrices: Iterable[np.ndarray], n_keys: int) -> Matrices:
-    """Add up equal keys before a shuffle, as far as bounded memory allows."""
-    held: list[np.ndarray] = []
+def _joined(matrices: Iterable[np.ndarray]) -> Matrices:
+    """The same tuples, about ``COMBINE_ROWS`` at a time."""
+    held, n_held = [], 0
     for matrix in matrices:
         held.append(matrix)
-        if sum(part.shape[1] for part in held) >= COMBINE_ROWS:
-            whole, held = np.concatenate(held, axis=1), []
-            yield add_up(whole, n_keys)
+        n_held += matrix.shape[1]
+        if n_held >= COMBINE_ROWS:
+            whole, held, n_held = np.concatenate(held, axis=1), [], 0
+            yield whole
     if held:
-        yield add_up(np.concatenate(held, axis=1), n_keys)
+        yield np.concatenate(held, axis=1)
+
+
+def partial_sums(matrices: Iterable[np.ndarray], n_keys: int) -> Matrices:
+    """Add up equal keys before a shuffle, as far as bounded memory allows."""
+    return (add_up(matrix, n_keys) for matrix in _joined(matrices))
 
 
 def final_sums(matrices: Iterable[np.ndarray], n_keys: int) -> np.ndarray:
