@@ -26,6 +26,7 @@ from takeup.session import shuffle_width
 
 Matrices = Iterator[np.ndarray]
 Addressed = Iterator[tuple[np.ndarray, np.ndarray]]
+Emit = Callable[[Batches], Addressed]
 
 # Tuples that a task gathers before it adds up the equal ones.
 COMBINE_ROWS = 500_000
@@ -73,7 +74,7 @@ def _unpack(block: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarra
     return matrix
 
 
-def _send(rows: DataFrame, emit: Callable[[Batches], Addressed], n_shards: int, n_columns: int) -> DataFrame:
+def _send(rows: DataFrame, emit: Emit, n_shards: int, n_columns: int, n_bundles: int) -> DataFrame:
     def blocks(batches: Batches) -> Batches:
         compressor = zstandard.ZstdCompressor(level=1)
         for shards, matrix in emit(batches):
@@ -86,19 +87,21 @@ def _send(rows: DataFrame, emit: Callable[[Batches], Addressed], n_shards: int,
     openers = spark.range(n_shards, numPartitions=1).select("id", F.lit(empty))
     sent = map_batches(rows, blocks, "shard long, block binary").union(openers)
     n_tasks = max(shuffle_width(spark), n_shards // _SHARDS_PER_TASK)
-    return sent.repartition(n_tasks, "shard").sortWithinPartitions("shard")
+    return sent.repartition(n_tasks, F.col("shard") % n_bundles).sortWithinPartitions("shard")
 
 
-def scatter(rows: DataFrame, emit: Callable[[Batches], Addressed], n_shards: int, n_columns: int) -> DataFrame:
+def scatter(rows: DataFrame, emit: Emit, n_shards: int, n_columns: int, n_bundles: int | None = None) -> DataFrame:
     """Bring tuples together by shard. ``emit`` yields, for a task's rows, shard numbers with their matrix.
 
-    Every shard also gets an empty matrix, so that each is gathered, and whatever it stores exists.
+    Every shard also gets an empty matrix, so that each is gathered, and whatever it stores exists. Shards with the
+    same remainder by ``n_bundles`` reach the same task.
 
     Beyond ``MAX_FAN_OUT`` shards the same tuples arrive in two hops, which keeps the blocks large. The n shards
     form groups of √n. A task sends all that it has for a group to one of its shards, and that one deals it out.
     """
+    n_bundles = n_bundles or n_shards
     if n_shards <= MAX_FAN_OUT:
-        return _send(rows, emit, n_shards, n_columns)
+        return _send(rows, emit, n_shards, n_columns, n_bundles)
     group_size = math.isqrt(n_shards)
 
     def to_relays(batches: Batches) -> Addressed:
@@ -113,7 +116,8 @@ def scatter(rows: DataFrame, emit: Callable[[Batches], Addressed], n_shards: int
             for matrix in _joined(matrices):
                 yield shard - shard % group_size + matrix[0], matrix[1:]
 
-    return _send(_send(rows, to_relays, n_shards, n_columns + 1), from_relays, n_shards, n_columns)
+    at_relays = _send(rows, to_relays, n_shards, n_columns + 1, n_shards)
+    return _send(at_relays, from_relays, n_shards, n_columns, n_bundles)
 
 
 def gather(batches: Batches) -> Iterator[tuple[int, Matrices]]:

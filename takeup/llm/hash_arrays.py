@@ -1,97 +1,174 @@
 """Read-only maps from 64-bit hashes to tuples of integers, as sorted arrays that workers memory-map.
 
-Each shard is one file of four arrays: where each value of the hashes' leading bits starts, the bits that
-follow them in sorted order, a code per hash, and the distinct tuples that the codes stand for. All workers of
-a machine share the pages, and no process ever holds a whole map.
+A shard is what a task sorts at a time. It has four arrays: where each value of the hashes' leading bits starts, the
+bits that follow them in sorted order, a code per hash, and the distinct tuples that the codes stand for. A file
+holds many shards and then an index of them, and all its shards are searched in the same array operations. All
+workers of a machine share the pages, and no process ever holds a whole map.
 """
 
 from __future__ import annotations
 
-import json
+import math
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 import numpy as np
+import pyarrow as pa
 
 from takeup.llm import storage
-from takeup.llm.arrays import factorize, groups, hash_rows, offsets_of
+from takeup.llm.arrays import LOW_BYTES, factorize, groups, hash_rows, offsets_of, sort_order
 
-_HEADER_BYTES = 256
 _ALIGNMENT = 8
 _HASHES_PER_BUCKET = 16
-_MAX_MAPPED_SHARDS = 4_096
+_MIN_FILES = 32
+_MAX_SHARDS_PER_FILE = 256
+_MAX_MAPPED_FILES = 4_096
 
+_DIRECTORY = np.dtype("<u4")
 
-def _shard_file(folder: str, name: str, shard: int) -> str:
-    return f"{folder}/{name}-{shard:06d}.hashes"
+# A shard's entry in the index: its first byte, the distances from there to its later arrays and its end, its shape.
+_ENTRY_FIELDS = ("start", "remainders", "codes", "values", "size", "bucket_bits", "code_bytes", "value_bytes")
+_ENTRY = np.dtype([(name, "<i8") for name in _ENTRY_FIELDS])
+
+
+def file_count(n_shards: int) -> int:
+    """Enough files for many tasks to write, and few enough that a batch of lookups has many for each."""
+    return min(n_shards, max(_MIN_FILES, math.isqrt(4 * n_shards), math.ceil(n_shards / _MAX_SHARDS_PER_FILE)))
 
 
 def _narrowed(values: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(values, np.min_scalar_type(values.max(initial=0)))
 
 
-def _cut(hashes: np.ndarray, bucket_bits: int, stored: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+def _hash_order(hashes: np.ndarray) -> np.ndarray:
+    """Sort by as many leading bits as one quick pass takes, and then mend the few ties."""
+    rough = sort_order(hashes >> max(1, len(hashes).bit_length()))
+    return rough[np.argsort(hashes[rough], kind="stable")]
+
+
+def _cut(hashes: np.ndarray, bucket_bits: np.ndarray | int, stored: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The leading bits of each hash, and as many of the next ones as are stored."""
-    buckets = (hashes >> np.uint64(64 - bucket_bits)).view(np.int64)
-    return buckets, (hashes << np.uint64(bucket_bits) >> np.uint64(64 - 8 * stored.itemsize)).astype(stored)
+    buckets = (hashes >> (64 - bucket_bits)).view(np.int64)
+    return buckets, (hashes << bucket_bits >> (64 - 8 * stored.itemsize)).astype(stored)
 
 
-def write_shard(folder: str, name: str, shard: int, hashes: np.ndarray, values: np.ndarray, compact=False) -> None:
-    """Store distinct ``hashes`` and the matrix of their ``values``.
+def _integers(content: np.ndarray, starts: np.ndarray, n_bytes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Elements of arrays that each have their own start and their own number of bytes per element."""
+    loads = np.ndarray(len(content) - 7, "<u8", content, strides=(1,))
+    return (loads[starts + places * n_bytes] & LOW_BYTES[n_bytes]).view(np.int64)
+
+
+class HashArrays:
+    """The map in the files whose names begin with ``stem``. Each hash has ``width`` values.
 
-    ``compact`` keeps 32 bits beyond the leading ones. That halves the file, and confuses a hash with another
+    ``compact`` keeps 32 bits beyond the leading ones. That halves the files, and confuses a hash with another
     in fewer than four of a billion lookups, whatever the size of the map.
     """
-    order = np.argsort(hashes)
-    bucket_bits = max(1, (len(hashes) // _HASHES_PER_BUCKET).bit_length())
-    buckets, remainders = _cut(hashes[order], bucket_bits, np.dtype("<u4" if compact else "<u8"))
-    distinct, codes = factorize(hash_rows(values))
-    examples = np.zeros(len(distinct), np.int64)
-    examples[codes] = np.arange(len(codes))
-
-    directory = offsets_of(np.bincount(buckets, minlength=1 << bucket_bits))
-    arrays = [_narrowed(directory), remainders, _narrowed(codes[order]), _narrowed(values[:, examples])]
-    with storage.atomic_output(_shard_file(folder, name, shard)) as out:
-        out.write(json.dumps([(array.dtype.str, array.shape) for array in arrays]).encode().ljust(_HEADER_BYTES))
-        for array in arrays:
+
+    def __init__(self, stem: str, n_shards: int, width: int = 1, compact: bool = False) -> None:
+        self.n_shards, self.n_files = n_shards, file_count(n_shards)
+        self._stem, self._width, self._stored = stem, width, np.dtype("<u4" if compact else "<u8")
+        self._mapped: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def _uri(self, number: int) -> str:
+        return f"{self._stem}-{number:06d}.hashes"
+
+    def _shards_in(self, number: int) -> range:
+        return range(number, self.n_shards, self.n_files)
+
+    def _append(self, out: pa.NativeFile, hashes: np.ndarray, values: np.ndarray) -> tuple[int, ...]:
+        """Write one shard's arrays, and return its entry."""
+        order = _hash_order(hashes)
+        bucket_bits = max(1, (len(hashes) // _HASHES_PER_BUCKET).bit_length())
+        buckets, remainders = _cut(hashes[order], bucket_bits, self._stored)
+        distinct, codes = factorize(hash_rows(values))
+        examples = np.zeros(len(distinct), np.int64)
+        examples[codes] = np.arange(len(codes))
+
+        directory = offsets_of(np.bincount(buckets, minlength=1 << bucket_bits)).astype(_DIRECTORY)
+        codes, tuples, start, ends = _narrowed(codes)[order], _narrowed(values[:, examples].T), out.tell(), []
+        for array in (directory, remainders, codes, tuples):
             out.write(array.tobytes() + bytes(-array.nbytes % _ALIGNMENT))
+            ends.append(out.tell() - start)
+        return start, *ends, bucket_bits, codes.itemsize, tuples.itemsize
+
+    def _index(self, source: pa.NativeFile, number: int) -> np.ndarray:
+        start = source.size() - len(self._shards_in(number)) * _ENTRY.itemsize
+        return storage.read_array(source, "u1", start).view(_ENTRY)
+
+    def _regions(self, number: int, slots: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Lookups by the bytes that they need: which ones, those bytes, an index of them, and the slots in that.
+
+        A mapped file is one region. From any other, the shards are fetched one at a time.
+        """
+        if number not in self._mapped:
+            with storage.open_input(self._uri(number)) as source:
+                index = self._index(source, number)
+                if not storage.can_map(self._uri(number)):
+                    for slot, members in groups(slots):
+                        entry = index[[slot]]
+                        start, entry["start"] = int(entry["start"][0]), 0
+                        content = storage.read_array(source, "u1", start, int(entry["size"][0]) + _ALIGNMENT)
+                        yield members, content, entry, np.zeros_like(members)
+                    return
+                if len(self._mapped) == _MAX_MAPPED_FILES:
+                    self._mapped.popitem()
+                self._mapped[number] = storage.read_array(source, "u1"), index
+        yield np.arange(len(slots)), *self._mapped[number], slots
+
+    def _search(
+        self, hashes: np.ndarray, content: np.ndarray, index: np.ndarray, slots: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes are in their shards, and the matrix of their values."""
+        directories, remainders, starts = content.view(_DIRECTORY), content.view(self._stored), index["start"]
+        buckets, wanted = _cut(hashes, index["bucket_bits"].astype(np.uint64)[slots], self._stored)
+        buckets += (starts // _DIRECTORY.itemsize)[slots]
+        first = ((starts + index["remainders"]) // self._stored.itemsize)[slots]
+        at, end = first + directories[buckets], first + directories[buckets + 1]
+        for level in reversed(range(int((end - at).max()).bit_length())):
+            probe = at + ((1 << level) - 1)
+            at += ((probe < end) & (remainders.take(probe, mode="clip") < wanted)) * (1 << level)
+        hits = np.flatnonzero((at < end) & (remainders.take(at, mode="clip") == wanted))
+
+        slots = slots[hits]
+        codes = _integers(content, (starts + index["codes"])[slots], index["code_bytes"][slots], (at - first)[hits])
+        places = codes * self._width + np.arange(self._width)[:, None]
+        return hits, _integers(content, (starts + index["values"])[slots], index["value_bytes"][slots], places)
+
+    def get(self, hashes: np.ndarray, shards: np.ndarray | None = None) -> np.ndarray:
+        """The matrix of the values of ``hashes``; zeros for an absent one. By default its remainder is its shard."""
+        found = np.zeros((self._width, len(hashes)), np.int64)
+        shards = (hashes % self.n_shards if shards is None else shards).astype(np.int64)
+        slots = shards // self.n_files
+        for number, in_file in groups(shards - slots * self.n_files):
+            for in_region, *region in self._regions(number, slots[in_file]):
+                members = in_file[in_region]
+                hits, values = self._search(hashes[members], *region)
+                for column, stored in zip(found, values):
+                    column[members[hits]] = stored
+        return found
 
 
-def _read_shard(uri: str) -> list[np.ndarray]:
-    with storage.open_input(uri) as source:
-        content = storage.read_array(source, "u1")
-    arrays, start = [], _HEADER_BYTES
-    for dtype, shape in json.loads(content[:start].tobytes()):
-        arrays.append(np.ndarray(shape, dtype, content, start))
-        start += arrays[-1].nbytes + -arrays[-1].nbytes % _ALIGNMENT
-    return arrays
+WriteShard = Callable[[HashArrays, int, np.ndarray, np.ndarray], None]
 
 
-class HashArrays:
-    """The maps in one folder."""
-
-    def __init__(self, folder: str) -> None:
-        self._folder = folder
-        self._mapped: dict[str, list[np.ndarray]] = {}
-
-    def _arrays(self, uri: str) -> list[np.ndarray]:
-        arrays = self._mapped.get(uri) or _read_shard(uri)
-        if storage.can_map(uri) and len(self._mapped) < _MAX_MAPPED_SHARDS:
-            self._mapped[uri] = arrays
-        return arrays
-
-    def get(self, name: str, shards: np.ndarray, hashes: np.ndarray, width: int = 1) -> np.ndarray:
-        """The matrix of the ``width`` values of ``hashes``, each sought in its shard. An absent hash has zeros."""
-        found = np.zeros((width, len(hashes)), np.int64)
-        for shard, members in groups(shards):
-            directory, remainders, codes, values = self._arrays(_shard_file(self._folder, name, shard))
-            if not len(remainders):
-                continue
-            buckets, wanted = _cut(hashes[members], (len(directory) - 2).bit_length(), remainders.dtype)
-            at, end = directory[buckets].astype(np.int64), directory[buckets + 1].astype(np.int64)
-            for level in reversed(range(int((end - at).max()).bit_length())):
-                probe = at + ((1 << level) - 1)
-                at += ((probe < end) & (remainders.take(probe, mode="clip") < wanted)) * (1 << level)
-            hits = np.flatnonzero((at < end) & (remainders.take(at, mode="clip") == wanted))
-            places, hit_codes = members[hits], codes[at[hits]].astype(np.intp)
-            for column, stored in zip(found, values):
-                column[places] = stored[hit_codes]
-        return found
+@contextmanager
+def shard_writer() -> Iterator[WriteShard]:
+    """A function that stores a map's shard: its distinct hashes, and the matrix of their values.
+
+    Shards with the same remainder by ``n_files`` share a file, so one writer must get all of them. The files
+    appear when the block ends, and only complete.
+    """
+    drafts: dict[tuple[HashArrays, int], tuple[pa.NativeFile, dict]] = {}
+    with ExitStack() as outputs:
+
+        def write(table: HashArrays, shard: int, hashes: np.ndarray, values: np.ndarray) -> None:
+            number = shard % table.n_files
+            if (table, number) not in drafts:
+                drafts[table, number] = outputs.enter_context(storage.atomic_output(table._uri(number))), {}
+            out, entries = drafts[table, number]
+            entries[shard] = table._append(out, hashes, values)
+
+        yield write
+        for (table, number), (out, entries) in drafts.items():
+            out.write(np.array([entries[shard] for shard in table._shards_in(number)], _ENTRY).tobytes())

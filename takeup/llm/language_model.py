@@ -12,7 +12,7 @@ added up by a second, much smaller shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +24,7 @@ from takeup.llm import exchange, storage
 from takeup.llm.arrays import factorize, hash_rows, offsets_of, ranges, runs, scramble
 from takeup.llm.batches import Batches, map_batches, text_bytes, text_chunks
 from takeup.llm.documents import texts_of
-from takeup.llm.hash_arrays import HashArrays, write_shard
+from takeup.llm.hash_arrays import HashArrays, WriteShard, file_count, shard_writer
 from takeup.llm.vocabulary import END, START, Vocabulary, count_words
 from takeup.llm.words import Words
 from takeup.sources import files
@@ -42,6 +42,9 @@ _COUNTS_OF_COUNTS, _UNIGRAM = range(2)
 
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
+# The maps of a model, by what they hold and by order.
+_Tables = Mapping[tuple[str, int], HashArrays]
+
 
 @dataclass(frozen=True)
 class _Layout:
@@ -57,6 +60,15 @@ class _Layout:
     def shards(self, pivots: np.ndarray, last_words: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         return (scramble(pivots) % self.n_shards + scramble(last_words) % pieces) % self.n_shards
 
+    def tables(self, folder: str, order: int) -> _Tables:
+        shapes = {"grams": (self.n_shards, 1), "contexts": (self.n_shards, 4), "split": (self.n_merged_shards, 4)}
+        longer = {
+            (name, k): HashArrays(f"{folder}/{name}{k}", n_shards, width, compact=True)
+            for name, (n_shards, width) in shapes.items()
+            for k in range(2, order + 1)
+        }
+        return {("grams", 1): HashArrays(f"{folder}/grams1", self.n_merged_shards), **longer}
+
 
 @dataclass(frozen=True)
 class _Tokens:
@@ -101,19 +113,19 @@ def _to_merge(kind: int, words: Sequence[np.ndarray], sums: Sequence[np.ndarray]
     return matrix
 
 
-def _store_shard(folder: str, shard: int, counted: np.ndarray, order: int) -> np.ndarray:
+def _store_shard(write: WriteShard, tables: _Tables, shard: int, counted: np.ndarray, order: int) -> np.ndarray:
     """Store a shard's n-grams and whole contexts of every order from two up. Returns what is left to merge."""
     is_split, grams, counts, to_merge = counted[0] > 0, counted[1:-1], counted[-1], []
     for k in range(order, 1, -1):
         # A gram that reaches back beyond the start mark is really a shorter one, and hands its count down.
         padded = grams[k - 2 if k > 3 else 0] == START if k > 2 else np.zeros(len(counts), bool)
         real, own = grams.compress(~padded, axis=1), counts[~padded]
-        write_shard(folder, f"grams{k}", shard, hash_rows(real), own[None], compact=True)
+        write(tables["grams", k], shard, hash_rows(real), own[None])
         to_merge.append(_to_merge(_COUNTS_OF_COUNTS, [[k]], [[n] for n in _counts_of_counts(own)], order))
 
         contexts = exchange.add_up([is_split[~padded], *_context(real), own, own == 1, own == 2, own > 2], k)
         whole, split = np.split(contexts[1:], [np.count_nonzero(contexts[0] == 0)], axis=1)
-        write_shard(folder, f"contexts{k}", shard, hash_rows(whole[: k - 1]), whole[k - 1 :], compact=True)
+        write(tables["contexts", k], shard, hash_rows(whole[: k - 1]), whole[k - 1 :])
         to_merge.append(_to_merge(k, split[: k - 1], split[k - 1 :], order))
 
         if k > 2:
@@ -124,14 +136,14 @@ def _store_shard(folder: str, shard: int, counted: np.ndarray, order: int) -> np
     return np.concatenate([*to_merge, _to_merge(_UNIGRAM, [last_words], [n_preceding], order)], axis=1)
 
 
-def _store_merged(folder: str, shard: int, merged: np.ndarray, order: int) -> list[list[int]]:
+def _store_merged(write: WriteShard, tables: _Tables, shard: int, merged: np.ndarray, order: int) -> list[list[int]]:
     """Store unigrams and split contexts. Returns, by order, the counts of counts 1 to 4, types and total."""
     for k in range(2, order + 1):
         contexts = merged[:, merged[0] == k]
-        write_shard(folder, f"split-contexts{k}", shard, hash_rows(contexts[1:k]), contexts[order:], compact=True)
+        write(tables["split", k], shard, hash_rows(contexts[1:k]), contexts[order:])
     unigrams = merged[:, merged[0] == _UNIGRAM]
     counts = unigrams[order]
-    write_shard(folder, "grams1", shard, scramble(unigrams[1]), counts[None])
+    write(tables["grams", 1], shard, scramble(unigrams[1]), counts[None])
     longer = [[entry[1], *entry[order:], 0, 0] for entry in merged[:, merged[0] == _COUNTS_OF_COUNTS].T.tolist()]
     return [[1, *_counts_of_counts(counts), len(counts), int(counts.sum())], *longer]
 
@@ -167,8 +179,8 @@ class KneserNeyModel:
         folder = files.qualified(spark, folder)
         facts = files.read_json(spark, f"{folder}/{MANIFEST}")
         self.order, self.discounts, self._n_docs = facts["order"], facts["discounts"], facts["n_docs"]
-        self._vocabulary = Vocabulary(HashArrays(folder), **facts["vocabulary"])
-        self._tables, self._layout = self._vocabulary.tables, _Layout(**facts["layout"])
+        self._vocabulary, self._layout = Vocabulary.open(folder, facts["vocabulary"]), _Layout(**facts["layout"])
+        self._tables = self._layout.tables(folder, self.order)
         self._empty_context = np.array(facts["empty_context"])
         self.n_tokens = self._vocabulary.n_words + self._n_docs
         self.n_distinct = self._vocabulary.n_distinct + (self._n_docs > 0)
@@ -176,14 +188,13 @@ class KneserNeyModel:
     def _contexts(self, k: int, shards: np.ndarray, hashes: np.ndarray, is_split: np.ndarray) -> np.ndarray:
         found = np.empty((4, len(hashes)), np.int64)
         split, whole = np.flatnonzero(is_split), np.flatnonzero(~is_split)
-        merged_shards = hashes[split] % self._layout.n_merged_shards
-        found[:, split] = self._tables.get(f"split-contexts{k}", merged_shards, hashes[split], width=4)
-        found[:, whole] = self._tables.get(f"contexts{k}", shards[whole], hashes[whole], width=4)
+        found[:, split] = self._tables["split", k].get(hashes[split])
+        found[:, whole] = self._tables["contexts", k].get(hashes[whole], shards[whole])
         return found
 
     def _probabilities(self, tokens: _Tokens) -> np.ndarray:
         distinct, places = factorize(scramble(tokens.ids))
-        (counts,) = self._tables.get("grams1", distinct % self._layout.n_merged_shards, distinct)
+        (counts,) = self._tables["grams", 1].get(distinct)
         result = _interpolate(counts, self._empty_context, self.discounts[0], 1 / (self.n_distinct + 1))[places]
 
         grams, pieces = tokens.grams(self.order), self._layout.pieces(tokens.pivot_counts())
@@ -192,7 +203,7 @@ class KneserNeyModel:
         for k in range(2, self.order + 1):
             gram, homes = [column[open_tokens] for column in grams[:k]], shards[open_tokens]
             context = self._contexts(k, homes, hash_rows(_context(gram)), pieces[open_tokens] > 1)
-            (counts,) = self._tables.get(f"grams{k}", homes, hash_rows(gram))
+            (counts,) = self._tables["grams", k].get(hash_rows(gram), homes)
             result[open_tokens] = _interpolate(counts, context, self.discounts[k - 1], result[open_tokens])
             open_tokens = open_tokens[context[0] > 0]
         return result
@@ -235,6 +246,7 @@ def train_kneser_ney(
     vocabulary = count_words(texts, folder)
     n_shards = max(spark.sparkContext.defaultParallelism, math.ceil((vocabulary.n_words + n_docs) / tokens_per_shard))
     layout = _Layout(n_shards, math.ceil(n_shards * (order - 1) / 12), math.ceil(tokens_per_shard / _PIECES_PER_SHARD))
+    tables = layout.tables(folder, order)
 
     def count_grams(batches: Batches) -> exchange.Addressed:
         for chunk in text_chunks(batches):
@@ -244,19 +256,21 @@ def train_kneser_ney(
             yield layout.shards(counted[1], counted[2], counted[0] + 1), counted
 
     def store_grams(batches: Batches) -> exchange.Addressed:
-        for shard, matrices in exchange.gather(batches):
-            to_merge = _store_shard(folder, shard, exchange.final_sums(matrices, order + 1), order)
-            yield _merged_shards(to_merge, order, layout.n_merged_shards), to_merge
+        with shard_writer() as write:
+            for shard, matrices in exchange.gather(batches):
+                to_merge = _store_shard(write, tables, shard, exchange.final_sums(matrices, order + 1), order)
+                yield _merged_shards(to_merge, order, layout.n_merged_shards), to_merge
 
     names = ["k", "n1", "n2", "n3", "n4", "types", "total"]
 
     def store_merged(batches: Batches) -> Batches:
-        for shard, matrices in exchange.gather(batches):
-            sums = _store_merged(folder, shard, exchange.final_sums(matrices, order), order)
-            yield pa.record_batch(dict(zip(names, zip(*sums))))
+        with shard_writer() as write:
+            for shard, matrices in exchange.gather(batches):
+                sums = _store_merged(write, tables, shard, exchange.final_sums(matrices, order), order)
+                yield pa.record_batch(dict(zip(names, zip(*sums))))
 
-    grams = exchange.scatter(texts, count_grams, n_shards, n_columns=order + 2)
-    merged = exchange.scatter(grams, store_grams, layout.n_merged_shards, n_columns=order + 4)
+    grams = exchange.scatter(texts, count_grams, n_shards, order + 2, file_count(n_shards))
+    merged = exchange.scatter(grams, store_grams, layout.n_merged_shards, order + 4, file_count(layout.n_merged_shards))
     by_shard = map_batches(merged, store_merged, ", ".join(f"{name} long" for name in names))
     sums = {k: [0] * 6 for k in range(1, order + 1)}
     sums |= {k: values for k, *values in by_shard.groupBy("k").sum(*names[1:]).collect()}

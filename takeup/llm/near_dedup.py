@@ -27,7 +27,7 @@ from takeup.llm.arrays import factorize, hash_rows, offsets_of, ranges, runs, sc
 from takeup.llm.batches import Batches, map_batches, text_bytes, text_chunks
 from takeup.llm.components import connected_components
 from takeup.llm.documents import LAST_ID, doc_key, text_or_empty, texts_of, with_verdicts
-from takeup.llm.hash_arrays import HashArrays, write_shard
+from takeup.llm.hash_arrays import HashArrays, shard_writer
 from takeup.llm.linking import link_within_groups
 from takeup.llm.words import Words
 from takeup.operators.joins import Lookup
@@ -193,7 +193,7 @@ def hamming_links(signed: DataFrame, index: MinHashIndex) -> DataFrame:
     spark, folder = signed.sparkSession, temporary_folder(signed.sparkSession)
     n_keys = signed.count() * index.chunks * math.comb(index.chunk_length, index.chunk_errors)
     n_shards = max(spark.sparkContext.defaultParallelism, math.ceil(n_keys / KEYS_PER_SHARD))
-    piece_size = SIGNATURES_PER_PIECE
+    buckets, piece_size = HashArrays(f"{folder}/buckets", n_shards), SIGNATURES_PER_PIECE
 
     def keyed(batches: Batches):
         for chunk in text_chunks(batches, _SIGNATURE_BYTES_PER_CHUNK, "signature"):
@@ -204,22 +204,22 @@ def hamming_links(signed: DataFrame, index: MinHashIndex) -> DataFrame:
         return ((counts[0] % n_shards, counts) for counts in exchange.partial_sums(ones, 1))
 
     def store_shared_keys(batches: Batches) -> Batches:
-        for shard, matrices in exchange.gather(batches):
-            keys, counts = exchange.final_sums(matrices, 1)
-            write_shard(folder, "buckets", shard, keys[counts > 1], counts[None, counts > 1])
-            yield pa.record_batch({"shard": [shard]})
+        with shard_writer() as write:
+            for shard, matrices in exchange.gather(batches):
+                keys, counts = exchange.final_sums(matrices, 1)
+                write(buckets, shard, keys[counts > 1], counts[None, counts > 1])
+                yield pa.record_batch({"shard": [shard]})
 
     def bucket_members(batches: Batches) -> Batches:
-        buckets = HashArrays(folder)
         for chunk, keys in keyed(batches):
-            (sizes,) = buckets.get("buckets", keys % n_shards, keys)
+            (sizes,) = buckets.get(keys)
             shared = np.flatnonzero(sizes)
             for part in np.array_split(shared, len(shared) // (1 << 15) + 1):
                 rows = chunk.take(part // (len(keys) // len(chunk)))
                 bucket = {"group": keys[part].view(np.int64), "n_pieces": -(-sizes[part] // piece_size)}
                 yield pa.record_batch({**bucket, "node": rows["node"], "payload": rows["signature"]})
 
-    counted = exchange.scatter(signed.select("signature"), count_keys, n_shards, n_columns=2)
+    counted = exchange.scatter(signed.select("signature"), count_keys, n_shards, n_columns=2, n_bundles=buckets.n_files)
     map_batches(counted, store_shared_keys, "shard long").count()
     schema = f"group long, n_pieces long, node {signed.schema['node'].dataType.simpleString()}, payload binary"
     return link_within_groups(map_batches(signed.select("node", "signature"), bucket_members, schema), index._close)

@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame
 from takeup.llm import exchange
 from takeup.llm.arrays import factorize, sort_order
 from takeup.llm.batches import Batches, map_batches, text_bytes, text_chunks
-from takeup.llm.hash_arrays import HashArrays, write_shard
+from takeup.llm.hash_arrays import HashArrays, WriteShard, shard_writer
 from takeup.llm.words import Words
 
 UNKNOWN, START, END = range(3)
 _FIRST_WORD = END + 1
 
 
+def _word_table(folder: str, n_shards: int) -> HashArrays:
+    return HashArrays(f"{folder}/words", n_shards, width=2)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Words are lower-cased in A-Z, separated by ASCII white space, and told apart by a 64-bit hash.
@@ -26,26 +30,32 @@ class Vocabulary:
     ranks are interleaved. That is one order for all tasks, found without a global sort.
     """
 
-    tables: HashArrays
+    table: HashArrays
     n_shards: int
     n_distinct: int
     n_words: int
     max_id: int
 
+    @classmethod
+    def open(cls, folder: str, facts: dict[str, int]) -> Vocabulary:
+        """The vocabulary that :func:`count_words` stored in ``folder``."""
+        return cls(_word_table(folder, facts["n_shards"]), **facts)
+
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The id and the corpus count of each word; ``UNKNOWN`` and 0 for a word that the corpus lacks."""
         distinct, places = factorize(words.hashes())
-        ids, counts = self.tables.get("words", distinct % self.n_shards, distinct, width=2).take(places, axis=1)
+        ids, counts = self.table.get(distinct).take(places, axis=1)
         return ids, counts
 
     def facts(self) -> dict[str, int]:
-        """What it takes, beside the tables, to open the vocabulary again."""
-        return {name: value for name, value in vars(self).items() if name != "tables"}
+        """What it takes, beside the folder, to open the vocabulary again."""
+        return {name: value for name, value in vars(self).items() if name != "table"}
 
 
 def count_words(texts: DataFrame, folder: str) -> Vocabulary:
     """Count the words of a never-null ``text`` column into ``folder``, in as many shards as it has partitions."""
     n_shards = max(1, texts.rdd.getNumPartitions())
+    table = _word_table(folder, n_shards)
 
     def chunk_counts(batches: Batches) -> exchange.Matrices:
         for chunk in text_chunks(batches):
@@ -55,18 +65,19 @@ def count_words(texts: DataFrame, folder: str) -> Vocabulary:
     def emit(batches: Batches) -> exchange.Addressed:
         return ((counts[0] % n_shards, counts) for counts in exchange.partial_sums(chunk_counts(batches), 1))
 
-    def store(shard: int, counted: np.ndarray) -> dict[str, list[int]]:
+    def store(write: WriteShard, shard: int, counted: np.ndarray) -> dict[str, list[int]]:
         hashes, counts = counted
         ids = np.empty(len(hashes), np.int64)
         ids[sort_order(counts.max(initial=0) - counts)] = np.arange(len(hashes)) * n_shards + shard + _FIRST_WORD
-        write_shard(folder, "words", shard, hashes, exchange.matrix_of(ids, counts))
+        write(table, shard, hashes, exchange.matrix_of(ids, counts))
         return {"n_distinct": [len(ids)], "n_words": [int(counts.sum())], "max_id": [int(ids.max(initial=END))]}
 
     def store_all(batches: Batches) -> Batches:
-        for shard, matrices in exchange.gather(batches):
-            yield pa.record_batch(store(shard, exchange.final_sums(matrices, 1)))
+        with shard_writer() as write:
+            for shard, matrices in exchange.gather(batches):
+                yield pa.record_batch(store(write, shard, exchange.final_sums(matrices, 1)))
 
-    counts = exchange.scatter(texts.select("text"), emit, n_shards, n_columns=2)
+    counts = exchange.scatter(texts.select("text"), emit, n_shards, n_columns=2, n_bundles=table.n_files)
     shards = map_batches(counts, store_all, "n_distinct long, n_words long, max_id long")
     totals = shards.selectExpr("sum(n_distinct)", "sum(n_words)", "max(max_id)").first()
-    return Vocabulary(HashArrays(folder), n_shards, *totals)
+    return Vocabulary(table, n_shards, *totals)

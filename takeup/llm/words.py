@@ -9,13 +9,12 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from takeup.llm.arrays import offsets_of, scramble
+from takeup.llm.arrays import LOW_BYTES, offsets_of, scramble
 from takeup.llm.documents import WHITE_SPACE
 
 _SPACE = ord(" ")
 _WORD_BYTES = 8
 _LONG_WORD_BYTES = 64
-_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(_WORD_BYTES + 1)], np.uint64)
 
 
 def _folding(separators: str) -> bytes:
@@ -64,11 +63,11 @@ class Words:
         """A 64-bit hash of each whole word, taken eight bytes at a time."""
         loads = np.ndarray(len(self.folded) - _WORD_BYTES + 1, "<u8", self.folded, strides=(1,))
         lengths = self.ends - self.starts
-        hashes = scramble(loads[self.starts] & _LOW_BYTES.take(lengths, mode="clip")) + lengths.view(np.uint64)
+        hashes = scramble(loads[self.starts] & LOW_BYTES.take(lengths, mode="clip")) + lengths.view(np.uint64)
         longer = np.flatnonzero(lengths > _WORD_BYTES)
         for done in range(_WORD_BYTES, _LONG_WORD_BYTES, _WORD_BYTES):
             left = lengths[longer] - done
-            piece = loads[self.starts[longer] + done] & _LOW_BYTES.take(left, mode="clip")
+            piece = loads[self.starts[longer] + done] & LOW_BYTES.take(left, mode="clip")
             hashes[longer] = scramble(hashes[longer] ^ piece)
             longer = longer[left > _WORD_BYTES]
         for word in longer:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from takeup.llm import exchange, gru, storage
 from takeup.llm.arrays import ranges, scramble, slices_by_weight, sort_order
 from takeup.llm.fm_index import FMIndex, WaveletTree, suffix_array
-from takeup.llm.hash_arrays import HashArrays, write_shard
+from takeup.llm.hash_arrays import HashArrays, shard_writer
 from takeup.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, words
 
@@ -52,15 +52,27 @@ def test_words_hash_alike_exactly_if_they_are_equal(texts):
 
 @pytest.mark.parametrize("mounted", [True, False])
 @pytest.mark.parametrize("compact", [True, False])
-def test_hash_arrays_find_what_was_stored_and_nothing_else(tmp_path, monkeypatch, compact, mounted):
+@pytest.mark.parametrize(("n_shards", "n_files"), [(3, 3), (100, 32)])
+def test_hash_arrays_find_what_was_stored_and_nothing_else(tmp_path, monkeypatch, n_shards, n_files, compact, mounted):
     monkeypatch.setattr(storage, "can_map", lambda uri: mounted)
-    folder, numbers = f"file:{tmp_path}", np.arange(9_000)
-    hashes, shards, values = scramble(numbers), numbers % 3, np.array([numbers % 7 + 1, numbers << 30])
-    stored = (numbers < 6_000) & (shards < 2)
-    for shard in range(3):
-        own = stored & (shards == shard)
-        write_shard(folder, "any", shard, hashes[own], values[:, own], compact)
-    assert np.array_equal(HashArrays(folder).get("any", shards, hashes, width=2), values * stored)
+    table, numbers = HashArrays(f"file:{tmp_path}/any", n_shards, 2, compact), np.arange(9_000)
+    # Shards of one file differ in size and in the width of their values, and the last one is empty.
+    hashes, shards = scramble(numbers), numbers % n_shards * (numbers % 11 > 3)
+    values = np.array([numbers % 7 + 1, numbers << shards % 3 * 20])
+    stored = (numbers < 6_000) & (shards < n_shards - 1)
+    with shard_writer() as write:
+        for shard in range(n_shards):
+            own = stored & (shards == shard)
+            write(table, shard, hashes[own], values[:, own])
+    assert len(list(tmp_path.iterdir())) == n_files
+    for _ in range(2):
+        assert np.array_equal(table.get(hashes, shards), values * stored)
+
+
+def test_a_file_that_lacks_one_of_its_shards_is_not_written(tmp_path):
+    with pytest.raises(KeyError), shard_writer() as write:
+        write(HashArrays(f"file:{tmp_path}/any", 100), 0, scramble(np.arange(5)), np.ones((1, 5), int))
+    assert not list(tmp_path.iterdir())
 
 
 @pytest.mark.parametrize("mounted", [True, False])
