@@ -20,7 +20,7 @@ from takeup.llm.arrays import LOW_BYTES, factorize, groups, hash_rows, offsets_o
 
 _ALIGNMENT = 8
 _HASHES_PER_BUCKET = 16
-_MIN_FILES = 32
+_MIN_FILES = 128
 _MAX_SHARDS_PER_FILE = 256
 _MAX_MAPPED_FILES = 4_096
 

@@ -56,7 +56,7 @@ def test_relays_deliver_every_tuple_once_and_in_fewer_blocks(spark, monkeypatch)
 
 def test_a_model_counted_through_relays_is_the_plain_one(spark, tmp_path, relayed):
     rows = [(i, prose(i, 40)) for i in range(100)]
-    model = train_kneser_ney(table(spark, rows[:80]), str(tmp_path), tokens_per_shard=40)
+    model = train_kneser_ney(table(spark, rows[:80]), str(tmp_path), tokens_per_shard=20)
     plain = brute_force.KneserNey([text for _, text in rows[:80]], 3)
     scores = [row[:5] for row in model.score(table(spark, rows)).collect()]
     assert_same_rows(scores, [(doc_id, *plain.score(text)) for doc_id, text in rows])

@@ -52,7 +52,7 @@ def test_words_hash_alike_exactly_if_they_are_equal(texts):
 
 @pytest.mark.parametrize("mounted", [True, False])
 @pytest.mark.parametrize("compact", [True, False])
-@pytest.mark.parametrize(("n_shards", "n_files"), [(3, 3), (100, 32)])
+@pytest.mark.parametrize(("n_shards", "n_files"), [(3, 3), (300, 128)])
 def test_hash_arrays_find_what_was_stored_and_nothing_else(tmp_path, monkeypatch, n_shards, n_files, compact, mounted):
     monkeypatch.setattr(storage, "can_map", lambda uri: mounted)
     table, numbers = HashArrays(f"file:{tmp_path}/any", n_shards, 2, compact), np.arange(9_000)
@@ -71,7 +71,7 @@ def test_hash_arrays_find_what_was_stored_and_nothing_else(tmp_path, monkeypatch
 
 def test_a_file_that_lacks_one_of_its_shards_is_not_written(tmp_path):
     with pytest.raises(KeyError), shard_writer() as write:
-        write(HashArrays(f"file:{tmp_path}/any", 100), 0, scramble(np.arange(5)), np.ones((1, 5), int))
+        write(HashArrays(f"file:{tmp_path}/any", 300), 0, scramble(np.arange(5)), np.ones((1, 5), int))
     assert not list(tmp_path.iterdir())
 
 
