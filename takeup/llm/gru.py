@@ -1,11 +1,11 @@
 """A bidirectional gated recurrent network that gives class probabilities at every byte of its input.
 
 Inputs are windows of bytes in an array of shape (time, window). Both directions run in the same array
-operations, the second on the reversed windows. The gates use a hard sigmoid, which costs a sixth of the
-smooth one:
+operations, the second on the reversed windows. The gates use a hard sigmoid and the proposal the softsign
+x / (1 + |x|), each of which costs a sixth of its exponential counterpart:
 
     keep, reset = clip(embedding[byte] + state @ recurrence, 0, 1)
-    proposal    = tanh(embedding[byte] + reset * (state @ recurrence))
+    proposal    = softsign(embedding[byte] + reset * (state @ recurrence))
     state       = keep * state + (1 - keep) * proposal
 """
 
@@ -65,7 +65,7 @@ def _states(network: Network, symbols: np.ndarray, trace: list | None = None) ->
         gates[:_PROPOSAL].clip(0, 1, out=gates[:_PROPOSAL])
         keep, reset, proposal = gates
         proposal += np.multiply(reset, recalled[_PROPOSAL], out=after)
-        np.tanh(proposal, out=proposal)
+        proposal /= np.add(np.abs(proposal, out=after), 1, out=after)
         np.subtract(before, proposal, out=after)
         after *= keep
         after += proposal
@@ -108,7 +108,7 @@ def gradient(network: Network, windows: np.ndarray, classes: np.ndarray) -> Netw
         (gates, recalled), at_gates = trace[step], at_inputs[:, step]
         keep, reset, proposal = gates
         at_state = from_readout[step] + carried
-        at_gates[_PROPOSAL] = at_state * (1 - keep) * (1 - proposal * proposal)
+        at_gates[_PROPOSAL] = at_state * (1 - keep) * np.square(1 - np.abs(proposal))
         at_gates[_RESET] = at_gates[_PROPOSAL] * recalled
         at_gates[_KEEP] = at_state * (states[step] - proposal)
         at_gates[:_PROPOSAL] *= (gates[:_PROPOSAL] > 0) & (gates[:_PROPOSAL] < 1)
