@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from takeup.functions.classification import PROBABILITY
+from takeup.functions.values import computed_once
 from takeup.operators import evaluation
 from takeup.operators.deciles import decile_table
 from takeup.settings import DEFAULTS, Settings
@@ -25,7 +26,9 @@ VALIDATION, OUT_OF_TIME = "Validation", "OOT"
 def tagged_scores(scored: DataFrame, dataset: str, model: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The labelled rows among a model's predictions, in the form that :class:`Assessment` takes."""
     tags = [F.lit(dataset).alias(DATASET), F.lit(model).alias(MODEL)]
-    return evaluation.labelled_scores(scored, tags, PROBABILITY, settings)
+    # The test for a missing score would otherwise encode each row and run the model twice more.
+    once = scored.withColumn(PROBABILITY, computed_once(F.col(PROBABILITY)))
+    return evaluation.labelled_scores(once, tags, PROBABILITY, settings)
 
 
 @dataclass(frozen=True)
